@@ -1,0 +1 @@
+"""The vehicle profile: one wide, clean table joined from nine operational sources."""

@@ -1,0 +1,131 @@
+"""Compose the profile from its sources as one lazy plan."""
+
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetloom.config import STATUS_LABELS, ProfileConfig
+from fleetloom.functions.codes import decode_codes, flag_membership
+from fleetloom.functions.times import valid_epoch
+from fleetloom.operators.cleaning import (
+    canonicalize_names,
+    cast_int64_strict,
+    epochs_to_timestamps,
+    scrub,
+    timestamps_to_zone,
+)
+from fleetloom.operators.columns import rename_columns, select_contract, stamp_audit
+from fleetloom.operators.ranking import latest_per_key
+from fleetloom.plans.profile import layout, links
+from fleetloom.plans.settings.thresholds import current_thresholds
+from fleetloom.sources.catalog import Tables
+from fleetloom.storage import materialize
+
+
+@dataclass(frozen=True)
+class Dimensions:
+    """Everything that vehicles are joined to, prepared once so that it can serve many sets of vehicles."""
+
+    clients: DataFrame
+    sims: DataFrame
+    providers: DataFrame
+    devices: DataFrame
+    models: DataFrame
+    calibrations: DataFrame
+    thresholds: DataFrame
+
+    @classmethod
+    def of(cls, sources: Tables, partner_id: int | None) -> "Dimensions":
+        def needed(name: str) -> DataFrame:
+            return select_contract(sources[name], layout.needed_columns(name))
+
+        # Managers are named per client, before clients are multiplied by their vehicles.
+        clients = links.filter_partner(needed("client_details"), partner_id)
+        return cls(
+            clients=rename_columns(links.resolve_managers(clients, needed("staff_users")), layout.CLIENT_RENAMES),
+            sims=needed("sim_details"),
+            providers=needed("service_providers"),
+            devices=needed("device_details"),
+            models=needed("device_models"),
+            calibrations=needed("fuel_calibration_detail"),
+            thresholds=current_thresholds(needed("vehicle_algo_details")),
+        )
+
+    def with_stored_thresholds(self) -> "Dimensions":
+        """Rank the settings history, the largest source, now, so that later steps share the result."""
+        return replace(self, thresholds=materialize(self.thresholds, "thresholds"))
+
+
+def build_profile(
+    sources: Tables, config: ProfileConfig, now: datetime | None = None, local_times: bool = False
+) -> DataFrame:
+    """All profile columns, with one row per vehicle and combination of its client, device and calibration rows.
+
+    Times are instants, or with ``local_times``, readings of the configured wall clock.
+    """
+    profile = profile_rows(sources["entities"], Dimensions.of(sources, config.partner_id), config, now)
+    return timestamps_to_zone(profile, layout.TIME_COLUMNS, config.local_zone) if local_times else profile
+
+
+def build_unique_profile(sources: Tables, config: ProfileConfig, now: datetime | None = None) -> DataFrame:
+    """A profile that is safe to count and join on: one row per vehicle, and no links through null keys.
+
+    Of several matching rows it uses the newest client row, the calibration edited last and the device
+    listing with the newest model. ``sources`` must hold the ids and times that this choice rests on.
+    """
+    edited_last = [F.desc_nulls_last(valid_epoch("updated_at")), F.desc("id")]
+    narrowed = {
+        **sources,
+        "client_details": current_clients(links.filter_partner(sources["client_details"], config.partner_id)),
+        "fuel_calibration_detail": latest_per_key(sources["fuel_calibration_detail"], ["vehicle_id"], edited_last),
+        "device_details": current_devices(sources["device_details"]),
+    }
+    return build_profile(narrowed, replace(config, null_keys_match=False), now)
+
+
+def current_clients(clients: DataFrame) -> DataFrame:
+    """One row per login: the client row entered last."""
+    return latest_per_key(clients.where(F.isnotnull("login_id")), ["login_id"], [F.desc("id")])
+
+
+def current_devices(devices: DataFrame) -> DataFrame:
+    """One row per device, with the newest model that it is listed under."""
+    return devices.groupBy("unique_device_id").agg(F.max("device_model_id").alias("device_model_id"))
+
+
+def profile_rows(
+    vehicles: DataFrame, dimensions: Dimensions, config: ProfileConfig, now: datetime | None = None
+) -> DataFrame:
+    """The profile of the given vehicles."""
+    vehicles = rename_columns(select_contract(vehicles, layout.needed_columns("entities")), layout.VEHICLE_RENAMES)
+    rows = _linked(vehicles, dimensions, config)
+    rows = canonicalize_names(rows, "maker_description", config.noise_words, config.maker_rules)
+    rows = label_vehicles(rows, config.bowser_devices, config.status_labels)
+    rows = cast_int64_strict(epochs_to_timestamps(rows, layout.EPOCH_COLUMNS), layout.WHOLE_NUMBER_COLUMNS)
+    # Scrubbing comes last: the text "null" is a key like any other, and a maker can be cleaned into it.
+    return scrub(select_contract(stamp_audit(rows, now), layout.PROFILE_COLUMNS), config.null_tokens)
+
+
+def label_vehicles(
+    vehicles: DataFrame, bowser_devices: Collection[str], status_labels: Mapping[int, str] = STATUS_LABELS
+) -> DataFrame:
+    """Spell out ``status`` and add ``is_bowser_vehicle``."""
+    return vehicles.withColumns(
+        {
+            "status": decode_codes("status", status_labels),
+            "is_bowser_vehicle": flag_membership(links.DEVICE, bowser_devices),
+        }
+    )
+
+
+def _linked(vehicles: DataFrame, dimensions: Dimensions, config: ProfileConfig) -> DataFrame:
+    # The join that drops rows comes first, and the one that multiplies them most comes last.
+    match_nulls = config.null_keys_match
+    rows = links.join_client(vehicles, dimensions.clients, match_nulls)
+    rows = links.join_service_provider(links.join_sim(rows, dimensions.sims, vehicles), dimensions.providers)
+    rows = links.join_latest_threshold(rows, dimensions.thresholds, config.default_threshold, match_nulls, vehicles)
+    rows = links.join_device_model(links.join_device(rows, dimensions.devices, match_nulls, vehicles), dimensions.models)
+    return links.join_fuel_calibration(rows, dimensions.calibrations, vehicles)

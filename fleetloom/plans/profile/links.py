@@ -1,0 +1,100 @@
+"""The joins that tie a vehicle to its client, SIM, device, calibrations and settings.
+
+Keys are compared raw, before any cleaning, and no table is filtered by status. ``keys_from`` is the plain
+vehicle table that ``vehicles`` was joined up from; hot keys are measured there.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetloom.config import DEFAULT_THRESHOLD
+from fleetloom.functions.codes import flag_suffix
+from fleetloom.operators.cleaning import fill_default
+from fleetloom.operators.columns import drop_columns, rename_columns
+from fleetloom.operators.joins import enrich, lookup, replace_with_label
+from fleetloom.plans.settings.thresholds import readable_threshold
+
+DEVICE = "device_unique_id_fk"
+SPREADSHEET_SUFFIX = ".xlsx"
+
+
+def filter_partner(clients: DataFrame, partner_id: int | None) -> DataFrame:
+    """The clients of one partner, or all of them for None."""
+    return clients if partner_id is None else clients.where(F.col("partner_login_id") == partner_id)
+
+
+def resolve_zonal_manager(clients: DataFrame, users: DataFrame) -> DataFrame:
+    return replace_with_label(clients, "zonal_manager", users, "id", "username")
+
+
+def resolve_account_manager(clients: DataFrame, users: DataFrame) -> DataFrame:
+    return replace_with_label(clients, "key_account_manager", users, "id", "username")
+
+
+def resolve_managers(clients: DataFrame, users: DataFrame) -> DataFrame:
+    """Replace both manager ids by user names; an unknown id gives null."""
+    return resolve_account_manager(resolve_zonal_manager(clients, users), users)
+
+
+def join_client(vehicles: DataFrame, clients: DataFrame, null_keys_match: bool = True) -> DataFrame:
+    """One row per vehicle and client row of its login. This join is what limits a profile to a partner."""
+    clients = rename_columns(clients, {"id": "client_id", "login_id": "client_login_id"})
+    return enrich(vehicles, clients, "client_login_id", "client_login_id", "inner", "_client", null_keys_match)
+
+
+def join_sim(vehicles: DataFrame, sims: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+    """Add ``service_provider_id`` and ``sim_found`` from the first SIM."""
+    sims = sims.select(F.col("id").alias("sim_id"), F.lit(True).alias("sim_found"), "service_provider_id")
+    return fill_default(lookup(vehicles, sims, "sim_id", keys_from=keys_from), {"sim_found": False})
+
+
+def join_service_provider(rows: DataFrame, providers: DataFrame) -> DataFrame:
+    """Add ``service_provider_name`` to rows that have a ``service_provider_id``."""
+    names = providers.select(F.col("id").alias("service_provider_id"), F.col("name").alias("service_provider_name"))
+    return lookup(rows, names, "service_provider_id")
+
+
+def join_fuel_calibration(
+    vehicles: DataFrame, calibrations: DataFrame, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """One row per vehicle and calibration, with ``calibration_file_encoded`` for those from a spreadsheet."""
+    calibrations = rename_columns(calibrations, {"id": "fuel_calibration_id", "vehicle_id": "entity_id"})
+    joined = enrich(vehicles, calibrations, "entity_id", "entity_id", suffix="_fuel", keys_from=keys_from)
+    return joined.withColumn("calibration_file_encoded", flag_suffix("calibration_filename", SPREADSHEET_SUFFIX))
+
+
+def join_device(
+    vehicles: DataFrame, devices: DataFrame, null_keys_match: bool = True, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """One row per vehicle and listing of its device, with ``device_model_id`` and ``device_found``."""
+    listings = devices.select(
+        F.col("unique_device_id").alias(DEVICE), F.lit(True).alias("device_found"), "device_model_id"
+    )
+    joined = enrich(vehicles, listings, DEVICE, DEVICE, null_keys_match=null_keys_match, keys_from=keys_from)
+    return fill_default(joined, {"device_found": False})
+
+
+def join_device_model(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Add ``model_name`` and ``devicetype`` to rows that have a ``device_model_id``."""
+    catalogue = models.select(F.col("id").alias("device_model_id"), "model_name", "devicetype")
+    return lookup(rows, catalogue, "device_model_id")
+
+
+def join_latest_threshold(
+    vehicles: DataFrame,
+    thresholds: DataFrame,
+    default: float = DEFAULT_THRESHOLD,
+    null_keys_match: bool = True,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Add the device's current ``overall_threshold``, or the default, and ``is_default``.
+
+    The device need not be registered. An unreadable threshold stops the job only if a vehicle uses it.
+    """
+    thresholds = rename_columns(thresholds, {"uniqueid": DEVICE})
+    joined = (
+        lookup(vehicles, thresholds, DEVICE, null_keys_match=null_keys_match, keys_from=keys_from)
+        .withColumn("overall_threshold", readable_threshold(DEVICE))
+        .withColumn("is_default", F.isnull("overall_threshold"))
+    )
+    return fill_default(drop_columns(joined, ["outcome"]), {"overall_threshold": default})

@@ -1,0 +1,77 @@
+"""Find what would stop or spoil a refresh, before its target is touched.
+
+Every check gives rows of ``check_name``, ``subject``, ``checked_rows``, ``bad_rows`` and ``blocks_run``.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetloom.config import ProfileConfig
+from fleetloom.functions.numbers import is_whole_number_fault
+from fleetloom.operators.columns import union_all
+from fleetloom.operators.joins import with_keys_in
+from fleetloom.operators.totals import row_counts
+from fleetloom.plans.profile.layout import BACK_OFFICE_TABLES, WHOLE_NUMBER_COLUMNS
+from fleetloom.plans.profile.links import filter_partner
+from fleetloom.plans.settings.thresholds import UNREADABLE, current_thresholds, with_threshold
+from fleetloom.sources.catalog import Tables
+
+
+def blocking_checks(sources: Tables, thresholds: DataFrame, config: ProfileConfig) -> DataFrame:
+    """The checks that can block a refresh; ``thresholds`` holds the current one of each device."""
+    newest = thresholds.agg(F.count("*").alias("rows"), F.count_if(F.col("outcome") == UNREADABLE).alias("bad"))
+    finding = _finding("readable_threshold", F.lit("newest"), F.col("rows"), F.col("bad"))
+    return _source_checks(sources, config).unionByName(newest.select(F.inline(F.array(finding))))
+
+
+def all_checks(sources: Tables, config: ProfileConfig) -> DataFrame:
+    """The blocking checks, and one that warns of unreadable settings among the superseded versions."""
+    settings = sources["vehicle_algo_details"]
+    # Superseded versions are all versions less the newest, which saves telling a winner from its repeats.
+    newest, bad = F.col("newest"), F.col("outcome") == UNREADABLE
+    versions = with_threshold(settings).select("outcome", F.lit(False).alias("newest"))
+    winners = current_thresholds(settings).select("outcome", F.lit(True).alias("newest"))
+    findings = F.array(
+        _finding("readable_threshold", F.lit("newest"), F.count_if(newest), F.count_if(newest & bad)),
+        _finding(
+            "readable_threshold",
+            F.lit("superseded"),
+            F.count_if(~newest) - F.count_if(newest),
+            F.count_if(~newest & bad) - F.count_if(newest & bad),
+            blocks=F.lit(False),
+        ),
+    )
+    readable = versions.unionByName(winners).agg(findings.alias("findings")).select(F.inline("findings"))
+    return _source_checks(sources, config).unionByName(readable)
+
+
+def _source_checks(sources: Tables, config: ProfileConfig) -> DataFrame:
+    clients = filter_partner(sources["client_details"], config.partner_id)
+    # An empty back-office table means a broken extract; loading it would wipe good data from the profile.
+    counts = row_counts({name: sources[name] for name in BACK_OFFICE_TABLES} | {"client_details": clients})
+    not_empty = _finding("not_empty", F.col("table_name"), F.col("row_count"), F.lit(0), F.col("row_count") == 0)
+    logins = clients.select(F.col("login_id").alias("client_login_id"))
+    whole = _whole_number_checks(sources["entities"], logins if config.null_keys_match else logins.dropna())
+    return union_all([counts.select(F.inline(F.array(not_empty))), whole])
+
+
+def _whole_number_checks(vehicles: DataFrame, logins: DataFrame) -> DataFrame:
+    faults = [F.count_if(is_whole_number_fault(name)).alias(name) for name in WHOLE_NUMBER_COLUMNS]
+    per_client = vehicles.groupBy("client_login_id").agg(F.count("*").alias("rows"), *faults)
+    findings = [_finding("whole_number", F.lit(name), F.sum("rows"), F.sum(name)) for name in WHOLE_NUMBER_COLUMNS]
+    return (
+        with_keys_in(per_client, logins, ["client_login_id"])
+        .agg(F.array(*findings).alias("findings"))
+        .select(F.inline("findings"))
+    )
+
+
+def _finding(check: str, subject: Column, checked: Column, bad: Column, blocks: Column | None = None) -> Column:
+    bad = F.zeroifnull(bad).cast("long")
+    return F.struct(
+        F.lit(check).alias("check_name"),
+        subject.alias("subject"),
+        F.zeroifnull(checked).alias("checked_rows"),
+        bad.alias("bad_rows"),
+        (bad > 0 if blocks is None else blocks).alias("blocks_run"),
+    )

@@ -1,0 +1,213 @@
+"""Ready-made runs of the profile and of its links over a folder of extracts."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetloom.functions.nulls import scrub_text
+from fleetloom.operators.cleaning import scrub
+from fleetloom.operators.columns import with_null_count
+from fleetloom.operators.totals import high_water_mark
+from fleetloom.plans import defaults
+from fleetloom.plans.defaults import PARTNER_ID, PROFILE, RUN_TIME
+from fleetloom.plans.profile import links, refresh
+from fleetloom.plans.profile.build import build_profile, build_unique_profile, label_vehicles
+from fleetloom.plans.profile.layout import BACK_OFFICE_TABLES, SOURCE_NAMES, profile_catalog
+from fleetloom.plans.profile.preflight import all_checks
+from fleetloom.plans.settings.thresholds import current_thresholds
+from fleetloom.sinks.loads import append_checkpoint
+from fleetloom.sources.catalog import load_sources, read_extract, read_extracts
+from fleetloom.sources.parquet import ParquetFolder
+
+
+def profile_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The columns that the profile needs from the nine extracts, for every partner."""
+    return load_sources(spark, profile_catalog(ParquetFolder(data_dir)))
+
+
+def vehicle_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partner's whole profile, all 87 columns, without storing it."""
+    return build_profile(profile_sources(spark, data_dir), PROFILE, RUN_TIME)
+
+
+def profile_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole refresh, and read a column from each source back from the stored profile."""
+    target = defaults.scratch_table(spark, "profile")
+    catalog = profile_catalog(ParquetFolder(data_dir), partner_id=PARTNER_ID)
+    refresh.refresh_profile(spark, catalog, target, defaults.empty_log(spark), PROFILE, RUN_TIME)
+    return target.read().select(
+        "entity_id",
+        "updated_at_entity",
+        "status",
+        "maker_description",
+        "client_name_client",
+        "service_provider_name",
+        "zonal_manager_client",
+        "key_account_manager_client",
+        "calibration_file_encoded",
+        "overall_threshold",
+        "model_name",
+        "is_bowser_vehicle",
+        "created_at",
+    )
+
+
+def profile_build_local_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile's times on the Indian wall clock, with how many of each row's columns are null."""
+    profile = build_profile(profile_sources(spark, data_dir), PROFILE, RUN_TIME, local_times=True)
+    return with_null_count(profile).select(
+        "entity_id",
+        "created_at_entity",
+        "updated_at_entity",
+        "activated_at",
+        "deactivated_at",
+        "invoice_date",
+        "client_name_client",
+        "created_at_client",
+        "updated_at_client",
+        "overall_threshold",
+        "created_at",
+        "updated_at",
+        "null_count",
+    )
+
+
+def profile_one_row_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile without repeated vehicles or links through null keys."""
+    profile = build_unique_profile(read_extracts(spark, data_dir, SOURCE_NAMES), PROFILE, RUN_TIME)
+    return with_null_count(profile).select(
+        "entity_id",
+        "client_login_id",
+        "device_unique_id_fk",
+        "manufacturing_year",
+        "client_name_client",
+        "created_at_client",
+        "service_provider_name",
+        "zonal_manager_client",
+        "max_tank_capacity",
+        "calibration_filename",
+        "overall_threshold",
+        "model_name",
+        "null_count",
+    )
+
+
+def profile_publish_by_partner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every partner, refresh one of them at the next run, and sum up what is stored for each."""
+    sources, target = profile_sources(spark, data_dir), defaults.scratch_table(spark, "profile")
+    refresh.publish_all_partners(sources, target, PROFILE, RUN_TIME)
+    refresh.refresh_partner(sources, target, PROFILE, RUN_TIME + defaults.RUN_INTERVAL)
+    return (
+        target.read()
+        .groupBy("partner_login_id")
+        .agg(
+            F.count("*").alias("profile_rows"),
+            F.count_distinct("entity_id").alias("vehicles"),
+            F.sum("calibration_file_encoded").alias("spreadsheet_rows"),
+            F.count_distinct("maker_description").alias("makers"),
+            F.avg("overall_threshold").alias("mean_threshold"),
+            F.max("created_at").alias("loaded_at"),
+        )
+    )
+
+
+def profile_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the profile, bring it up to date from the change feed, and read it back."""
+    sources, target = profile_sources(spark, data_dir), defaults.scratch_table(spark, "profile")
+    target.replace(build_profile(sources, PROFILE, RUN_TIME))
+    changes = read_extract(spark, data_dir, "entity_changes")
+    refresh.upsert_profile(sources, changes, target, defaults.empty_log(spark), PROFILE, defaults.UPSERT_TIME)
+    return with_null_count(target.read()).select(
+        "entity_id",
+        "updated_at_entity",
+        "status",
+        "client_login_id",
+        "device_unique_id_fk",
+        "maker_description",
+        "service_provider_name",
+        "max_tank_capacity",
+        "overall_threshold",
+        "model_name",
+        "created_at",
+        "updated_at",
+        "null_count",
+    )
+
+
+def refresh_preflight_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check of the sources, and whether it would block the refresh."""
+    return all_checks(read_extracts(spark, data_dir, [*BACK_OFFICE_TABLES, "vehicle_algo_details"]), PROFILE)
+
+
+def checkpoint_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checkpoint log after the newest vehicle edit has been added to it."""
+    log = defaults.copied_log(spark, data_dir)
+    mark = high_water_mark(read_extract(spark, data_dir, "entities"), "updated_at")
+    append_checkpoint(mark, log, PROFILE.job_name, "entities", RUN_TIME)
+    return log.read()
+
+
+def partner_vehicle_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partner's vehicles beside their clients, with both values of the columns that both tables have."""
+    clients = links.filter_partner(read_extract(spark, data_dir, "client_details"), PARTNER_ID)
+    shared = ("status", "client_name", "video_telematics_type", "created_at")
+    both_sides = [name + suffix for name in shared for suffix in ("", "_client")]
+    roster = links.join_client(read_extract(spark, data_dir, "entities"), clients)
+    return roster.select("entity_id", "client_id", "client_login_id", "vehicle_number", *both_sides, "zone")
+
+
+def client_manager_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every client row with the user names of its two managers."""
+    clients, users = read_extract(spark, data_dir, "client_details"), read_extract(spark, data_dir, "staff_users")
+    return links.resolve_managers(clients, users).select(
+        F.col("id").alias("client_id"),
+        "login_id",
+        "partner_login_id",
+        scrub_text("zonal_manager").alias("zonal_manager_client"),
+        scrub_text("key_account_manager").alias("key_account_manager_client"),
+    )
+
+
+def vehicle_sim_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mobile network of every vehicle, found through its SIM."""
+    tables = read_extracts(spark, data_dir, ["entities", "sim_details", "service_providers"])
+    fitted = links.join_sim(tables["entities"].select("entity_id", "sim_id"), tables["sim_details"])
+    return scrub(links.join_service_provider(fitted, tables["service_providers"]))
+
+
+def vehicle_fuel_calibrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle with each of its fuel calibrations."""
+    vehicles = read_extract(spark, data_dir, "entities").select("entity_id")
+    calibrated = links.join_fuel_calibration(vehicles, read_extract(spark, data_dir, "fuel_calibration_detail"))
+    return scrub(
+        calibrated.select(
+            "entity_id",
+            "fuel_calibration_id",
+            "fuel_sensor_type",
+            "min_tank_capacity",
+            "max_tank_capacity",
+            "has_secondary_tank",
+            "calibration_filename",
+            "calibration_file_encoded",
+        )
+    )
+
+
+def vehicle_device_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle with each listing of its tracking device and that listing's model."""
+    tables = read_extracts(spark, data_dir, ["entities", "device_details", "device_models"])
+    fitted = links.join_device(tables["entities"].select("entity_id", links.DEVICE), tables["device_details"])
+    modelled = links.join_device_model(fitted, tables["device_models"])
+    return modelled.withColumns({name: scrub_text(name) for name in ("model_name", "devicetype")})
+
+
+def vehicle_effective_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threshold in force on every vehicle, and whether it is only the default."""
+    vehicles = read_extract(spark, data_dir, "entities").select("entity_id", links.DEVICE)
+    thresholds = current_thresholds(read_extract(spark, data_dir, "vehicle_algo_details"))
+    return links.join_latest_threshold(vehicles, thresholds)
+
+
+def vehicle_status_bowser_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle's status in words, and whether it is a fuel tanker."""
+    vehicles = read_extract(spark, data_dir, "entities").select("entity_id", links.DEVICE, "status")
+    return label_vehicles(vehicles, defaults.BOWSER_DEVICES)

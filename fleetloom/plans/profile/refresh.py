@@ -1,0 +1,127 @@
+"""Load the profile: in full, for one partner among many, or for the vehicles that changed."""
+
+import logging
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetloom.config import ProfileConfig
+from fleetloom.errors import RefreshBlockedError
+from fleetloom.functions.times import instant
+from fleetloom.operators.joins import with_keys_in
+from fleetloom.operators.totals import high_water_mark, row_counts
+from fleetloom.plans.changes.merge import apply_changes, is_delete, newest_changes
+from fleetloom.plans.profile.build import Dimensions, profile_rows
+from fleetloom.plans.profile.layout import SOURCE_NAMES, needed_columns
+from fleetloom.plans.profile.preflight import blocking_checks
+from fleetloom.sinks.loads import Log, Target, append_checkpoint, write_full_refresh
+from fleetloom.sinks.published import PublishedTable
+from fleetloom.sources.catalog import Catalog, Tables, load_sources
+from fleetloom.sources.snapshot import take_snapshot
+from fleetloom.storage import materialized
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class RefreshReport:
+    run_time: datetime
+    rows_read: dict[str, int]
+    rows_written: int
+
+
+def refresh_profile(
+    spark: SparkSession,
+    catalog: Catalog,
+    target: Target,
+    checkpoints: Log,
+    config: ProfileConfig,
+    now: datetime | None = None,
+    *,
+    allow_empty: bool = False,
+    consistent: bool = False,
+) -> RefreshReport:
+    """Read the nine sources, replace the profile and log a checkpoint.
+
+    A run that fails raises, keeps the old profile and logs nothing. One that stops between the load and
+    the checkpoint leaves the log behind the profile, which is safe and which the next run puts right.
+
+    Args:
+        allow_empty: Load even if a back-office table is empty.
+        consistent: Verify that live sources were all read as of one moment, at the cost of a second reading.
+
+    Raises:
+        SourceError: A table or column is missing.
+        RefreshBlockedError: A preflight check failed.
+    """
+    now = now or datetime.now(UTC)
+    sources = take_snapshot(spark, catalog).tables if consistent else load_sources(spark, catalog)
+    rows_read = dict(row_counts({name: sources[name] for name in SOURCE_NAMES}).collect())
+    log.info("Rows read: %s", rows_read)
+    rows_written = write_full_refresh(_checked_profile(sources, config, now, allow_empty), target)
+    log.info("Rows written: %d", rows_written)
+    _log_checkpoint(sources["entities"], checkpoints, config, now)
+    return RefreshReport(now, rows_read, rows_written)
+
+
+def publish_all_partners(sources: Tables, target: PublishedTable, config: ProfileConfig, now: datetime) -> None:
+    """Store the profile of every partner, so that each can be read and refreshed alone."""
+    target.replace(_checked_profile(sources, replace(config, partner_id=None), now), partition_by="partner_login_id")
+
+
+def refresh_partner(sources: Tables, target: PublishedTable, config: ProfileConfig, now: datetime) -> None:
+    """Replace the configured partner's rows in a table made by :func:`publish_all_partners`."""
+    if config.partner_id is None:
+        raise ValueError("Name the partner to refresh")
+    target.replace_partition(_checked_profile(sources, config, now), config.partner_id)
+
+
+def upsert_profile(
+    sources: Tables,
+    changes: DataFrame,
+    target: PublishedTable,
+    checkpoints: Log,
+    config: ProfileConfig,
+    now: datetime,
+    delivered_after: datetime | None = None,
+) -> None:
+    """Rebuild the rows of the changed vehicles in a stored profile, then log a checkpoint.
+
+    ``changes`` is the whole feed since the vehicles in ``sources`` were extracted, so that a late, older
+    change cannot win. ``delivered_after`` limits the work to the vehicles with a change delivered since then.
+    """
+    changes = changes.select("change_id", "op", "extracted_at", *needed_columns("entities"))
+    due = changes
+    if delivered_after is not None:
+        due = with_keys_in(changes, changes.where(F.col("extracted_at") > instant(delivered_after)), ["entity_id"])
+    with materialized(target.spark, newest_changes(due), "touched") as touched:
+        replace_vehicles(target, touched, Dimensions.of(sources, config.partner_id), config, now)
+    _log_checkpoint(apply_changes(sources["entities"], changes), checkpoints, config, now)
+
+
+def replace_vehicles(
+    target: PublishedTable, newest: DataFrame, dimensions: Dimensions, config: ProfileConfig, now: datetime | None
+) -> None:
+    """In one step, give each vehicle in ``newest`` the rows that this change calls for, which may be none."""
+    rebuilt = profile_rows(newest.where(~is_delete()), dimensions, config, now)
+    target.upsert(rebuilt, ["entity_id"], touched=newest)
+
+
+def _checked_profile(sources: Tables, config: ProfileConfig, now: datetime, allow_empty: bool = False) -> DataFrame:
+    dimensions = Dimensions.of(sources, config.partner_id).with_stored_thresholds()
+    failed = blocking_checks(sources, dimensions.thresholds, config).where("blocks_run").collect()
+    complaints = [
+        f"{row.check_name} of {row.subject} ({row.bad_rows} bad of {row.checked_rows} rows)"
+        for row in failed
+        if not (allow_empty and row.check_name == "not_empty")
+    ]
+    if complaints:
+        raise RefreshBlockedError(f"Refresh blocked by: {'; '.join(complaints)}")
+    return profile_rows(sources["entities"], dimensions, config, now)
+
+
+def _log_checkpoint(vehicles: DataFrame, checkpoints: Log, config: ProfileConfig, now: datetime) -> None:
+    # The mark says how far the vehicle table was read, so it covers the vehicles of every partner.
+    append_checkpoint(high_water_mark(vehicles, "updated_at"), checkpoints, config.job_name, "entities", now)
