@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,3 +18,8 @@ def for_each(spark: SparkSession, items: Iterable[Item], job: Callable[[Item], R
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in running.items()}
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """The results of different jobs, in the order given."""
+    return list(for_each(spark, jobs, lambda job: job()).values())

@@ -6,7 +6,11 @@ class FleetloomError(Exception):
 
 
 class SourceError(FleetloomError):
-    """A source lacks a table or column, or cannot be read as asked."""
+    """A source lacks a table, or cannot be read as asked."""
+
+
+class MissingColumnError(FleetloomError):
+    """A table lacks a column that the job needs."""
 
 
 class SinkError(FleetloomError):
@@ -15,3 +19,7 @@ class SinkError(FleetloomError):
 
 class RefreshBlockedError(FleetloomError):
     """A preflight check failed, so nothing was written."""
+
+
+class ConfigError(FleetloomError):
+    """A deployment file or session setting is missing or malformed."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fleetloom.functions.logic import ColumnOrName, as_column
+from fleetloom.functions.logic import ColumnOrName, as_column, evaluated_once
 from fleetloom.functions.numbers import finite
 
 # Spark accepts single quotes and bare NaN by default; the databases that hold these documents do not.
@@ -46,9 +46,11 @@ def member_is_unreadable(member: Column) -> Column:
 
 def json_number(document: ColumnOrName, key: str) -> Column:
     """A top-level number of a JSON document: null if it is missing, and an error if it is unreadable."""
-    member = json_member(document, key)
     complaint = F.concat(F.lit(f"Unreadable {key} in: "), as_column(document))
-    return F.when(member_is_unreadable(member), F.raise_error(complaint)).otherwise(member_number(member))
+    return evaluated_once(
+        json_member(document, key),
+        lambda member: F.when(member_is_unreadable(member), F.raise_error(complaint)).otherwise(member_number(member)),
+    )
 
 
 def number_in_text(text: Column) -> Column:
@@ -61,38 +63,30 @@ def json_objects(document: ColumnOrName, members: tuple[str, ...]) -> Column:
     document = as_column(document)
     fields = ", ".join(f"`{name}` string" for name in members)
     objects = F.from_json(F.when(document.rlike(_ARRAY_START), document), f"array<struct<{fields}>>", _STRICT)
-    return F.get(F.filter(F.array(objects), lambda parsed: ~F.exists(parsed, F.isnull)), 0)
+    return evaluated_once(objects, lambda parsed: F.when(~F.exists(parsed, F.isnull), parsed))
 
 
-def json_key_types(document: ColumnOrName) -> Column:
-    """``(key, type)`` for each top-level key of a valid JSON object; null for any other document.
+def marked_members(document: ColumnOrName) -> Column:
+    """The top-level members of a valid JSON object as a map of texts, repeated keys included; else null.
 
-    A repeated key is listed once, with the type of its last value.
+    Read as text, 5 and "5" look alike, so every string, keys too, gets a marker in front. Take the entries
+    apart with :func:`unmarked` and :func:`marked_type`.
     """
-    # Read as text, 5 and "5" look alike. A marker at the start of every string literal keeps them apart.
-    marked = F.regexp_replace(document, _STRING_LITERAL, '"s$1"')
-    entries = F.map_entries(F.from_json(marked, "map<string, string>", _STRICT))
-    return F.transform(F.array(entries), _last_types)[0]
-
-
-def _last_types(entries: Column) -> Column:
-    def is_last(entry: Column, position: Column) -> Column:
-        later_keys = F.slice(entries["key"], position + 2, F.size(entries))
-        return ~F.array_contains(later_keys, entry["key"])
+    return F.from_json(F.regexp_replace(document, _STRING_LITERAL, '"s$1"'), "map<string, string>", _STRICT)
 
-    def typed(entry: Column) -> Column:
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("key"), _value_type(entry["value"]).alias("type"))
 
-    no_repeats = F.size(F.array_distinct(entries["key"])) == F.size(entries)
-    return F.transform(F.when(no_repeats, entries).otherwise(F.filter(entries, is_last)), typed)
+def unmarked(key: ColumnOrName) -> Column:
+    return F.substr(key, F.lit(2))
 
 
-def _value_type(marked: Column) -> Column:
+def marked_type(value: ColumnOrName) -> Column:
+    """The JSON type of a value from :func:`marked_members`."""
+    value = as_column(value)
     return (
-        F.when(marked.isNull(), "null")
-        .when(marked.startswith("s"), "string")
-        .when(marked.startswith("{"), "object")
-        .when(marked.startswith("["), "array")
-        .when(marked.isin("true", "false"), "boolean")
+        F.when(value.isNull(), "null")
+        .when(value.startswith("s"), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
         .otherwise("number")
     )

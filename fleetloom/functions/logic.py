@@ -1,7 +1,7 @@
 """Helpers for combining columns and conditions."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -27,6 +27,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
+def evaluated_once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(costly)``, computing ``costly`` once however often ``use`` mentions it."""
+    return F.transform(F.array(costly), use)[0]
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the order given and joined by commas; empty if none does."""
     return F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])

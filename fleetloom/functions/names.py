@@ -56,8 +56,8 @@ def match_aliases(cleaned: ColumnOrName, rules: Sequence[AliasRule]) -> Column:
 
 def normalize_identifier(text: ColumnOrName, min_length: int = 6) -> Column:
     """Upper-case ASCII letters and digits of a plate or serial number; null for short fillers like "NA"."""
-    identifier = F.upper(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
-    return F.when(F.length(identifier) >= min_length, identifier)
+    long_enough = as_column(text).rlike(rf"\A(?:[^A-Za-z0-9]*+[A-Za-z0-9]){{{min_length}}}")
+    return F.when(long_enough, F.upper(F.regexp_replace(text, "[^A-Za-z0-9]+", "")))
 
 
 def _null_if_empty(text: Column) -> Column:

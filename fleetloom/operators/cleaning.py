@@ -4,11 +4,11 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StringType, StructField
 
 from fleetloom.functions.logic import quoted
 from fleetloom.functions.names import AliasRule, drop_noise_words, match_aliases, normalize_text
-from fleetloom.functions.nulls import NULL_TOKENS, is_null_like, scrub_number, scrub_text
+from fleetloom.functions.nulls import NULL_TOKENS, scrub_number, scrub_text
 from fleetloom.functions.numbers import is_whole_number_fault
 from fleetloom.functions.times import epoch_to_timestamp, to_zone
 
@@ -17,25 +17,25 @@ _FLOATING = (FloatType, DoubleType)
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
-    return rows.withColumns({name: scrub_number(quoted(name)) for name in _named(rows.schema, _FLOATING)})
+    return scrub(rows, only=_named(rows.schema, _FLOATING))
 
 
 def null_tokens_to_null(rows: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Turn null-like text into null in every string column."""
-    return rows.withColumns({name: scrub_text(quoted(name), tokens) for name in _named(rows.schema, StringType)})
+    return scrub(rows, tokens, only=_named(rows.schema, StringType))
 
 
-def scrub(rows: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    """Turn every spelling of a missing value into a real null."""
-    return null_tokens_to_null(nan_to_null(rows), tokens)
+def scrub(rows: DataFrame, tokens: Sequence[str] = NULL_TOKENS, only: Collection[str] | None = None) -> DataFrame:
+    """Turn every spelling of a missing value into a real null, in all columns or ``only`` the named ones."""
+    fields = [field for field in rows.schema if only is None or field.name in only]
+    numbers = {name: scrub_number(quoted(name)) for name in _named(fields, _FLOATING)}
+    texts = {name: scrub_text(quoted(name), tokens) for name in _named(fields, StringType)}
+    return rows.withColumns(numbers | texts)
 
 
-def disguised_nulls(schema: StructType) -> dict[str, Column]:
-    """For each column that :func:`scrub` looks at, the condition under which it changes the value."""
-    return {
-        **{name: F.isnan(quoted(name)) for name in _named(schema, _FLOATING)},
-        **{name: is_null_like(quoted(name)) for name in _named(schema, StringType)},
-    }
+def scrubbable_columns(rows: DataFrame) -> list[str]:
+    """The columns whose type allows a disguised null."""
+    return _named(rows.schema, (StringType, *_FLOATING))
 
 
 def fill_default(rows: DataFrame, defaults: Mapping[str, float | int | str | bool]) -> DataFrame:
@@ -87,5 +87,5 @@ def canonicalize_names(
     return clean_names(rows, column, noise_words, into=column).withColumn(column, match_aliases(column, rules))
 
 
-def _named(schema: StructType, types: type | tuple[type, ...]) -> list[str]:
-    return [field.name for field in schema if isinstance(field.dataType, types)]
+def _named(fields: Iterable[StructField], types: type | tuple[type, ...]) -> list[str]:
+    return [field.name for field in fields if isinstance(field.dataType, types)]

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from fleetloom.errors import SourceError
+from fleetloom.errors import MissingColumnError
 from fleetloom.functions.logic import quoted
 from fleetloom.functions.nulls import count_nulls
 from fleetloom.functions.times import instant
@@ -34,7 +34,26 @@ def select_contract(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     present = set(rows.columns)
     if missing := [name for name in names if name not in present]:
-        raise SourceError(f"Missing columns: {', '.join(missing)}")
+        raise MissingColumnError(f"Missing columns: {', '.join(missing)}")
+
+
+def stored_spellings(
+    wanted: Iterable[str], stored: Sequence[str], table: str, stored_names: Mapping[str, str]
+) -> list[str]:
+    """What a table calls each wanted column.
+
+    Names may differ in case and underscores, so ``entity_id`` finds ``entityId``. ``stored_names`` gives
+    those that differ in more.
+    """
+
+    def loosely(name: str) -> str:
+        return name.replace("_", "").lower()
+
+    spellings = {loosely(name): name for name in stored}
+    names = [stored_names.get(name, name) for name in wanted]
+    if missing := [name for name in names if loosely(name) not in spellings]:
+        raise MissingColumnError(f"Table {table} lacks the columns: {', '.join(missing)}")
+    return [name if name in stored else spellings[loosely(name)] for name in names]
 
 
 def stamp_audit(rows: DataFrame, now: datetime | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.concurrency import together
 from fleetloom.functions.codes import flag_membership
 from fleetloom.functions.logic import all_of
 from fleetloom.operators.columns import rename_columns
@@ -65,9 +66,11 @@ def lookup(
     return enrich(left, right, on, on, how, "_right", null_keys_match, right_is_unique=True, keys_from=keys_from)
 
 
-def replace_with_label(rows: DataFrame, column: str, labels: DataFrame, key: str, label: str) -> DataFrame:
-    """Replace the ids in ``column`` by their label in a table keyed by them; null for an unknown id."""
-    found = lookup(rows, labels.select(F.col(key).alias(column), F.col(label).alias("_label")), column)
+def replace_with_label(
+    rows: DataFrame, column: str, labels: DataFrame, *, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Replace the ids in ``column`` from ``labels``, a table of unique id and label; null for an unknown id."""
+    found = lookup(rows, labels.toDF(column, "_label"), column, keys_from=keys_from)
     return found.withColumn(column, F.col("_label")).drop("_label")
 
 
@@ -76,6 +79,14 @@ def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return _filter_by_keys(rows, other, keys, "left_semi")
 
 
+def narrowed_to(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows``, without those that cannot match ``other`` if that is small enough to tell without a shuffle.
+
+    Spark cannot broadcast the kept side of an outer join, but it can broadcast that side's keys.
+    """
+    return with_keys_in(rows, other, keys) if is_small(other) and not is_small(rows) else rows
+
+
 def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``, null matching null."""
     return _filter_by_keys(rows, other, keys, "left_anti")
@@ -101,13 +112,13 @@ class _Join:
             return left.join(right, self.match, self.how)
         if not self.null_keys_match:
             right = right.where(all_of(F.isnotnull(key) for key in self.right_on))
-        if is_small(left_keys):
-            # Spark cannot broadcast the kept side of an outer join, but it can broadcast that side's keys.
-            right = right.join(left_keys.select(*self.left_on).distinct(), self.match, "left_semi")
-            hot_left = []
-        else:
-            hot_left = hot_labels(left_keys, self.left_on)
-        return self._salted(left, right, hot_left, [] if right_is_unique else hot_labels(right, self.right_on))
+        right = narrowed_to(right, left_keys.select(*self.left_on).toDF(*self.right_on), self.right_on)
+        hot_left, hot_right = together(
+            left.sparkSession,
+            lambda: hot_labels(left_keys, self.left_on),
+            lambda: [] if right_is_unique else hot_labels(right, self.right_on),
+        )
+        return self._salted(left, right, hot_left, hot_right)
 
     def _salted(self, left: DataFrame, right: DataFrame, hot_left: list, hot_right: list) -> DataFrame:
         left_label, right_label = key_label(left, self.left_on), key_label(right, self.right_on)

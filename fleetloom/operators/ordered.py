@@ -13,9 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetloom.functions.codes import flag_membership
-from fleetloom.functions.logic import ColumnOrName, as_column
+from fleetloom.functions.logic import ColumnOrName, all_of, as_column
+from fleetloom.operators.ranking import sortable_keys
 from fleetloom.operators.skew import hot_labels, is_small, key_label, split_ways
 
+# Up to this many slice summaries are broadcast. More are joined by a shuffle.
+MAX_BROADCAST_SLICES = 100_000
+
 _INFINITY = float("inf")
 
 
@@ -29,7 +33,7 @@ class Measure:
     combine: Callable[[Column, Column], Column]
     looks_ahead: bool = False
 
-    def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
+    def over(self, value: Column, keys: Sequence[ColumnOrName], order: Sequence[str]) -> Column:
         # Looking ahead is done in reverse order: Spark computes frames with an open end in quadratic time.
         ordering = map(F.desc if self.looks_ahead else F.asc, order)
         frame = Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
@@ -100,11 +104,9 @@ class OrderedGroups:
 
         With no keys, the whole table is one group.
         """
-        groups = cls(tuple(keys), tuple(order))
-        if keys:
-            groups = groups if is_small(rows) else replace(groups, hot=tuple(hot_labels(rows, keys)))
-            if not groups.hot:
-                return groups
+        groups = cls(tuple(keys), tuple(order), tuple(hot_labels(rows, keys)) if keys else ())
+        if keys and not groups.hot:
+            return groups
         ways = split_ways(rows.sparkSession)
         positions = rows.where(groups._is_hot(rows)).select(groups._position().alias("position"))
         cuts = positions.approxQuantile("position", [i / ways for i in range(1, ways)], 0.25 / ways)
@@ -112,34 +114,29 @@ class OrderedGroups:
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
-        if self.cuts:
-            return self._scan_slices(rows, measures)
-        return rows.withColumns(
-            {
-                name: measure.combine(measure.over(measure.value, self.keys, self.order), F.lit(None))
-                for name, measure in measures.items()
-            }
-        )
-
-    def _scan_slices(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        # Keys are packed in a struct, whose null fields compare equal, so that a plain equi-join can reuse
-        # the partitioning of the window.
-        group = ["_group"] if self.keys else []
-        piece = [*group, "_slice"]
-        sliced = self._with_slices(rows.withColumn("_group", F.struct(*self.keys)) if self.keys else rows)
-        carried = {f"_carried_{name}": measure for name, measure in measures.items()}
-        inherited = (
-            sliced.where(self._is_hot(rows))
-            .groupBy(*piece)
-            .agg(*[m.summarize(m.value, F.struct(*self.order)).alias(name) for name, m in carried.items()])
-            .withColumns({name: m.over(F.col(name), group, ["_slice"]) for name, m in carried.items()})
-        )
-        return (
-            sliced.withColumns({name: m.over(m.value, piece, self.order) for name, m in measures.items()})
-            .join(inherited, piece, "left")
-            .withColumns({name: m.combine(F.col(name), F.col(f"_carried_{name}")) for name, m in measures.items()})
-            .drop(*piece, *carried)
+        keys = sortable_keys(rows, self.keys)
+        if not self.cuts:
+            whole = {name: measure.over(measure.value, keys, self.order) for name, measure in measures.items()}
+            return rows.withColumns({name: measures[name].combine(value, F.lit(None)) for name, value in whole.items()})
+        sliced = self._with_slices(rows)
+        near = {name: measure.over(measure.value, [*keys, "_slice"], self.order) for name, measure in measures.items()}
+        far = self._inheritance(sliced, measures)
+        same_slice = all_of(F.col(name).eqNullSafe(F.col(f"_far_{name}")) for name in (*self.keys, "_slice"))
+        combined = {name: measure.combine(F.col(name), F.col(f"_far_{name}")) for name, measure in measures.items()}
+        return sliced.withColumns(near).join(far, same_slice, "left").withColumns(combined).drop("_slice", *far.columns)
+
+    def _inheritance(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        """Each measure over the other slices, for every slice of a hot group. All names start with ``_far_``."""
+        order = F.struct(*self.order)
+        far = (
+            sliced.where(self._is_hot(sliced))
+            .groupBy(*self.keys, "_slice")
+            .agg(*[measure.summarize(measure.value, order).alias(name) for name, measure in measures.items()])
+            .withColumns({name: measure.over(F.col(name), self.keys, ["_slice"]) for name, measure in measures.items()})
         )
+        far = far.toDF(*[f"_far_{name}" for name in far.columns])
+        most_rows = max(len(self.hot), 1) * (len(self.cuts) + 1)
+        return F.broadcast(far) if most_rows <= MAX_BROADCAST_SLICES else far
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         cutter = Bucketizer(

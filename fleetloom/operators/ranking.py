@@ -4,6 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+
+def sortable_keys(rows: DataFrame, keys: Sequence[str]) -> list[Column | str]:
+    """``keys`` for a window or a sort-based aggregate, led by their hash if they start with text.
+
+    Spark sorts fastest when the first eight bytes differ, which they do not in ids with a common prefix.
+    """
+    starts_with_text = bool(keys) and isinstance(rows.schema[keys[0]].dataType, StringType)
+    return [F.xxhash64(*keys), *keys] if starts_with_text else list(keys)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column], count: int) -> DataFrame:
@@ -12,7 +22,7 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column]
     Spark applies the limit within each task before it shuffles, so even a key that holds most of the table
     sends only ``count`` rows per task.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    rank = F.row_number().over(Window.partitionBy(*sortable_keys(rows, keys)).orderBy(*order_by))
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
 
 

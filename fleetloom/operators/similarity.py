@@ -1,78 +1,83 @@
 """Find every pair of texts within a few edits of each other without comparing all pairs.
 
-Two exact filters share the work. The first is cheap: cut a text into one piece more than there are
-edits, and some piece survives unchanged in any similar text (Li, Deng, Wang and Feng, "Pass-Join").
-It is useless for a piece that many texts share, such as "transport". Those texts go to the second, whose
-cost does not depend on how alike the others are: similar texts can be made equal by deleting up to that
-many characters from each (Bocek, Hunt and Stiller, "Fast similarity search in large dictionaries").
+Cut a text into pieces: k edits can touch at most k of them, so a similar text agrees with it once the
+right k pieces are cut out of both. Only texts that share such a remainder are compared. Coarse pieces give
+few remainders but short ones, which many texts may share, such as "transport". Those texts alone are cut
+again twice as finely, until comparing the texts that share a remainder is cheaper than cutting once more.
+The idea is that of Li, Deng, Wang and Feng, "Pass-Join: a partition-based method for similarity joins".
 """
 
 from collections.abc import Sequence
+from itertools import product
+from math import comb
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.operators.columns import union_all
 from fleetloom.operators.joins import lookup
+from fleetloom.operators.skew import split_ways
 from fleetloom.storage import materialize
 
-# A piece shared by more texts than this is handed to the deletion filter.
-CROWDED = 32
-
 
 def similar_texts(texts: DataFrame, block: Sequence[str], column: str, max_edits: int) -> DataFrame:
     """Pairs of different texts of one block that are at most ``max_edits`` edits apart.
 
-    ``texts`` holds each non-null block and text once and should be cheap to read. Returns the block,
-    ``text_a`` < ``text_b`` and their ``distance``.
+    ``texts`` holds each non-null block and text once. Returns the block, ``text_a`` < ``text_b`` and their
+    ``distance``.
     """
     texts = texts.select(*block, F.col(column).alias("text"))
-    pieces = texts.select("*", F.inline(_pieces(block, max_edits)))
-    sharing = (
-        pieces.groupBy("signature")
-        .agg(F.count("*").alias("sharers"), F.bool_or("is_own").alias("has_owner"))
-        .where((F.col("sharers") > 1) & F.col("has_owner"))
-    )
-    shared = materialize(lookup(pieces, sharing, "signature", "inner"), "pieces")
-    rare = shared.where(F.col("sharers") <= CROWDED)
-    crowded = shared.where(F.col("sharers") > CROWDED).select(*block, "text").distinct()
-    variants = _deletion_variants(crowded, block, max_edits)
-    by_piece = _verified_pairs(rare.where("is_own"), rare, block, max_edits)
-    return by_piece.unionByName(_verified_pairs(variants, variants, block, max_edits)).distinct()
+    pieces, found = max_edits + 1, []
+    while not found or not texts.isEmpty():
+        # Partitions are counted out here because each text is about to become many rows.
+        spread = texts.repartition(split_ways(texts.sparkSession), *block, "text").distinct()
+        remainders = _remainders(spread, block, pieces, max_edits)
+        sharing = (
+            remainders.groupBy("signature")
+            .agg(F.count("*").alias("sharers"), F.bool_or("is_own").alias("has_owner"))
+            .where((F.col("sharers") > 1) & F.col("has_owner"))
+        )
+        shared = materialize(lookup(remainders, sharing, "signature", "inner"), "remainders")
+        finer_cost = comb(2 * pieces, max_edits) * len(_growths(max_edits))
+        crowded = (F.col("sharers") > finer_cost) & (F.col("length") > pieces)
+        found.append(_verified_pairs(shared.where(~crowded), block, max_edits))
+        texts, pieces = shared.where(crowded).select(*block, "text"), 2 * pieces
+    return union_all(found).distinct()
 
 
-def _pieces(block: Sequence[str], max_edits: int) -> Column:
-    """A text's own pieces, and the stretches of it where a piece of a similar, no longer text could lie."""
-    text, parts = F.col("text"), max_edits + 1
-    signatures = []
-    for shorter_by in range(parts):
-        length = F.length(text) - shorter_by
-        for part in range(parts):
-            start, stop = ((length * edge / parts).cast("int") for edge in (part, part + 1))
-            # Some piece has at most ``part`` edits before it and the remaining ones after it.
-            for shift in range(-part, part + 1):
-                if abs(shorter_by - shift) <= max_edits - part:
-                    piece = text.substr(start + shift + 1, stop - start)
-                    signature = F.xxhash64(*block, length, F.lit(part), piece).alias("signature")
-                    signatures.append(F.struct(signature, F.lit(shorter_by == shift == 0).alias("is_own")))
-    return F.array(*signatures)
+def _growths(max_edits: int) -> list[list[int]]:
+    """By how much each edited piece of the shorter text of a pair can be longer in the other text."""
+    options = product(range(-max_edits, max_edits + 1), repeat=max_edits)
+    return [list(growth) for growth in options if sum(growth) >= 0 and sum(map(abs, growth)) <= max_edits]
 
 
-def _deletion_variants(texts: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
-    variants = texts.withColumns({"variant": F.col("text"), "position": F.lit(1)})
-    for _ in range(max_edits):
-        # Deletions go left to right, and the position past the end stands for deleting nothing.
-        positions = F.sequence(F.col("position"), F.length("variant") + 1)
-        variants = variants.withColumn("position", F.explode(positions))
-        variants = variants.withColumn("variant", F.overlay("variant", F.lit(""), "position", 1))
-    signature = F.xxhash64(*block, "variant").alias("signature")
-    return variants.select(*block, "text", signature).repartition("signature", *block).distinct()
+def _remainders(texts: DataFrame, block: Sequence[str], pieces: int, max_edits: int) -> DataFrame:
+    """The ``signature`` of each of a text's own remainders, and of those that a similar, no longer text has."""
+    growth = [F.col("growth")[n] for n in range(max_edits)]
+    rows = texts.withColumn("growth", F.explode(F.lit(_growths(max_edits))))
+    rows = rows.withColumn("length", F.length("text") - sum(growth))
+    remainder, removed, last_cut, cuts = F.col("text"), F.lit(0), F.lit(-1), []
+    for n in range(max_edits):
+        cut = F.col(f"cut_{n}")
+        rows = rows.withColumn(f"cut_{n}", F.explode(F.sequence(last_cut + 1, F.lit(pieces - max_edits + n))))
+        start, stop = (F.floor(F.col("length").cast("long") * edge / pieces).cast("int") for edge in (cut, cut + 1))
+        remainder = F.overlay(remainder, F.lit(""), start - removed + 1, stop - start + growth[n])
+        removed, last_cut = removed + stop - start, cut
+        cuts.append(cut)
+    return rows.select(
+        *block,
+        "text",
+        "length",
+        F.xxhash64(*block, "length", *cuts, remainder).alias("signature"),
+        (F.col("length") == F.length("text")).alias("is_own"),
+    ).distinct()
 
 
-def _verified_pairs(left: DataFrame, right: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
+def _verified_pairs(shared: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
     keys = ["signature", *block]
     return (
-        left.select(*keys, "text")
-        .join(right.select(*keys, F.col("text").alias("other")), keys)
+        shared.where("is_own")
+        .join(shared.select(*keys, F.col("text").alias("other")), keys)
         .where(F.col("text") != F.col("other"))
         .select(
             *block,

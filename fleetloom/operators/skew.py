@@ -56,6 +56,8 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
 
 def hot_labels(rows: DataFrame, keys: Sequence[str]) -> list:
     """The :func:`key_label` of every key worth splitting. The list grows with the cluster, not the data."""
+    if is_small(rows):
+        return []
     ways = split_ways(rows.sparkSession)
     frequent = frequent_values(rows, key_label(rows, keys), 1 / ways)
     return [row.value for row in frequent.where(F.col("estimated_rows") > ways).collect()]

@@ -14,19 +14,19 @@ from fleetloom.operators.joins import lookup
 from fleetloom.operators.ordered import OrderedGroups, following, previous, sum_before
 
 
-def as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, since: str) -> DataFrame:
-    """Add the columns of the newest version of each row's key whose ``since`` is at or before its ``at``.
+def last_event_before(rows: DataFrame, events: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+    """Add ``last_event_at``: the newest time among the events of each row's key at or before its ``at``.
 
-    ``versions`` has one row per key and time. Null keys and null times match nothing.
+    This is the search of an as-of join. ``events`` holds the keys and ``at``. Nulls match nothing.
     """
-    payload = [name for name in versions.columns if name not in keys]
-    published = versions.dropna(subset=[*keys, since]).select(
-        *keys, F.col(since).alias(at), F.lit(False).alias("_asks"), F.struct(*payload).alias("_version")
+    happened = events.select(*keys, at, F.lit(False).alias("_asks"))
+    timeline = happened.unionByName(rows.select(*keys, at, F.lit(True).alias("_asks"))).dropna()
+    answers = (
+        OrderedGroups.of(timeline, keys, [at, "_asks"])
+        .scan(timeline.distinct(), last_event_at=previous(F.when(~F.col("_asks"), F.col(at))))
+        .where("_asks")
     )
-    asked = rows.select(*keys, at).dropna().distinct().withColumn("_asks", F.lit(True))
-    timeline = published.unionByName(asked, allowMissingColumns=True)
-    answers = OrderedGroups.of(timeline, keys, [at, "_asks"]).scan(timeline, _in_force=previous("_version"))
-    return lookup(rows, answers.where("_asks").select(*keys, at, "_in_force.*"), [*keys, at])
+    return lookup(rows, answers.drop("_asks"), [*keys, at])
 
 
 def events_within(rows: DataFrame, events: DataFrame, keys: Sequence[str], at: str, span: timedelta) -> DataFrame:

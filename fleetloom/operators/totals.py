@@ -24,6 +24,6 @@ def high_water_mark(rows: DataFrame, column: str) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` of each table, empty ones included."""
-    return union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
-    )
+    tagged = union_all(rows.select(F.lit(number).alias("table_no")) for number, rows in enumerate(tables.values()))
+    counts = tagged.agg(*[F.count_if(F.col("table_no") == number).alias(name) for number, name in enumerate(tables)])
+    return counts.unpivot([], None, "table_name", "row_count")

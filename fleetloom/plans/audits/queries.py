@@ -6,7 +6,7 @@ from fleetloom.operators.cleaning import scrub
 from fleetloom.plans.audits import columns, links, timelines
 from fleetloom.plans.audits.sampling import stratified_sample
 from fleetloom.plans.defaults import PROFILE, RUN_INTERVAL
-from fleetloom.plans.profile.layout import SOURCE_NAMES
+from fleetloom.plans.profiles.layout import SOURCE_NAMES
 from fleetloom.sources.catalog import read_extract, read_extracts
 
 

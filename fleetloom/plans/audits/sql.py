@@ -2,7 +2,7 @@
 
 from pyspark.sql.types import StructField
 
-from fleetloom.plans.profile.layout import SOURCE_NAMES
+from fleetloom.plans.profiles.layout import SOURCE_NAMES
 from fleetloom.plans.sql import SERVICE_PERIODS, if_set, instant, null_like
 from fleetloom.sources.schemas import DOUBLE, SCHEMAS, TEXT
 

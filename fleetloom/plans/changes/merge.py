@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.logic import names_where
-from fleetloom.operators.joins import without_keys_in
+from fleetloom.operators.joins import narrowed_to, without_keys_in
 from fleetloom.operators.ranking import latest_per_key
 from fleetloom.sinks.published import PublishedTable
 
@@ -32,7 +32,7 @@ def diff_after_changes(vehicles: DataFrame, changes: DataFrame) -> DataFrame:
     The edit time is not compared: it moves on every save, also one that alters nothing.
     """
     compared = sorted(set(vehicles.columns) - {"entity_id", "updated_at"})
-    before = vehicles.select("entity_id", F.struct(*compared).alias("before"))
+    before = narrowed_to(vehicles, changes, ["entity_id"]).select("entity_id", F.struct(*compared).alias("before"))
     differing = names_where({name: ~F.col(name).eqNullSafe(F.col("before")[name]) for name in compared})
     existed, remains = F.isnotnull("before"), ~is_delete()
     kind = (

@@ -11,9 +11,9 @@ from fleetloom.functions.numbers import is_whole_number_fault, whole_number
 from fleetloom.functions.times import MAX_EPOCH, parse_typed_date
 from fleetloom.operators.cleaning import (
     cast_int64_strict,
-    disguised_nulls,
     epochs_to_timestamps,
     scrub,
+    scrubbable_columns,
     timestamps_to_zone,
 )
 from fleetloom.sinks.loads import Target
@@ -21,10 +21,10 @@ from fleetloom.sinks.loads import Target
 
 def scrub_with_account(rows: DataFrame) -> DataFrame:
     """Scrub every column, adding which ones that changed (``scrubbed_columns``) and the ``null_count`` after."""
-    # Held in a struct meanwhile, or an empty list would be scrubbed itself.
-    account = F.struct(names_where(dict(sorted(disguised_nulls(rows.schema).items()))).alias("scrubbed_columns"))
-    scrubbed = scrub(rows.withColumn("_account", account))
-    return scrubbed.select(*rows.columns, "_account.*", count_nulls(rows.columns).alias("null_count"))
+    names = sorted(scrubbable_columns(rows))
+    scrubbed = scrub(rows.withColumn("_had_value", F.array(*map(F.isnotnull, names))))
+    changed = names_where({name: F.col("_had_value")[n] & F.isnull(name) for n, name in enumerate(names)})
+    return scrubbed.withColumns({"scrubbed_columns": changed, "null_count": count_nulls(rows.columns)}).drop("_had_value")
 
 
 def localize_epochs(rows: DataFrame, names: Sequence[str], zone: str) -> DataFrame:

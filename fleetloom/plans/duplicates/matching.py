@@ -29,16 +29,17 @@ def plate_survivors(vehicles: DataFrame) -> DataFrame:
         return F.max_by(value, F.when(value.isNotNull(), freshness))
 
     return (
-        vehicles.groupBy(normalize_identifier("vehicle_number").alias("plate"))
+        vehicles.withColumn("plate", normalize_identifier("vehicle_number"))
+        .groupBy("plate")
         .agg(
-            F.count("*").alias("records"),
+            F.count("plate").alias("records"),
             freshest(F.col("entity_id")).alias("survivor_id"),
             freshest(scrub_text("engine_number")).alias("engine_number"),
             freshest(scrub_text("chassis_number")).alias("chassis_number"),
             freshest(F.col("client_login_id")).alias("client_login_id"),
             F.count_distinct("client_login_id").alias("client_count"),
         )
-        .where(F.isnotnull("plate") & (F.col("records") > 1))
+        .where(F.col("records") > 1)
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.plans.defaults import PARTNER_ID, PROFILE, RUN_TIME, copied_log, scratch_table
 from fleetloom.plans.extraction.extracts import extract_edited, extracted_edits, key_audit
-from fleetloom.plans.profile.layout import LINK_KEYS, profile_catalog
+from fleetloom.plans.profiles.layout import LINK_KEYS, profile_catalog
 from fleetloom.sources.catalog import read_extract, scan_query, stage_sources
 from fleetloom.sources.parquet import ParquetFolder
 from fleetloom.storage import scratch_folder

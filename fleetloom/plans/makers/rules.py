@@ -39,7 +39,8 @@ def token_frequencies(vehicles: DataFrame, noise_words: Collection[str] = NOISE_
     )
     first_use = F.array_position("tokens", F.col("token")) == F.col("position") + 1
     return (
-        names.select("*", F.posexplode("tokens").alias("position", "token"))
+        names.select("*", F.posexplode_outer("tokens").alias("position", "token"))
+        .where(F.isnotnull("token"))
         .groupBy("token")
         .agg(
             F.sum("weight").alias("occurrences"),

@@ -30,7 +30,7 @@ def fleet_mix(vehicles: DataFrame) -> DataFrame:
 def cluster_clients(vehicles: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
     """:func:`fleet_mix` with a ``cluster_no`` from k-means, which can get stuck and so is given several starts."""
     mix = materialize(fleet_mix(vehicles), "fleets")
-    if mix.isEmpty():
+    if mix.select(*FLEET_SHARES).distinct().count() < 2:
         return mix.withColumn("cluster_no", F.lit(0))
     points = VectorAssembler(inputCols=list(FLEET_SHARES), outputCol="features").transform(mix)
     fitted = for_each(

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,7 +105,9 @@ class VehicleModel(ABC):
                 for vocabulary, name, index in zip(vocabularies, names, indexes, strict=True)
             ],
             OneHotEncoder(inputCols=indexes, outputCols=vectors),
-            VectorAssembler(inputCols=[*vectors, *self.numbers()], outputCol="features"),
+            VectorAssembler(inputCols=[*vectors, *self.numbers()], outputCol="encoded"),
+            # Drops the marks on categorical features, with which trees refuse very small training sets.
+            SQLTransformer(statement="SELECT *, coalesce(encoded) AS features FROM __THIS__"),
         ]
 
     def _predict(self, fitted: PipelineModel, examples: DataFrame) -> DataFrame:

@@ -19,11 +19,13 @@ from fleetloom.operators.cleaning import (
 )
 from fleetloom.operators.columns import rename_columns, select_contract, stamp_audit
 from fleetloom.operators.ranking import latest_per_key
-from fleetloom.plans.profile import layout, links
+from fleetloom.plans.profiles import layout, links
 from fleetloom.plans.settings.thresholds import current_thresholds
 from fleetloom.sources.catalog import Tables
 from fleetloom.storage import materialize
 
+_LINKING_COLUMNS = ("client_login_id", "sim_id", links.DEVICE, "status", "maker_description")
+
 
 @dataclass(frozen=True)
 class Dimensions:
@@ -38,19 +40,21 @@ class Dimensions:
     thresholds: DataFrame
 
     @classmethod
-    def of(cls, sources: Tables, partner_id: int | None) -> "Dimensions":
+    def of(cls, sources: Tables, config: ProfileConfig) -> "Dimensions":
         def needed(name: str) -> DataFrame:
             return select_contract(sources[name], layout.needed_columns(name))
 
-        # Managers are named per client, before clients are multiplied by their vehicles.
-        clients = links.filter_partner(needed("client_details"), partner_id)
+        # Clients are completed and cleaned once each, before their vehicles multiply them. Only tables with
+        # numeric keys are scrubbed this early: as a device id, the text "null" is a key like any other.
+        clients = links.filter_partner(needed("client_details"), config.partner_id)
+        clients = rename_columns(links.resolve_managers(clients, needed("staff_users")), layout.CLIENT_RENAMES)
         return cls(
-            clients=rename_columns(links.resolve_managers(clients, needed("staff_users")), layout.CLIENT_RENAMES),
+            clients=scrub(clients, config.null_tokens),
             sims=needed("sim_details"),
-            providers=needed("service_providers"),
+            providers=scrub(needed("service_providers"), config.null_tokens),
             devices=needed("device_details"),
-            models=needed("device_models"),
-            calibrations=needed("fuel_calibration_detail"),
+            models=scrub(needed("device_models"), config.null_tokens),
+            calibrations=scrub(needed("fuel_calibration_detail"), config.null_tokens),
             thresholds=current_thresholds(needed("vehicle_algo_details")),
         )
 
@@ -66,7 +70,7 @@ def build_profile(
 
     Times are instants, or with ``local_times``, readings of the configured wall clock.
     """
-    profile = profile_rows(sources["entities"], Dimensions.of(sources, config.partner_id), config, now)
+    profile = profile_rows(sources["entities"], Dimensions.of(sources, config), config, now)
     return timestamps_to_zone(profile, layout.TIME_COLUMNS, config.local_zone) if local_times else profile
 
 
@@ -99,14 +103,19 @@ def current_devices(devices: DataFrame) -> DataFrame:
 def profile_rows(
     vehicles: DataFrame, dimensions: Dimensions, config: ProfileConfig, now: datetime | None = None
 ) -> DataFrame:
-    """The profile of the given vehicles."""
-    vehicles = rename_columns(select_contract(vehicles, layout.needed_columns("entities")), layout.VEHICLE_RENAMES)
-    rows = _linked(vehicles, dimensions, config)
-    rows = canonicalize_names(rows, "maker_description", config.noise_words, config.maker_rules)
-    rows = label_vehicles(rows, config.bowser_devices, config.status_labels)
+    """The profile of the given vehicles, whose ids must be unique.
+
+    Each link has its own key and so its own shuffle. Only a few columns go through those; the bulk of a
+    vehicle is shuffled once, by its id, to meet the result and its calibrations.
+    """
+    vehicles = select_contract(vehicles, layout.needed_columns("entities"))
+    linked = _linked(vehicles.select("entity_id", *_LINKING_COLUMNS), dimensions, config)
+    details = rename_columns(vehicles.drop(*_LINKING_COLUMNS), layout.VEHICLE_RENAMES)
+    # Details are cleaned after the join, so that other partners' vehicles cost nothing and cannot stop the run.
+    rows = scrub(linked.join(details, "entity_id"), config.null_tokens, only=details.columns)
     rows = cast_int64_strict(epochs_to_timestamps(rows, layout.EPOCH_COLUMNS), layout.WHOLE_NUMBER_COLUMNS)
-    # Scrubbing comes last: the text "null" is a key like any other, and a maker can be cleaned into it.
-    return scrub(select_contract(stamp_audit(rows, now), layout.PROFILE_COLUMNS), config.null_tokens)
+    rows = links.join_fuel_calibration(rows, dimensions.calibrations, vehicles)
+    return select_contract(stamp_audit(rows, now), layout.PROFILE_COLUMNS)
 
 
 def label_vehicles(
@@ -122,10 +131,13 @@ def label_vehicles(
 
 
 def _linked(vehicles: DataFrame, dimensions: Dimensions, config: ProfileConfig) -> DataFrame:
-    # The join that drops rows comes first, and the one that multiplies them most comes last.
     match_nulls = config.null_keys_match
     rows = links.join_client(vehicles, dimensions.clients, match_nulls)
-    rows = links.join_service_provider(links.join_sim(rows, dimensions.sims, vehicles), dimensions.providers)
+    rows = links.join_sim(rows, dimensions.sims, vehicles)
     rows = links.join_latest_threshold(rows, dimensions.thresholds, config.default_threshold, match_nulls, vehicles)
-    rows = links.join_device_model(links.join_device(rows, dimensions.devices, match_nulls, vehicles), dimensions.models)
-    return links.join_fuel_calibration(rows, dimensions.calibrations, vehicles)
+    rows = links.join_device(rows, dimensions.devices, match_nulls, vehicles)
+    rows = links.join_device_model(links.join_service_provider(rows, dimensions.providers), dimensions.models)
+    rows = canonicalize_names(rows, "maker_description", config.noise_words, config.maker_rules)
+    rows = label_vehicles(rows, config.bowser_devices, config.status_labels)
+    # A maker such as "None Ltd" is only null-like once it has been canonicalized.
+    return scrub(rows, config.null_tokens, only=[links.DEVICE, "maker_description"])

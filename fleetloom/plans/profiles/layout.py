@@ -1,9 +1,11 @@
 """The profile's columns, and what each source must supply for them."""
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetloom.operators.columns import AUDIT_COLUMNS
-from fleetloom.sources.catalog import Source, SourceTable
+from fleetloom.sources.catalog import Source, SourceTable, load_sources
+from fleetloom.sources.parquet import ParquetFolder
 from fleetloom.sources.schemas import SCHEMAS
 
 # The columns of the profile table, in the order that its consumers expect.
@@ -111,3 +113,8 @@ def profile_catalog(
             split_by=_SPLIT_COLUMNS.get(name, "id"),
         )
     return catalog
+
+
+def profile_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The needed columns of the nine sources in a folder of extracts, for every partner."""
+    return load_sources(spark, profile_catalog(ParquetFolder(data_dir)))

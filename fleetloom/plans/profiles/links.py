@@ -1,7 +1,7 @@
 """The joins that tie a vehicle to its client, SIM, device, calibrations and settings.
 
 Keys are compared raw, before any cleaning, and no table is filtered by status. ``keys_from`` is the plain
-vehicle table that ``vehicles`` was joined up from; hot keys are measured there.
+table that the left side was joined up from; hot keys are measured there.
 """
 
 from pyspark.sql import DataFrame
@@ -24,16 +24,16 @@ def filter_partner(clients: DataFrame, partner_id: int | None) -> DataFrame:
 
 
 def resolve_zonal_manager(clients: DataFrame, users: DataFrame) -> DataFrame:
-    return replace_with_label(clients, "zonal_manager", users, "id", "username")
+    return replace_with_label(clients, "zonal_manager", users.select("id", "username"))
 
 
-def resolve_account_manager(clients: DataFrame, users: DataFrame) -> DataFrame:
-    return replace_with_label(clients, "key_account_manager", users, "id", "username")
+def resolve_account_manager(clients: DataFrame, users: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+    return replace_with_label(clients, "key_account_manager", users.select("id", "username"), keys_from=keys_from)
 
 
 def resolve_managers(clients: DataFrame, users: DataFrame) -> DataFrame:
     """Replace both manager ids by user names; an unknown id gives null."""
-    return resolve_account_manager(resolve_zonal_manager(clients, users), users)
+    return resolve_account_manager(resolve_zonal_manager(clients, users), users, clients)
 
 
 def join_client(vehicles: DataFrame, clients: DataFrame, null_keys_match: bool = True) -> DataFrame:
@@ -59,7 +59,9 @@ def join_fuel_calibration(
 ) -> DataFrame:
     """One row per vehicle and calibration, with ``calibration_file_encoded`` for those from a spreadsheet."""
     calibrations = rename_columns(calibrations, {"id": "fuel_calibration_id", "vehicle_id": "entity_id"})
-    joined = enrich(vehicles, calibrations, "entity_id", "entity_id", suffix="_fuel", keys_from=keys_from)
+    joined = enrich(
+        vehicles, calibrations, "entity_id", "entity_id", suffix="_fuel", null_keys_match=False, keys_from=keys_from
+    )
     return joined.withColumn("calibration_file_encoded", flag_suffix("calibration_filename", SPREADSHEET_SUFFIX))
 
 

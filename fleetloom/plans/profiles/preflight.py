@@ -8,24 +8,16 @@ from pyspark.sql import functions as F
 
 from fleetloom.config import ProfileConfig
 from fleetloom.functions.numbers import is_whole_number_fault
-from fleetloom.operators.columns import union_all
 from fleetloom.operators.joins import with_keys_in
 from fleetloom.operators.totals import row_counts
-from fleetloom.plans.profile.layout import BACK_OFFICE_TABLES, WHOLE_NUMBER_COLUMNS
-from fleetloom.plans.profile.links import filter_partner
+from fleetloom.plans.profiles.layout import BACK_OFFICE_TABLES, WHOLE_NUMBER_COLUMNS
+from fleetloom.plans.profiles.links import filter_partner
 from fleetloom.plans.settings.thresholds import UNREADABLE, current_thresholds, with_threshold
 from fleetloom.sources.catalog import Tables
 
 
-def blocking_checks(sources: Tables, thresholds: DataFrame, config: ProfileConfig) -> DataFrame:
-    """The checks that can block a refresh; ``thresholds`` holds the current one of each device."""
-    newest = thresholds.agg(F.count("*").alias("rows"), F.count_if(F.col("outcome") == UNREADABLE).alias("bad"))
-    finding = _finding("readable_threshold", F.lit("newest"), F.col("rows"), F.col("bad"))
-    return _source_checks(sources, config).unionByName(newest.select(F.inline(F.array(finding))))
-
-
 def all_checks(sources: Tables, config: ProfileConfig) -> DataFrame:
-    """The blocking checks, and one that warns of unreadable settings among the superseded versions."""
+    """Every check that a refresh makes, and one that only warns: of unreadable superseded settings."""
     settings = sources["vehicle_algo_details"]
     # Superseded versions are all versions less the newest, which saves telling a winner from its repeats.
     newest, bad = F.col("newest"), F.col("outcome") == UNREADABLE
@@ -42,17 +34,24 @@ def all_checks(sources: Tables, config: ProfileConfig) -> DataFrame:
         ),
     )
     readable = versions.unionByName(winners).agg(findings.alias("findings")).select(F.inline("findings"))
-    return _source_checks(sources, config).unionByName(readable)
+    return source_checks(sources, config).unionByName(readable)
+
+
+def threshold_check(thresholds: DataFrame) -> DataFrame:
+    """Blocks if the current threshold of any device is unreadable."""
+    finding = _finding("readable_threshold", F.lit("newest"), F.count("*"), F.count_if(F.col("outcome") == UNREADABLE))
+    return thresholds.agg(finding.alias("finding")).select("finding.*")
 
 
-def _source_checks(sources: Tables, config: ProfileConfig) -> DataFrame:
+def source_checks(sources: Tables, config: ProfileConfig) -> DataFrame:
+    """Block if a back-office table is empty, or if one of the partner's vehicles has a fraction for an integer."""
     clients = filter_partner(sources["client_details"], config.partner_id)
     # An empty back-office table means a broken extract; loading it would wipe good data from the profile.
     counts = row_counts({name: sources[name] for name in BACK_OFFICE_TABLES} | {"client_details": clients})
     not_empty = _finding("not_empty", F.col("table_name"), F.col("row_count"), F.lit(0), F.col("row_count") == 0)
     logins = clients.select(F.col("login_id").alias("client_login_id"))
     whole = _whole_number_checks(sources["entities"], logins if config.null_keys_match else logins.dropna())
-    return union_all([counts.select(F.inline(F.array(not_empty))), whole])
+    return counts.select(not_empty.alias("finding")).select("finding.*").unionByName(whole)
 
 
 def _whole_number_checks(vehicles: DataFrame, logins: DataFrame) -> DataFrame:

@@ -9,21 +9,16 @@ from fleetloom.operators.columns import with_null_count
 from fleetloom.operators.totals import high_water_mark
 from fleetloom.plans import defaults
 from fleetloom.plans.defaults import PARTNER_ID, PROFILE, RUN_TIME
-from fleetloom.plans.profile import links, refresh
-from fleetloom.plans.profile.build import build_profile, build_unique_profile, label_vehicles
-from fleetloom.plans.profile.layout import BACK_OFFICE_TABLES, SOURCE_NAMES, profile_catalog
-from fleetloom.plans.profile.preflight import all_checks
+from fleetloom.plans.profiles import links, refresh
+from fleetloom.plans.profiles.build import build_profile, build_unique_profile, label_vehicles
+from fleetloom.plans.profiles.layout import BACK_OFFICE_TABLES, SOURCE_NAMES, profile_catalog, profile_sources
+from fleetloom.plans.profiles.preflight import all_checks
 from fleetloom.plans.settings.thresholds import current_thresholds
 from fleetloom.sinks.loads import append_checkpoint
-from fleetloom.sources.catalog import load_sources, read_extract, read_extracts
+from fleetloom.sources.catalog import read_extract, read_extracts
 from fleetloom.sources.parquet import ParquetFolder
 
 
-def profile_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The columns that the profile needs from the nine extracts, for every partner."""
-    return load_sources(spark, profile_catalog(ParquetFolder(data_dir)))
-
-
 def vehicle_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partner's whole profile, all 87 columns, without storing it."""
     return build_profile(profile_sources(spark, data_dir), PROFILE, RUN_TIME)

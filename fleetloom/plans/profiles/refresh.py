@@ -7,15 +7,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetloom.concurrency import together
 from fleetloom.config import ProfileConfig
 from fleetloom.errors import RefreshBlockedError
 from fleetloom.functions.times import instant
 from fleetloom.operators.joins import with_keys_in
 from fleetloom.operators.totals import high_water_mark, row_counts
 from fleetloom.plans.changes.merge import apply_changes, is_delete, newest_changes
-from fleetloom.plans.profile.build import Dimensions, profile_rows
-from fleetloom.plans.profile.layout import SOURCE_NAMES, needed_columns
-from fleetloom.plans.profile.preflight import blocking_checks
+from fleetloom.plans.profiles.build import Dimensions, profile_rows
+from fleetloom.plans.profiles.layout import needed_columns
+from fleetloom.plans.profiles.preflight import source_checks, threshold_check
 from fleetloom.sinks.loads import Log, Target, append_checkpoint, write_full_refresh
 from fleetloom.sinks.published import PublishedTable
 from fleetloom.sources.catalog import Catalog, Tables, load_sources
@@ -53,14 +54,17 @@ def refresh_profile(
         consistent: Verify that live sources were all read as of one moment, at the cost of a second reading.
 
     Raises:
-        SourceError: A table or column is missing.
+        SourceError: A table cannot be read.
+        MissingColumnError: A table lacks a needed column.
         RefreshBlockedError: A preflight check failed.
     """
     now = now or datetime.now(UTC)
     sources = take_snapshot(spark, catalog).tables if consistent else load_sources(spark, catalog)
-    rows_read = dict(row_counts({name: sources[name] for name in SOURCE_NAMES}).collect())
+    rows_read, profile = together(
+        spark, lambda: dict(row_counts(sources).collect()), lambda: _checked_profile(sources, config, now, allow_empty)
+    )
     log.info("Rows read: %s", rows_read)
-    rows_written = write_full_refresh(_checked_profile(sources, config, now, allow_empty), target)
+    rows_written = write_full_refresh(profile, target)
     log.info("Rows written: %d", rows_written)
     _log_checkpoint(sources["entities"], checkpoints, config, now)
     return RefreshReport(now, rows_read, rows_written)
@@ -97,7 +101,7 @@ def upsert_profile(
     if delivered_after is not None:
         due = with_keys_in(changes, changes.where(F.col("extracted_at") > instant(delivered_after)), ["entity_id"])
     with materialized(target.spark, newest_changes(due), "touched") as touched:
-        replace_vehicles(target, touched, Dimensions.of(sources, config.partner_id), config, now)
+        replace_vehicles(target, touched, Dimensions.of(sources, config), config, now)
     _log_checkpoint(apply_changes(sources["entities"], changes), checkpoints, config, now)
 
 
@@ -110,12 +114,16 @@ def replace_vehicles(
 
 
 def _checked_profile(sources: Tables, config: ProfileConfig, now: datetime, allow_empty: bool = False) -> DataFrame:
-    dimensions = Dimensions.of(sources, config.partner_id).with_stored_thresholds()
-    failed = blocking_checks(sources, dimensions.thresholds, config).where("blocks_run").collect()
+    dimensions, findings = together(
+        sources["entities"].sparkSession,
+        lambda: Dimensions.of(sources, config).with_stored_thresholds(),
+        lambda: source_checks(sources, config).collect(),
+    )
+    findings += threshold_check(dimensions.thresholds).collect()
     complaints = [
         f"{row.check_name} of {row.subject} ({row.bad_rows} bad of {row.checked_rows} rows)"
-        for row in failed
-        if not (allow_empty and row.check_name == "not_empty")
+        for row in findings
+        if row.blocks_run and not (allow_empty and row.check_name == "not_empty")
     ]
     if complaints:
         raise RefreshBlockedError(f"Refresh blocked by: {'; '.join(complaints)}")

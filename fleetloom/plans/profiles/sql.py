@@ -1,7 +1,7 @@
 """What the profile queries return, in DuckDB SQL."""
 
 from fleetloom.plans import sql
-from fleetloom.plans.profile.layout import PROFILE_COLUMNS
+from fleetloom.plans.profiles.layout import PROFILE_COLUMNS
 from fleetloom.plans.sql import CURRENT_SETTINGS, NULL_COUNT, RUN_TIME, in_india, instant, not_nan, scrubbed, utc
 from fleetloom.sources.schemas import CLIENT_DETAILS, DEVICE_MODELS, DOUBLE, ENTITIES, FUEL_CALIBRATION_DETAIL, TEXT
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetloom.functions.nulls import scrub_text
 from fleetloom.operators.graphs import roll_up_forest
 from fleetloom.operators.joins import lookup
-from fleetloom.plans.profile.build import current_clients
+from fleetloom.plans.profiles.build import current_clients
 from fleetloom.plans.vehicles import is_activated
 from fleetloom.storage import materialize
 

@@ -11,8 +11,8 @@ from fleetloom.functions.numbers import finite
 from fleetloom.operators.joins import lookup
 from fleetloom.operators.ranking import top_per_key
 from fleetloom.plans.makers.rules import with_maker
-from fleetloom.plans.profile import links
-from fleetloom.plans.profile.build import current_clients, current_devices
+from fleetloom.plans.profiles import links
+from fleetloom.plans.profiles.build import current_clients, current_devices
 from fleetloom.plans.vehicles import is_activated, status_classes
 from fleetloom.sources.catalog import Tables
 from fleetloom.storage import materialize

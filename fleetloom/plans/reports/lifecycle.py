@@ -14,7 +14,7 @@ from fleetloom.functions.nulls import scrub_text
 from fleetloom.functions.times import instant, month_start, set_epoch
 from fleetloom.operators.joins import lookup
 from fleetloom.operators.quantiles import distribution, percentile_of
-from fleetloom.plans.profile.build import current_clients
+from fleetloom.plans.profiles.build import current_clients
 from fleetloom.plans.vehicles import service_periods
 
 _SECONDS_PER_DAY = 24 * 60 * 60

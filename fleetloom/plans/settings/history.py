@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.config import DEFAULT_THRESHOLD
-from fleetloom.functions.json_values import json_key_types
+from fleetloom.functions.json_values import marked_members, marked_type, unmarked
 from fleetloom.functions.times import epoch_to_timestamp
 from fleetloom.operators.cleaning import fill_default
+from fleetloom.operators.joins import lookup
 from fleetloom.operators.ordered import OrderedGroups, following, previous, sum_after
-from fleetloom.operators.temporal import as_of
-from fleetloom.plans.settings.thresholds import current_settings, with_threshold
+from fleetloom.operators.ranking import sortable_keys
+from fleetloom.operators.temporal import last_event_before
+from fleetloom.plans.settings.thresholds import winning_version, with_threshold
 from fleetloom.storage import materialize
 
+_MOMENT = ["uniqueid", "updated_at"]
+
 
 def threshold_timeline(settings: DataFrame, default: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The threshold that took effect on each device at each ``updated_at``; the default where it is unusable."""
-    versions = current_settings(settings.dropna(subset=["uniqueid", "updated_at"]), ["uniqueid", "updated_at"])
-    timeline = with_threshold(versions).select("uniqueid", "updated_at", "overall_threshold")
+    moments = settings.dropna(subset=_MOMENT).groupBy(*sortable_keys(settings, _MOMENT))
+    versions = moments.agg(winning_version()["algo_params"].alias("algo_params"))
+    timeline = with_threshold(versions).select(*_MOMENT, "overall_threshold")
     return fill_default(timeline, {"overall_threshold": default})
 
 
@@ -43,9 +48,13 @@ def thresholds_at_edits(changes: DataFrame, settings: DataFrame, default: float
         "entity_id",
         F.col("device_unique_id_fk").alias("uniqueid"),
         epoch_to_timestamp("updated_at").alias("changed_at"),
-    ).distinct()
-    timeline = materialize(threshold_timeline(settings, default), "thresholds")
-    return as_of(edits, timeline, ["uniqueid"], at="changed_at", since="updated_at").select(
+    )
+    saves = settings.withColumnRenamed("updated_at", "changed_at")
+    edits = last_event_before(edits, saves, ["uniqueid"], "changed_at").withColumnRenamed("last_event_at", "updated_at")
+    edits = materialize(edits.distinct(), "edits")
+    # The search reads only times. Documents are fetched and parsed just for the versions that it found.
+    in_force = lookup(settings, edits.select(*_MOMENT).distinct(), _MOMENT, "inner")
+    return lookup(edits, threshold_timeline(in_force, default), _MOMENT).select(
         "change_id",
         "entity_id",
         "changed_at",
@@ -56,9 +65,14 @@ def thresholds_at_edits(changes: DataFrame, settings: DataFrame, default: float
 
 def key_census(settings: DataFrame) -> DataFrame:
     """Which top-level keys the settings hold, with which types and since when, to catch schema drift."""
+    last_use = F.size("last_first") - F.array_position("last_first", F.col("key"))
     return (
-        settings.select("uniqueid", "updated_at", F.inline(json_key_types("algo_params")))
-        .groupBy(F.col("key").alias("json_key"), F.col("type").alias("value_type"))
+        settings.withColumn("members", marked_members("algo_params"))
+        .withColumn("last_first", F.reverse(F.map_keys("members")))
+        .select("uniqueid", "updated_at", "last_first", F.posexplode_outer("members"))
+        # A plain equality would have Spark parse every document once more, to filter out the broken ones early.
+        .where(F.isnotnull("pos") & F.col("pos").eqNullSafe(last_use))
+        .groupBy(unmarked("key").alias("json_key"), marked_type("value").alias("value_type"))
         .agg(
             F.count("*").alias("versions"),
             F.count_distinct("uniqueid").alias("devices"),

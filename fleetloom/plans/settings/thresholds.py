@@ -1,7 +1,5 @@
 """Which version of a device's settings is current, and what threshold it holds."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +10,10 @@ from fleetloom.operators.ranking import latest_per_key
 OK, MISSING, UNREADABLE = "ok", "missing", "unreadable"
 
 
-def current_settings(settings: DataFrame, keys: Sequence[str] = ("uniqueid",)) -> DataFrame:
-    """The winning version per key: updated last, then created first, then least by text, so that ties are stable."""
+def current_settings(settings: DataFrame) -> DataFrame:
+    """Each device's winning version: updated last, then created first, then least by text, so that ties are stable."""
     order = [F.desc_nulls_last("updated_at"), F.asc_nulls_last("created_at"), F.asc_nulls_last("algo_params")]
-    return latest_per_key(settings, keys, order)
+    return latest_per_key(settings, ["uniqueid"], order)
 
 
 def winning_version() -> Column:

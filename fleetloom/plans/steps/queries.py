@@ -10,9 +10,9 @@ from fleetloom.operators import cleaning, columns, totals
 from fleetloom.operators.joins import enrich
 from fleetloom.plans import defaults
 from fleetloom.plans.defaults import PARTNER_ID, PROFILE, RUN_TIME
-from fleetloom.plans.profile import layout, links
-from fleetloom.plans.profile.links import DEVICE
-from fleetloom.plans.profile.refresh import refresh_profile
+from fleetloom.plans.profiles import layout, links
+from fleetloom.plans.profiles.links import DEVICE
+from fleetloom.plans.profiles.refresh import refresh_profile
 from fleetloom.plans.settings.thresholds import current_settings, current_thresholds
 from fleetloom.sinks.loads import append_checkpoint, write_full_refresh
 from fleetloom.sources.catalog import Catalog, load_sources, read_extract, read_extracts, scan_query, scan_table

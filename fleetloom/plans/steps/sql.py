@@ -1,9 +1,8 @@
 """What the single steps return, in DuckDB SQL."""
 
 from fleetloom.plans import sql
-from fleetloom.plans.cleaning.sql import REGISTRATION_TIMES
 from fleetloom.plans.extraction.sql import STAGED_KEY_AUDIT
-from fleetloom.plans.profile.sql import NEW_CHECKPOINT, PARTNER_PROFILE, VEHICLE_DEVICES, VEHICLE_NETWORKS
+from fleetloom.plans.profiles.sql import NEW_CHECKPOINT, PARTNER_PROFILE, VEHICLE_DEVICES, VEHICLE_NETWORKS
 from fleetloom.plans.sql import CURRENT_SETTINGS, RUN_TIME, instant, utc
 from fleetloom.sources.schemas import SCHEMAS
 
@@ -143,9 +142,13 @@ VEHICLE_INSTANTS = f"""
     SELECT entity_id, {instant("created_at")} AS created_at, {instant("updated_at")} AS updated_at FROM entities
 """
 
-LENIENT_REGISTRATION_TIMES = f"""
-    SELECT entity_id, registration_date, if(registration_date LIKE '%/%', NULL, registered_at) AS registered_at
-    FROM entities JOIN ({REGISTRATION_TIMES}) USING (entity_id)
+LENIENT_REGISTRATION_TIMES = rf"""
+    SELECT entity_id, registration_date,
+           CASE WHEN registration_date LIKE '%/%' THEN NULL
+                WHEN regexp_matches(registration_date, ':\d\d[-+Z]')
+                THEN {utc("try_cast(registration_date AS TIMESTAMPTZ)")}
+                ELSE try_cast(registration_date AS TIMESTAMP) END AS registered_at
+    FROM entities
 """
 
 LOCAL_SETTINGS_TIMES = f"""

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from fleetloom.errors import SinkError
 from fleetloom.functions.codes import flag_membership
 from fleetloom.functions.logic import all_of
-from fleetloom.operators.columns import union_all
+from fleetloom.operators.columns import select_contract, union_all
 from fleetloom.storage import Folder
 
 # More appends and upserts than this are merged into one, so that reading stays cheap.
@@ -57,6 +57,9 @@ class PublishedTable:
         version = self._current()
         return self._visible_rows(version, version.loads)
 
+    def count(self) -> int:
+        return self.read().count()
+
     def replace(self, rows: DataFrame, partition_by: str | None = None, batch: str | None = None) -> None:
         """Replace all rows. With ``partition_by``, one value of that column can be read or replaced alone."""
         number = self._current().number if self.exists() else 0
@@ -165,7 +168,7 @@ class PublishedTable:
         if hidden:
             same_key = all_of(F.col(key).eqNullSafe(F.col(f"_{key}")) for key in version.keys)
             rows = rows.join(union_all(hidden), same_key & (F.col("_load") < F.col("_hidden_by")), "left_anti")
-        return rows.select(*schema.names)
+        return select_contract(rows, schema.names)
 
     def _hidden_keys(self, version: _Version, load: _Load) -> DataFrame:
         schema = StructType.fromJson(version.schema)

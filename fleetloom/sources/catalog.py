@@ -8,12 +8,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType, TimestampType
 
 from fleetloom.concurrency import for_each
 from fleetloom.errors import SourceError
-from fleetloom.functions.logic import quoted
+from fleetloom.functions.times import coerce_timestamp
 from fleetloom.operators.cleaning import exact_int64
+from fleetloom.operators.columns import select_contract, stored_spellings
 from fleetloom.sinks.published import PublishedTable
 from fleetloom.sources.database import Database
 from fleetloom.sources.parquet import ParquetFolder
@@ -48,15 +49,15 @@ Tables = Mapping[str, DataFrame]
 
 
 def scan_table(spark: SparkSession, table: SourceTable) -> DataFrame:
-    """The declared columns of a whole table. A missing table or column is a :class:`SourceError`."""
+    """The declared columns of a whole table, with their declared types. A missing table or column is an error."""
     with _explained(f"Cannot read table {table.name}"):
         stored = table.source.table(spark, table.name)
-        found = _stored_fields(table, stored.schema, table.schema.names)
+        names = stored_spellings(table.schema.names, stored.columns, table.name, table.stored_names)
         if table.source.is_live and table.split_by:
-            [split_by] = _stored_fields(table, stored.schema, [table.split_by])
-            stored = table.source.table(spark, table.name, split_by.name)
-    pairs = list(zip(found, table.schema, strict=True))
-    rows = stored.selectExpr(*[f"{quoted(have.name)} AS {quoted(want.name)}" for have, want in pairs])
+            [split_by] = stored_spellings([table.split_by], stored.columns, table.name, table.stored_names)
+            stored = table.source.table(spark, table.name, split_by)
+    rows = select_contract(stored, names).toDF(*table.schema.names)
+    pairs = zip(rows.schema, table.schema, strict=True)
     if casts := {want.name: _converted(have, want) for have, want in pairs if have.dataType != want.dataType}:
         rows = rows.withColumns(casts)
     return rows.where(table.row_filter) if table.row_filter else rows
@@ -99,22 +100,11 @@ def read_extracts(spark: SparkSession, data_dir: str, names: Sequence[str]) -> d
     return for_each(spark, names, lambda name: read_extract(spark, data_dir, name))
 
 
-def _stored_fields(table: SourceTable, stored: StructType, wanted: Sequence[str]) -> list[StructField]:
-    by_name = {_loosely(field.name): field for field in stored} | {field.name: field for field in stored}
-    names = [table.stored_names.get(name, name) for name in wanted]
-    fields = [by_name.get(name) or by_name.get(_loosely(name)) for name in names]
-    if missing := [name for name, found in zip(names, fields, strict=True) if found is None]:
-        raise SourceError(f"Table {table.name} lacks the columns: {', '.join(missing)}")
-    return fields
-
-
-def _loosely(name: str) -> str:
-    return name.replace("_", "").lower()
-
-
 def _converted(stored: StructField, declared: StructField) -> Column:
     if isinstance(declared.dataType, IntegralType):
         return exact_int64(declared.name, stored.dataType).cast(declared.dataType)
+    if isinstance(declared.dataType, TimestampType):
+        return coerce_timestamp(F.col(declared.name).cast("string"))
     return F.col(declared.name).cast(declared.dataType)
 
 

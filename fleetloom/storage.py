@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetloom.errors import FleetloomError
+from fleetloom.errors import ConfigError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -83,7 +83,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not path:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise FleetloomError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
+            raise ConfigError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetloom-"))
         path = context.getCheckpointDir()
     return Folder(spark, path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.operators.columns import with_null_count
 from fleetloom.plans.defaults import PROFILE, scratch_table
-from fleetloom.plans.profile.queries import profile_sources
+from fleetloom.plans.profiles.layout import profile_sources
 from fleetloom.sources.catalog import read_extract
 from fleetloom.sources.feeds import replay_extract
 from fleetloom.storage import scratch_folder

@@ -11,7 +11,7 @@ from fleetloom.functions.times import MICROS_PER_SECOND, set_epoch, slot_number
 from fleetloom.operators.joins import with_keys_in
 from fleetloom.operators.temporal import events_within
 from fleetloom.plans.changes.merge import is_delete
-from fleetloom.plans.profile.links import DEVICE
+from fleetloom.plans.profiles.links import DEVICE
 from fleetloom.plans.settings.thresholds import winning_version, with_threshold
 from fleetloom.plans.vehicles import is_activated
 from fleetloom.sinks.published import PublishedTable

@@ -13,9 +13,9 @@ from fleetloom.operators.joins import with_keys_in
 from fleetloom.operators.ordered import OrderedGroups, previous
 from fleetloom.operators.ranking import latest_per_key
 from fleetloom.plans.changes.merge import is_delete, newest_changes
-from fleetloom.plans.profile.build import Dimensions, profile_rows
-from fleetloom.plans.profile.layout import needed_columns
-from fleetloom.plans.profile.refresh import replace_vehicles
+from fleetloom.plans.profiles.build import Dimensions, profile_rows
+from fleetloom.plans.profiles.layout import needed_columns
+from fleetloom.plans.profiles.refresh import replace_vehicles
 from fleetloom.plans.vehicles import is_activated
 from fleetloom.sinks.archive import Archive
 from fleetloom.sinks.published import PublishedTable
@@ -60,7 +60,7 @@ def maintain_profile(
     The stream's state is the deciding change of each vehicle, so a late, older change only rebuilds the
     same rows. The other sources are read as they are when the stream starts.
     """
-    dimensions = Dimensions.of(sources, config.partner_id).with_stored_thresholds()
+    dimensions = Dimensions.of(sources, config).with_stored_thresholds()
     if not target.exists():
         target.replace(profile_rows(sources["entities"], dimensions, config))
     change = F.struct("op", *needed_columns("entities"))

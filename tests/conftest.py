@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fleetloom.session import build_session
-from tests.support import LARGE_INPUT_SETTINGS, session_settings
+from tests.awkward import awkward_tables
+from tests.support import LARGE_INPUT_SETTINGS, session_settings, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +25,11 @@ def large_inputs(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_extracts(tmp_path_factory.mktemp("awkward"), **awkward_tables(2))
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -14,8 +14,8 @@ from fleetloom.plans.extraction import queries as extraction
 from fleetloom.plans.extraction import sql as extraction_sql
 from fleetloom.plans.makers import queries as makers
 from fleetloom.plans.makers import sql as makers_sql
-from fleetloom.plans.profile import queries as profile
-from fleetloom.plans.profile import sql as profile_sql
+from fleetloom.plans.profiles import queries as profile
+from fleetloom.plans.profiles import sql as profile_sql
 from fleetloom.plans.reports import queries as reports
 from fleetloom.plans.reports import sql as reports_sql
 from fleetloom.plans.settings import queries as settings

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetloom.sources.schemas import SCHEMAS
@@ -77,11 +78,21 @@ def evaluate(spark: SparkSession, expression: Column, inputs: Sequence, input_ty
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> None:
     """Same column names, order and types, and the same rows with their repeats."""
     actual, expected = _plain(result.toArrow()), _plain(run_sql(data_dir, sql))
-    assert actual.schema == expected.schema
+    assert actual.schema == expected.schema, f"{actual.schema} != {expected.schema}"
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual_rows) == len(expected_rows)
+    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows instead of {len(expected_rows)}"
+
+
+def failing_at(rows: DataFrame, column: str, value) -> DataFrame:
+    """The rows, except that the task which reaches ``value`` in ``column`` dies."""
+    return rows.withColumn(column, F.when(F.col(column) == value, F.raise_error("task lost")).otherwise(F.col(column)))
+
+
+def data_files(folder: str | Path) -> dict[Path, int]:
+    """The Parquet files under a folder, with the time each was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
 def physical_plan(frame: DataFrame) -> str:

@@ -1,14 +1,45 @@
-"""Every query with an exact result must agree with its SQL."""
+"""Every query with an exact result must agree with its SQL, on realistic, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from fleetloom.errors import RefreshBlockedError
+from fleetloom.plans.profiles.queries import profile_full_refresh, profile_publish_by_partner
+from fleetloom.plans.steps.queries import refresh_row_counts
+from tests.awkward import awkward_tables
 from tests.exact_queries import EXACT_QUERIES
-from tests.support import assert_matches_sql
+from tests.support import LARGE_INPUT_SETTINGS, assert_matches_sql, session_settings, write_extracts
+
+BLOCKED_WHEN_EMPTY = {profile_full_refresh, profile_publish_by_partner, refresh_row_counts}
+
+
+@pytest.fixture(scope="module", params=["realistic", "awkward", "empty"])
+def tables(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def comparisons(tables, request, spark, data_root, tmp_path_factory):
+    """The pending comparison of each selected query. They run side by side, since each keeps about one core busy."""
+    if tables == "realistic":
+        data_dir = str(data_root / "sf0.01")
+    else:
+        data_dir = write_extracts(tmp_path_factory.mktemp(tables), **(awkward_tables(1) if tables == "awkward" else {}))
+
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), data_dir, EXACT_QUERIES[query])
 
-every_query = pytest.mark.parametrize("query", EXACT_QUERIES, ids=lambda query: query.__name__)
+    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_matches_sql"]
+    with session_settings(spark, LARGE_INPUT_SETTINGS if tables == "awkward" else {}), ThreadPoolExecutor(6) as pool:
+        yield {case["query"]: pool.submit(compare, case["query"]) for case in cases if case["tables"] == tables}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_extracts(spark, data_root, query):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(query(spark, data_dir), data_dir, EXACT_QUERIES[query])
+@pytest.mark.parametrize("query", EXACT_QUERIES, ids=lambda query: query.__name__)
+def test_matches_sql(tables, comparisons, query):
+    if tables == "empty" and query in BLOCKED_WHEN_EMPTY:
+        with pytest.raises(RefreshBlockedError, match="not_empty of entities"):
+            comparisons[query].result()
+    else:
+        comparisons[query].result()
