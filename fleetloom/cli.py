@@ -10,6 +10,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,8 +24,11 @@ from fleetloom.sinks.published import PublishedTable
 from fleetloom.sources.catalog import load_sources
 from fleetloom.sources.feeds import read_feed
 from fleetloom.sources.schemas import ENTITY_CHANGES
+from fleetloom.sources.snapshot import snapshot_sources
 from fleetloom.streaming.vehicles import maintain_profile
 
+_EXTRACTS = {"none": load_sources, "verify": snapshot_sources, "pause": partial(snapshot_sources, may_pause_edits=True)}
+
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of every ``queries`` module, by name."""
@@ -60,7 +64,7 @@ def _refresh(options: argparse.Namespace) -> int:
         deployment.profile,
         options.run_time,
         allow_empty=options.allow_empty,
-        consistent=options.consistent,
+        extract=_EXTRACTS[options.snapshot],
     )
     print(json.dumps(asdict(report), default=datetime.isoformat))
     return 0
@@ -123,7 +127,12 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh)
     refresh.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time to stamp rows with (default: now)")
     refresh.add_argument("--allow-empty", action="store_true", help="load even if a back-office table is empty")
-    refresh.add_argument("--consistent", action="store_true", help="verify that all sources were read as of one moment")
+    refresh.add_argument(
+        "--snapshot",
+        choices=_EXTRACTS,
+        default="none",
+        help="read all databases as of one moment: by rereading until nothing changed, or in the end by pausing edits",
+    )
     command("preflight", _preflight)
     follow = command("follow", _follow)
     follow.add_argument("feed", help="folder of Parquet files of vehicle changes")

@@ -3,7 +3,7 @@
 import os
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from pathlib import Path
 from string import Template
 
@@ -20,6 +20,8 @@ from fleetloom.sources.catalog import Catalog, Source
 from fleetloom.sources.database import Database
 from fleetloom.sources.parquet import ParquetFolder
 
+_PLACES = ("back_office", "platform", "warehouse")
+
 
 @dataclass(frozen=True)
 class Deployment:
@@ -27,6 +29,7 @@ class Deployment:
 
     Attributes:
         platform: The second source, if users and settings are not with the back-office tables.
+        transactional, side_table_ddl: How a database warehouse is loaded; see ``DatabaseTable``.
         stored_names: Per source or target table, the stored names of columns that are not just ours respelt.
     """
 
@@ -37,13 +40,14 @@ class Deployment:
     profile_table: str = "vehicle_profile"
     checkpoint_table: str = "etl_checkpoints"
     transactional: bool = True
-    stored_names: Mapping[str, Mapping[str, str]] | None = None
+    side_table_ddl: str | None = None
+    stored_names: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     @classmethod
     def load(cls, path: str | Path) -> "Deployment":
         try:
             settings = tomllib.loads(Path(path).read_text())
-            places = {name: _place(**settings[name]) for name in settings.keys() & {"back_office", "platform", "warehouse"}}
+            places = {name: _place(**settings[name]) for name in _PLACES if name in settings}
             return cls(**settings | places | {"profile": _profile(**settings["profile"])})
         except KeyError as error:
             raise ConfigError(f"{path}: {error} is not set") from error
@@ -65,10 +69,12 @@ class Deployment:
         return self._database_table(spark, self.checkpoint_table)
 
     def _database_table(self, spark: SparkSession, name: str) -> DatabaseTable:
-        return DatabaseTable(spark, self.warehouse, name, self.transactional, stored_names=self._names_in(name))
+        return DatabaseTable(
+            spark, self.warehouse, name, self.transactional, self.side_table_ddl, stored_names=self._names_in(name)
+        )
 
     def _names_in(self, table: str) -> Mapping[str, str]:
-        return (self.stored_names or {}).get(table, {})
+        return self.stored_names.get(table, {})
 
 
 def _place(path: str | None = None, options: Mapping[str, str] | None = None, **connection) -> Source:
@@ -81,9 +87,13 @@ def _place(path: str | None = None, options: Mapping[str, str] | None = None, **
 
 def _profile(**settings) -> ProfileConfig:
     if "maker_rules" in settings:
-        settings["maker_rules"] = [AliasRule(**rule | {"words": tuple(rule["words"])}) for rule in settings["maker_rules"]]
+        settings["maker_rules"] = [AliasRule(**_frozen(rule)) for rule in settings["maker_rules"]]
     if "status_labels" in settings:
         settings["status_labels"] = {int(code): label for code, label in settings["status_labels"].items()}
     if settings.get("partner_id") == "all":
         settings["partner_id"] = None
-    return ProfileConfig(**{name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()})
+    return ProfileConfig(**_frozen(settings))
+
+
+def _frozen(settings: Mapping) -> dict:
+    return {name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}

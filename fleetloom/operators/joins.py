@@ -5,16 +5,17 @@ it within the session's limit. Otherwise hot keys are measured first and salted:
 side are dealt out to many tasks, and their few partners on the other side are copied to each of those.
 """
 
+import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.concurrency import together
-from fleetloom.functions.codes import flag_membership
-from fleetloom.functions.logic import all_of
+from fleetloom.functions.logic import all_of, quoted
 from fleetloom.operators.columns import rename_columns
-from fleetloom.operators.skew import hot_labels, is_small, key_label, split_ways
+from fleetloom.operators.skew import PLAIN_TYPES, has_label, hot_labels, is_small, split_ways
 
 
 def enrich(
@@ -43,14 +44,13 @@ def enrich(
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
-    left_on, right_on = _as_list(left_on), _as_list(right_on)
+    keys = dict(zip(_as_list(right_on), _as_list(left_on), strict=True))
     taken = {name.lower() for name in left.columns}
-    shared_keys = {r: f"_key_{r}" for l_, r in zip(left_on, right_on, strict=True) if l_.lower() == r.lower()}
+    shared_keys = {theirs: f"_key_{theirs}" for theirs, ours in keys.items() if theirs.lower() == ours.lower()}
     names = {name: name + suffix for name in right.columns if name.lower() in taken} | shared_keys
-    join = _Join(left_on, [names.get(name, name) for name in right_on], how, null_keys_match)
-    right = rename_columns(right, names) if names else right
-    joined = join.run(left, right, left if keys_from is None else keys_from, right_is_unique)
-    return joined.drop(*shared_keys.values()) if shared_keys else joined
+    join = _Join(list(keys.values()), [names.get(name, name) for name in keys], how, null_keys_match)
+    joined = join.run(left, rename_columns(right, names), left if keys_from is None else keys_from, right_is_unique)
+    return joined.drop(*shared_keys.values())
 
 
 def lookup(
@@ -63,7 +63,7 @@ def lookup(
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of a table that has at most one row for each value of ``on``."""
-    return enrich(left, right, on, on, how, "_right", null_keys_match, right_is_unique=True, keys_from=keys_from)
+    return enrich(left, right, on, on, how, null_keys_match=null_keys_match, right_is_unique=True, keys_from=keys_from)
 
 
 def replace_with_label(
@@ -76,7 +76,14 @@ def replace_with_label(
 
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, null matching null."""
-    return _filter_by_keys(rows, other, keys, "left_semi")
+    wanted = _distinct_keys(other, keys)
+    return _Join(list(keys), wanted.columns, "left_semi", True).run(rows, wanted, rows, right_is_unique=True)
+
+
+def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``other``, null matching null. Meant for ``rows`` with unique keys."""
+    unwanted = _distinct_keys(other, keys)
+    return _Join(list(keys), unwanted.columns, "left_anti", True).plain(rows, unwanted)
 
 
 def narrowed_to(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,31 +94,26 @@ def narrowed_to(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
     return with_keys_in(rows, other, keys) if is_small(other) and not is_small(rows) else rows
 
 
-def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``, null matching null."""
-    return _filter_by_keys(rows, other, keys, "left_anti")
-
-
-def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = other.select(*[F.col(key).alias(f"_key_{key}") for key in keys]).distinct()
-    return rows.join(wanted, all_of(F.col(key).eqNullSafe(F.col(f"_key_{key}")) for key in keys), how)
-
-
+@dataclass(frozen=True)
 class _Join:
     """An equi-join of two tables that have no column name in common."""
 
-    def __init__(self, left_on: list[str], right_on: list[str], how: str, null_keys_match: bool):
-        self.left_on, self.right_on, self.how = left_on, right_on, how
-        self.null_keys_match = null_keys_match
-        pairs = [(F.col(left), F.col(right)) for left, right in zip(left_on, right_on, strict=True)]
-        self.match = all_of(left.eqNullSafe(right) if null_keys_match else left == right for left, right in pairs)
+    left_on: list[str]
+    right_on: list[str]
+    how: str
+    null_keys_match: bool
+
+    def plain(self, left: DataFrame, right: DataFrame, *also: Column) -> DataFrame:
+        equal = F.equal_null if self.null_keys_match else operator.eq
+        same_keys = map(equal, map(F.col, self.left_on), map(F.col, self.right_on))
+        return left.join(right, all_of([*same_keys, *also]), self.how)
 
     def run(self, left: DataFrame, right: DataFrame, left_keys: DataFrame, right_is_unique: bool) -> DataFrame:
         # Keys of different types have different labels, so their skew is left to adaptive execution.
         if is_small(right) or _types(left, self.left_on) != _types(right, self.right_on):
-            return left.join(right, self.match, self.how)
+            return self.plain(left, right)
         if not self.null_keys_match:
-            right = right.where(all_of(F.isnotnull(key) for key in self.right_on))
+            right = right.where(all_of(map(F.isnotnull, self.right_on)))
         right = narrowed_to(right, left_keys.select(*self.left_on).toDF(*self.right_on), self.right_on)
         hot_left, hot_right = together(
             left.sparkSession,
@@ -121,33 +123,40 @@ class _Join:
         return self._salted(left, right, hot_left, hot_right)
 
     def _salted(self, left: DataFrame, right: DataFrame, hot_left: list, hot_right: list) -> DataFrame:
-        left_label, right_label = key_label(left, self.left_on), key_label(right, self.right_on)
-        match = self.match
+        same_salt = []
         if hot_left:
-            left = _deal(left, flag_membership(left_label, hot_left), "_left_salt")
-            right = _copy(right, flag_membership(right_label, hot_left), "_right_copy")
-            match &= F.col("_left_salt") == F.col("_right_copy")
+            left = left.withColumn("_left_salt", _one_salt(left, self.left_on, hot_left))
+            right = right.withColumn("_right_copy", _every_salt(right, self.right_on, hot_left))
+            same_salt.append(F.col("_left_salt") == F.col("_right_copy"))
         if hot_right:
-            right = _deal(right, flag_membership(right_label, hot_right), "_right_salt")
-            left = _copy(left, flag_membership(left_label, hot_right), "_left_copy")
-            match &= F.col("_left_copy") == F.col("_right_salt")
-        joined = left.join(right, match, self.how)
+            right = right.withColumn("_right_salt", _one_salt(right, self.right_on, hot_right))
+            left = left.withColumn("_left_copy", _every_salt(left, self.left_on, hot_right))
+            same_salt.append(F.col("_left_copy") == F.col("_right_salt"))
+        joined = self.plain(left, right, *same_salt)
         if hot_right and self.how == "left":
             # A key that is hot on the right has partners, so a copy that met none is not a missing match.
-            joined = joined.where(F.isnotnull("_right_salt") | ~flag_membership(left_label, hot_right))
+            joined = joined.where(F.isnotnull("_right_salt") | ~has_label(left, self.left_on, hot_right))
         return joined.drop("_left_salt", "_right_copy", "_right_salt", "_left_copy")
 
 
-def _deal(rows: DataFrame, is_hot: Column, name: str) -> DataFrame:
-    # Unlike a random number, a row's partition is the same when a lost task is run again; unlike a hash of
-    # the row, it also separates identical rows.
-    salt = F.spark_partition_id() % split_ways(rows.sparkSession)
-    return rows.withColumn(name, F.when(is_hot, salt).otherwise(0))
+def _one_salt(rows: DataFrame, keys: list[str], hot: list) -> Column:
+    """Spread hot rows by their first other column, usually an id, and identical ones by their partition.
+
+    Unlike a random number, both are the same when a lost task is run again.
+    """
+    others = [field.name for field in rows.schema if field.name not in keys and isinstance(field.dataType, PLAIN_TYPES)]
+    by_value = F.hash(quoted(others[0])) if others else F.lit(0)
+    salt = F.pmod(by_value.cast("long") + F.spark_partition_id(), split_ways(rows.sparkSession))
+    return F.when(has_label(rows, keys, hot), salt.cast("int")).otherwise(0)
+
+
+def _every_salt(rows: DataFrame, keys: list[str], hot: list) -> Column:
+    last = F.when(has_label(rows, keys, hot), split_ways(rows.sparkSession) - 1).otherwise(0)
+    return F.explode(F.sequence(F.lit(0), last))
 
 
-def _copy(rows: DataFrame, is_hot: Column, name: str) -> DataFrame:
-    last = F.when(is_hot, split_ways(rows.sparkSession) - 1).otherwise(0)
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), last)))
+def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*[F.col(key).alias(f"_key_{key}") for key in keys]).distinct()
 
 
 def _types(rows: DataFrame, names: list[str]) -> list:

@@ -12,10 +12,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetloom.functions.codes import flag_membership
 from fleetloom.functions.logic import ColumnOrName, all_of, as_column
 from fleetloom.operators.ranking import sortable_keys
-from fleetloom.operators.skew import hot_labels, is_small, key_label, split_ways
+from fleetloom.operators.skew import has_label, hot_labels, split_ways
 
 # Up to this many slice summaries are broadcast. More are joined by a shuffle.
 MAX_BROADCAST_SLICES = 100_000
@@ -25,7 +24,13 @@ _INFINITY = float("inf")
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate over the rows of a group that come strictly before, or strictly after, each row."""
+    """An aggregate over the rows of a group that come strictly before, or strictly after, each row.
+
+    Attributes:
+        fold: The aggregate as a window function, which meets the rows in order.
+        summarize: The same over a whole slice in any order, given the value and each row's place.
+        combine: Joins the result from a row's own slice with that from the other slices.
+    """
 
     value: Column
     fold: Callable[[Column], Column]
@@ -147,7 +152,7 @@ class OrderedGroups:
         return cut.withColumn("_slice", number).drop("_position", "_cut")
 
     def _is_hot(self, rows: DataFrame) -> Column:
-        return flag_membership(key_label(rows, self.keys), self.hot) if self.keys else F.lit(True)
+        return has_label(rows, self.keys, self.hot) if self.keys else F.lit(True)
 
     def _position(self) -> Column:
         return F.coalesce(F.col(self.order[0]).cast("double"), F.lit(-_INFINITY))

@@ -9,6 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from fleetloom.functions.codes import flag_membership
+
+# Keys of these types are their own label; any other key is labelled by its hash.
+PLAIN_TYPES = (IntegralType, StringType)
+
 # Shares are measured on about this many rows, which puts their standard error below 0.05 points.
 MEASURED_ROWS = 1_000_000
 
@@ -28,13 +33,6 @@ def is_small(rows: DataFrame) -> bool:
     return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) <= limit
 
 
-def key_label(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """One plain value that stands for a key: the key itself if it is an integer or text, else its hash."""
-    if len(keys) == 1 and isinstance(rows.schema[keys[0]].dataType, (IntegralType, StringType)):
-        return F.col(keys[0])
-    return F.xxhash64(*keys)
-
-
 def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
     """``value``, ``table_rows`` and ``estimated_rows`` of the values in about ``min_share`` of rows or more.
 
@@ -55,9 +53,20 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
 
 
 def hot_labels(rows: DataFrame, keys: Sequence[str]) -> list:
-    """The :func:`key_label` of every key worth splitting. The list grows with the cluster, not the data."""
+    """A label for every key that is worth splitting. The list grows with the cluster, not with the data."""
     if is_small(rows):
         return []
     ways = split_ways(rows.sparkSession)
-    frequent = frequent_values(rows, key_label(rows, keys), 1 / ways)
+    frequent = frequent_values(rows, _label(rows, keys), 1 / ways)
     return [row.value for row in frequent.where(F.col("estimated_rows") > ways).collect()]
+
+
+def has_label(rows: DataFrame, keys: Sequence[str], labels: Sequence) -> Column:
+    """Whether a row's key is among those that :func:`hot_labels` found in a table with the same key types."""
+    return flag_membership(_label(rows, keys), labels)
+
+
+def _label(rows: DataFrame, keys: Sequence[str]) -> Column:
+    if len(keys) == 1 and isinstance(rows.schema[keys[0]].dataType, PLAIN_TYPES):
+        return F.col(keys[0])
+    return F.xxhash64(*keys)

@@ -48,9 +48,14 @@ def column_profile(tables: Tables) -> DataFrame:
             F.max(F.length("value")).alias("max_length"),
         )
     )
-    names = figures.sparkSession.createDataFrame(
-        [(n, table, field.name, isinstance(field.dataType, StringType)) for n, (table, field) in enumerate(columns)],
-        "column_no int, table_name string, column_name string, is_text boolean",
+    described = {
+        "table_name": [table for table, _ in columns],
+        "column_name": [field.name for _, field in columns],
+        "is_text": [isinstance(field.dataType, StringType) for _, field in columns],
+    }
+    number = F.col("id").cast("int")
+    names = figures.sparkSession.range(len(columns), numPartitions=1).select(
+        number.alias("column_no"), *[F.get(F.lit(values), number).alias(name) for name, values in described.items()]
     )
     return (
         names.join(figures, "column_no", "left")

@@ -93,6 +93,7 @@ def ownership_mismatches(tables: Tables) -> DataFrame:
     found = []
     for asset, (link, table, key, owner) in assets.items():
         bookings = tables[table].groupBy(F.col(key).alias(link), F.col(owner).alias("booked_to"))
-        booked = enrich(vehicles, bookings.agg(F.count("*").alias("asset_rows")), link, link, "inner", "", False)
-        found.append(booked.select("entity_id", F.lit(asset).alias("asset"), "booked_to", "client_login_id", "asset_rows"))
+        bookings = bookings.agg(F.lit(asset).alias("asset"), F.count("*").alias("asset_rows"))
+        booked = enrich(vehicles, bookings, link, link, "inner", null_keys_match=False)
+        found.append(booked.select("entity_id", "asset", "booked_to", "client_login_id", "asset_rows"))
     return union_all(found).where(F.col("booked_to") != F.col("client_login_id"))

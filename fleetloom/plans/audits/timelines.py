@@ -40,7 +40,9 @@ def device_overlaps(vehicles: DataFrame) -> DataFrame:
     )
     events = periods.where(~F.col("live_from").eqNullSafe(F.col("live_until"))).select(device, F.inline(moves)).dropna()
     # Netting each second first makes a period that ends as another starts no overlap.
-    seconds = events.groupBy(device, "at").agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("starts"))
+    seconds = events.groupBy(device, "at").agg(
+        F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("starts")
+    )
     holders = F.col("earlier") + F.col("net")
     return (
         OrderedGroups.of(events, [device], ["at"])

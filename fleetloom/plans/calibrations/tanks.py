@@ -38,7 +38,7 @@ def flatten_tanks(calibrations: DataFrame) -> DataFrame:
 
 
 def check_curves(calibrations: DataFrame, tolerance: float = 0.05) -> DataFrame:
-    """Evaluate each curve at the full-tank reading, and judge it against the declared capacity."""
+    """Evaluate each curve at the full-tank reading, and compare it with the declared capacity."""
     equation, reading, capacity = F.col("polynomial_equation"), finite("max_value"), finite("max_tank_capacity")
     verdict = (
         F.when(F.isnull(scrub_text(equation)), "no_curve")

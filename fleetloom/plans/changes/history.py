@@ -80,9 +80,10 @@ def status_counts_by_run(vehicles: DataFrame, changes: DataFrame) -> DataFrame:
         extracted.unionByName(edited, allowMissingColumns=True), replaced_at=min_after("extracted_at")
     )
     seen = ~is_delete() & F.coalesce(F.col("extracted_at") < F.col("replaced_at"), F.lit(True))
+    replaced = seen & F.isnotnull("replaced_at")
     moves = F.array(
         F.struct(F.col("extracted_at").alias("run_at"), seen.cast("int").alias("step")),
-        F.struct(F.col("replaced_at").alias("run_at"), (-(seen & F.isnotnull("replaced_at")).cast("int")).alias("step")),
+        F.struct(F.col("replaced_at").alias("run_at"), (-replaced.cast("int")).alias("step")),
     )
     counted = {"vehicles": F.lit(True), **status_classes()}
     net = (

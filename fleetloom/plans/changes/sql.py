@@ -1,6 +1,6 @@
 """What the change feed queries return, in DuckDB SQL."""
 
-from fleetloom.plans.sql import DISTINCT_CHANGES, MERGED_VEHICLES, NULL_COUNT, STATUS_COUNTS, instant, utc
+from fleetloom.plans.sql import MERGED_VEHICLES, NULL_COUNT, STATUS_COUNTS, instant, utc
 from fleetloom.sources.schemas import ENTITIES
 
 VEHICLES_AFTER_MERGE = f"""
@@ -50,7 +50,8 @@ DELIVERY_AUDIT = f"""
            count(DISTINCT change_id) FILTER (overtaken) AS out_of_order
     FROM (
         SELECT extracted_at, change_id, {instant("updated_at")} AS edited,
-               (SELECT max({instant("o.updated_at")}) FROM entity_changes o WHERE o.extracted_at < c.extracted_at) AS mark,
+               (SELECT max({instant("o.updated_at")}) FROM entity_changes o
+                WHERE o.extracted_at < c.extracted_at) AS mark,
                EXISTS (FROM entity_changes o WHERE o.entity_id = c.entity_id AND o.change_id > c.change_id
                        AND o.extracted_at < c.extracted_at) AS overtaken
         FROM entity_changes c

@@ -45,6 +45,6 @@ def registration_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def whole_number_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the vehicles into a typed table and a quarantine, and read each one's verdict back."""
     accepted, quarantine = scratch_table(spark, "accepted"), scratch_table(spark, "quarantine")
-    vehicles = read_extract(spark, data_dir, "entities").select("entity_id", *VEHICLE_COUNTS)
-    values.load_whole_numbers(vehicles, VEHICLE_COUNTS, accepted, quarantine)
-    return values.whole_number_verdicts(accepted.read(), quarantine.read(), VEHICLE_COUNTS)
+    values.load_whole_numbers(read_extract(spark, data_dir, "entities"), VEHICLE_COUNTS, accepted, quarantine)
+    verdicts = values.whole_number_verdicts(accepted.read(), quarantine.read(), VEHICLE_COUNTS)
+    return verdicts.select("entity_id", *VEHICLE_COUNTS, "bad_columns", "accepted")

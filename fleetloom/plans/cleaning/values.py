@@ -24,7 +24,8 @@ def scrub_with_account(rows: DataFrame) -> DataFrame:
     names = sorted(scrubbable_columns(rows))
     scrubbed = scrub(rows.withColumn("_had_value", F.array(*map(F.isnotnull, names))))
     changed = names_where({name: F.col("_had_value")[n] & F.isnull(name) for n, name in enumerate(names)})
-    return scrubbed.withColumns({"scrubbed_columns": changed, "null_count": count_nulls(rows.columns)}).drop("_had_value")
+    account = {"scrubbed_columns": changed, "null_count": count_nulls(rows.columns)}
+    return scrubbed.withColumns(account).drop("_had_value")
 
 
 def localize_epochs(rows: DataFrame, names: Sequence[str], zone: str) -> DataFrame:

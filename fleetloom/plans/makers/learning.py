@@ -55,12 +55,10 @@ def learn_maker_rules(vehicles: DataFrame, evidence: Evidence = Evidence()) -> D
         & (F.col("share") >= evidence.min_confidence)
         & (F.length("phrase") >= evidence.min_alias_length)
     )
-    proposals = aliases.select(
-        F.lit(ALIAS).alias("kind"), "phrase", F.col("make").alias("maker"), "vehicles", F.col("share").alias("confidence")
-    ).unionByName(
-        noise.select(F.lit(NOISE).alias("kind"), "phrase", "vehicles", (1 - F.col("share")).alias("confidence")),
-        allowMissingColumns=True,
-    )
+    share = F.col("share")
+    aliases = aliases.withColumns({"kind": F.lit(ALIAS), "maker": F.col("make"), "confidence": share})
+    noise = noise.withColumns({"kind": F.lit(NOISE), "maker": F.lit(None), "confidence": 1 - share})
+    proposals = aliases.unionByName(noise).select("kind", "phrase", "maker", "vehicles", "confidence")
     today = proposals.withColumn("current_maker", drop_noise_words("phrase", NOISE_WORDS))
     return today.withColumn("current_maker", match_aliases("current_maker", MAKER_RULES))
 

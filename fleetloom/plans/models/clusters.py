@@ -1,6 +1,6 @@
 """Segment clients by the mix of vehicle types in their fleets."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,9 @@ def cluster_clients(vehicles: DataFrame, clusters: int = 4, starts: int = 3) ->
     if mix.select(*FLEET_SHARES).distinct().count() < 2:
         return mix.withColumn("cluster_no", F.lit(0))
     points = VectorAssembler(inputCols=list(FLEET_SHARES), outputCol="features").transform(mix)
-    fitted = for_each(
-        mix.sparkSession, range(starts), lambda seed: KMeans(k=clusters, seed=seed, predictionCol="cluster_no").fit(points)
-    )
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, predictionCol="cluster_no").fit(points)
+
+    fitted = for_each(mix.sparkSession, range(starts), fit)
     return min(fitted.values(), key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -55,11 +55,12 @@ def source_checks(sources: Tables, config: ProfileConfig) -> DataFrame:
 
 
 def _whole_number_checks(vehicles: DataFrame, logins: DataFrame) -> DataFrame:
-    faults = [F.count_if(is_whole_number_fault(name)).alias(name) for name in WHOLE_NUMBER_COLUMNS]
-    per_client = vehicles.groupBy("client_login_id").agg(F.count("*").alias("rows"), *faults)
-    findings = [_finding("whole_number", F.lit(name), F.sum("rows"), F.sum(name)) for name in WHOLE_NUMBER_COLUMNS]
+    findings = [
+        _finding("whole_number", F.lit(name), F.count("*"), F.count_if(is_whole_number_fault(name)))
+        for name in WHOLE_NUMBER_COLUMNS
+    ]
     return (
-        with_keys_in(per_client, logins, ["client_login_id"])
+        with_keys_in(vehicles, logins, ["client_login_id"])
         .agg(F.array(*findings).alias("findings"))
         .select(F.inline("findings"))
     )

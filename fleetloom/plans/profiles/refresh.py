@@ -1,6 +1,7 @@
 """Load the profile: in full, for one partner among many, or for the vehicles that changed."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
@@ -20,7 +21,6 @@ from fleetloom.plans.profiles.preflight import source_checks, threshold_check
 from fleetloom.sinks.loads import Log, Target, append_checkpoint, write_full_refresh
 from fleetloom.sinks.published import PublishedTable
 from fleetloom.sources.catalog import Catalog, Tables, load_sources
-from fleetloom.sources.snapshot import take_snapshot
 from fleetloom.storage import materialized
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ def refresh_profile(
     now: datetime | None = None,
     *,
     allow_empty: bool = False,
-    consistent: bool = False,
+    extract: Callable[[SparkSession, Catalog], Tables] = load_sources,
 ) -> RefreshReport:
     """Read the nine sources, replace the profile and log a checkpoint.
 
@@ -51,7 +51,7 @@ def refresh_profile(
 
     Args:
         allow_empty: Load even if a back-office table is empty.
-        consistent: Verify that live sources were all read as of one moment, at the cost of a second reading.
+        extract: How the catalog is read; ``snapshot_sources`` reads live databases as of one moment.
 
     Raises:
         SourceError: A table cannot be read.
@@ -59,7 +59,7 @@ def refresh_profile(
         RefreshBlockedError: A preflight check failed.
     """
     now = now or datetime.now(UTC)
-    sources = take_snapshot(spark, catalog).tables if consistent else load_sources(spark, catalog)
+    sources = extract(spark, catalog)
     rows_read, profile = together(
         spark, lambda: dict(row_counts(sources).collect()), lambda: _checked_profile(sources, config, now, allow_empty)
     )

@@ -18,6 +18,7 @@ from fleetloom.plans.profiles.build import current_clients
 from fleetloom.plans.vehicles import service_periods
 
 _SECONDS_PER_DAY = 24 * 60 * 60
+_DAYS_PER_MONTH = 365.2425 / 12
 
 
 def monthly_fleet(
@@ -25,46 +26,54 @@ def monthly_fleet(
 ) -> DataFrame:
     """Activations, deactivations and the live fleet per partner and month, quiet months included."""
     partners = current_clients(clients).select(F.col("login_id").alias("client_login_id"), "partner_login_id")
-    months = F.sequence(F.lit(first_month), F.lit(last_month), F.expr("INTERVAL 1 MONTH"))
-    # Months outside the report collapse into the one before it and the one after it.
-    before, after = F.add_months(F.lit(first_month), -1), F.add_months(F.lit(last_month), 1)
-
-    def month_of(epoch: str) -> Column:
-        return F.greatest(F.least(_month(epoch, zone), after), before)
-
-    spans = (
-        lookup(service_periods(vehicles), partners, "client_login_id")
-        .groupBy("partner_login_id", month_of("live_from").alias("came"), month_of("live_until").alias("went"))
-        .count()
-    )
-    month, came, went = F.col("month_start"), F.col("came"), F.col("went")
-    return (
-        spans.withColumn("month_start", F.explode(months))
-        .groupBy("partner_login_id", "month_start")
-        .agg(
-            _vehicles_where(came == month).alias("activations"),
-            _vehicles_where(went == month).alias("deactivations"),
-            _vehicles_where((came <= month) & (went > month)).alias("active_at_end"),
-        )
+    periods = lookup(service_periods(vehicles), partners, "client_login_id")
+    months = _live_by_month(periods, "partner_login_id", _month_no(F.lit(first_month)), last_month, zone)
+    return months.select(
+        "partner_login_id", _first_day("month").alias("month_start"), "activations", "deactivations", "active_at_end"
     )
 
 
 def cohort_retention(vehicles: DataFrame, last_month: date, zone: str = LOCAL_ZONE) -> DataFrame:
     """For the vehicles activated in each month, the share still live at the end of that and each later month."""
-    went = F.least(_month("live_until", zone), F.add_months(F.lit(last_month), 1))
-    spans = (
-        service_periods(vehicles)
-        .groupBy(_month("live_from", zone).alias("cohort_month"), went.alias("went"))
-        .count()
-        .where(F.col("cohort_month") <= last_month)
+    periods = service_periods(vehicles).withColumn("cohort", _local_month("live_from", zone))
+    return _live_by_month(periods, "cohort", F.col("cohort"), last_month, zone).select(
+        _first_day("cohort").alias("cohort_month"),
+        (F.col("month") - F.col("cohort")).alias("months_since"),
+        F.col("group_size").alias("cohort_size"),
+        F.col("active_at_end").alias("retained"),
+        (F.col("active_at_end") / F.col("group_size")).alias("retention"),
     )
-    ages = F.sequence(F.lit(0), F.months_between(F.lit(last_month), "cohort_month").cast("int"))
-    still_live = F.col("went") > F.add_months("cohort_month", "months_since")
+
+
+def _live_by_month(periods: DataFrame, group: str, first: Column, last_month: date, zone: str) -> DataFrame:
+    """Per group and ``month`` number from ``first`` on: ``activations``, ``deactivations`` and ``active_at_end``."""
+    came, went = _local_month("live_from", zone), _local_month("live_until", zone)
+    busy = (
+        periods.select(group, F.posexplode(F.array(came, went)).alias("ends", "busy_month"))
+        .where(F.isnotnull("busy_month"))
+        .groupBy(group, "busy_month")
+        .agg(F.count_if(F.col("ends") == 0).alias("came"), F.count_if(F.col("ends") == 1).alias("went"))
+    )
+    # A busy month stands in for the quiet ones after it, and a group's first also for those before it.
+    month, busy_month, last = F.col("month"), F.col("busy_month"), _month_no(F.lit(last_month))
+    in_order = Window.partitionBy(group).orderBy(busy_month)
+    running = {
+        "group_size": F.sum("came").over(Window.partitionBy(group)),
+        "live": F.sum(F.col("came") - F.col("went")).over(in_order),
+        "since": F.when(F.row_number().over(in_order) == 1, first).otherwise(F.greatest(busy_month, first)),
+        "until": F.least(F.lead(busy_month).over(in_order) - 1, last),
+    }
     return (
-        spans.withColumn("months_since", F.explode(ages))
-        .groupBy("cohort_month", "months_since")
-        .agg(F.sum("count").alias("cohort_size"), _vehicles_where(still_live).alias("retained"))
-        .withColumn("retention", F.col("retained") / F.col("cohort_size"))
+        busy.withColumns(running)
+        .withColumn("month", F.explode(F.when(F.col("since") <= F.col("until"), F.sequence("since", "until"))))
+        .select(
+            group,
+            "group_size",
+            month,
+            F.when(month == busy_month, F.col("came")).otherwise(0).alias("activations"),
+            F.when(month == busy_month, F.col("went")).otherwise(0).alias("deactivations"),
+            F.when(month >= busy_month, F.col("live")).otherwise(0).alias("active_at_end"),
+        )
     )
 
 
@@ -109,9 +118,14 @@ def survival_curves(vehicles: DataFrame, cutoff: datetime, group: str = "solutio
     )
 
 
-def _month(epoch: str, zone: str) -> Column:
-    return month_start(F.timestamp_seconds(epoch), zone)
+def _month_no(day: Column) -> Column:
+    """Months since January 1970, for the first day of a month."""
+    return F.rint(F.unix_date(day) / _DAYS_PER_MONTH).cast("int")
+
+
+def _local_month(epoch: str, zone: str) -> Column:
+    return _month_no(month_start(F.timestamp_seconds(epoch), zone))
 
 
-def _vehicles_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+def _first_day(month_no: str) -> Column:
+    return F.add_months(F.lit(date(1970, 1, 1)), month_no)

@@ -101,7 +101,8 @@ RESELLER_ROLLUP = f"""
         FROM {CURRENT_CLIENTS}
     ), rooted(login_id, chain) AS (
         SELECT login_id, [login_id] FROM accounts a WHERE NOT EXISTS (FROM accounts WHERE login_id = a.parent)
-        UNION ALL SELECT a.login_id, list_append(chain, a.login_id) FROM accounts a JOIN rooted ON parent = rooted.login_id
+        UNION ALL SELECT a.login_id, list_append(chain, a.login_id)
+        FROM accounts a JOIN rooted ON parent = rooted.login_id
     ), totals AS (
         SELECT above AS login_id, sum(own_vehicles)::BIGINT AS total_vehicles
         FROM (SELECT unnest(chain) AS above, own_vehicles FROM rooted JOIN accounts USING (login_id)) GROUP BY above

@@ -7,11 +7,15 @@ that a mistake in a job or its configuration is not repeated here. Instants are
 RUN_TIME = "TIMESTAMP '2026-07-01 00:00:00'"
 BOWSERS = "(SELECT printf('dv_%015d', n) FROM range(1, 11) numbers(n))"
 
+# What may surround a null-like text, and its spellings.
 _WHITE_SPACE = " || ".join(f"chr({code})" for code in range(0x3001) if chr(code).isspace())
+_NULL_TOKENS = "('', 'null', 'NULL', 'Null', 'nan', 'NaN', 'NAN', 'none', 'None', 'NONE')"
 
+# The words dropped from company names.
 NOISE_WORDS = """['automotive', 'co', 'company', 'corp', 'corporation', 'group', 'inc', 'india', 'industries',
     'limited', 'ltd', 'motor', 'motors', 'private', 'pvt', 'vehicle', 'vehicles']"""
 
+# The maker rules in order, each with its words and how many of them must occur.
 MAKER_RULES = """(VALUES
     (1, 'maruti suzuki', ['maruti', 'suzuki'], 1), (2, 'tata motors', ['tata', 'tat'], 1),
     (3, 'mahindra', ['mahindra'], 1), (4, 'ashok leyland', ['ashok', 'leyland'], 2),
@@ -22,7 +26,7 @@ MAKER_RULES = """(VALUES
 
 
 def null_like(text: str) -> str:
-    return f"(trim({text}, {_WHITE_SPACE}) IN ('', 'null', 'NULL', 'Null', 'nan', 'NaN', 'NAN', 'none', 'None', 'NONE'))"
+    return f"(trim({text}, {_WHITE_SPACE}) IN {_NULL_TOKENS})"
 
 
 def scrubbed(text: str) -> str:

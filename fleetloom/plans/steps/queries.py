@@ -1,7 +1,6 @@
 """One step of the refresh at a time, applied to whole tables in a folder of extracts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetloom import config
 from fleetloom.functions import codes, names, times

@@ -15,7 +15,9 @@ USERS = "SELECT id, username FROM staff_users"
 
 LOADED_SOURCE_SIZES = f"SELECT table_name, row_count FROM ({STAGED_KEY_AUDIT})"
 
-EXTRACT_SIZES = " UNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SCHEMAS)
+EXTRACT_SIZES = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SCHEMAS
+)
 
 DEVICES = "SELECT * FROM device_details"
 
@@ -108,7 +110,8 @@ STATUS_LABELS = f"SELECT entity_id, status, {sql.status_label('status')} AS labe
 
 MATCHED_MAKERS = f"""
     SELECT entity_id, maker_description,
-           nullif(list_aggregate({sql.tokens("maker_description")}, 'string_agg', ' '), '') AS normalized, cleaned, maker
+           nullif(list_aggregate({sql.tokens("maker_description")}, 'string_agg', ' '), '') AS normalized,
+           cleaned, maker
     FROM {sql.VEHICLES_WITH_MAKERS}
 """
 
@@ -147,7 +150,7 @@ LENIENT_REGISTRATION_TIMES = rf"""
            CASE WHEN registration_date LIKE '%/%' THEN NULL
                 WHEN regexp_matches(registration_date, ':\d\d[-+Z]')
                 THEN {utc("try_cast(registration_date AS TIMESTAMPTZ)")}
-                ELSE try_cast(registration_date AS TIMESTAMP) END AS registered_at
+                ELSE try_cast(trim(registration_date) AS TIMESTAMP) END AS registered_at
     FROM entities
 """
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetloom.functions.codes import flag_membership
 from fleetloom.operators.joins import without_keys_in
-from fleetloom.storage import Folder
+from fleetloom.storage import Folder, append_parquet
 
 
 @dataclass(frozen=True)
@@ -29,13 +30,12 @@ class Archive:
     def add_missing(self, rows: DataFrame) -> None:
         """Append those of the distinct ``rows`` that are not stored yet.
 
-        Repeating a call, also one that was cut short, doubles nothing. Only the keys stored for the dates
-        that ``rows`` spans are read.
+        Repeating a call, also one that was cut short, doubles nothing. Only the keys stored under the dates
+        of ``rows`` are read.
         """
         if Folder(self.spark, self.path).names():
-            date = F.col(self.partition_by)
-            first, last = rows.agg(F.min(F.unix_date(date)), F.max(F.unix_date(date))).first()
-            stored = self.read().where(date.isNull() | F.unix_date(date).between(first, last))
-            rows = without_keys_in(rows, stored, self.keys)
+            day = F.unix_date(self.partition_by)
+            days = [number for [number] in rows.select(day).distinct().collect()]
+            rows = without_keys_in(rows, self.read().where(flag_membership(day, days)), self.keys)
         # Rebalancing gives a quiet date one file and splits a busy one over many tasks.
-        rows.hint("rebalance", self.partition_by).write.parquet(self.path, "append", self.partition_by)
+        append_parquet(rows.hint("rebalance", self.partition_by), self.path, self.partition_by)

@@ -19,8 +19,9 @@ from fleetloom.functions.logic import all_of
 from fleetloom.operators.columns import select_contract, union_all
 from fleetloom.storage import Folder
 
-# More appends and upserts than this are merged into one, so that reading stays cheap.
-MAX_INCREMENTS = 12
+# This many appends or upserts are merged into one, and so on upwards, so that reading stays cheap while a
+# row is rewritten only a few times.
+MAX_INCREMENTS = 8
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,7 @@ class _Load:
     hides: str = "nothing"
     partition: int | str | None = None
     lists_keys: bool = False
+    times_merged: int = 0
 
 
 @dataclass(frozen=True)
@@ -143,15 +145,18 @@ class PublishedTable:
         return _Load(folder.name, lists_keys=touched is not None)
 
     def _merged_loads(self, version: _Version) -> list[_Load]:
-        """The version's loads, with a long tail of increments rewritten as one. The bulk is not touched."""
-        bulk = max(n for n, load in enumerate(version.loads) if n == 0 or load.hides == "partition") + 1
-        increments = version.loads[bulk:]
-        if len(increments) < MAX_INCREMENTS:
-            return list(version.loads)
-        hidden = [self._hidden_keys(version, load) for load in increments if load.hides == "keys"]
-        touched = union_all(hidden).distinct() if hidden else None
-        merged = self._write(version, self._visible_rows(version, increments), touched)
-        return [*version.loads[:bulk], replace(merged, hides="keys" if hidden else "nothing")]
+        """The version's loads, with a full run of increments rewritten as one. The first load is not touched."""
+        loads = list(version.loads)
+        while len(loads) > MAX_INCREMENTS:
+            run = loads[-MAX_INCREMENTS:]
+            if any(load.hides == "partition" or load.times_merged != run[0].times_merged for load in run):
+                break
+            hidden = [self._hidden_keys(version, load) for load in run if load.hides == "keys"]
+            touched = union_all(hidden).distinct() if hidden else None
+            merged = self._write(version, self._visible_rows(version, run), touched)
+            merged = replace(merged, hides="keys" if hidden else "nothing", times_merged=run[0].times_merged + 1)
+            loads[-MAX_INCREMENTS:] = [merged]
+        return loads
 
     def _visible_rows(self, version: _Version, loads: Sequence[_Load]) -> DataFrame:
         schema = StructType.fromJson(version.schema)

@@ -63,10 +63,13 @@ def scan_table(spark: SparkSession, table: SourceTable) -> DataFrame:
     return rows.where(table.row_filter) if table.row_filter else rows
 
 
-def scan_query(spark: SparkSession, source: Source, sql: str) -> DataFrame:
-    """The typed result of a SELECT run against a source. An unknown table or column is a :class:`SourceError`."""
+def scan_query(spark: SparkSession, source: Source, sql: str, split_by: str | None = None) -> DataFrame:
+    """The typed result of a SELECT run against a source. An unknown table or column is a :class:`SourceError`.
+
+    Name a result column in ``split_by`` to fetch a large result from a database in parallel.
+    """
     with _explained("Cannot run the query"):
-        return source.query(spark, sql.rstrip().rstrip(";"))
+        return source.query(spark, sql.rstrip().rstrip(";"), split_by)
 
 
 def load_sources(spark: SparkSession, catalog: Catalog) -> dict[str, DataFrame]:

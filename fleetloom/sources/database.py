@@ -1,6 +1,6 @@
 """Relational databases, reached over JDBC."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -58,9 +58,9 @@ class Database:
         ranges = [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
         return spark.read.jdbc(self.url, name, predicates=ranges, properties=self.properties)
 
-    def query(self, spark: SparkSession, sql: str) -> DataFrame:
-        """Run SQL inside the database. One task fetches the result; read large tables with :meth:`table`."""
-        return self._read(spark, f"(\n{sql}\n) query_result")
+    def query(self, spark: SparkSession, sql: str, split_by: str | None = None) -> DataFrame:
+        """Run SQL inside the database. With ``split_by``, each task runs it for one range of that result column."""
+        return self.table(spark, f"(\n{sql}\n) query_result", split_by)
 
     def quote(self, spark: SparkSession, column: str) -> str:
         return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
@@ -77,6 +77,22 @@ class Database:
         finally:
             connection.close()
 
+    @contextmanager
+    def edits_paused(self, spark: SparkSession, tables: Sequence[str]) -> Iterator[None]:
+        """Make writers of the tables wait until the block ends. Readers go on."""
+        if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")):
+            statements = ["LOCK TABLES " + ", ".join(f"{table} READ" for table in tables)]
+        else:
+            statements = [f"LOCK TABLE {table} IN SHARE MODE" for table in tables]
+        with self.connect(spark) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                yield
+            finally:
+                connection.rollback()
+
     def _read(self, spark: SparkSession, relation: str, **options: str) -> DataFrame:
         return spark.read.jdbc(self.url, relation, properties={**self.properties, **options})
 

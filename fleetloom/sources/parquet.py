@@ -14,6 +14,8 @@ _SUFFIX = ".parquet"
 
 @dataclass(frozen=True)
 class ParquetFolder:
+    """A source like a database. Files split by themselves, so ``split_by`` is accepted but not needed."""
+
     path: str
 
     is_live: ClassVar[bool] = False
@@ -22,10 +24,9 @@ class ParquetFolder:
         return f"{self.path}/{table}{_SUFFIX}"
 
     def table(self, spark: SparkSession, name: str, split_by: str | None = None) -> DataFrame:
-        """The table as stored. Files split by themselves, so ``split_by`` is not needed."""
         return spark.read.parquet(self.location(name))
 
-    def query(self, spark: SparkSession, sql: str) -> DataFrame:
+    def query(self, spark: SparkSession, sql: str, split_by: str | None = None) -> DataFrame:
         """Run Spark SQL in which the folder's tables go by their names, leaving no view in the session."""
         stored = [name.removesuffix(_SUFFIX) for name in Folder(spark, self.path).names() if name.endswith(_SUFFIX)]
         mentioned = [name for name in stored if re.search(rf"\b{re.escape(name)}\b", sql, re.IGNORECASE)]

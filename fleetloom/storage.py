@@ -4,6 +4,7 @@ Intermediate results are written out rather than cached, so losing an executor l
 """
 
 import re
+import secrets
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -111,6 +112,13 @@ def materialized(spark: SparkSession, rows: DataFrame, label: str = "rows") -> I
         folder.remove()
 
 
+def append_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Add rows to a plain Parquet folder."""
+    # Writers that share an attempt number share a work folder, and would publish what a killed one left there.
+    attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}
+    rows.write.options(**attempt).parquet(path, "append", partition_by)
+
+
 def _stored_copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

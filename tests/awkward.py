@@ -12,8 +12,8 @@ from decimal import Decimal
 from fleetloom.sources import schemas
 from tests.support import epoch, utc
 
-NULL_LIKE = ["", " ", "null", " NaN\n", "\xa0", " None", "\x1fNONE\x85"]
-TEXTS = [None, *NULL_LIKE, "nULL", "Nan", "N/A", " x ", "x", "X", "Škoda", "​", "😀", 'two\n"lines"']
+NULL_LIKE = ["", " ", "null", " NaN\n", "\xa0", "\u2003None", "\x1fNONE\x85"]
+TEXTS = [None, *NULL_LIKE, "nULL", "Nan", "N/A", " x ", "x", "X", "Škoda", "\u200b", "😀", 'two\n"lines"']
 EPOCHS = [None, -1, 0, 1, 9223372036, 9223372037, 1700000000000] + [
     epoch(text) + seconds
     for text in ("2021-12-31 18:30", "2023-11-05 04:00", "2026-03-01 12:00", "2026-06-30 18:30", "2026-07-01 00:00")

@@ -12,7 +12,11 @@ from tests.support import LARGE_INPUT_SETTINGS, session_settings, write_extracts
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("fleetloom-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

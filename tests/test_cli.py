@@ -76,7 +76,8 @@ def test_a_deployment_on_databases(spark, tmp_path, monkeypatch):
     deployment = Deployment.load(tmp_path / "fleet.toml")
     catalog = deployment.catalog()
     assert catalog["entities"].source.options == {"password": "hunter2"}
-    assert (catalog["staff_users"].source.connections, catalog["staff_users"].stored_names) == (2, {"username": "login"})
+    assert catalog["staff_users"].source.connections == 2
+    assert catalog["staff_users"].stored_names == {"username": "login"}
     assert catalog["client_details"].row_filter is None
     assert deployment.profile.status_labels == {1: "Live"}
     assert deployment.profile.maker_rules == (AliasRule("acme", ("ac", "me"), needs_all=True),)

@@ -85,6 +85,9 @@ def test_a_split_read_loses_and_doubles_nothing(spark, database, kind, values):
 def test_the_same_sql_gives_the_same_rows_from_a_database_and_an_extract(spark, database, awkward_dir):
     create(database, "client_details", read_extract(spark, awkward_dir, "client_details"))
     assert rows_of(scan_query(spark, database, PARTNER_CLIENTS)) == rows_of(source_query_extract(spark, awkward_dir))
+    in_parallel = scan_query(spark, database, PARTNER_CLIENTS, split_by="CLIENT_ID")
+    assert in_parallel.select(F.spark_partition_id()).distinct().count() == 4
+    assert rows_of(in_parallel) == rows_of(source_query_extract(spark, awkward_dir))
     with pytest.raises(SourceError, match="NICKNAME"):
         scan_query(spark, database, "SELECT nickname FROM client_details")
     with pytest.raises(SourceError, match="absent"):
@@ -93,8 +96,8 @@ def test_the_same_sql_gives_the_same_rows_from_a_database_and_an_extract(spark,
 
 def test_reloading_twice_gives_the_source_rows(spark, new_database):
     source, warehouse = new_database(), new_database()
-    sims = [{"id": 1, "sim_number": " 007 ", "monthly_charges": Decimal("0.10"), "created_at": 0, "updated_at": -1}, {"id": 9}]
-    create(source, "sim_details", source_frame(spark, "sim_details", sims))
+    sim = {"id": 1, "sim_number": " 007 ", "monthly_charges": Decimal("0.10"), "created_at": 0, "updated_at": -1}
+    create(source, "sim_details", source_frame(spark, "sim_details", [sim, {"id": 9}]))
     execute(
         spark,
         warehouse,
@@ -132,7 +135,7 @@ def test_rows_of_a_task_that_ran_twice_are_not_doubled(spark, users, monkeypatch
     def first_upload_twice(writer, url, table, **options):
         upload(writer, url, table, **options)
         if not uploads:
-            upload(writer, url, table, mode="append", **options)
+            upload(writer, url, table, **options)
         uploads.append(table)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", first_upload_twice)
@@ -166,6 +169,32 @@ def test_a_snapshot_never_shows_half_of_an_edit_across_two_databases(spark, new_
         assert (taken.copies["one"], taken.copies["quiet"]) == (2, 1)
 
 
+def test_a_snapshot_can_pause_edits_that_never_rest(spark, users, monkeypatch):
+    execute(spark, users.database, "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '0')")
+    copy, refused = snapshot.materialize, []
+
+    def copy_then_edit(rows, name):
+        stored = copy(rows, name)
+        try:
+            execute(spark, users.database, "UPDATE users SET id = id + 1")
+        except Py4JJavaError as error:
+            refused.append(str(error))
+        return stored
+
+    monkeypatch.setattr(snapshot, "materialize", copy_then_edit)
+    catalog = {"users": SourceTable(users.database, "users", STAFF_USERS)}
+    taken = snapshot.take_snapshot(spark, catalog, max_attempts=3, may_pause_edits=True)
+    assert rows_of(taken.tables["users"]) == rows_of(users.read()) == [(2, "stale")]
+    assert len(refused) == 1 and "lock" in refused[0]
+    execute(spark, users.database, "DELETE FROM users")
+
+
+def test_a_warehouse_can_define_the_side_table_itself(spark, users):
+    like_target = replace(users, side_table_ddl="CREATE TABLE {side} AS SELECT * FROM {table} WITH NO DATA")
+    like_target.append(spark.createDataFrame([("new", 1)], "user_name string, id long"))
+    assert rows_of(users.read()) == [(0, "stale"), (1, "new")]
+
+
 def test_a_refresh_from_two_databases_into_a_third(spark, new_database, tmp_path):
     extracts, warehouse = write_extracts(tmp_path, **small_fleet()), new_database()
     catalog = profile_catalog(new_database(), new_database(), PROFILE.partner_id)
@@ -177,7 +206,7 @@ def test_a_refresh_from_two_databases_into_a_third(spark, new_database, tmp_path
     target = DatabaseTable(spark, warehouse, "profile")
     log = DatabaseTable(spark, warehouse, "checkpoints", stored_names={"job_name": "job"})
 
-    report = refresh_profile(spark, catalog, target, log, PROFILE, RUN_TIME, consistent=True)
+    report = refresh_profile(spark, catalog, target, log, PROFILE, RUN_TIME, extract=snapshot.snapshot_sources)
     assert rows_of(target.read()) == rows_of(expected)
     assert report.rows_written == expected.count()
     assert rows_of(log.read()) == [("profile_cdc", "entities", utc("2026-06-30"), RUN_TIME)]

@@ -17,7 +17,8 @@ from tests.support import rows_of, run_sql, write_extracts
 
 @pytest.fixture(params=["realistic", "awkward", "empty"])
 def data_dir(request, data_root, awkward_dir, tmp_path, large_inputs):
-    return {"realistic": str(data_root / "sf0.1"), "awkward": awkward_dir, "empty": write_extracts(tmp_path)}[request.param]
+    folders = {"realistic": str(data_root / "sf0.1"), "awkward": awkward_dir, "empty": write_extracts(tmp_path)}
+    return folders[request.param]
 
 
 def exact(data_dir: str, sql: str) -> list[tuple]:

@@ -1,7 +1,6 @@
 """Column functions and table cleaning, against results worked out by hand."""
 
 import math
-import sys
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -71,11 +70,12 @@ def test_callers_can_bring_their_own_rules(spark):
 
 def test_identifiers(spark):
     inputs = ["mh-12 ab 1234", "a-b-c-d-e", "ÄÖÜ12345", "a1b2c3", "NA", None]
-    assert evaluate(spark, names.normalize_identifier("value"), inputs) == ["MH12AB1234", None, None, "A1B2C3", None, None]
+    expected = ["MH12AB1234", None, None, "A1B2C3", None, None]
+    assert evaluate(spark, names.normalize_identifier("value"), inputs) == expected
 
 
 def test_padding_is_exactly_unicode_white_space(spark):
-    characters = [chr(code) for code in range(min(sys.maxunicode, 0xD7FF))] + ["﻿"]
+    characters = [chr(code) for code in range(0xD800)] + ["\ufeff"]
     found = spark.createDataFrame([(c,) for c in characters], "value string").where(is_null_like("value")).collect()
     assert {row.value for row in found} == set(filter(str.isspace, characters))
 
@@ -89,7 +89,8 @@ def test_scrubbing_keeps_other_text_untouched_and_is_idempotent(spark, texts):
 
 
 def test_scrubbing_keeps_types_and_copes_with_punctuated_names(spark):
-    rows = spark.createDataFrame([(math.nan, math.inf, "None", [""])], "`a.b` float, c double, `d e` string, f array<string>")
+    schema = "`a.b` float, c double, `d e` string, f array<string>"
+    rows = spark.createDataFrame([(math.nan, math.inf, "None", [""])], schema)
     assert cleaning.scrub(rows).dtypes == rows.dtypes
     assert rows_of(cleaning.scrub(rows)) == [(None, math.inf, None, [""])]
     assert rows_of(cleaning.nan_to_null(rows)) == [(None, math.inf, "None", [""])]
@@ -163,8 +164,9 @@ def test_lenient_timestamps(spark):
 
 
 def test_typed_dates_never_roll_over(spark):
-    invalid = ["31/04/2024", "2024-01-01 24:00:00", "2024-01-01 23:59:60", "0000-01-01", "2024-1-1", "2024-01-01Z", "2024"]
-    assert evaluate(spark, times.parse_typed_date("value"), [*invalid, "2024-01-01\n"]) == [None] * (len(invalid) + 1)
+    impossible = ["31/04/2024", "2024-01-01 24:00:00", "2024-01-01 23:59:60", "0000-01-01"]
+    misshapen = ["2024-1-1", "2024-01-01Z", "2024", "2024-01-01\n"]
+    assert set(evaluate(spark, times.parse_typed_date("value"), impossible + misshapen)) == {None}
 
 
 @pytest.mark.parametrize(

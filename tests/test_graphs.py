@@ -36,6 +36,7 @@ def test_forest_with_a_deep_chain_a_hub_and_loops(spark, large_inputs):
     paths, expected = {node: path_up(node) for node in parents}, []
     for node, path in sorted(paths.items()):
         total = sum(weights[other] for other in parents if node in paths[other])
-        expected.append((node, parents[node], weights[node], *((path[-1], len(path) - 1, total) if path else [None] * 3)))
+        found = (path[-1], len(path) - 1, total) if path else (None, None, None)
+        expected.append((node, parents[node], weights[node], *found))
     nodes = spark.createDataFrame([row[:3] for row in expected], "node long, parent long, weight long")
     assert rows_of(roll_up_forest(nodes)) == expected

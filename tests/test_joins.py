@@ -48,9 +48,11 @@ def test_salting_changes_no_row(spark, large_inputs, how, null_keys_match):
 
 
 @pytest.mark.parametrize("hot_side", ["left", "right"])
-def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, large_inputs, hot_side):
-    even = spark.range(0, 60_000, 1, 32).select(F.col("id").alias("key"))
-    skewed = even.select(F.when(F.col("key") % 2 == 0, 0).otherwise(F.col("key")).alias("key"))
+@pytest.mark.parametrize(("ids", "partitions"), [([], 32), (["id"], 1)], ids=["identical rows", "one input file"])
+def test_the_rows_of_a_hot_key_are_spread_over_tasks(spark, large_inputs, hot_side, ids, partitions):
+    even = spark.range(0, 60_000, 1, partitions).select(F.col("id").alias("key"), *ids)
+    even = materialize(even) if partitions == 1 else even
+    skewed = even.withColumn("key", F.when(F.col("key") % 2 == 0, 0).otherwise(F.col("key")))
     left, right = (skewed, even) if hot_side == "left" else (even, skewed)
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
         assert largest_task_share(left.join(right, "key", "left")) > 0.33
@@ -61,7 +63,8 @@ def test_composite_and_differently_typed_keys(spark, large_inputs):
     left = spark.createDataFrame([("a", 1)] * 50 + [("a", 2), (None, 1)], "name string, number long")
     expected = [(None, 1, None), *[("a", 1, "found")] * 50, ("a", 2, None)]
     for kind in ("long", "int"):
-        right = spark.createDataFrame([("a", 1, "found"), (None, 1, "null")], f"name string, number {kind}, note string")
+        schema = f"name string, number {kind}, note string"
+        right = spark.createDataFrame([("a", 1, "found"), (None, 1, "null")], schema)
         assert rows_of(lookup(left, right, ["name", "number"])) == expected
 
 
@@ -75,7 +78,8 @@ def test_size_is_judged_by_what_is_stored(spark):
 
 
 def test_a_large_table_is_narrowed_to_the_keys_of_a_small_one_before_it_is_shuffled(spark):
-    few, many = materialize(spark.range(0, 3, 1, 1)), materialize(spark.range(2, 100_000).withColumn("twice", F.col("id") * 2))
+    few = materialize(spark.range(0, 3, 1, 1))
+    many = materialize(spark.range(2, 100_000).withColumn("twice", F.col("id") * 2))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20kb"}):
         joined = lookup(few, many, "id")
         assert "LeftSemi, BuildRight" in physical_plan(joined)

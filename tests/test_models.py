@@ -1,4 +1,4 @@
-"""Models are judged on vehicles that they did not learn from."""
+"""Models are measured on vehicles that they did not learn from."""
 
 import json
 import math
@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetloom.config import MAKER_RULES, NOISE_WORDS
-from fleetloom.functions.nulls import scrub_text
-from fleetloom.operators.cleaning import canonicalize_names
+from fleetloom.operators.cleaning import canonicalize_names, scrub
 from fleetloom.plans.makers.learning import as_rule_lists, learn_maker_rules
 from fleetloom.plans.makers.queries import maker_alias_learning
 from fleetloom.plans.models import queries
@@ -54,7 +53,7 @@ def test_risk_of_held_out_vehicles(spark, data_dir):
 def test_a_saved_model_scores_awkward_vehicles_whatever_the_held_out_labels_are(spark, awkward_dir, tmp_path, kind):
     vehicles, held_out = read_extract(spark, awkward_dir, "entities"), F.col("entity_id") % 5 == 0
     wrong = {"vehicle_segment": "Hovercraft", "fuel_tank_capacity": 1e9, "status": 0}
-    mislabelled = vehicles.withColumns({name: F.when(held_out, value).otherwise(F.col(name)) for name, value in wrong.items()})
+    mislabelled = vehicles.withColumns({name: F.when(held_out, wrong[name]).otherwise(F.col(name)) for name in wrong})
     predictions = []
     for name, rows in {"honest": vehicles, "mislabelled": mislabelled}.items():
         report = kind(str(tmp_path / name)).train(rows)
@@ -70,7 +69,8 @@ def test_a_saved_model_scores_awkward_vehicles_whatever_the_held_out_labels_are(
 def test_one_example_is_enough_and_none_gives_no_prediction(spark, tmp_path, kind, learned):
     labels = {"vehicle_segment": "HCV", "fuel_tank_capacity": 90.0, "status": 1}
     for labelled_id, expected in [(1, learned), (5, None)]:
-        vehicles = source_frame(spark, "entities", [{"entity_id": labelled_id, **labels}, {"entity_id": 7, "vehicle_type": "new"}])
+        rows = [{"entity_id": labelled_id, **labels}, {"entity_id": 7, "vehicle_type": "new"}]
+        vehicles = source_frame(spark, "entities", rows)
         model = kind(str(tmp_path / str(labelled_id)))
         model.train(vehicles)
         assert [row[-1] for row in rows_of(model.score(vehicles))] == pytest.approx([expected] * 2)
@@ -95,14 +95,15 @@ def test_fewer_clients_than_clusters(spark):
 def test_learned_rules_name_the_make_of_held_out_vehicles_better_than_the_hand_kept_ones(spark, data_root):
     vehicles, held_out = read_extract(spark, str(data_root / "sf0.1"), "entities"), F.col("entity_id") % 5 == 0
     noise_words, rules = as_rule_lists(learn_maker_rules(vehicles.where(~held_out)))
-    test = vehicles.where(held_out).select(*[scrub_text(name).alias(name) for name in ("maker_description", "vehicle_make")])
+    test = scrub(vehicles.where(held_out).select("maker_description", "vehicle_make")).dropna()
 
-    def accuracy(*lists) -> float:
-        def letters(name: str | None) -> list[str]:
-            return sorted(c for c in (name or "").lower() if c.isascii() and c.isalnum())
+    def letters(name: str | None) -> list[str]:
+        """Ignores spacing, word order, and the "motors" that two hand-kept names carry."""
+        return sorted(c for c in (name or "").lower().removesuffix(" motors") if c.isascii() and c.isalnum())
 
-        pairs = canonicalize_names(test.dropna(), "maker_description", *lists).collect()
-        return sum(letters(maker and maker.removesuffix(" motors")) == letters(make) for maker, make in pairs) / len(pairs)
+    def accuracy(*lists) -> float:
+        pairs = canonicalize_names(test, "maker_description", *lists).collect()
+        return sum(letters(maker) == letters(make) for maker, make in pairs) / len(pairs)
 
     assert {"ltd", "motors", "pvt", "india"} <= set(noise_words)
     assert accuracy(noise_words, rules) > max(0.85, accuracy(NOISE_WORDS, MAKER_RULES))

@@ -48,7 +48,8 @@ def test_scan(spark, keys, sliced):
 
 def test_slices_follow_the_rows_rather_than_the_calendar(spark):
     bunched = F.when(F.col("id") < 9_990, F.col("id")).otherwise(F.col("id") * 10**9)
-    groups = OrderedGroups.of(spark.range(10_000).select(F.lit("hot").alias("key"), bunched.alias("at")), ["key"], ["at"])
+    rows = spark.range(10_000).select(F.lit("hot").alias("key"), bunched.alias("at"))
+    groups = OrderedGroups.of(rows, ["key"], ["at"])
     edges = [0, *groups.cuts, 10_000]
     assert max(high - low for low, high in zip(edges, edges[1:])) < 1_000
 

@@ -57,7 +57,13 @@ def test_settings_are_reduced_to_a_winner_per_task_before_the_shuffle(plan_of):
 
 @pytest.mark.parametrize(
     "query",
-    [latest_device_threshold, device_thresholds, approx_threshold_quantiles, settings_key_census, calibration_tanks_flatten],
+    [
+        latest_device_threshold,
+        device_thresholds,
+        approx_threshold_quantiles,
+        settings_key_census,
+        calibration_tanks_flatten,
+    ],
 )
 def test_json_is_parsed_once(plan_of, query):
     assert plan_of(query).count("from_json(") == 1

@@ -55,8 +55,9 @@ def test_the_stored_profile(refresh, target, log):
     report = refresh()
     stored = target.read()
     assert stored.columns == list(PROFILE_COLUMNS) and len(stored.columns) == 87
-    linked = "device_unique_id_fk", "model_name", "overall_threshold", "service_provider_name", "calibration_file_encoded"
-    assert rows_of(stored.select("entity_id", *linked, "client_name_client", "zonal_manager_client")) == [
+    by_device = "device_unique_id_fk", "model_name", "overall_threshold"
+    by_other_links = "service_provider_name", "calibration_file_encoded", "client_name_client", "zonal_manager_client"
+    assert rows_of(stored.select("entity_id", *by_device, *by_other_links)) == [
         (1, "dv_000000000000001", "T1", 8.0, "Net", 0, " Acme ", "north.lead"),
         (1, "dv_000000000000001", "T1", 8.0, "Net", 1, " Acme ", "north.lead"),
         (2, "unknown", None, 12.0, None, 0, " Acme ", "north.lead"),
@@ -150,8 +151,9 @@ def test_upserts_rebuild_only_touched_vehicles_and_ignore_late_older_changes(spa
     feed = [{**change, "extracted_at": LATER} for change in feed]
     late = {"change_id": 4, "op": "update", "entity_id": 1, "client_login_id": 10, "extracted_at": utc("2026-07-09")}
     runs = [(feed, LATER, None), (feed, LATER, None), ([*feed, late], utc("2026-07-09"), LATER)]
-    for changes, now, delivered_after in runs:
-        upsert_profile(sources, source_frame(spark, "entity_changes", changes), target, log, PROFILE, now, delivered_after)
+    for delivered, now, delivered_after in runs:
+        changes = source_frame(spark, "entity_changes", delivered)
+        upsert_profile(sources, changes, target, log, PROFILE, now, delivered_after)
         assert rows_of(target.read().select("entity_id", "created_at")) == [(3, RUN_TIME), (4, RUN_TIME), (7, LATER)]
     assert files.items() <= data_files(target.path).items()
     assert rows_of(log.read().select("last_sync_ts")) == [(LATER,)] * 3

@@ -137,11 +137,20 @@ def test_an_archive_holds_each_row_once(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{archive.path}/day=2026-07-02")) == [(3,)]
 
 
+def test_what_a_killed_append_left_behind_is_not_published_by_the_next(spark, tmp_path):
+    rows = spark.createDataFrame([(1, date(2026, 7, 1))], "key int, day date")
+    rows.write.parquet(str(tmp_path / "_temporary" / "0" / "task_202607010000_0001_m_000000"), partitionBy="day")
+    archive = Archive(spark, str(tmp_path), rows.schema, ["key"], "day")
+    archive.add_missing(rows)
+    assert rows_of(archive.read()) == rows_of(rows)
+
+
 def test_a_checkpoint_is_added_without_rewriting_the_log(spark, tmp_path):
     log = CheckpointLog(spark, str(tmp_path / "log"))
     files = {}
     for mark in (utc("2026-06-02"), None, utc("2026-06-01")):
-        append_checkpoint(spark.createDataFrame([(mark,)], "last_sync_ts timestamp"), log, "job", "t", utc("2026-07-01"))
+        reached = spark.createDataFrame([(mark,)], "last_sync_ts timestamp")
+        append_checkpoint(reached, log, "job", "t", utc("2026-07-01"))
         assert files.items() <= data_files(log.path).items()
         files = data_files(log.path)
     assert rows_of(log.read()) == [("job", "t", utc(day), utc("2026-07-01")) for day in ("2026-06-01", "2026-06-02")]

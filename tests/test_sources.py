@@ -20,7 +20,7 @@ from tests.support import epoch, rows_of, source_frame, utc
 
 
 def test_stored_columns_are_found_and_typed_as_declared(spark, large_inputs, tmp_path):
-    stored = {"entityId": [1.0], "deviceId_fk": [7], "legacy": ["x"], "savedAt": [datetime(2026, 7, 1)], "secret": ["s"]}
+    stored = {"entityId": [1.0], "deviceId_fk": [7], "legacy": ["x"], "savedAt": [datetime(2026, 7, 1)], "extra": [0]}
     pq.write_table(pa.table(stored), tmp_path / "t.parquet")
     schema = StructType.fromDDL("entity_id long, device_id_fk string, note string, saved_at timestamp")
     rows = scan_table(spark, SourceTable(ParquetFolder(str(tmp_path)), "t", schema, stored_names={"note": "legacy"}))
@@ -63,7 +63,8 @@ def test_an_extract_stopped_before_its_checkpoint_is_taken_again(spark, tmp_path
     edits = [mark - 1, mark, mark + 5, None, -1]
     vehicles = source_frame(spark, "entities", [{"entity_id": n, "updated_at": at} for n, at in enumerate(edits)])
     target, log = PublishedTable(spark, tmp_path / "edited"), CheckpointLog(spark, str(tmp_path / "log"))
-    marks = [("job", "entities", utc("2026-06-01 00:00:00.5"), now), ("other", "entities", now, now), ("job", "t", now, now)]
+    unrelated = [("other", "entities", now, now), ("job", "other", now, now)]
+    marks = [("job", "entities", utc("2026-06-01 00:00:00.5"), now), *unrelated]
     log.append(spark.createDataFrame(marks, log.read().schema))
 
     def taken():

@@ -61,8 +61,8 @@ def test_compaction_loses_and_doubles_nothing_when_repeated_or_continued(spark,
     settings = read_extract(spark, awkward_dir, "vehicle_algo_details")
     history, archive = table("history"), settings_archive(spark, str(tmp_path / "archive"))
     sizes = []
-    for source, cutoff in [(lambda: settings, "2026-01-01"), (lambda: settings, "2026-01-01"), (history.read, "2027-01-01")]:
-        compact_history(source(), history, archive, utc(cutoff))
+    for continued, cutoff in [(False, "2026-01-01"), (False, "2026-01-01"), (True, "2027-01-01")]:
+        compact_history(history.read() if continued else settings, history, archive, utc(cutoff))
         assert rows_of(history.read().union(archive.read().select(settings.columns))) == rows_of(settings.distinct())
         assert rows_of(current_settings(history.read())) == rows_of(current_settings(settings))
         sizes.append(history.count())
