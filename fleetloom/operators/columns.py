@@ -16,7 +16,8 @@ AUDIT_COLUMNS = ("created_at", "updated_at")
 
 def rename_columns(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Rename all at once, so two columns can swap names. Names the table lacks are ignored."""
-    return rows.toDF(*[names.get(name, name) for name in rows.columns])
+    renamed = [names.get(name, name) for name in rows.columns]
+    return rows if renamed == rows.columns else rows.toDF(*renamed)
 
 
 def drop_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -28,7 +29,7 @@ def drop_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def select_contract(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Exactly the columns that consumers were promised, in that order."""
     require_columns(rows, names)
-    return rows.selectExpr(*map(quoted, names))
+    return rows if list(names) == rows.columns else rows.select(*map(quoted, names))
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:

@@ -1,8 +1,8 @@
 """Equi-joins that stay balanced when one key holds a large share of either side.
 
-Nothing is broadcast by hint. A side that is small by its stored size is left to Spark, which broadcasts
-it within the session's limit. Otherwise hot keys are measured first and salted: their rows on the heavy
-side are dealt out to many tasks, and their few partners on the other side are copied to each of those.
+Nothing is broadcast by hint. A right side within the session's broadcast limit is left to Spark.
+Otherwise hot keys are measured first and salted: their rows on the heavy side are dealt out to many
+tasks, and their few partners on the other side are copied to each of those.
 """
 
 import operator
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetloom.concurrency import together
 from fleetloom.functions.logic import all_of, quoted
 from fleetloom.operators.columns import rename_columns
-from fleetloom.operators.skew import PLAIN_TYPES, has_label, hot_labels, is_small, split_ways
+from fleetloom.operators.skew import PLAIN_TYPES, has_label, hot_labels, is_small, split_ways, will_be_broadcast
 
 
 def enrich(
@@ -50,7 +50,7 @@ def enrich(
     names = {name: name + suffix for name in right.columns if name.lower() in taken} | shared_keys
     join = _Join(list(keys.values()), [names.get(name, name) for name in keys], how, null_keys_match)
     joined = join.run(left, rename_columns(right, names), left if keys_from is None else keys_from, right_is_unique)
-    return joined.drop(*shared_keys.values())
+    return joined.drop(*shared_keys.values()) if shared_keys else joined
 
 
 def lookup(
@@ -109,8 +109,10 @@ class _Join:
         return left.join(right, all_of([*same_keys, *also]), self.how)
 
     def run(self, left: DataFrame, right: DataFrame, left_keys: DataFrame, right_is_unique: bool) -> DataFrame:
+        if (is_small(left_keys) and is_small(right)) or will_be_broadcast(right):
+            return self.plain(left, right)
         # Keys of different types have different labels, so their skew is left to adaptive execution.
-        if is_small(right) or _types(left, self.left_on) != _types(right, self.right_on):
+        if _types(left, self.left_on) != _types(right, self.right_on):
             return self.plain(left, right)
         if not self.null_keys_match:
             right = right.where(all_of(map(F.isnotnull, self.right_on)))

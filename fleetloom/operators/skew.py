@@ -28,9 +28,17 @@ def is_small(rows: DataFrame) -> bool:
 
     Sizes come from file listings, so this runs no job. An input of unknown size is never small.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) <= limit
+    return _within_broadcast_limit(rows.sparkSession, [inputs.apply(n) for n in range(inputs.size())])
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of ``rows`` fits that limit. It is far too high for the result of a join."""
+    return _within_broadcast_limit(rows.sparkSession, [rows._jdf.queryExecution().optimizedPlan()])
+
+
+def _within_broadcast_limit(spark: SparkSession, plans: list) -> bool:
+    return sum(int(plan.stats().sizeInBytes()) for plan in plans) <= spark._jconf.autoBroadcastJoinThreshold()
 
 
 def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ from fleetloom.operators.cleaning import (
     timestamps_to_zone,
 )
 from fleetloom.operators.columns import rename_columns, select_contract, stamp_audit
+from fleetloom.operators.joins import lookup
 from fleetloom.operators.ranking import latest_per_key
+from fleetloom.operators.skew import hot_labels
 from fleetloom.plans.profiles import layout, links
 from fleetloom.plans.settings.thresholds import current_thresholds
 from fleetloom.sources.catalog import Tables
@@ -58,6 +61,11 @@ class Dimensions:
             thresholds=current_thresholds(needed("vehicle_algo_details")),
         )
 
+    @cached_property
+    def multiply_heavily(self) -> bool:
+        """Whether some login or device is listed so often that joining it makes a vehicle's id a hot key."""
+        return bool(hot_labels(self.clients, ["login_id"]) or hot_labels(self.devices, ["unique_device_id"]))
+
     def with_stored_thresholds(self) -> "Dimensions":
         """Rank the settings history, the largest source, now, so that later steps share the result."""
         return replace(self, thresholds=materialize(self.thresholds, "thresholds"))
@@ -111,10 +119,14 @@ def profile_rows(
     vehicles = select_contract(vehicles, layout.needed_columns("entities"))
     linked = _linked(vehicles.select("entity_id", *_LINKING_COLUMNS), dimensions, config)
     details = rename_columns(vehicles.drop(*_LINKING_COLUMNS), layout.VEHICLE_RENAMES)
+    if dimensions.multiply_heavily:
+        rows, ids = lookup(linked, details, "entity_id", "inner"), linked
+    else:
+        rows, ids = linked.join(details, "entity_id"), vehicles
     # Details are cleaned after the join, so that other partners' vehicles cost nothing and cannot stop the run.
-    rows = scrub(linked.join(details, "entity_id"), config.null_tokens, only=details.columns)
+    rows = scrub(rows, config.null_tokens, only=details.columns)
     rows = cast_int64_strict(epochs_to_timestamps(rows, layout.EPOCH_COLUMNS), layout.WHOLE_NUMBER_COLUMNS)
-    rows = links.join_fuel_calibration(rows, dimensions.calibrations, vehicles)
+    rows = links.join_fuel_calibration(rows, dimensions.calibrations, ids)
     return select_contract(stamp_audit(rows, now), layout.PROFILE_COLUMNS)
 
 

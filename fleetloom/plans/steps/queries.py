@@ -192,13 +192,13 @@ def normalized_makers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def makers_without_noise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same, followed by the words that are not noise."""
+    """Each maker description as lower-case words, and those of them that are not noise."""
     cleaned = names.drop_noise_words("normalized", config.NOISE_WORDS)
     return normalized_makers(spark, data_dir).withColumn("cleaned", cleaned)
 
 
 def matched_makers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same, followed by the maker that the alias rules find."""
+    """Each maker description at every stage of cleaning, and the maker that the alias rules find."""
     return makers_without_noise(spark, data_dir).withColumn("maker", names.match_aliases("cleaned", config.MAKER_RULES))
 
 
@@ -228,7 +228,7 @@ def device_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_thresholds_or_default(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same, with the default filled in."""
+    """The threshold in each device's current settings, or the default where it is missing."""
     return cleaning.fill_default(device_thresholds(spark, data_dir), {"overall_threshold": config.DEFAULT_THRESHOLD})
 
 

@@ -173,7 +173,7 @@ class PublishedTable:
         if hidden:
             same_key = all_of(F.col(key).eqNullSafe(F.col(f"_{key}")) for key in version.keys)
             rows = rows.join(union_all(hidden), same_key & (F.col("_load") < F.col("_hidden_by")), "left_anti")
-        return select_contract(rows, schema.names)
+        return select_contract(rows.drop("_load"), schema.names)
 
     def _hidden_keys(self, version: _Version, load: _Load) -> DataFrame:
         schema = StructType.fromJson(version.schema)

@@ -14,7 +14,7 @@ from fleetloom.concurrency import for_each
 from fleetloom.errors import SourceError
 from fleetloom.functions.times import coerce_timestamp
 from fleetloom.operators.cleaning import exact_int64
-from fleetloom.operators.columns import select_contract, stored_spellings
+from fleetloom.operators.columns import rename_columns, select_contract, stored_spellings
 from fleetloom.sinks.published import PublishedTable
 from fleetloom.sources.database import Database
 from fleetloom.sources.parquet import ParquetFolder
@@ -56,7 +56,7 @@ def scan_table(spark: SparkSession, table: SourceTable) -> DataFrame:
         if table.source.is_live and table.split_by:
             [split_by] = stored_spellings([table.split_by], stored.columns, table.name, table.stored_names)
             stored = table.source.table(spark, table.name, split_by)
-    rows = select_contract(stored, names).toDF(*table.schema.names)
+    rows = rename_columns(select_contract(stored, names), dict(zip(names, table.schema.names, strict=True)))
     pairs = zip(rows.schema, table.schema, strict=True)
     if casts := {want.name: _converted(have, want) for have, want in pairs if have.dataType != want.dataType}:
         rows = rows.withColumns(casts)

@@ -28,7 +28,7 @@ class Folder:
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        return self._files.isDirectory(self._location)
+        return self._files.exists(self._location)
 
     def names(self) -> list[str]:
         """Entries in name order, without the hidden ones that Spark ignores too."""

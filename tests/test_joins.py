@@ -10,6 +10,8 @@ from fleetloom.operators.skew import hot_labels, is_small
 from fleetloom.storage import materialize
 from tests.support import physical_plan, rows_of, session_settings
 
+FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+
 
 def largest_task_share(rows) -> float:
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
@@ -54,7 +56,7 @@ def test_the_rows_of_a_hot_key_are_spread_over_tasks(spark, large_inputs, hot_si
     even = materialize(even) if partitions == 1 else even
     skewed = even.withColumn("key", F.when(F.col("key") % 2 == 0, 0).otherwise(F.col("key")))
     left, right = (skewed, even) if hot_side == "left" else (even, skewed)
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+    with session_settings(spark, FIXED_PARTITIONS):
         assert largest_task_share(left.join(right, "key", "left")) > 0.33
         assert largest_task_share(enrich(left, right, "key", "key")) < 0.15
 
@@ -84,3 +86,12 @@ def test_a_large_table_is_narrowed_to_the_keys_of_a_small_one_before_it_is_shuff
         joined = lookup(few, many, "id")
         assert "LeftSemi, BuildRight" in physical_plan(joined)
         assert rows_of(joined) == [(0, None), (1, None), (2, 4)]
+
+
+def test_a_side_that_is_small_on_disk_but_not_broadcast_is_salted_too(spark):
+    skewed = spark.range(60_000).select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 999).alias("key"))
+    keys = materialize(spark.range(0, 1000, 1, 1).toDF("key"))
+    joined_up = keys.join(keys, "key")
+    with session_settings(spark, FIXED_PARTITIONS | {"spark.sql.autoBroadcastJoinThreshold": "20kb"}):
+        assert is_small(joined_up)
+        assert largest_task_share(lookup(skewed, joined_up, "key")) < 0.15
