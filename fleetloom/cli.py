@@ -12,6 +12,7 @@ from dataclasses import asdict
 from datetime import datetime, timedelta
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom import plans
@@ -48,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("fleetloom").setLevel(options.log_level)
     try:
         return options.run(options)
-    except FleetloomError as error:
+    except (FleetloomError, AnalysisException) as error:
         print(f"fleetloom: {error}", file=sys.stderr)
         return 1
 

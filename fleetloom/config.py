@@ -77,3 +77,10 @@ class ProfileConfig:
     maker_rules: tuple[AliasRule, ...] = MAKER_RULES
     null_tokens: tuple[str, ...] = NULL_TOKENS
     status_labels: Mapping[int, str] = field(default_factory=STATUS_LABELS.copy)
+
+    def __post_init__(self) -> None:
+        if not isinstance(self.partner_id, int | None):
+            raise TypeError(f"partner_id must be a whole number, not {self.partner_id!r}")
+        for name in ("bowser_devices", "noise_words", "null_tokens"):
+            if isinstance(getattr(self, name), str):
+                raise TypeError(f"{name} must be a list, not one text")

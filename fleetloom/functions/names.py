@@ -18,6 +18,10 @@ class AliasRule:
     words: tuple[str, ...]
     needs_all: bool = False
 
+    def __post_init__(self) -> None:
+        if isinstance(self.words, str) or not self.words:
+            raise TypeError(f"The rule for {self.name} needs a list of words")
+
     def matches(self, cleaned: Column) -> Column:
         """Whether the rule applies. Words count anywhere in the text, also inside longer words."""
         return self._holds(cleaned.contains)

@@ -91,6 +91,9 @@ def test_a_deployment_on_databases(spark, tmp_path, monkeypatch):
         ("not toml", "fleet.toml"),
         ("back_office.path = 'a'", "'profile' is not set"),
         ("profile.partner = 1", "partner"),
+        ("profile.partner_id = '7001'", "partner_id must be a whole number"),
+        ("profile = {partner_id = 1, bowser_devices = 'dv_1'}", "bowser_devices must be a list"),
+        ("profile = {partner_id = 1, maker_rules = [{name = 'acme', words = 'acme'}]}", "needs a list of words"),
         ("back_office = {url = 'u', options.password = '${UNSET_PASSWORD}'}", "'UNSET_PASSWORD' is not set"),
     ],
 )
