@@ -37,7 +37,7 @@ class Deployment:
     back_office: Source
     warehouse: Source
     platform: Source | None = None
-    profile_table: str = "vehicle_profile"
+    profile_table: str = "profile"
     checkpoint_table: str = "etl_checkpoints"
     transactional: bool = True
     side_table_ddl: str | None = None

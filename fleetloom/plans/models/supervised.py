@@ -61,7 +61,7 @@ class VehicleModel(ABC):
     def train(self, vehicles: DataFrame) -> dict[str, float]:
         """Learn from the training vehicles, save the model in a new folder, and report on the held-out ones."""
         folder = Folder(vehicles.sparkSession, self.path)
-        if folder.names():
+        if not folder.is_empty():
             raise FileExistsError(f"{self.path} is not empty; give each training a folder of its own")
         labelled = self._examples(vehicles).where(F.isnotnull(self.label_column))
         with materialized(vehicles.sparkSession, labelled, "examples") as examples:

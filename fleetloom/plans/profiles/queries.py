@@ -19,7 +19,7 @@ from fleetloom.sources.catalog import read_extract, read_extracts
 from fleetloom.sources.parquet import ParquetFolder
 
 
-def vehicle_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def partner_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partner's whole profile, all 87 columns, without storing it."""
     return build_profile(profile_sources(spark, data_dir), PROFILE, RUN_TIME)
 

@@ -44,11 +44,10 @@ def extract_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.row_counts(read_extracts(spark, data_dir, list(SCHEMAS)))
 
 
-def reloaded_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The device table after two full loads, the second of which replaces the first."""
-    devices, target = read_extract(spark, data_dir, "device_details"), defaults.scratch_table(spark, "devices")
-    write_full_refresh(devices, target)
-    write_full_refresh(devices, target)
+def stored_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device table, read back after a full load."""
+    target = defaults.scratch_table(spark, "devices")
+    write_full_refresh(read_extract(spark, data_dir, "device_details"), target)
     return target.read()
 
 

@@ -23,7 +23,7 @@ class Archive:
     partition_by: str
 
     def read(self) -> DataFrame:
-        if not Folder(self.spark, self.path).names():
+        if Folder(self.spark, self.path).is_empty():
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
@@ -33,7 +33,7 @@ class Archive:
         Repeating a call, also one that was cut short, doubles nothing. Only the keys stored under the dates
         of ``rows`` are read.
         """
-        if Folder(self.spark, self.path).names():
+        if not Folder(self.spark, self.path).is_empty():
             day = F.unix_date(self.partition_by)
             days = [number for [number] in rows.select(day).distinct().collect()]
             rows = without_keys_in(rows, self.read().where(flag_membership(day, days)), self.keys)

@@ -6,6 +6,7 @@ Nothing is changed in place. A table takes one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -23,6 +24,8 @@ from fleetloom.storage import Folder
 # row is rewritten only a few times.
 MAX_INCREMENTS = 8
 
+_VERSION_FILE = "{:012}.json"
+
 
 @dataclass(frozen=True)
 class _Load:
@@ -52,7 +55,7 @@ class PublishedTable:
         self._loads = Folder(spark, f"{path}/loads")
 
     def exists(self) -> bool:
-        return bool(self._versions.names())
+        return self._has_version(1)
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing them whatever is loaded later."""
@@ -64,8 +67,7 @@ class PublishedTable:
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, batch: str | None = None) -> None:
         """Replace all rows. With ``partition_by``, one value of that column can be read or replaced alone."""
-        number = self._current().number if self.exists() else 0
-        version = _Version(number, rows.schema.jsonValue(), partition_by=partition_by)
+        version = _Version(self._last_number(), rows.schema.jsonValue(), partition_by=partition_by)
         self._publish(version, [self._write(version, rows)], batch)
 
     def replace_partition(self, rows: DataFrame, value: int | str | None) -> None:
@@ -118,16 +120,25 @@ class PublishedTable:
         used = {load.folder for load in self._current().loads}
         return [f"{self._loads.path}/{name}" for name in self._loads.names() if name not in used]
 
+    def _has_version(self, number: int) -> bool:
+        return self._versions.has(_VERSION_FILE.format(number))
+
+    def _last_number(self) -> int:
+        """Versions are numbered without gaps, so a stream's many thousands need not be listed to find the last."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda number: not self._has_version(number))
+
     def _current(self) -> _Version:
-        names = self._versions.names()
-        if not names:
+        if not (number := self._last_number()):
             raise SinkError(f"No table has been published at {self.path}")
-        stored = json.loads(self._versions.read_text(names[-1]))
+        stored = json.loads(self._versions.read_text(_VERSION_FILE.format(number)))
         return _Version(**{**stored, "loads": tuple(_Load(**load) for load in stored["loads"])})
 
     def _publish(self, base: _Version, loads: Sequence[_Load], batch: str | None = None) -> None:
         version = replace(base, number=base.number + 1, loads=tuple(loads), batch=batch or base.batch)
-        if not self._versions.create_text(f"{version.number:012}.json", json.dumps(asdict(version))):
+        if not self._versions.create_text(_VERSION_FILE.format(version.number), json.dumps(asdict(version))):
             raise SinkError(f"Another writer changed {self.path} during this load")
 
     def _write(self, version: _Version, rows: DataFrame, touched: DataFrame | None = None) -> _Load:

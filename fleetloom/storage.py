@@ -27,15 +27,17 @@ class Folder:
         self._location = self._to_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        return self._files.exists(self._location)
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._to_path(self._location, name))
 
-    def names(self) -> list[str]:
-        """Entries in name order, without the hidden ones that Spark ignores too."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def names(self) -> Iterator[str]:
+        """The entries, without the hidden ones that Spark ignores too. A folder that does not exist has none."""
+        if self._files.exists(self._location):
+            names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
+            yield from (name for name in names if not name.startswith(("_", ".")))
+
+    def is_empty(self) -> bool:
+        return not any(self.names())
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self._location, name))
@@ -47,13 +49,12 @@ class Folder:
     def create_text(self, name: str, text: str) -> bool:
         """Make a small file appear whole or not at all. Returns false if the name is taken."""
         draft = self._to_path(self._location, f"_{uuid.uuid4().hex}.draft")
-        final = self._to_path(self._location, name)
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._files.exists(final) and self._files.rename(draft, final)
+        return not self.has(name) and self._files.rename(draft, self._to_path(self._location, name))
 
     def new_folder(self, label: str) -> "OwnFolder":
         """Create a folder inside this one, under a name that nothing else uses."""

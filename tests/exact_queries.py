@@ -99,7 +99,7 @@ EXACT_QUERIES = {
     steps.scanned_calibrations: steps_sql.SCANNED_CALIBRATIONS,
     steps.queried_users: steps_sql.USERS,
     steps.loaded_source_sizes: steps_sql.LOADED_SOURCE_SIZES,
-    steps.reloaded_devices: steps_sql.DEVICES,
+    steps.stored_devices: steps_sql.DEVICES,
     steps.first_checkpoint: profile_sql.NEW_CHECKPOINT,
     steps.partner_clients: steps_sql.PARTNER_CLIENTS,
     steps.clients_under_profile_names: steps_sql.CLIENTS_UNDER_PROFILE_NAMES,
@@ -134,6 +134,6 @@ EXACT_QUERIES = {
     steps.vehicle_whole_numbers: steps_sql.VEHICLE_WHOLE_NUMBERS,
     steps.device_thresholds: steps_sql.DEVICE_THRESHOLDS,
     steps.canonical_makers_and_makes: steps_sql.CANONICAL_MAKERS_AND_MAKES,
-    profile.vehicle_profile: profile_sql.PARTNER_PROFILE,
+    profile.partner_profile: profile_sql.PARTNER_PROFILE,
     steps.refresh_row_counts: steps_sql.REFRESH_ROW_COUNTS,
 }

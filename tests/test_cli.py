@@ -31,7 +31,7 @@ def deployment(spark, tmp_path):
 def test_refresh_then_follow_a_feed(spark, deployment, tmp_path, capsys):
     assert main(["refresh", deployment(7001), "--run-time", "2026-07-01T05:30+05:30"]) == 0
     assert json.loads(capsys.readouterr().out)["rows_written"] == 5
-    profile = PublishedTable(spark, tmp_path / "warehouse" / "vehicle_profile")
+    profile = PublishedTable(spark, tmp_path / "warehouse" / "profile")
     assert rows_of(profile.read().select("created_at").distinct()) == [(utc("2026-07-01"),)]
 
     (tmp_path / "feed").mkdir()

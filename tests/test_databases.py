@@ -15,7 +15,7 @@ from fleetloom.plans.defaults import PROFILE, RUN_TIME
 from fleetloom.plans.extraction.extracts import reload_sims
 from fleetloom.plans.extraction.queries import PARTNER_CLIENTS, source_query_extract
 from fleetloom.plans.profiles.layout import profile_catalog
-from fleetloom.plans.profiles.queries import vehicle_profile
+from fleetloom.plans.profiles.queries import partner_profile
 from fleetloom.plans.profiles.refresh import refresh_profile
 from fleetloom.sinks.database import DatabaseTable
 from fleetloom.sources import snapshot
@@ -200,7 +200,7 @@ def test_a_refresh_from_two_databases_into_a_third(spark, new_database, tmp_path
     catalog = profile_catalog(new_database(), new_database(), PROFILE.partner_id)
     for name, table in catalog.items():
         create(table.source, table.name, read_extract(spark, extracts, name), camel_case)
-    expected = vehicle_profile(spark, extracts)
+    expected = partner_profile(spark, extracts)
     create(warehouse, "profile", spark.createDataFrame([], expected.schema), camel_case)
     create(warehouse, "checkpoints", spark.createDataFrame([], ETL_CHECKPOINTS).withColumnRenamed("job_name", "job"))
     target = DatabaseTable(spark, warehouse, "profile")

@@ -6,7 +6,7 @@ import pytest
 
 from fleetloom.plans.calibrations.queries import calibration_tanks_flatten
 from fleetloom.plans.makers.queries import maker_canonical_names, maker_token_frequencies
-from fleetloom.plans.profiles.queries import vehicle_profile
+from fleetloom.plans.profiles.queries import partner_profile
 from fleetloom.plans.settings.queries import approx_threshold_quantiles, latest_device_threshold, settings_key_census
 from fleetloom.plans.steps.queries import device_thresholds
 from tests.support import LARGE_INPUT_SETTINGS, physical_plan, session_settings
@@ -25,7 +25,7 @@ def plan_of(spark, data_root):
 
 @pytest.fixture(scope="module")
 def profile_plan(plan_of):
-    return plan_of(vehicle_profile)
+    return plan_of(partner_profile)
 
 
 def test_the_profile_needs_no_python_nested_loop_or_forced_broadcast(profile_plan):
