@@ -29,6 +29,7 @@ def enrich(
     *,
     right_is_unique: bool = False,
     keys_from: DataFrame | None = None,
+    hot_keys: Sequence | None = None,
 ) -> DataFrame:
     """Add the columns of ``right`` to ``left``.
 
@@ -41,6 +42,7 @@ def enrich(
         right_is_unique: Promise that no key repeats in ``right``, which saves measuring it.
         keys_from: A table that is cheaper to read than ``left`` and holds all its keys under the same
             names, such as the one that ``left`` was joined up from.
+        hot_keys: The ``hot_labels`` of ``left``, if they are known already.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
@@ -49,7 +51,8 @@ def enrich(
     shared_keys = {theirs: f"_key_{theirs}" for theirs, ours in keys.items() if theirs.lower() == ours.lower()}
     names = {name: name + suffix for name in right.columns if name.lower() in taken} | shared_keys
     join = _Join(list(keys.values()), [names.get(name, name) for name in keys], how, null_keys_match)
-    joined = join.run(left, rename_columns(right, names), left if keys_from is None else keys_from, right_is_unique)
+    left_keys = left if keys_from is None else keys_from
+    joined = join.run(left, rename_columns(right, names), left_keys, hot_keys, () if right_is_unique else None)
     return joined.drop(*shared_keys.values()) if shared_keys else joined
 
 
@@ -61,9 +64,20 @@ def lookup(
     null_keys_match: bool = False,
     *,
     keys_from: DataFrame | None = None,
+    hot_keys: Sequence | None = None,
 ) -> DataFrame:
     """Add the columns of a table that has at most one row for each value of ``on``."""
-    return enrich(left, right, on, on, how, null_keys_match=null_keys_match, right_is_unique=True, keys_from=keys_from)
+    return enrich(
+        left,
+        right,
+        on,
+        on,
+        how,
+        null_keys_match=null_keys_match,
+        right_is_unique=True,
+        keys_from=keys_from,
+        hot_keys=hot_keys,
+    )
 
 
 def replace_with_label(
@@ -77,7 +91,7 @@ def replace_with_label(
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, null matching null."""
     wanted = _distinct_keys(other, keys)
-    return _Join(list(keys), wanted.columns, "left_semi", True).run(rows, wanted, rows, right_is_unique=True)
+    return _Join(list(keys), wanted.columns, "left_semi", True).run(rows, wanted, rows, hot_left=None, hot_right=())
 
 
 def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,6 +108,14 @@ def narrowed_to(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
     return with_keys_in(rows, other, keys) if is_small(other) and not is_small(rows) else rows
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """Lead with a ``row_no``, by which identical rows stay evenly salted through several joins in a row.
+
+    Sorting first gives each row the same number when a lost task is run again.
+    """
+    return rows.sortWithinPartitions(*rows.columns).select(F.monotonically_increasing_id().alias("row_no"), "*")
+
+
 @dataclass(frozen=True)
 class _Join:
     """An equi-join of two tables that have no column name in common."""
@@ -108,7 +130,15 @@ class _Join:
         same_keys = map(equal, map(F.col, self.left_on), map(F.col, self.right_on))
         return left.join(right, all_of([*same_keys, *also]), self.how)
 
-    def run(self, left: DataFrame, right: DataFrame, left_keys: DataFrame, right_is_unique: bool) -> DataFrame:
+    def run(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        left_keys: DataFrame,
+        hot_left: Sequence | None,
+        hot_right: Sequence | None,
+    ) -> DataFrame:
+        """Join with salt where it is needed. The hot keys of a side are measured if they are given as None."""
         if (is_small(left_keys) and is_small(right)) or will_be_broadcast(right):
             return self.plain(left, right)
         # Keys of different types have different labels, so their skew is left to adaptive execution.
@@ -117,14 +147,14 @@ class _Join:
         if not self.null_keys_match:
             right = right.where(all_of(map(F.isnotnull, self.right_on)))
         right = narrowed_to(right, left_keys.select(*self.left_on).toDF(*self.right_on), self.right_on)
-        hot_left, hot_right = together(
+        hot = together(
             left.sparkSession,
-            lambda: hot_labels(left_keys, self.left_on),
-            lambda: [] if right_is_unique else hot_labels(right, self.right_on),
+            lambda: hot_labels(left_keys, self.left_on) if hot_left is None else hot_left,
+            lambda: hot_labels(right, self.right_on) if hot_right is None else hot_right,
         )
-        return self._salted(left, right, hot_left, hot_right)
+        return self._salted(left, right, *hot)
 
-    def _salted(self, left: DataFrame, right: DataFrame, hot_left: list, hot_right: list) -> DataFrame:
+    def _salted(self, left: DataFrame, right: DataFrame, hot_left: Sequence, hot_right: Sequence) -> DataFrame:
         same_salt = []
         if hot_left:
             left = left.withColumn("_left_salt", _one_salt(left, self.left_on, hot_left))
@@ -141,7 +171,7 @@ class _Join:
         return joined.drop("_left_salt", "_right_copy", "_right_salt", "_left_copy")
 
 
-def _one_salt(rows: DataFrame, keys: list[str], hot: list) -> Column:
+def _one_salt(rows: DataFrame, keys: list[str], hot: Sequence) -> Column:
     """Spread hot rows by their first other column, usually an id, and identical ones by their partition.
 
     Unlike a random number, both are the same when a lost task is run again.
@@ -152,7 +182,7 @@ def _one_salt(rows: DataFrame, keys: list[str], hot: list) -> Column:
     return F.when(has_label(rows, keys, hot), salt.cast("int")).otherwise(0)
 
 
-def _every_salt(rows: DataFrame, keys: list[str], hot: list) -> Column:
+def _every_salt(rows: DataFrame, keys: list[str], hot: Sequence) -> Column:
     last = F.when(has_label(rows, keys, hot), split_ways(rows.sparkSession) - 1).otherwise(0)
     return F.explode(F.sequence(F.lit(0), last))
 

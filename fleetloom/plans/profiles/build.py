@@ -1,4 +1,4 @@
-"""Compose the profile from its sources as one lazy plan."""
+"""Compose the profile from its sources. Nothing is stored; large sources are only measured for hot keys."""
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
@@ -19,7 +19,7 @@ from fleetloom.operators.cleaning import (
     timestamps_to_zone,
 )
 from fleetloom.operators.columns import rename_columns, select_contract, stamp_audit
-from fleetloom.operators.joins import lookup
+from fleetloom.operators.joins import lookup, numbered
 from fleetloom.operators.ranking import latest_per_key
 from fleetloom.operators.skew import hot_labels
 from fleetloom.plans.profiles import layout, links
@@ -119,14 +119,13 @@ def profile_rows(
     vehicles = select_contract(vehicles, layout.needed_columns("entities"))
     linked = _linked(vehicles.select("entity_id", *_LINKING_COLUMNS), dimensions, config)
     details = rename_columns(vehicles.drop(*_LINKING_COLUMNS), layout.VEHICLE_RENAMES)
-    if dimensions.multiply_heavily:
-        rows, ids = lookup(linked, details, "entity_id", "inner"), linked
-    else:
-        rows, ids = linked.join(details, "entity_id"), vehicles
+    hot_ids = hot_labels(linked, ["entity_id"]) if dimensions.multiply_heavily else []
+    linked = numbered(linked) if hot_ids else linked
+    rows = lookup(linked, details, "entity_id", "inner", keys_from=vehicles, hot_keys=hot_ids)
     # Details are cleaned after the join, so that other partners' vehicles cost nothing and cannot stop the run.
     rows = scrub(rows, config.null_tokens, only=details.columns)
     rows = cast_int64_strict(epochs_to_timestamps(rows, layout.EPOCH_COLUMNS), layout.WHOLE_NUMBER_COLUMNS)
-    rows = links.join_fuel_calibration(rows, dimensions.calibrations, ids)
+    rows = links.join_fuel_calibration(rows, dimensions.calibrations, vehicles, hot_ids)
     return select_contract(stamp_audit(rows, now), layout.PROFILE_COLUMNS)
 
 

@@ -4,6 +4,8 @@ Keys are compared raw, before any cleaning, and no table is filtered by status.
 table that the left side was joined up from; hot keys are measured there.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,12 +57,16 @@ def join_service_provider(rows: DataFrame, providers: DataFrame) -> DataFrame:
 
 
 def join_fuel_calibration(
-    vehicles: DataFrame, calibrations: DataFrame, keys_from: DataFrame | None = None
+    vehicles: DataFrame, calibrations: DataFrame, keys_from: DataFrame | None = None, hot_ids: Sequence[int] = ()
 ) -> DataFrame:
-    """One row per vehicle and calibration, with ``calibration_file_encoded`` for those from a spreadsheet."""
-    calibrations = rename_columns(calibrations, {"id": "fuel_calibration_id", "vehicle_id": "entity_id"})
+    """One row per vehicle and calibration, with ``calibration_file_encoded`` for those from a spreadsheet.
+
+    Vehicle ids are unique unless earlier joins multiplied them; ``hot_ids`` names those multiplied heavily.
+    """
+    key = "entity_id"
+    calibrations = rename_columns(calibrations, {"id": "fuel_calibration_id", "vehicle_id": key})
     joined = enrich(
-        vehicles, calibrations, "entity_id", "entity_id", suffix="_fuel", null_keys_match=False, keys_from=keys_from
+        vehicles, calibrations, key, key, suffix="_fuel", null_keys_match=False, keys_from=keys_from, hot_keys=hot_ids
     )
     return joined.withColumn("calibration_file_encoded", flag_suffix("calibration_filename", SPREADSHEET_SUFFIX))
 

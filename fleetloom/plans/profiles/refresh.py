@@ -12,11 +12,12 @@ from fleetloom.concurrency import together
 from fleetloom.config import ProfileConfig
 from fleetloom.errors import RefreshBlockedError
 from fleetloom.functions.times import instant
-from fleetloom.operators.joins import with_keys_in
+from fleetloom.operators.joins import narrowed_to, with_keys_in
 from fleetloom.operators.totals import high_water_mark, row_counts
 from fleetloom.plans.changes.merge import apply_changes, is_delete, newest_changes
 from fleetloom.plans.profiles.build import Dimensions, profile_rows
 from fleetloom.plans.profiles.layout import needed_columns
+from fleetloom.plans.profiles.links import DEVICE
 from fleetloom.plans.profiles.preflight import source_checks, threshold_check
 from fleetloom.sinks.loads import Log, Target, append_checkpoint, write_full_refresh
 from fleetloom.sinks.published import PublishedTable
@@ -101,7 +102,10 @@ def upsert_profile(
     if delivered_after is not None:
         due = with_keys_in(changes, changes.where(F.col("extracted_at") > instant(delivered_after)), ["entity_id"])
     with materialized(target.spark, newest_changes(due), "touched") as touched:
-        replace_vehicles(target, touched, Dimensions.of(sources, config), config, now)
+        devices = touched.select(F.col(DEVICE).alias("uniqueid"))
+        settings = narrowed_to(sources["vehicle_algo_details"], devices, ["uniqueid"])
+        dimensions = Dimensions.of({**sources, "vehicle_algo_details": settings}, config)
+        replace_vehicles(target, touched, dimensions, config, now)
     _log_checkpoint(apply_changes(sources["entities"], changes), checkpoints, config, now)
 
 

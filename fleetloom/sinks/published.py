@@ -49,6 +49,8 @@ class _Version:
 
 
 class PublishedTable:
+    """The table in the folder ``path``. Its first load creates it and fixes its columns until it is replaced."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path)
         self._versions = Folder(spark, f"{path}/versions")
@@ -116,7 +118,10 @@ class PublishedTable:
         self._publish(version, [self._write(version, self._visible_rows(version, version.loads))])
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned loads. They are left to a retention policy, since readers may hold them."""
+        """Loads that are superseded, abandoned or still being written.
+
+        Remove only those older than your longest job: a reader may still hold one, or a writer be filling it.
+        """
         used = {load.folder for load in self._current().loads}
         return [f"{self._loads.path}/{name}" for name in self._loads.names() if name not in used]
 

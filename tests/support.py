@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from fleetloom.sources.schemas import SCHEMAS
 
 LARGE_INPUT_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/St_Johns"}
+FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 
 
 @contextmanager
@@ -95,6 +96,11 @@ def data_files(folder: str | Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

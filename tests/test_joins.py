@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from fleetloom.operators.joins import enrich, lookup
 from fleetloom.operators.skew import hot_labels, is_small
 from fleetloom.storage import materialize
-from tests.support import physical_plan, rows_of, session_settings
-
-FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
-
-
-def largest_task_share(rows) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+from tests.support import FIXED_PARTITIONS, largest_task_share, physical_plan, rows_of, session_settings
 
 
 def test_left_names_win_whatever_their_case(spark):

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from fleetloom.errors import MissingColumnError, RefreshBlockedError
 from fleetloom.plans.defaults import PROFILE, RUN_TIME
@@ -18,7 +19,17 @@ from fleetloom.sinks.loads import CheckpointLog
 from fleetloom.sinks.published import PublishedTable
 from fleetloom.sources.parquet import ParquetFolder
 from tests.small_fleet import small_fleet
-from tests.support import data_files, failing_at, rows_of, source_frame, utc, write_extracts
+from tests.support import (
+    FIXED_PARTITIONS,
+    data_files,
+    failing_at,
+    largest_task_share,
+    rows_of,
+    session_settings,
+    source_frame,
+    utc,
+    write_extracts,
+)
 
 LATER = RUN_TIME + timedelta(hours=12)
 
@@ -82,6 +93,15 @@ def test_null_keys_can_be_told_to_match_nothing(spark, extracts):
     assert rows_of(profile.select("entity_id", "overall_threshold").distinct()) == [(1, 8.0), (2, 5.0), (4, 5.0)]
 
 
+def test_a_vehicle_multiplied_by_its_device_is_spread_over_tasks(spark, large_inputs, extracts):
+    listing = {"unique_device_id": F.lit("unknown"), "device_model_id": F.lit(50).cast("long")}
+    sources = profile_sources(spark, extracts) | {"device_details": spark.range(0, 6400, 1, 32).withColumns(listing)}
+    with session_settings(spark, FIXED_PARTITIONS):
+        profile = build_profile(sources, PROFILE)
+        assert profile.count() == 6404
+        assert largest_task_share(profile) < 0.25
+
+
 def test_stops_during_and_after_the_load_are_repaired_by_the_next_run(refresh, target, log, monkeypatch):
     refresh()
     with monkeypatch.context() as patch, pytest.raises(PySparkException, match="task lost"):
