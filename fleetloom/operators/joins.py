@@ -63,20 +63,13 @@ def lookup(
     how: str = "left",
     null_keys_match: bool = False,
     *,
+    suffix: str = "_right",
     keys_from: DataFrame | None = None,
     hot_keys: Sequence | None = None,
 ) -> DataFrame:
     """Add the columns of a table that has at most one row for each value of ``on``."""
     return enrich(
-        left,
-        right,
-        on,
-        on,
-        how,
-        null_keys_match=null_keys_match,
-        right_is_unique=True,
-        keys_from=keys_from,
-        hot_keys=hot_keys,
+        left, right, on, on, how, suffix, null_keys_match, right_is_unique=True, keys_from=keys_from, hot_keys=hot_keys
     )
 
 
@@ -88,10 +81,10 @@ def replace_with_label(
     return found.withColumn(column, F.col("_label")).drop("_label")
 
 
-def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``, null matching null."""
+def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str], hot_keys: Sequence | None = None) -> DataFrame:
+    """The rows whose key occurs in ``other``, null matching null. Empty ``hot_keys`` saves measuring ``rows``."""
     wanted = _distinct_keys(other, keys)
-    return _Join(list(keys), wanted.columns, "left_semi", True).run(rows, wanted, rows, hot_left=None, hot_right=())
+    return _Join(list(keys), wanted.columns, "left_semi", True).run(rows, wanted, rows, hot_keys, hot_right=())
 
 
 def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -36,9 +36,7 @@ class Dimensions:
 
     clients: DataFrame
     sims: DataFrame
-    providers: DataFrame
     devices: DataFrame
-    models: DataFrame
     calibrations: DataFrame
     thresholds: DataFrame
 
@@ -51,12 +49,11 @@ class Dimensions:
         # numeric keys are scrubbed this early: as a device id, the text "null" is a key like any other.
         clients = links.filter_partner(needed("client_details"), config.partner_id)
         clients = rename_columns(links.resolve_managers(clients, needed("staff_users")), layout.CLIENT_RENAMES)
+        providers, models = (scrub(needed(name), config.null_tokens) for name in ("service_providers", "device_models"))
         return cls(
             clients=scrub(clients, config.null_tokens),
-            sims=needed("sim_details"),
-            providers=scrub(needed("service_providers"), config.null_tokens),
-            devices=needed("device_details"),
-            models=scrub(needed("device_models"), config.null_tokens),
+            sims=links.join_service_provider(needed("sim_details"), providers),
+            devices=links.join_device_model(needed("device_details"), models),
             calibrations=scrub(needed("fuel_calibration_detail"), config.null_tokens),
             thresholds=current_thresholds(needed("vehicle_algo_details")),
         )
@@ -147,7 +144,6 @@ def _linked(vehicles: DataFrame, dimensions: Dimensions, config: ProfileConfig)
     rows = links.join_sim(rows, dimensions.sims, vehicles)
     rows = links.join_latest_threshold(rows, dimensions.thresholds, config.default_threshold, match_nulls, vehicles)
     rows = links.join_device(rows, dimensions.devices, match_nulls, vehicles)
-    rows = links.join_device_model(links.join_service_provider(rows, dimensions.providers), dimensions.models)
     rows = canonicalize_names(rows, "maker_description", config.noise_words, config.maker_rules)
     rows = label_vehicles(rows, config.bowser_devices, config.status_labels)
     # A maker such as "None Ltd" is only null-like once it has been canonicalized.

@@ -45,9 +45,9 @@ def join_client(vehicles: DataFrame, clients: DataFrame, null_keys_match: bool =
 
 
 def join_sim(vehicles: DataFrame, sims: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
-    """Add ``service_provider_id`` and ``sim_found`` from the first SIM."""
-    sims = sims.select(F.col("id").alias("sim_id"), F.lit(True).alias("sim_found"), "service_provider_id")
-    return fill_default(lookup(vehicles, sims, "sim_id", keys_from=keys_from), {"sim_found": False})
+    """Add the columns of each vehicle's first SIM, and ``sim_found``."""
+    sims = rename_columns(sims, {"id": "sim_id"}).select(F.lit(True).alias("sim_found"), "*")
+    return fill_default(lookup(vehicles, sims, "sim_id", suffix="_sim", keys_from=keys_from), {"sim_found": False})
 
 
 def join_service_provider(rows: DataFrame, providers: DataFrame) -> DataFrame:
@@ -74,11 +74,9 @@ def join_fuel_calibration(
 def join_device(
     vehicles: DataFrame, devices: DataFrame, null_keys_match: bool = True, keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """One row per vehicle and listing of its device, with ``device_model_id`` and ``device_found``."""
-    listings = devices.select(
-        F.col("unique_device_id").alias(DEVICE), F.lit(True).alias("device_found"), "device_model_id"
-    )
-    joined = enrich(vehicles, listings, DEVICE, DEVICE, null_keys_match=null_keys_match, keys_from=keys_from)
+    """One row per vehicle and listing of its device, with the listing's columns and ``device_found``."""
+    listings = rename_columns(devices, {"unique_device_id": DEVICE}).select(F.lit(True).alias("device_found"), "*")
+    joined = enrich(vehicles, listings, DEVICE, DEVICE, "left", "_device", null_keys_match, keys_from=keys_from)
     return fill_default(joined, {"device_found": False})
 
 

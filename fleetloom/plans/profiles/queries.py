@@ -165,8 +165,9 @@ def client_manager_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_sim_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mobile network of every vehicle, found through its SIM."""
     tables = read_extracts(spark, data_dir, ["entities", "sim_details", "service_providers"])
-    fitted = links.join_sim(tables["entities"].select("entity_id", "sim_id"), tables["sim_details"])
-    return scrub(links.join_service_provider(fitted, tables["service_providers"]))
+    sims = tables["sim_details"].select("id", "service_provider_id")
+    networks = links.join_service_provider(sims, scrub(tables["service_providers"]))
+    return links.join_sim(tables["entities"].select("entity_id", "sim_id"), networks)
 
 
 def vehicle_fuel_calibrations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,9 +191,9 @@ def vehicle_fuel_calibrations(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_device_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle with each listing of its tracking device and that listing's model."""
     tables = read_extracts(spark, data_dir, ["entities", "device_details", "device_models"])
-    fitted = links.join_device(tables["entities"].select("entity_id", links.DEVICE), tables["device_details"])
-    modelled = links.join_device_model(fitted, tables["device_models"])
-    return modelled.withColumns({name: scrub_text(name) for name in ("model_name", "devicetype")})
+    devices = tables["device_details"].select("unique_device_id", "device_model_id")
+    modelled = links.join_device_model(devices, scrub(tables["device_models"]))
+    return links.join_device(tables["entities"].select("entity_id", links.DEVICE), modelled)
 
 
 def vehicle_effective_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

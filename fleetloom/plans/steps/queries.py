@@ -130,7 +130,8 @@ def account_manager_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicles_with_sims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each vehicle's SIM is known, and its provider's id."""
-    return links.join_sim(_vehicles(spark, data_dir, "sim_id"), read_extract(spark, data_dir, "sim_details"))
+    sims = _read(spark, data_dir, "sim_details", "id", "service_provider_id")
+    return links.join_sim(_vehicles(spark, data_dir, "sim_id"), sims)
 
 
 def sims_with_providers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +155,8 @@ def devices_with_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicles_with_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle with every listing of its device."""
-    return links.join_device(_vehicles(spark, data_dir, DEVICE), read_extract(spark, data_dir, "device_details"))
+    devices = _read(spark, data_dir, "device_details", "unique_device_id", "device_model_id")
+    return links.join_device(_vehicles(spark, data_dir, DEVICE), devices)
 
 
 def vehicles_with_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,7 @@ def maintain_sessions(
         )
         with materialized(target.spark, slots.drop("slot"), "slots") as spans:
             if target.exists():
-                spans = spans.unionByName(with_keys_in(target.read(), spans, ["uniqueid"]))
+                spans = spans.unionByName(with_keys_in(target.read(), spans, ["uniqueid"], hot_keys=()))
             target.upsert(_join_spans(spans, seconds), ["uniqueid"], batch=name)
 
     return apply_batches(settings.select("uniqueid", "updated_at").dropna(), checkpoint, apply, every)

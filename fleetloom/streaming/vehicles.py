@@ -102,7 +102,8 @@ def track_status(
 
 def _with_status_before(edits: DataFrame, extracted: DataFrame) -> DataFrame:
     # A vehicle's extracted row has a null change id, which sorts it before all its changes.
-    timeline = edits.unionByName(with_keys_in(extracted, edits, ["entity_id"]), allowMissingColumns=True)
+    origins = with_keys_in(extracted, edits, ["entity_id"], hot_keys=())
+    timeline = edits.unionByName(origins, allowMissingColumns=True)
     before = F.col("before.to_status")
     moved = F.isnotnull("before") & ~before.eqNullSafe(F.col("to_status"))
     return (
@@ -155,7 +156,7 @@ def _moves(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """The state ``before`` and ``after`` of each vehicle for which a higher change has arrived."""
     state = F.struct("change_id", "op", "client_login_id", "status")
     return (
-        with_keys_in(known, arrived, ["entity_id"])
+        with_keys_in(known, arrived, ["entity_id"], hot_keys=())
         .unionByName(arrived.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
         .groupBy("entity_id")
         .agg(F.max(F.when(F.isnull("is_new"), state)).alias("before"), F.max(state).alias("after"))
@@ -168,7 +169,7 @@ def _shift_counts(counts: PublishedTable, moves: DataFrame, batch: str) -> None:
     entering = moves.select("after.*", F.lit(1).alias("step"))
     shifts = _client_totals(leaving.unionByName(entering).where(~is_delete()))
     updated = (
-        with_keys_in(counts.read(), shifts, ["client_login_id"])
+        with_keys_in(counts.read(), shifts, ["client_login_id"], hot_keys=())
         .unionByName(shifts)
         .groupBy("client_login_id")
         .agg(F.sum("vehicles").alias("vehicles"), F.sum("activated").alias("activated"))
