@@ -24,15 +24,20 @@ def is_null_like(text: ColumnOrName, tokens: Sequence[str] = NULL_TOKENS) -> Col
 def scrub_text(text: ColumnOrName, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """Null for null-like text; any other text exactly as stored, padding included."""
     text = as_column(text)
-    return F.when(~is_null_like(text, tokens), text)
+    return _null_where(is_null_like(text, tokens), text)
 
 
 def scrub_number(number: ColumnOrName) -> Column:
     """Null for NaN; any other number, infinities included, as stored."""
     number = as_column(number)
-    return F.when(~F.isnan(number), number)
+    return _null_where(F.isnan(number), number)
 
 
 def count_nulls(names: Iterable[str]) -> Column:
     """How many of the named columns are null in the row."""
     return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in names))
+
+
+def _null_where(condition: Column, value: Column) -> Column:
+    # "if" generates less code than "when". Across a wide table, that decides whether the JVM compiles it.
+    return F.call_function("if", condition, F.lit(None), value)
