@@ -27,6 +27,11 @@ class Folder:
         self._location = self._to_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelt out."""
+        return self._files.makeQualified(self._location).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._to_path(self._location, name))
 
@@ -40,18 +45,24 @@ class Folder:
         return not any(self.names())
 
     def read_text(self, name: str) -> str:
+        return self.read_file(name).decode()
+
+    def read_file(self, name: str) -> bytes:
         stream = self._files.open(self._to_path(self._location, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
+        return self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> bool:
         """Make a small file appear whole or not at all. Returns false if the name is taken."""
         draft = self._to_path(self._location, f"_{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return not self.has(name) and self._files.rename(draft, self._to_path(self._location, name))
