@@ -121,6 +121,12 @@ def differs_from_previous(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def first_occurrences(values: np.ndarray | pa.Array) -> np.ndarray:
+    """For each value, the position of the first one equal to it."""
+    codes = pa.array(values).dictionary_encode().indices.to_numpy()
+    return np.flatnonzero(differs_from_previous(np.maximum.accumulate(codes)))[codes]
+
+
 def slices_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to ``limit`` at most; a larger element gets a slice of its own."""
     totals, start = offsets_of(sizes), 0

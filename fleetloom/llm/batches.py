@@ -3,7 +3,6 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import wraps
 from importlib.resources import files
 
 import pyarrow as pa
@@ -26,18 +25,23 @@ _ARCHIVE = "fleetloom-library.zip"
 
 
 def map_batches(rows: DataFrame, task: Task, schema: str, passed_on: Sequence[str] = ()) -> DataFrame:
-    """Apply ``task`` to each partition. It yields arrays by name: those of ``schema``, and any ``passed_on``."""
+    """Apply ``task`` to each partition. It yields arrays by name, and a column that it leaves out is null.
+
+    The result has the columns of ``rows`` that are ``passed_on``, then those of ``schema``.
+    """
     _ship_library(rows.sparkSession)
     kept_fields = [StructField(name, rows.schema[name].dataType) for name in passed_on]
     result = StructType(kept_fields + StructType.fromDDL(schema).fields)
     large_types = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     layout = to_arrow_schema(result, prefers_large_types=large_types)
 
-    @wraps(task)
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(batches):
-            yield pa.record_batch({name: columns[name] for name in layout.names}).cast(layout)
+            nulls = pa.nulls(len(next(iter(columns.values()))))
+            yield pa.record_batch({name: columns.get(name, nulls) for name in layout.names}).cast(layout)
 
+    # Query plans show this name.
+    typed.__name__ = getattr(task, "func", task).__name__
     return rows.mapInArrow(typed, result)
 
 

@@ -12,9 +12,6 @@ from fleetloom.operators.skew import split_ways
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Where documents are ranked by id, one without an id comes after all others.
-LAST_RANK = 2**63 - 1
-
 
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -24,6 +21,11 @@ def id_and_text() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")]
 
 
+def rank_by_id() -> Column:
+    """The id, except that a document without one comes after all others."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+
+
 def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
@@ -49,22 +51,29 @@ def _safe_names(docs: DataFrame) -> list[str]:
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
-    """One row per different text: ``text_id``, ``digest``, ``text``, its ``copies`` and their least id, ``rank``.
+    """One row per different ``text``: its ``digest`` and ``copies``, their least ``doc_id`` and ``rank``, a ``text_id``.
 
     Each task collapses its own copies before the shuffle. Store the result before use: that fixes the text ids.
     """
-    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_RANK))
     return (
-        docs.select(text_digest().alias("digest"), text_or_empty().alias("text"), rank.alias("rank"))
+        docs.select(text_digest().alias("digest"), *id_and_text())
         .groupBy("digest")
-        .agg(F.first("text").alias("text"), F.count("*").alias("copies"), F.min("rank").alias("rank"))
-        .withColumn("text_id", F.monotonically_increasing_id())
+        .agg(F.first("text").alias("text"), F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
+        .withColumns({"rank": rank_by_id(), "text_id": F.monotonically_increasing_id()})
     )
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Give each document the row of ``findings`` for its text. That stored table has ``digest`` and ``copies``."""
-    ways = split_ways(docs.sparkSession)
-    total = findings.agg(F.sum("copies")).first()[0] or 0
-    hot = findings.where(F.col("copies") > max(total / ways, ways)).select("digest").collect()
-    return lookup(docs.withColumn("digest", text_digest()), findings, "digest", hot_keys=[row.digest for row in hot])
+    return with_summaries(docs.withColumn("digest", text_digest()), findings, "digest", "copies")
+
+
+def with_summaries(rows: DataFrame, summaries: DataFrame, key: str, size: str, how: str = "left") -> DataFrame:
+    """Join rows to a stored table with one row per ``key``, salting the keys whose ``size`` there is large.
+
+    Fewer keys than twice the shuffle partitions can be that large, and only they are collected.
+    """
+    ways = split_ways(rows.sparkSession)
+    fair_share = F.greatest(summaries.agg(F.sum(size) / ways).scalar(), F.lit(ways))
+    hot = summaries.where(F.col(size) > fair_share).select(key).collect()
+    return lookup(rows, summaries, key, how, hot_keys=[row[key] for row in hot])
