@@ -1,18 +1,69 @@
-"""Each corpus operator applied to the whole ``documents`` table of a folder, with texts and ids reduced to digests."""
+"""Each corpus operator applied to the whole ``documents`` table of a folder, with texts and ids reduced to digests.
 
-from pyspark.sql import DataFrame, SparkSession
+The folder also has ``labels`` (``doc_id``, ``quality``) for some documents, and ``benchmark`` (``item_id``, ``text``).
+"""
+
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetloom.errors import ConfigError
+from fleetloom.llm.bpe import Vocabulary, encode_documents
+from fleetloom.llm.decontamination import flag_contaminated
+from fleetloom.llm.language_model import score_documents, train_language_model
 from fleetloom.llm.licenses import scan_licenses
+from fleetloom.llm.near_dedup import group_near_duplicates
+from fleetloom.llm.quality_classifier import score_quality, train_quality_classifier
 from fleetloom.llm.quality_rules import apply_quality_rules, fit_likelihood_ratios
+from fleetloom.llm.substring_dedup import remove_repeated_words
+from fleetloom.llm.suffix_dedup import remove_repeated_bytes
+from fleetloom.llm.token_counts import TokenCounter, count_tokens
 from fleetloom.sources.parquet import ParquetFolder
+from fleetloom.storage import scratch_folder
+
+COUNTING_TOKENIZER, ENCODING_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
+CONTEXT_TOKENS = 2048
+GOOD_FROM_SCORE = 0.7
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of each document under a maximum-entropy model that a seventh of them is held out from."""
+    docs, held_out = _documents(spark, data_dir), _held_out(folds=7)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, cache_dir: str | None = None
+) -> DataFrame:
+    """The tokens in each document, and whether they overflow the context. Without ``cache_dir`` the cache starts empty."""
+    counter = TokenCounter.from_file(tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir))
+    counted = count_tokens(_documents(spark, data_dir), counter, cache_dir or scratch_folder(spark, "token-cache"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 13-word sequences that an earlier document has too."""
+    cut = remove_repeated_words(_documents(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject each document by length, repetition and its n-gram likeness to those labelled as good."""
     docs = _documents(spark, data_dir)
-    trusted = ParquetFolder(data_dir).table(spark, "labels").where(F.col("quality") == 1)
-    return apply_quality_rules(docs, fit_likelihood_ratios(docs, trusted)).drop("text")
+    return apply_quality_rules(docs, fit_likelihood_ratios(docs, trusted_ids(spark, data_dir))).drop("text")
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, with up to a fifth of its words edited, and which ones."""
+    flagged = flag_contaminated(_documents(spark, data_dir), ParquetFolder(data_dir).table(spark, "benchmark"))
+    n_items, items = F.size("item_ids").cast("long"), F.array_join("item_ids", ",")
+    return flagged.select("doc_id", "contaminated", n_items.alias("n_items"), items.alias("items"), "min_edits")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,5 +72,54 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")}).drop("notices")
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur twice in the corpus."""
+    cut = remove_repeated_bytes(_documents(spark, data_dir))
+    n_spans, digest = F.size("spans").cast("long"), F.sha2("kept_bytes", 256)
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"))
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one of the group that stays."""
+    return group_near_duplicates(_documents(spark, data_dir)).drop("text")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each document's byte-level BPE ids, and of the text decoded from them."""
+    vocabulary = Vocabulary(tokenizer_path(ENCODING_TOKENIZER, tokenizer_dir))
+    return encode_documents(_documents(spark, data_dir), vocabulary, with_decoded=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be labelled as good, by a model that a quarter of the labels is held out from."""
+    docs, held_out = _documents(spark, data_dir), _held_out(folds=4)
+    labels = ParquetFolder(data_dir).table(spark, "labels").select("doc_id", F.col("quality").alias("label"))
+    predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int")
+    return score_quality(docs, train_quality_classifier(docs, labels.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``doc_id`` of the documents labelled as good."""
+    return ParquetFolder(data_dir).table(spark, "labels").where(F.col("quality") == 1).select("doc_id")
+
+
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> Path:
+    """A file in ``tokenizer_dir``, which defaults to the environment variable ``TOKENIZER_DIR``."""
+    if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
+        raise ConfigError(f"Set TOKENIZER_DIR to the folder that holds {name}.")
+    return Path(folder, name)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ParquetFolder(data_dir).table(spark, "documents").select("doc_id", "text")
+
+
+def _held_out(folds: int) -> Column:
+    return F.equal_null(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(2))
