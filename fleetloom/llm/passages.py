@@ -156,7 +156,7 @@ def _match_blocks(search: Search, pass_no: int, batches: Iterator[pa.RecordBatch
             repeats["source_rank"] = ranks[matches.source_passage]
             repeats["source_start"] = starts[matches.source_passage] + matches.source_offset
         yield repeats
-        unsettled = _first_copies(rows.filter(pc.greater(rows["salts"], 1)), search)
+        unsettled = _first_copies(rows.filter(pc.greater(rows["salts"], 1)), search, pass_no)
         for salted in small_batches([unsettled], BATCH_BYTES // 8, "content"):
             contents = Texts.of(salted["content"])
             passage, places = _places(contents, search, pass_no + 1)
@@ -179,10 +179,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
-def _first_copies(rows: pa.RecordBatch, search: Search) -> pa.RecordBatch:
-    """Drop the passages that were matched whole by an equal one, which stands in for them from now on."""
+def _first_copies(rows: pa.RecordBatch, search: Search, pass_no: int) -> pa.RecordBatch:
+    """Drop the passages that were matched whole by an equal one, which stands in for them from now on.
+
+    Once the gram is the whole window, the passages of an anchor differ only in how often they hold that window.
+    """
+    kind = rows["anchor" if search.gram(pass_no) == search.window else "content"]
     order = rows["rank"].to_numpy() if search.earlier_only else np.arange(len(rows))
-    return rows.filter(order == order[first_occurrences(rows["content"])])
+    return rows.filter(order == order[first_occurrences(kind)])
 
 
 def _contents(texts: Texts, text: np.ndarray, places: Columns) -> pa.Array:
