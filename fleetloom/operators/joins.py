@@ -7,7 +7,7 @@ tasks, and their few partners on the other side are copied to each of those.
 
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ def enrich(
     right_is_unique: bool = False,
     keys_from: DataFrame | None = None,
     hot_keys: Sequence | None = None,
+    right_hot_keys: Sequence | None = None,
 ) -> DataFrame:
     """Add the columns of ``right`` to ``left``.
 
@@ -42,7 +43,7 @@ def enrich(
         right_is_unique: Promise that no key repeats in ``right``, which saves measuring it.
         keys_from: A table that is cheaper to read than ``left`` and holds all its keys under the same
             names, such as the one that ``left`` was joined up from.
-        hot_keys: The ``hot_labels`` of ``left``, if they are known already.
+        hot_keys, right_hot_keys: The ``hot_labels`` of each side, if they are known already.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
@@ -52,7 +53,8 @@ def enrich(
     names = {name: name + suffix for name in right.columns if name.lower() in taken} | shared_keys
     join = _Join(list(keys.values()), [names.get(name, name) for name in keys], how, null_keys_match)
     left_keys = left if keys_from is None else keys_from
-    joined = join.run(left, rename_columns(right, names), left_keys, hot_keys, () if right_is_unique else None)
+    right_hot_keys = () if right_is_unique else right_hot_keys
+    joined = join.run(left, rename_columns(right, names), left_keys, hot_keys, right_hot_keys)
     return joined.drop(*shared_keys.values()) if shared_keys else joined
 
 
@@ -74,10 +76,15 @@ def lookup(
 
 
 def replace_with_label(
-    rows: DataFrame, column: str, labels: DataFrame, *, keys_from: DataFrame | None = None
+    rows: DataFrame,
+    column: str,
+    labels: DataFrame,
+    *,
+    keys_from: DataFrame | None = None,
+    hot_keys: Sequence | None = None,
 ) -> DataFrame:
     """Replace the ids in ``column`` from ``labels``, a table of unique id and label; null for an unknown id."""
-    found = lookup(rows, labels.toDF(column, "_label"), column, keys_from=keys_from)
+    found = lookup(rows, labels.toDF(column, "_label"), column, keys_from=keys_from, hot_keys=hot_keys)
     return found.withColumn(column, F.col("_label")).drop("_label")
 
 
@@ -132,11 +139,10 @@ class _Join:
         hot_right: Sequence | None,
     ) -> DataFrame:
         """Join with salt where it is needed. The hot keys of a side are measured if they are given as None."""
+        if _types(left_keys, self.left_on) != _types(right, self.right_on):
+            return self._run_on_common_types(left, right, left_keys)
         if (is_small(left_keys) and is_small(right)) or will_be_broadcast(right):
             return self.plain(left, right)
-        # Keys of different types have different labels, so their skew is left to adaptive execution.
-        if _types(left, self.left_on) != _types(right, self.right_on):
-            return self.plain(left, right)
         if not self.null_keys_match:
             right = right.where(all_of(map(F.isnotnull, self.right_on)))
         right = narrowed_to(right, left_keys.select(*self.left_on).toDF(*self.right_on), self.right_on)
@@ -147,21 +153,42 @@ class _Join:
         )
         return self._salted(left, right, *hot)
 
+    def _run_on_common_types(self, left: DataFrame, right: DataFrame, left_keys: DataFrame) -> DataFrame:
+        """Equal keys have equal labels only if they have one type, so join on copies of them that do."""
+        common = left.select(*self.left_on).union(right.select(*self.right_on)).schema
+
+        def copies(side: str, keys: list[str]) -> dict[str, Column]:
+            return {f"_{side}_key_{n}": F.col(key).cast(common[n].dataType) for n, key in enumerate(keys)}
+
+        ours, theirs = copies("left", self.left_on), copies("right", self.right_on)
+        join = replace(self, left_on=list(ours), right_on=list(theirs))
+        joined = join.run(left.withColumns(ours), right.withColumns(theirs), left_keys.withColumns(ours), None, None)
+        return joined.drop(*ours, *theirs)
+
     def _salted(self, left: DataFrame, right: DataFrame, hot_left: Sequence, hot_right: Sequence) -> DataFrame:
-        same_salt = []
+        same_salt, marks_keys = [], bool(hot_right) and self.how == "left"
+        if hot_right:
+            left = left.withColumn("_left_copy", _every_salt(left, self.left_on, hot_right))
+            salted = right.withColumn("_right_salt", _one_salt(right, self.right_on, hot_right))
+            right = self._with_key_marks(salted, hot_right) if marks_keys else salted
+            same_salt.append(F.col("_left_copy") == F.col("_right_salt"))
         if hot_left:
             left = left.withColumn("_left_salt", _one_salt(left, self.left_on, hot_left))
             right = right.withColumn("_right_copy", _every_salt(right, self.right_on, hot_left))
             same_salt.append(F.col("_left_salt") == F.col("_right_copy"))
-        if hot_right:
-            right = right.withColumn("_right_salt", _one_salt(right, self.right_on, hot_right))
-            left = left.withColumn("_left_copy", _every_salt(left, self.left_on, hot_right))
-            same_salt.append(F.col("_left_copy") == F.col("_right_salt"))
         joined = self.plain(left, right, *same_salt)
-        if hot_right and self.how == "left":
-            # A key that is hot on the right has partners, so a copy that met none is not a missing match.
-            joined = joined.where(F.isnotnull("_right_salt") | ~has_label(left, self.left_on, hot_right))
-        return joined.drop("_left_salt", "_right_copy", "_right_salt", "_left_copy")
+        if marks_keys:
+            joined = joined.where(F.coalesce(~F.col("_is_mark"), F.col("_left_copy") == 0))
+        return joined.drop("_left_salt", "_right_copy", "_right_salt", "_left_copy", "_is_mark")
+
+    def _with_key_marks(self, right: DataFrame, hot: Sequence) -> DataFrame:
+        """Add a mark under salt 0 for each salted key.
+
+        A left row's other copies may miss its partners by chance. Copy 0 meets nothing only if it truly has none.
+        """
+        marks = right.where(has_label(right, self.right_on, hot)).select(*self.right_on).distinct()
+        marks = marks.withColumns({"_right_salt": F.lit(0), "_is_mark": F.lit(True)})
+        return right.withColumn("_is_mark", F.lit(False)).unionByName(marks, allowMissingColumns=True)
 
 
 def _one_salt(rows: DataFrame, keys: list[str], hot: Sequence) -> Column:

@@ -41,32 +41,31 @@ def _within_broadcast_limit(spark: SparkSession, plans: list) -> bool:
     return sum(int(plan.stats().sizeInBytes()) for plan in plans) <= spark._jconf.autoBroadcastJoinThreshold()
 
 
-def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
-    """``value``, ``table_rows`` and ``estimated_rows`` of the values in about ``min_share`` of rows or more.
+def hot_labels(rows: DataFrame, keys: Sequence[str]) -> list:
+    """A label for every key that is worth splitting. The list grows with the cluster, not with the data."""
+    return _measure(rows, [keys])[0]
 
-    There are about ``1 / min_share`` of them at most. Null is a value too. Counts are exact for tables of
-    up to :data:`MEASURED_ROWS` rows and estimated from a uniform sample beyond that.
-    """
-    table_rows = rows.count()
-    values = rows.select(value.alias("value"))
-    fraction = min(1.0, MEASURED_ROWS / max(table_rows, 1))
-    if fraction < 1:
-        values = values.sample(fraction, seed=0)
-    estimate = F.round(F.count("*") / fraction).cast("long")
-    return (
-        values.groupBy("value")
-        .agg(F.lit(table_rows).cast("long").alias("table_rows"), estimate.alias("estimated_rows"))
-        .where(F.col("estimated_rows") >= min_share * table_rows)
-    )
 
+def hot_labels_by_column(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+    """The :func:`hot_labels` of several one-column keys, from one measurement of the table."""
+    return dict(zip(columns, _measure(rows, [[column] for column in columns]), strict=True))
 
-def hot_labels(rows: DataFrame, keys: Sequence[str]) -> list:
-    """A label for every key that is worth splitting. The list grows with the cluster, not with the data."""
+
+def _measure(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list]:
     if is_small(rows):
-        return []
-    ways = split_ways(rows.sparkSession)
-    frequent = frequent_values(rows, _label(rows, keys), 1 / ways)
-    return [row.value for row in frequent.where(F.col("estimated_rows") > ways).collect()]
+        return [[] for _ in keys]
+    ways, table_rows = split_ways(rows.sparkSession), rows.count()
+    fraction = min(1.0, MEASURED_ROWS / max(table_rows, 1))
+    names = [f"label_{n}" for n in range(len(keys))]
+    hot = (
+        rows.select(*[_label(rows, key).alias(name) for key, name in zip(keys, names, strict=True)])
+        .sample(fraction, seed=0)
+        .groupingSets([[name] for name in names], *names)
+        .agg(F.count("*").alias("rows"), *[F.grouping(name).alias(f"skips_{name}") for name in names])
+        .where(F.col("rows") > fraction * max(table_rows / ways, ways))
+        .collect()
+    )
+    return [[row[name] for row in hot if not row[f"skips_{name}"]] for name in names]
 
 
 def has_label(rows: DataFrame, keys: Sequence[str], labels: Sequence) -> Column:

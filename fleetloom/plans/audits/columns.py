@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, TimestampType
 
+from fleetloom.functions.codes import flag_membership
 from fleetloom.functions.logic import quoted
 from fleetloom.functions.nulls import is_null_like
 from fleetloom.operators.columns import union_all
-from fleetloom.operators.skew import frequent_values
 from fleetloom.sources.catalog import Tables
 
 # The join keys that are known to attract default and placeholder values.
@@ -78,9 +78,9 @@ def _as_text(field: StructField) -> Column:
 def hot_join_keys(
     tables: Tables, keys: Sequence[tuple[str, str]] = WATCHED_KEYS, min_share: float = 0.01
 ) -> DataFrame:
-    """Values that hold ``min_share`` of a table's rows or more; some down to half that share may appear too."""
+    """The values, null among them, that hold ``min_share`` of a table's rows or more."""
     return union_all(
-        frequent_values(tables[table], F.col(column), 0.75 * min_share).select(
+        _frequent_values(tables[table].select(F.col(column).alias("value")), min_share).select(
             F.lit(table).alias("table_name"),
             F.lit(column).alias("column_name"),
             F.col("value").cast("string").alias("key_value"),
@@ -89,3 +89,15 @@ def hot_join_keys(
         )
         for table, column in keys
     )
+
+
+def _frequent_values(values: DataFrame, min_share: float) -> DataFrame:
+    """A fixed-size sketch of all rows names ``2 / min_share`` candidates at most, and only those are counted."""
+    [candidates] = values.dropna().freqItems(["value"], min_share / 2).first()
+    table_rows = values.count()
+    return (
+        values.where(flag_membership("value", [*candidates, None]))
+        .groupBy("value")
+        .agg(F.lit(table_rows).cast("long").alias("table_rows"), F.count("*").alias("estimated_rows"))
+        .where(F.col("estimated_rows") / F.col("table_rows") >= min_share)
+    )

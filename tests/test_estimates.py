@@ -69,11 +69,11 @@ def test_hot_keys(spark, data_dir):
             assert table_rows == total and counts[key] >= total / 200 >= abs(estimate - counts[key])
 
 
-def test_hot_keys_of_a_table_too_large_to_count_in_full(spark):
+def test_hot_keys_of_a_large_table_are_counted_over_all_its_rows(spark):
     total, lot = 4_000_000, F.col("id") % 1000
     key = F.when(lot < 333, None).when(lot < 343, -1).when(lot < 347, -2).otherwise(F.col("id"))
     found = rows_of(hot_join_keys({"t": spark.range(total).select(key.alias("key"))}, [("t", "key")]))
-    assert {row[2]: row[4] / total for row in found} == pytest.approx({None: 0.333, "-1": 0.01}, abs=0.005)
+    assert {row[2]: row[4] for row in found} == {None: 1_332_000, "-1": 40_000}
 
 
 def test_audit_sample_draws_the_right_number_from_every_stratum(spark, data_dir):

@@ -1,14 +1,27 @@
 """Joins give the rows of a nested loop, and no task gets a hot key whole."""
 
 import random
+from collections import Counter
 
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetloom.operators.joins import enrich, lookup
 from fleetloom.operators.skew import hot_labels, is_small
 from fleetloom.storage import materialize
-from tests.support import FIXED_PARTITIONS, largest_task_share, physical_plan, rows_of, session_settings
+from tests.support import (
+    FIXED_PARTITIONS,
+    LARGE_INPUT_SETTINGS,
+    largest_task_share,
+    physical_plan,
+    rows_of,
+    session_settings,
+)
+
+KEY_PARTS = st.sampled_from([None, 1, 7])
+KEY_COUNTS = st.dictionaries(st.tuples(KEY_PARTS, KEY_PARTS), st.sampled_from([1, 2, 30]), min_size=3)
 
 
 def test_left_names_win_whatever_their_case(spark):
@@ -63,6 +76,29 @@ def test_composite_and_differently_typed_keys(spark, large_inputs):
         assert rows_of(lookup(left, right, ["name", "number"])) == expected
 
 
+@settings(max_examples=8, deadline=None, derandomize=True)
+@example({(None, 7): 1, (7, None): 1, (1, 1): 1}, {(7, None): 100}, "left", True)
+@example({(None, 7): 30, (7, None): 30}, {(7, None): 30}, "left", True)
+@given(KEY_COUNTS, KEY_COUNTS, st.sampled_from(["left", "inner"]), st.booleans())
+def test_salting_composite_keys_with_nulls_changes_no_row(spark, left_counts, right_counts, how, null_keys_match):
+    left = [(*key, n) for n, key in enumerate(Counter(left_counts).elements())]
+    right = [(*key, n) for n, key in enumerate(Counter(right_counts).elements())]
+    expected = []
+    for row in left:
+        partners = [other[2] for other in right if other[:2] == row[:2] and (null_keys_match or None not in row)]
+        expected += [(*row, partner) for partner in partners or [None] * (how == "left")]
+    frames = spark.createDataFrame(left, "x int, y int, a int"), spark.createDataFrame(right, "x int, y int, b int")
+    with session_settings(spark, LARGE_INPUT_SETTINGS):
+        joined = enrich(*frames, ["x", "y"], ["x", "y"], how, null_keys_match=null_keys_match)
+        assert Counter(rows_of(joined)) == Counter(expected)
+
+
+def test_a_hot_key_is_spread_although_the_sides_differ_in_type(spark, large_inputs):
+    skewed = spark.range(60_000).select("id", (F.col("id") * (F.col("id") % 2)).cast("int").alias("key"))
+    with session_settings(spark, FIXED_PARTITIONS):
+        assert largest_task_share(lookup(skewed, spark.range(60_000).toDF("key"), "key")) < 0.15
+
+
 def test_size_is_judged_by_what_is_stored(spark):
     unknown = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id long")
     stored = materialize(unknown)
