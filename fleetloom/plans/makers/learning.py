@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.config import MAKER_RULES, NOISE_WORDS
+from fleetloom.errors import ConfigError
 from fleetloom.functions.names import AliasRule, drop_noise_words, match_aliases, normalize_text
 from fleetloom.functions.nulls import scrub_text
 from fleetloom.operators.joins import lookup
@@ -29,7 +30,6 @@ class Evidence:
         min_alias_length: Rules match inside words, so very short aliases would fire everywhere.
         min_noise_makes: Different makes that a noise word must occur under.
         max_noise_bias: Greatest share of a noise word's vehicles that one make may hold.
-        max_noise_words: Length of the learned noise list; the commonest words are listed.
     """
 
     min_vehicles: int = 3
@@ -37,7 +37,6 @@ class Evidence:
     min_alias_length: int = 4
     min_noise_makes: int = 3
     max_noise_bias: float = 0.6
-    max_noise_words: int = 200
 
 
 def learn_maker_rules(vehicles: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
@@ -48,9 +47,7 @@ def learn_maker_rules(vehicles: DataFrame, evidence: Evidence = Evidence()) -> D
     """
     labelled = materialize(_labelled_descriptions(vehicles, evidence), "descriptions")
     noise = materialize(_noise_words(labelled, evidence), "noise")
-    noise_words = [row.phrase for row in noise.select("phrase").collect()]
-    phrases = labelled.withColumn("phrase", drop_noise_words("description", noise_words))
-    aliases = _leading_make(phrases, "phrase").where(
+    aliases = _leading_make(_without_words(labelled, noise), "phrase").where(
         (F.col("vehicles") >= evidence.min_vehicles)
         & (F.col("share") >= evidence.min_confidence)
         & (F.length("phrase") >= evidence.min_alias_length)
@@ -63,15 +60,27 @@ def learn_maker_rules(vehicles: DataFrame, evidence: Evidence = Evidence()) -> D
     return today.withColumn("current_maker", match_aliases("current_maker", MAKER_RULES))
 
 
-def as_rule_lists(proposals: DataFrame, max_rules: int = 200) -> tuple[tuple[str, ...], tuple[AliasRule, ...]]:
-    """The noise words and the best-supported aliases, ready for ``ProfileConfig``.
+def as_rule_lists(proposals: DataFrame, max_entries: int = 2000) -> tuple[tuple[str, ...], tuple[AliasRule, ...]]:
+    """All proposed noise words and aliases, ready for ``ProfileConfig``.
 
     Longer phrases come first, so that a rule never shadows a more specific one that contains it.
+
+    Raises:
+        ConfigError: There are over ``max_entries`` proposals. Each becomes part of the refresh's query plan.
     """
-    noise = proposals.where(F.col("kind") == NOISE).orderBy("phrase").collect()
-    aliases = proposals.where(F.col("kind") == ALIAS).orderBy(F.desc("vehicles"), "phrase").take(max_rules)
-    rules = [AliasRule(row.maker, (row.phrase,)) for row in sorted(aliases, key=lambda row: -len(row.phrase))]
-    return tuple(row.phrase for row in noise), tuple(rules)
+    entries = proposals.orderBy(F.desc(F.length("phrase")), F.desc("vehicles"), "phrase").take(max_entries + 1)
+    if len(entries) > max_entries:
+        raise ConfigError(f"Over {max_entries} noise words and aliases were proposed; choose among them first.")
+    rules = [AliasRule(row.maker, (row.phrase,)) for row in entries if row.kind == ALIAS]
+    return tuple(sorted(row.phrase for row in entries if row.kind == NOISE)), tuple(rules)
+
+
+def _without_words(labelled: DataFrame, noise: DataFrame) -> DataFrame:
+    """Add ``phrase``: each description without the noise words. Descriptions of nothing but noise are left out."""
+    words = labelled.select("*", F.posexplode(F.split("description", " ")).alias("place", "word"))
+    marked = lookup(words, noise.select(F.col("phrase").alias("word"), F.lit(True).alias("is_noise")), "word")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return marked.where(F.isnull("is_noise")).groupBy(*labelled.columns).agg(F.array_join(in_order, " ").alias("phrase"))
 
 
 def _labelled_descriptions(vehicles: DataFrame, evidence: Evidence) -> DataFrame:
@@ -106,12 +115,7 @@ def _noise_words(labelled: DataFrame, evidence: Evidence) -> DataFrame:
     # A word that several makes have in their own names, like "benz", is ambiguous rather than noise.
     names_make = F.array_contains(F.split("make", " "), F.col("phrase"))
     words = words.withColumn("make", F.when(names_make, F.col("phrase")).otherwise(F.col("make")))
-    return (
-        _leading_make(words, "phrase")
-        .where(_is_noise(evidence))
-        .orderBy(F.desc("vehicles"), "phrase")
-        .limit(evidence.max_noise_words)
-    )
+    return _leading_make(words, "phrase").where(_is_noise(evidence))
 
 
 def _is_noise(evidence: Evidence) -> Column:

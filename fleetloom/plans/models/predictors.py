@@ -1,8 +1,8 @@
 """Models of a vehicle's segment, tank capacity and risk of deactivation."""
 
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
@@ -12,11 +12,25 @@ from fleetloom.config import ACTIVATED, DEACTIVATED
 from fleetloom.functions.nulls import scrub_text
 from fleetloom.functions.numbers import finite
 from fleetloom.functions.times import set_epoch
-from fleetloom.plans.models.supervised import MAX_CATEGORIES, VehicleModel, commonest_values
+from fleetloom.operators.joins import lookup
+from fleetloom.plans.models.supervised import NumericModel, VehicleModel
 
 _SECONDS_PER_YEAR = 365.25 * 24 * 60 * 60
 _TREE = {"maxDepth": 8, "maxBins": 64, "minInstancesPerNode": 5, "seed": 0}
 
+# The combinations of features for which the segment model keeps a rule per value.
+_SEGMENT_CELLS = (
+    (),
+    ("vehicle_type",),
+    ("body_type_description",),
+    ("weight_band",),
+    ("number_of_axles", "no_of_wheels"),
+    ("vehicle_type", "body_type_description"),
+    ("vehicle_type", "number_of_axles", "no_of_wheels"),
+    ("vehicle_type", "weight_class"),
+    ("vehicle_type", "weight_band"),
+)
+
 
 def _physical_measures() -> dict[str, Column]:
     # A tree can split -1 off from every real measure, which lets "unknown" have its own branch.
@@ -25,7 +39,11 @@ def _physical_measures() -> dict[str, Column]:
 
 
 class SegmentModel(VehicleModel):
-    """A decision tree for the vehicle segment, which mostly follows from the type and weight class."""
+    """A decision list for the vehicle segment, which mostly follows from the type and weight class.
+
+    Every cell of alike vehicles has a rule that names its commonest segment, and a vehicle follows the surest rule
+    that applies to it. The rules are a table, so there may be any number of segments and feature values.
+    """
 
     label_column, prediction_column, prediction_type = "known_segment", "predicted_segment", "string"
 
@@ -38,30 +56,40 @@ class SegmentModel(VehicleModel):
     def numbers(self) -> dict[str, Column]:
         return _physical_measures()
 
-    def stages(self, examples: DataFrame) -> list:
-        [segments] = commonest_values(examples, [self.label_column], MAX_CATEGORIES)
-        return [
-            StringIndexerModel.from_labels(segments, self.label_column, "label", handleInvalid="keep"),
-            DecisionTreeClassifier(**_TREE),
-            # Where the class of all rare segments wins, the commonest segment is the better guess.
-            IndexToString(inputCol="prediction", outputCol="segment", labels=[*segments, segments[0]]),
-        ]
-
-    def prediction(self) -> Column:
-        return F.col("segment")
+    def fit(self, training: DataFrame) -> None:
+        counts = self._in_cells(training).groupBy("cell", self.label_column).count()
+        rules = counts.groupBy("cell").agg(
+            F.min_by(self.label_column, F.struct(-F.col("count"), self.label_column)).alias("segment"),
+            (F.max("count") / (F.sum("count") + 2)).alias("confidence"),
+        )
+        rules.write.parquet(f"{self.path}/rules")
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        rules = examples.sparkSession.read.parquet(f"{self.path}/rules")
+        return (
+            lookup(self._in_cells(examples), rules, "cell", "inner")
+            .groupBy("entity_id", self.label_column, "split")
+            .agg(F.max(F.struct("confidence", "segment"))["segment"].alias(self.prediction_column))
+        )
+
+    def _in_cells(self, examples: DataFrame) -> DataFrame:
+        doublings = F.log2("gross_vehicle_weight")
+        banded = examples.withColumns({"weight_class": F.floor(2 * doublings), "weight_band": F.floor(8 * doublings)})
+        cells = [F.to_json(F.struct(F.lit(number).alias("kind"), *names)) for number, names in enumerate(_SEGMENT_CELLS)]
+        return banded.withColumn("cell", F.explode(F.array(*cells)))
 
     def evaluate(self, scored: DataFrame) -> dict[str, float]:
         right = F.col(self.prediction_column) == F.col(self.label_column)
         return scored.agg(F.avg(right.cast("int")).alias("accuracy")).first().asDict()
 
 
-class TankCapacityModel(VehicleModel):
+class TankCapacityModel(NumericModel):
     """A regression tree for the fuel tank capacity.
 
     It learns the logarithm, so that capacities entered tenfold pull little and predictions stay positive.
     """
 
-    label_column, prediction_column, prediction_type = "known_capacity", "predicted_capacity", "double"
+    label_column, prediction_column = "known_capacity", "predicted_capacity"
 
     def label(self) -> Column:
         return F.when(F.col("fuel_tank_capacity") > 0, finite("fuel_tank_capacity"))
@@ -72,9 +100,11 @@ class TankCapacityModel(VehicleModel):
     def numbers(self) -> dict[str, Column]:
         return _physical_measures()
 
-    def stages(self, examples: DataFrame) -> list:
-        logarithm = SQLTransformer(statement=f"SELECT *, ln({self.label_column}) AS label FROM __THIS__")
-        return [logarithm, DecisionTreeRegressor(**_TREE)]
+    def outcome(self) -> Column:
+        return F.ln(self.label_column)
+
+    def estimator(self) -> Estimator:
+        return DecisionTreeRegressor(**_TREE)
 
     def prediction(self) -> Column:
         return F.exp("prediction")
@@ -84,10 +114,10 @@ class TankCapacityModel(VehicleModel):
         return scored.agg(F.avg(error).alias("mean_absolute_error")).first().asDict()
 
 
-class DeactivationRiskModel(VehicleModel):
+class DeactivationRiskModel(NumericModel):
     """A logistic regression for the probability that a vehicle has been deactivated."""
 
-    label_column, prediction_column, prediction_type = "deactivated", "risk", "double"
+    label_column, prediction_column = "deactivated", "risk"
 
     def label(self) -> Column:
         return F.when(F.col("status").isin(ACTIVATED, DEACTIVATED), F.col("status") == DEACTIVATED)
@@ -105,9 +135,11 @@ class DeactivationRiskModel(VehicleModel):
             features[f"{name}_unknown"] = F.when(believable, 0).otherwise(1)
         return features
 
-    def stages(self, examples: DataFrame) -> list:
-        as_number = SQLTransformer(statement=f"SELECT *, double({self.label_column}) AS label FROM __THIS__")
-        return [as_number, LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)]
+    def outcome(self) -> Column:
+        return F.col(self.label_column).cast("double")
+
+    def estimator(self) -> Estimator:
+        return LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
 
     def prediction(self) -> Column:
         return vector_to_array(F.col("probability"))[1]

@@ -3,14 +3,13 @@
 import json
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.operators.ranking import top_per_key
+from fleetloom.operators.joins import lookup
 from fleetloom.storage import Folder, materialized
 
 log = logging.getLogger(__name__)
@@ -20,8 +19,8 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 # Every fifth vehicle is held out. The id decides, so a vehicle stays on its side from one training to the next.
 HOLD_OUT_EVERY = 5
 
-# Categories are typed by hand and have no natural limit, so all but the commonest share one feature.
-MAX_CATEGORIES = 32
+# A category's effect is shrunk as if it had this many more vehicles of average outcome.
+_PRIOR_VEHICLES = 5
 
 
 class VehicleModel(ABC):
@@ -47,12 +46,12 @@ class VehicleModel(ABC):
         """Numeric features, which must be finite for every vehicle."""
 
     @abstractmethod
-    def stages(self, examples: DataFrame) -> list:
-        """Pipeline stages that learn the label from the ``features`` vector."""
+    def fit(self, training: DataFrame) -> None:
+        """Learn from at least one example, and save the result under ``path``."""
 
     @abstractmethod
-    def prediction(self) -> Column:
-        """The prediction, from the columns that the stages add."""
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """Add the prediction column from what was saved."""
 
     @abstractmethod
     def evaluate(self, scored: DataFrame) -> dict[str, float]:
@@ -68,11 +67,9 @@ class VehicleModel(ABC):
             sizes = dict(examples.groupBy("split").count().collect())
             report = {"train_rows": sizes.get(TRAIN, 0), "test_rows": sizes.get(TEST, 0)}
             if report["train_rows"]:
-                training = examples.where(F.col("split") == TRAIN)
-                fitted = Pipeline(stages=[*self._encoding(training), *self.stages(training)]).fit(training)
-                fitted.save(f"{self.path}/pipeline")
+                self.fit(examples.where(F.col("split") == TRAIN))
                 if report["test_rows"]:
-                    report |= self.evaluate(self._predict(fitted, examples.where(F.col("split") == TEST)))
+                    report |= self.evaluate(self.predict(examples.where(F.col("split") == TEST)))
         folder.create_text("report.json", json.dumps(report))
         log.info("Trained %s: %s", type(self).__name__, report)
         return report
@@ -81,8 +78,10 @@ class VehicleModel(ABC):
         """Label, split and prediction of each vehicle by the saved model; null if it had nothing to learn from."""
         examples = self._examples(vehicles)
         if json.loads(Folder(vehicles.sparkSession, self.path).read_text("report.json"))["train_rows"]:
-            return self._predict(PipelineModel.load(f"{self.path}/pipeline"), examples)
-        return self._result(examples, F.lit(None).cast(self.prediction_type))
+            scored = self.predict(examples)
+        else:
+            scored = examples.withColumn(self.prediction_column, F.lit(None).cast(self.prediction_type))
+        return scored.select("entity_id", self.label_column, "split", self.prediction_column)
 
     def _examples(self, vehicles: DataFrame) -> DataFrame:
         held_out = F.pmod("entity_id", F.lit(HOLD_OUT_EVERY)) == 0
@@ -95,31 +94,47 @@ class VehicleModel(ABC):
             *[value.cast("double").alias(name) for name, value in self.numbers().items()],
         )
 
-    def _encoding(self, training: DataFrame) -> list:
-        names = list(self.categories())
-        indexes, vectors = [f"{name}_index" for name in names], [f"{name}_vector" for name in names]
-        vocabularies = commonest_values(training, names, MAX_CATEGORIES)
-        return [
-            *[
-                StringIndexerModel.from_labels(vocabulary, name, index, handleInvalid="keep")
-                for vocabulary, name, index in zip(vocabularies, names, indexes, strict=True)
-            ],
-            OneHotEncoder(inputCols=indexes, outputCols=vectors),
-            VectorAssembler(inputCols=[*vectors, *self.numbers()], outputCol="encoded"),
-            # Drops the marks on categorical features, with which trees refuse very small training sets.
-            SQLTransformer(statement="SELECT *, coalesce(encoded) AS features FROM __THIS__"),
-        ]
-
-    def _predict(self, fitted: PipelineModel, examples: DataFrame) -> DataFrame:
-        return self._result(fitted.transform(examples), self.prediction())
-
-    def _result(self, examples: DataFrame, prediction: Column) -> DataFrame:
-        return examples.select("entity_id", self.label_column, "split", prediction.alias(self.prediction_column))
-
-
-def commonest_values(rows: DataFrame, names: Sequence[str], count: int) -> list[list[str]]:
-    """For each text column, up to ``count`` of its values, commonest first."""
-    frequencies = rows.unpivot([], list(names), "name", "value").groupBy("name", "value").count()
-    ranked = top_per_key(frequencies, ["name"], [F.desc("count"), F.asc("value")], count).collect()
-    ranked.sort(key=lambda row: row.rank_no)
-    return [[row.value for row in ranked if row.name == name] for name in names]
+
+class NumericModel(VehicleModel):
+    """A model of a number, fitted by a Spark ML estimator.
+
+    Categories are typed by hand and have no natural limit. Each value is therefore encoded by its effect on the
+    outcome in training, which is kept in a table and joined. A value never seen has no effect.
+    """
+
+    prediction_type = "double"
+
+    @abstractmethod
+    def outcome(self) -> Column:
+        """The number to learn, from the label column."""
+
+    @abstractmethod
+    def estimator(self) -> Estimator:
+        """Learns ``label`` from ``features``."""
+
+    @abstractmethod
+    def prediction(self) -> Column:
+        """The prediction, from the columns that the fitted estimator adds."""
+
+    def fit(self, training: DataFrame) -> None:
+        training = training.withColumn("label", self.outcome())
+        [average] = training.agg(F.avg("label")).first()
+        effect = F.sum(F.col("label") - average) / (F.count("*") + _PRIOR_VEHICLES)
+        values = training.unpivot("label", list(self.categories()), "feature", "value")
+        # Rounding hides the order in which Spark adds, which a tree's ties would otherwise depend on.
+        values.groupBy("feature", "value").agg(F.round(effect, 9).alias("effect")).write.parquet(f"{self.path}/effects")
+        inputs = [*[f"{name}_effect" for name in self.categories()], *self.numbers()]
+        stages = [VectorAssembler(inputCols=inputs, outputCol="features"), self.estimator()]
+        with materialized(training.sparkSession, self._with_effects(training), "encoded") as encoded:
+            Pipeline(stages=stages).fit(encoded).save(f"{self.path}/pipeline")
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        scored = PipelineModel.load(f"{self.path}/pipeline").transform(self._with_effects(examples))
+        return scored.withColumn(self.prediction_column, self.prediction())
+
+    def _with_effects(self, examples: DataFrame) -> DataFrame:
+        effects, encoded = examples.sparkSession.read.parquet(f"{self.path}/effects"), examples
+        for name in self.categories():
+            own = effects.where(F.col("feature") == name).select("value", "effect").toDF(name, f"{name}_effect")
+            encoded = lookup(encoded, own, name, keys_from=examples).fillna({f"{name}_effect": 0.0})
+        return encoded

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetloom.config import MAKER_RULES, NOISE_WORDS
+from fleetloom.errors import ConfigError
 from fleetloom.operators.cleaning import canonicalize_names, scrub
 from fleetloom.plans.makers.learning import as_rule_lists, learn_maker_rules
 from fleetloom.plans.makers.queries import maker_alias_learning
@@ -76,6 +77,23 @@ def test_one_example_is_enough_and_none_gives_no_prediction(spark, tmp_path, kin
         assert [row[-1] for row in rows_of(model.score(vehicles))] == pytest.approx([expected] * 2)
 
 
+def test_every_one_of_many_segments_and_types_is_learned(spark, tmp_path):
+    kinds = [kind for kind in range(70) for _ in range(12 if kind < 40 else 5)]
+    rows = [{"entity_id": n, "vehicle_type": f"t{kind}", "vehicle_segment": f"s{kind}"} for n, kind in enumerate(kinds)]
+    assert SegmentModel(str(tmp_path)).train(source_frame(spark, "entities", rows))["accuracy"] == 1
+
+
+@pytest.mark.parametrize("kind", [TankCapacityModel, DeactivationRiskModel])
+def test_the_rarest_of_many_types_have_effects_of_their_own(spark, tmp_path, kind):
+    types = [f"common {n}" for n in range(60) for _ in range(20)] + ["rare and low", "rare and high"] * 10
+    low, high = {"fuel_tank_capacity": 50.0, "status": 1}, {"fuel_tank_capacity": 400.0, "status": 0}
+    rows = [{"entity_id": n, "vehicle_type": name, **(high if "high" in name else low)} for n, name in enumerate(types)]
+    vehicles, model = source_frame(spark, "entities", rows), kind(str(tmp_path))
+    model.train(vehicles)
+    *_, rare_and_low, rare_and_high = [row[-1] for row in rows_of(model.score(vehicles))]
+    assert rare_and_high > 5 * rare_and_low
+
+
 def test_client_clusters_are_tight(spark, data_dir):
     clients, shares = queries.client_fleet_clusters(spark, data_dir).toPandas(), list(FLEET_SHARES)
     within = (clients[shares] - clients.groupby("cluster_no")[shares].transform("mean")) ** 2
@@ -126,5 +144,17 @@ def test_what_is_learned_from_a_few_vehicles(spark):
     ]
 
 
+def test_no_noise_word_or_alias_is_dropped_however_many_there_are(spark):
+    makes, noise = [f"maker{n}" for n in range(260)], [f"noise{n}" for n in range(260)]
+    seen = [(f"{noise[n - step]} {make}", make) for n, make in enumerate(makes) for step in range(3)]
+    rows = [{"maker_description": description, "vehicle_make": make} for description, make in seen]
+    proposals = learn_maker_rules(source_frame(spark, "entities", rows))
+    noise_words, rules = as_rule_lists(proposals)
+    assert set(noise_words) == set(noise)
+    assert {(rule.name, *rule.words) for rule in rules} == {(make, make) for make in makes}
+    with pytest.raises(ConfigError, match="Over 500"):
+        as_rule_lists(proposals, max_entries=500)
+
+
 def test_nothing_is_learned_from_no_vehicles(spark, tmp_path):
     assert maker_alias_learning(spark, write_extracts(tmp_path)).isEmpty()
