@@ -29,7 +29,7 @@ class Deployment:
 
     Attributes:
         platform: The second source, if users and settings are not with the back-office tables.
-        transactional, side_table_ddl: How a database warehouse is loaded; see ``DatabaseTable``.
+        transactional, side_table_ddl, swap_statement: How a database warehouse is loaded; see ``DatabaseTable``.
         stored_names: Per source or target table, the stored names of columns that are not just ours respelt.
     """
 
@@ -41,6 +41,7 @@ class Deployment:
     checkpoint_table: str = "etl_checkpoints"
     transactional: bool = True
     side_table_ddl: str | None = None
+    swap_statement: str | None = None
     stored_names: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     @classmethod
@@ -69,9 +70,8 @@ class Deployment:
         return self._database_table(spark, self.checkpoint_table)
 
     def _database_table(self, spark: SparkSession, name: str) -> DatabaseTable:
-        return DatabaseTable(
-            spark, self.warehouse, name, self.transactional, self.side_table_ddl, stored_names=self._names_in(name)
-        )
+        loading = self.transactional, self.side_table_ddl, self.swap_statement
+        return DatabaseTable(spark, self.warehouse, name, *loading, stored_names=self._names_in(name))
 
     def _names_in(self, table: str) -> Mapping[str, str]:
         return self.stored_names.get(table, {})

@@ -3,23 +3,38 @@
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from decimal import Decimal
 from itertools import pairwise
 from typing import ClassVar, NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-# Into how many parts a key range that is too full for one reader is divided at a time.
-_HISTOGRAM_BARS = 256
+# Into how many parts a key range that is too full for one reader is divided at a time. Keys other than integers
+# get fewer, since the only SQL that divides them in every database spells out each boundary.
+_INTEGER_BARS, _OTHER_BARS = 256, 32
+
+_Key = int | float | Decimal | date | datetime
 
 
 class _KeyRange(NamedTuple):
-    low: int
-    high: int
+    low: _Key
+    high: _Key
     rows: int
 
+    def bar_of(self, key: str) -> str:
+        """SQL that gives equal values to the keys in one part of the range."""
+        if isinstance(self.low, int):
+            return f"{key} - MOD({key}, {(self.high - self.low) // _INTEGER_BARS + 1})"
+        bounds = (self.low + (self.high - self.low) * bar / _OTHER_BARS for bar in range(_OTHER_BARS))
+        cases = " ".join(f"WHEN {key} <= {_literal(bound)} THEN {bar}" for bar, bound in enumerate(bounds))
+        return f"CASE {cases} ELSE {_OTHER_BARS} END"
+
+
+def _literal(key: _Key) -> str:
+    return f"'{key}'" if isinstance(key, date) else str(key)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -47,10 +62,8 @@ class Database:
         whole = self._read(spark, name)
         if split_by is None or self.connections == 1:
             return whole
-        if not isinstance(whole.schema[split_by].dataType, IntegralType):
-            return self._split_evenly(spark, name, split_by)
         key = self.quote(spark, split_by)
-        cuts = self._balanced_cuts(spark, name, key)
+        cuts = [_literal(cut) for cut in self._balanced_cuts(spark, name, key)]
         if not cuts:
             return whole
         # The outer ranges are open, so rows added since the table was measured are read too.
@@ -93,19 +106,10 @@ class Database:
             finally:
                 connection.rollback()
 
-    def _read(self, spark: SparkSession, relation: str, **options: str) -> DataFrame:
-        return spark.read.jdbc(self.url, relation, properties={**self.properties, **options})
-
-    def _split_evenly(self, spark: SparkSession, name: str, column: str) -> DataFrame:
-        key = self.quote(spark, column)
-        bounds = self.query(spark, f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}")
-        low, high = bounds.select(*[F.col(bound).cast("string") for bound in bounds.columns]).first()
-        if low is None:
-            return self._read(spark, name)
-        readers = str(self.connections)
-        return self._read(spark, name, partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=readers)
+    def _read(self, spark: SparkSession, relation: str) -> DataFrame:
+        return spark.read.jdbc(self.url, relation, properties=self.properties)
 
-    def _balanced_cuts(self, spark: SparkSession, name: str, key: str) -> list[int]:
+    def _balanced_cuts(self, spark: SparkSession, name: str, key: str) -> list[_Key]:
         """Keys that cut the table into ranges of similar row counts, however unevenly the keys are spread."""
         [whole] = self._ranges(spark, f"SELECT MIN({key}) AS low, MAX({key}) AS high, COUNT({key}) AS n FROM {name}")
         share = whole.rows / self.connections
@@ -114,22 +118,20 @@ class Database:
             if rows_before and rows_before >= share * (len(cuts) + 1):
                 cuts.append(part.low)
             rows_before += part.rows
-        return cuts
+        return sorted(cuts)
 
     def _refine(self, spark: SparkSession, name: str, key: str, span: _KeyRange, most: float) -> Iterator[_KeyRange]:
         """Have the database count ever narrower ranges, until each holds at most ``most`` rows or one key."""
         if span.rows <= most or span.low == span.high:
             yield span
             return
-        width = (span.high - span.low) // _HISTOGRAM_BARS + 1
         bars = self._ranges(
             spark,
-            f"SELECT MIN(k) AS low, MAX(k) AS high, COUNT(k) AS n FROM (SELECT {key} AS k, "
-            f"{key} - MOD({key}, {width}) AS bar FROM {name} WHERE {key} BETWEEN {span.low} AND {span.high}) bars "
-            "GROUP BY bar",
+            f"SELECT MIN(k) AS low, MAX(k) AS high, COUNT(k) AS n FROM (SELECT {key} AS k, {span.bar_of(key)} AS bar "
+            f"FROM {name} WHERE {key} BETWEEN {_literal(span.low)} AND {_literal(span.high)}) bars GROUP BY bar",
         )
         for bar in sorted(bars):
-            yield from self._refine(spark, name, key, bar, most)
+            yield from self._refine(spark, name, key, bar, most) if bar.rows < span.rows else [bar]
 
     def _ranges(self, spark: SparkSession, sql: str) -> list[_KeyRange]:
         return [_KeyRange(*row) for row in self.query(spark, sql).collect()]

@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import replace
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from fleetloom.errors import MissingColumnError, SourceError
+from fleetloom.errors import MissingColumnError, SinkError, SourceError
 from fleetloom.plans.defaults import PROFILE, RUN_TIME
 from fleetloom.plans.extraction.extracts import reload_sims
 from fleetloom.plans.extraction.queries import PARTNER_CLIENTS, source_query_extract
@@ -67,6 +68,15 @@ def test_readers_get_similar_shares_of_unevenly_spread_ids(spark, database):
     assert len(shares) == 4 and max(shares) < len(ids) * 0.4
 
 
+@pytest.mark.parametrize("kind", ["timestamp", "date"])
+def test_readers_get_similar_shares_of_times_despite_a_stray_one(spark, database, large_inputs, kind):
+    times = [None, utc("1970-01-02"), *(utc("2026-01-01") - timedelta(seconds=n * n * 9.5) for n in range(2000))]
+    create(database, "t", spark.createDataFrame([(at,) for at in times], "k timestamp").select(F.col("k").cast(kind)))
+    rows = database.table(spark, "t", split_by="K")
+    shares = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == 4 and sum(shares) == len(times) and max(shares) < len(times) * 0.4
+
+
 @pytest.mark.parametrize(
     ("kind", "values"),
     [
@@ -128,6 +138,14 @@ def test_failed_loads_leave_the_table_and_its_database_as_they_were(spark, users
     assert rows_of(tables) == [("USERS",)]
 
 
+def test_a_failed_refill_without_transactions_loses_neither_the_old_rows_nor_the_new(spark, users):
+    repeated = spark.createDataFrame([(1, "a"), (1, "b")], STAFF_USERS)
+    with pytest.raises(SinkError, match="has its old rows again") as failure:
+        replace(users, transactional=False).replace(repeated)
+    assert rows_of(users.read()) == [(0, "stale")]
+    assert rows_of(users.database.table(spark, str(failure.value).split()[-1])) == rows_of(repeated)
+
+
 @pytest.mark.parametrize("transactional", [True, False])
 def test_rows_of_a_task_that_ran_twice_are_not_doubled(spark, users, monkeypatch, transactional):
     upload, uploads = DataFrameWriter.jdbc, []
@@ -140,7 +158,8 @@ def test_rows_of_a_task_that_ran_twice_are_not_doubled(spark, users, monkeypatch
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", first_upload_twice)
     replace(users, transactional=transactional).replace(spark.createDataFrame([(1, "a"), (2, None)], STAFF_USERS))
-    assert len(uploads) == 2
+    # Without transactions, an empty table is created for the backup as well.
+    assert len(uploads) == (2 if transactional else 3)
     assert rows_of(users.read()) == [(1, "a"), (2, None)]
 
 
