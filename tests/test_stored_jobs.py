@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from fleetloom.plans.changes.merge import VehicleStore
 from fleetloom.plans.cleaning.values import load_whole_numbers
+from fleetloom.plans.extraction.extracts import extract_edited
 from fleetloom.plans.settings.thresholds import current_settings
 from fleetloom.plans.settings.upkeep import compact_history, load_typed_settings, settings_archive
 from fleetloom.plans.sql import MERGED_VEHICLES
+from fleetloom.sinks.loads import CheckpointLog
 from fleetloom.sinks.published import PublishedTable
 from fleetloom.sources.catalog import read_extract
 from tests.awkward import UNREADABLE_SETTINGS
-from tests.support import assert_matches_sql, failing_at, rows_of, utc
+from tests.support import assert_matches_sql, epoch, failing_at, rows_of, source_frame, utc
 
 
 @pytest.fixture
@@ -69,3 +71,13 @@ def test_compaction_loses_and_doubles_nothing_when_repeated_or_continued(spark,
     assert sizes[0] == sizes[1] > sizes[2] == settings.select("uniqueid").distinct().count()
     march = rows_of(spark.read.parquet(f"{archive.path}/updated_month=2026-03-01").select("updated_at"))
     assert {(saved.year, saved.month) for (saved,) in march} == {(2026, 3)}
+
+
+def test_a_mark_with_a_fraction_is_reported_whole_and_its_second_is_read_again(spark, table, tmp_path):
+    mark, second = utc("2026-06-01 12:00:00.750"), epoch("2026-06-01 12:00:00")
+    log, target = CheckpointLog(spark, str(tmp_path / "log")), table("edited")
+    log.append(source_frame(spark, "etl_checkpoints", [{"job_name": "job", "table_name": "t", "last_sync_ts": mark}]))
+    rows = spark.createDataFrame([(1, second - 1), (2, second)], "id int, updated_at long")
+    extract_edited(rows, "t", target, log, "job", utc("2026-06-02"))
+    assert rows_of(target.read().select("id", "since")) == [(2, mark)]
+    assert rows_of(log.read().select("last_sync_ts")) == [(mark,), (mark,)]
