@@ -26,7 +26,7 @@ from fleetloom.sources.catalog import load_sources
 from fleetloom.sources.feeds import read_feed
 from fleetloom.sources.schemas import ENTITY_CHANGES
 from fleetloom.sources.snapshot import snapshot_sources
-from fleetloom.streaming.vehicles import maintain_profile
+from fleetloom.streaming.vehicles import maintain_profile, require_no_quarantine
 
 _EXTRACTS = {"none": load_sources, "verify": snapshot_sources, "pause": partial(snapshot_sources, may_pause_edits=True)}
 
@@ -90,6 +90,7 @@ def _follow(options: argparse.Namespace) -> int:
     every = timedelta(seconds=options.every) if options.every else None
     sources = load_sources(spark, deployment.catalog())
     maintain_profile(changes, sources, target, deployment.profile, options.progress, every).awaitTermination()
+    require_no_quarantine(target)
     return 0
 
 

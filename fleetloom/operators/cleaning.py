@@ -54,14 +54,19 @@ def exact_int64(name: str, stored_type: DataType) -> Column:
     value = F.col(quoted(name))
     if isinstance(stored_type, IntegralType):
         return value.cast("long")
-    if isinstance(stored_type, _FLOATING):
-        whole, fault = value.try_cast("long"), is_whole_number_fault(value)
-    else:
-        number = value.try_cast("decimal(38, 18)")
-        whole = number.try_cast("long")
-        fault = value.isNotNull() & (whole.isNull() | (number != whole))
+    number = value if isinstance(stored_type, _FLOATING) else value.try_cast("decimal(38, 18)")
     complaint = F.concat(F.lit(f"{name} is not a whole 64-bit number: "), value.cast("string"))
-    return F.when(fault, F.raise_error(complaint)).otherwise(whole)
+    return F.when(is_int64_fault(name, stored_type), F.raise_error(complaint)).otherwise(number.try_cast("long"))
+
+
+def is_int64_fault(name: str, stored_type: DataType) -> Column:
+    """Whether :func:`cast_int64_strict` would stop at a column's value."""
+    value = F.col(quoted(name))
+    if isinstance(stored_type, _FLOATING):
+        return is_whole_number_fault(value)
+    number = value.try_cast("decimal(38, 18)")
+    whole = number.try_cast("long")
+    return value.isNotNull() & (whole.isNull() | (number != whole))
 
 
 def epochs_to_timestamps(rows: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -75,7 +75,7 @@ class VehicleStore:
         self.table.upsert(newer.select(*stored.columns), ["entity_id"])
 
     def merge_backlog(self, changes: DataFrame, batches: int) -> None:
-        """Merge a long feed in up to ``batches`` steps of similar size, earliest deliveries first."""
+        """Merge a long feed in up to ``batches`` steps of similar size, earliest deliveries first, then compact."""
         delivered = F.unix_seconds("extracted_at")
         shares = [n / batches for n in range(1, batches)]
         cuts = sorted(set(changes.select(delivered.alias("at")).approxQuantile("at", shares, 0.01)))
@@ -84,6 +84,7 @@ class VehicleStore:
             self.merge(changes.where(due))
             changes = changes.where(~due)
         self.merge(changes)
+        self.table.compact()
 
     def read(self) -> DataFrame:
         return self.table.read().where(~is_delete()).drop(*_BOOKKEEPING)

@@ -1,33 +1,46 @@
-"""Compose the profile from its sources. Nothing is stored; large sources are only measured for hot keys."""
+"""Compose the profile from its sources. Each large source is measured once for its hot keys."""
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.concurrency import for_each, together
 from fleetloom.config import STATUS_LABELS, ProfileConfig
 from fleetloom.functions.codes import decode_codes, flag_membership
+from fleetloom.functions.logic import names_where
 from fleetloom.functions.times import valid_epoch
 from fleetloom.operators.cleaning import (
     canonicalize_names,
     cast_int64_strict,
     epochs_to_timestamps,
+    is_int64_fault,
     scrub,
     timestamps_to_zone,
 )
 from fleetloom.operators.columns import rename_columns, select_contract, stamp_audit
-from fleetloom.operators.joins import lookup, numbered
+from fleetloom.operators.joins import lookup, numbered, with_keys_in
+from fleetloom.operators.ranges import KeyRanges, clustered
 from fleetloom.operators.ranking import latest_per_key
-from fleetloom.operators.skew import hot_labels
+from fleetloom.operators.skew import has_label, hot_labels_by_column, split_ways
 from fleetloom.plans.profiles import layout, links
-from fleetloom.plans.settings.thresholds import current_thresholds
+from fleetloom.plans.settings.thresholds import UNREADABLE, current_thresholds
 from fleetloom.sources.catalog import Tables
 from fleetloom.storage import materialize
 
-_LINKING_COLUMNS = ("client_login_id", "sim_id", links.DEVICE, "status", "maker_description")
+_LINKS = ("client_login_id", "sim_id", links.DEVICE)
+_LINKING_COLUMNS = (*_LINKS, "status", "maker_description")
+
+# The key of each dimension, and the column of a vehicle that refers to it.
+_DIMENSION_KEYS = {
+    "clients": ("login_id", "client_login_id"),
+    "sims": ("id", "sim_id"),
+    "devices": ("unique_device_id", links.DEVICE),
+    "calibrations": ("vehicle_id", "entity_id"),
+    "thresholds": ("uniqueid", links.DEVICE),
+}
 
 
 @dataclass(frozen=True)
@@ -39,29 +52,52 @@ class Dimensions:
     devices: DataFrame
     calibrations: DataFrame
     thresholds: DataFrame
+    hot: links.HotKeys
 
     @classmethod
     def of(cls, sources: Tables, config: ProfileConfig) -> "Dimensions":
         def needed(name: str) -> DataFrame:
             return select_contract(sources[name], layout.needed_columns(name))
 
+        clients = links.filter_partner(needed("client_details"), config.partner_id)
+        devices, calibrations = needed("device_details"), needed("fuel_calibration_detail")
+        of_clients, of_devices, of_calibrations = together(
+            clients.sparkSession,
+            lambda: hot_labels_by_column(clients, ["login_id", "zonal_manager", "key_account_manager"]),
+            lambda: hot_labels_by_column(devices, ["unique_device_id", "device_model_id"]),
+            lambda: hot_labels_by_column(calibrations, ["vehicle_id"]),
+        )
+        hot = of_clients | of_devices | of_calibrations
         # Clients are completed and cleaned once each, before their vehicles multiply them. Only tables with
         # numeric keys are scrubbed this early: as a device id, the text "null" is a key like any other.
-        clients = links.filter_partner(needed("client_details"), config.partner_id)
-        clients = rename_columns(links.resolve_managers(clients, needed("staff_users")), layout.CLIENT_RENAMES)
+        named = rename_columns(links.resolve_managers(clients, needed("staff_users"), hot), layout.CLIENT_RENAMES)
         providers, models = (scrub(needed(name), config.null_tokens) for name in ("service_providers", "device_models"))
         return cls(
-            clients=scrub(clients, config.null_tokens),
+            clients=scrub(named, config.null_tokens),
             sims=links.join_service_provider(needed("sim_details"), providers),
-            devices=links.join_device_model(needed("device_details"), models),
-            calibrations=scrub(needed("fuel_calibration_detail"), config.null_tokens),
+            devices=links.join_device_model(devices, models, hot),
+            calibrations=scrub(calibrations, config.null_tokens),
             thresholds=current_thresholds(needed("vehicle_algo_details")),
+            hot=hot,
         )
 
-    @cached_property
-    def multiply_heavily(self) -> bool:
-        """Whether some login or device is listed so often that joining it makes a vehicle's id a hot key."""
-        return bool(hot_labels(self.clients, ["login_id"]) or hot_labels(self.devices, ["unique_device_id"]))
+    def stored(self) -> "Dimensions":
+        """Compute every dimension now and store it in the order of its key, for use by many batches."""
+
+        def store(name: str) -> DataFrame:
+            return materialize(clustered(getattr(self, name), _DIMENSION_KEYS[name][0]), name)
+
+        return replace(self, **for_each(self.clients.sparkSession, _DIMENSION_KEYS, store))
+
+    def near(self, vehicles: DataFrame) -> "Dimensions":
+        """The key ranges of stored dimensions that some vehicles refer to."""
+        ranges = {column: KeyRanges(vehicles, column) for _, column in _DIMENSION_KEYS.values()}
+
+        def narrow(name: str) -> DataFrame:
+            key, column = _DIMENSION_KEYS[name]
+            return ranges[column].narrow(getattr(self, name), key)
+
+        return replace(self, **for_each(vehicles.sparkSession, _DIMENSION_KEYS, narrow))
 
     def with_stored_thresholds(self) -> "Dimensions":
         """Rank the settings history, the largest source, now, so that later steps share the result."""
@@ -105,24 +141,49 @@ def current_devices(devices: DataFrame) -> DataFrame:
     return devices.groupBy("unique_device_id").agg(F.max("device_model_id").alias("device_model_id"))
 
 
+def hot_links(vehicles: DataFrame) -> links.HotKeys:
+    """The clients, SIMs and devices that a large share of the vehicles refer to."""
+    return hot_labels_by_column(vehicles, _LINKS)
+
+
+def vehicle_faults(vehicles: DataFrame, dimensions: Dimensions, config: ProfileConfig, hot: links.HotKeys) -> DataFrame:
+    """``entity_id`` of the vehicles at which :func:`profile_rows` would stop, and the columns with their ``faults``."""
+    unreadable = dimensions.thresholds.where(F.col("outcome") == UNREADABLE).withColumnRenamed("uniqueid", links.DEVICE)
+    numbers = scrub(vehicles, config.null_tokens, only=layout.WHOLE_NUMBER_COLUMNS)
+    whole = [field for field in vehicles.schema if field.name in layout.WHOLE_NUMBER_COLUMNS]
+    faults = {field.name: is_int64_fault(field.name, field.dataType) for field in whole}
+    faults["overall_threshold"] = F.isnotnull("outcome")
+    faulty = (
+        lookup(numbers, unreadable, links.DEVICE, "left", config.null_keys_match, hot_keys=hot[links.DEVICE])
+        .select("entity_id", F.col("client_login_id").alias("login_id"), names_where(faults).alias("faults"))
+        .where((F.col("faults") != "") & (F.isnotnull("login_id") | F.lit(config.null_keys_match)))
+    )
+    return with_keys_in(faulty, dimensions.clients, ["login_id"], hot["client_login_id"]).drop("login_id")
+
+
 def profile_rows(
-    vehicles: DataFrame, dimensions: Dimensions, config: ProfileConfig, now: datetime | None = None
+    vehicles: DataFrame,
+    dimensions: Dimensions,
+    config: ProfileConfig,
+    now: datetime | None = None,
+    hot: links.HotKeys | None = None,
 ) -> DataFrame:
-    """The profile of the given vehicles, whose ids must be unique.
+    """The profile of the given vehicles, whose ids must be unique. ``hot`` is their :func:`hot_links`, if known.
 
     Each link has its own key and so its own shuffle. Only a few columns go through those; the bulk of a
     vehicle is shuffled once, by its id, to meet the result and its calibrations.
     """
     vehicles = select_contract(vehicles, layout.needed_columns("entities"))
-    linked = _linked(vehicles.select("entity_id", *_LINKING_COLUMNS), dimensions, config)
+    hot_ids = _heavily_multiplied(vehicles, dimensions)
+    hot = {**dimensions.hot, **(hot or hot_links(vehicles)), "entity_id": hot_ids}
+    linked = _linked(vehicles.select("entity_id", *_LINKING_COLUMNS), dimensions, config, hot)
     details = rename_columns(vehicles.drop(*_LINKING_COLUMNS), layout.VEHICLE_RENAMES)
-    hot_ids = hot_labels(linked, ["entity_id"]) if dimensions.multiply_heavily else []
     linked = numbered(linked) if hot_ids else linked
     rows = lookup(linked, details, "entity_id", "inner", keys_from=vehicles, hot_keys=hot_ids)
     # Details are cleaned after the join, so that other partners' vehicles cost nothing and cannot stop the run.
     rows = scrub(rows, config.null_tokens, only=details.columns)
     rows = cast_int64_strict(epochs_to_timestamps(rows, layout.EPOCH_COLUMNS), layout.WHOLE_NUMBER_COLUMNS)
-    rows = links.join_fuel_calibration(rows, dimensions.calibrations, vehicles, hot_ids)
+    rows = links.join_fuel_calibration(rows, dimensions.calibrations, vehicles, hot)
     return select_contract(stamp_audit(rows, now), layout.PROFILE_COLUMNS)
 
 
@@ -138,12 +199,28 @@ def label_vehicles(
     )
 
 
-def _linked(vehicles: DataFrame, dimensions: Dimensions, config: ProfileConfig) -> DataFrame:
-    match_nulls = config.null_keys_match
-    rows = links.join_client(vehicles, dimensions.clients, match_nulls)
-    rows = links.join_sim(rows, dimensions.sims, vehicles)
-    rows = links.join_latest_threshold(rows, dimensions.thresholds, config.default_threshold, match_nulls, vehicles)
-    rows = links.join_device(rows, dimensions.devices, match_nulls, vehicles)
+def _heavily_multiplied(vehicles: DataFrame, dimensions: Dimensions) -> list[int]:
+    """The vehicles whose login or device is listed so often that their own id becomes a hot key."""
+    if not (dimensions.hot["login_id"] or dimensions.hot["unique_device_id"]):
+        return []
+    sized = vehicles.select("entity_id", *_LINKS, F.lit(1).alias("rows"))
+    for name in ("clients", "devices"):
+        listed, (key, column) = getattr(dimensions, name), _DIMENSION_KEYS[name]
+        listings = listed.where(has_label(listed, [key], dimensions.hot[key])).groupBy(key).count()
+        # There is one row here for each hot key, so their number is bounded.
+        sized = sized.join(F.broadcast(listings), F.equal_null(column, key), "left")
+        sized = sized.withColumn("rows", F.col("rows") * F.coalesce("count", F.lit(1))).drop("count")
+    ways = split_ways(vehicles.sparkSession)
+    fair_share = F.greatest(sized.agg(F.sum("rows") / ways).scalar(), F.lit(ways))
+    return [row.entity_id for row in sized.where(F.col("rows") > fair_share).select("entity_id").collect()]
+
+
+def _linked(vehicles: DataFrame, dimensions: Dimensions, config: ProfileConfig, hot: links.HotKeys) -> DataFrame:
+    match_nulls, default = config.null_keys_match, config.default_threshold
+    rows = links.join_client(vehicles, dimensions.clients, match_nulls, hot)
+    rows = links.join_sim(rows, dimensions.sims, vehicles, hot)
+    rows = links.join_latest_threshold(rows, dimensions.thresholds, default, match_nulls, vehicles, hot)
+    rows = links.join_device(rows, dimensions.devices, match_nulls, vehicles, hot)
     rows = canonicalize_names(rows, "maker_description", config.noise_words, config.maker_rules)
     rows = label_vehicles(rows, config.bowser_devices, config.status_labels)
     # A maker such as "None Ltd" is only null-like once it has been canonicalized.

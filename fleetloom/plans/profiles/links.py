@@ -1,10 +1,12 @@
 """The joins that tie a vehicle to its client, SIM, device, calibrations and settings.
 
 Keys are compared raw, before any cleaning, and no table is filtered by status. ``keys_from`` is the plain
-table that the left side was joined up from; hot keys are measured there.
+table that the left side was joined up from; hot keys are measured there, unless ``hot`` has them already under
+the name of their source column.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,35 +21,48 @@ from fleetloom.plans.settings.thresholds import readable_threshold
 DEVICE = "device_unique_id_fk"
 SPREADSHEET_SUFFIX = ".xlsx"
 
+HotKeys = Mapping[str, Sequence]
+UNMEASURED: HotKeys = MappingProxyType({})
+
 
 def filter_partner(clients: DataFrame, partner_id: int | None) -> DataFrame:
     """The clients of one partner, or all of them for None."""
     return clients if partner_id is None else clients.where(F.col("partner_login_id") == partner_id)
 
 
-def resolve_zonal_manager(clients: DataFrame, users: DataFrame) -> DataFrame:
-    return replace_with_label(clients, "zonal_manager", users.select("id", "username"))
+def resolve_zonal_manager(clients: DataFrame, users: DataFrame, hot: HotKeys = UNMEASURED) -> DataFrame:
+    names = users.select("id", "username")
+    return replace_with_label(clients, "zonal_manager", names, hot_keys=hot.get("zonal_manager"))
 
 
-def resolve_account_manager(clients: DataFrame, users: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
-    return replace_with_label(clients, "key_account_manager", users.select("id", "username"), keys_from=keys_from)
+def resolve_account_manager(
+    clients: DataFrame, users: DataFrame, keys_from: DataFrame | None = None, hot: HotKeys = UNMEASURED
+) -> DataFrame:
+    column, names = "key_account_manager", users.select("id", "username")
+    return replace_with_label(clients, column, names, keys_from=keys_from, hot_keys=hot.get(column))
 
 
-def resolve_managers(clients: DataFrame, users: DataFrame) -> DataFrame:
+def resolve_managers(clients: DataFrame, users: DataFrame, hot: HotKeys = UNMEASURED) -> DataFrame:
     """Replace both manager ids by user names; an unknown id gives null."""
-    return resolve_account_manager(resolve_zonal_manager(clients, users), users, clients)
+    return resolve_account_manager(resolve_zonal_manager(clients, users, hot), users, clients, hot)
 
 
-def join_client(vehicles: DataFrame, clients: DataFrame, null_keys_match: bool = True) -> DataFrame:
+def join_client(
+    vehicles: DataFrame, clients: DataFrame, null_keys_match: bool = True, hot: HotKeys = UNMEASURED
+) -> DataFrame:
     """One row per vehicle and client row of its login. This join is what limits a profile to a partner."""
-    clients = rename_columns(clients, {"id": "client_id", "login_id": "client_login_id"})
-    return enrich(vehicles, clients, "client_login_id", "client_login_id", "inner", "_client", null_keys_match)
+    key = "client_login_id"
+    clients = rename_columns(clients, {"id": "client_id", "login_id": key})
+    return enrich(vehicles, clients, key, key, "inner", "_client", null_keys_match, **_known(hot, key, "login_id"))
 
 
-def join_sim(vehicles: DataFrame, sims: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+def join_sim(
+    vehicles: DataFrame, sims: DataFrame, keys_from: DataFrame | None = None, hot: HotKeys = UNMEASURED
+) -> DataFrame:
     """Add the columns of each vehicle's first SIM, and ``sim_found``."""
     sims = rename_columns(sims, {"id": "sim_id"}).select(F.lit(True).alias("sim_found"), "*")
-    return fill_default(lookup(vehicles, sims, "sim_id", suffix="_sim", keys_from=keys_from), {"sim_found": False})
+    joined = lookup(vehicles, sims, "sim_id", suffix="_sim", keys_from=keys_from, hot_keys=hot.get("sim_id"))
+    return fill_default(joined, {"sim_found": False})
 
 
 def join_service_provider(rows: DataFrame, providers: DataFrame) -> DataFrame:
@@ -57,33 +72,37 @@ def join_service_provider(rows: DataFrame, providers: DataFrame) -> DataFrame:
 
 
 def join_fuel_calibration(
-    vehicles: DataFrame, calibrations: DataFrame, keys_from: DataFrame | None = None, hot_ids: Sequence[int] = ()
+    vehicles: DataFrame, calibrations: DataFrame, keys_from: DataFrame | None = None, hot: HotKeys = UNMEASURED
 ) -> DataFrame:
     """One row per vehicle and calibration, with ``calibration_file_encoded`` for those from a spreadsheet.
 
-    Vehicle ids are unique unless earlier joins multiplied them; ``hot_ids`` names those multiplied heavily.
+    Vehicle ids are unique unless earlier joins multiplied them, so they are hot only if ``hot`` says so.
     """
     key = "entity_id"
     calibrations = rename_columns(calibrations, {"id": "fuel_calibration_id", "vehicle_id": key})
-    joined = enrich(
-        vehicles, calibrations, key, key, suffix="_fuel", null_keys_match=False, keys_from=keys_from, hot_keys=hot_ids
-    )
+    known = _known({key: (), **hot}, key, "vehicle_id")
+    joined = enrich(vehicles, calibrations, key, key, "left", "_fuel", null_keys_match=False, keys_from=keys_from, **known)
     return joined.withColumn("calibration_file_encoded", flag_suffix("calibration_filename", SPREADSHEET_SUFFIX))
 
 
 def join_device(
-    vehicles: DataFrame, devices: DataFrame, null_keys_match: bool = True, keys_from: DataFrame | None = None
+    vehicles: DataFrame,
+    devices: DataFrame,
+    null_keys_match: bool = True,
+    keys_from: DataFrame | None = None,
+    hot: HotKeys = UNMEASURED,
 ) -> DataFrame:
     """One row per vehicle and listing of its device, with the listing's columns and ``device_found``."""
     listings = rename_columns(devices, {"unique_device_id": DEVICE}).select(F.lit(True).alias("device_found"), "*")
-    joined = enrich(vehicles, listings, DEVICE, DEVICE, "left", "_device", null_keys_match, keys_from=keys_from)
+    known = _known(hot, DEVICE, "unique_device_id")
+    joined = enrich(vehicles, listings, DEVICE, DEVICE, "left", "_device", null_keys_match, keys_from=keys_from, **known)
     return fill_default(joined, {"device_found": False})
 
 
-def join_device_model(rows: DataFrame, models: DataFrame) -> DataFrame:
+def join_device_model(rows: DataFrame, models: DataFrame, hot: HotKeys = UNMEASURED) -> DataFrame:
     """Add ``model_name`` and ``devicetype`` to rows that have a ``device_model_id``."""
     catalogue = models.select(F.col("id").alias("device_model_id"), "model_name", "devicetype")
-    return lookup(rows, catalogue, "device_model_id")
+    return lookup(rows, catalogue, "device_model_id", hot_keys=hot.get("device_model_id"))
 
 
 def join_latest_threshold(
@@ -92,6 +111,7 @@ def join_latest_threshold(
     default: float = DEFAULT_THRESHOLD,
     null_keys_match: bool = True,
     keys_from: DataFrame | None = None,
+    hot: HotKeys = UNMEASURED,
 ) -> DataFrame:
     """Add the device's current ``overall_threshold``, or the default, and ``is_default``.
 
@@ -99,8 +119,12 @@ def join_latest_threshold(
     """
     thresholds = rename_columns(thresholds, {"uniqueid": DEVICE})
     joined = (
-        lookup(vehicles, thresholds, DEVICE, null_keys_match=null_keys_match, keys_from=keys_from)
+        lookup(vehicles, thresholds, DEVICE, "left", null_keys_match, keys_from=keys_from, hot_keys=hot.get(DEVICE))
         .withColumn("overall_threshold", readable_threshold(DEVICE))
         .withColumn("is_default", F.isnull("overall_threshold"))
     )
     return fill_default(drop_columns(joined, ["outcome"]), {"overall_threshold": default})
+
+
+def _known(hot: HotKeys, left_key: str, right_key: str) -> dict[str, Sequence | None]:
+    return {"hot_keys": hot.get(left_key), "right_hot_keys": hot.get(right_key)}

@@ -91,11 +91,14 @@ def upsert_profile(
     config: ProfileConfig,
     now: datetime,
     delivered_after: datetime | None = None,
+    compact: bool = True,
 ) -> None:
     """Rebuild the rows of the changed vehicles in a stored profile, then log a checkpoint.
 
     ``changes`` is the whole feed since the vehicles in ``sources`` were extracted, so that a late, older
     change cannot win. ``delivered_after`` limits the work to the vehicles with a change delivered since then.
+    ``compact`` copies the table into one load at the end, which spares every reader a join; a frequent job may
+    want that only now and then.
     """
     changes = changes.select("change_id", "op", "extracted_at", *needed_columns("entities"))
     due = changes
@@ -105,16 +108,10 @@ def upsert_profile(
         devices = touched.select(F.col(DEVICE).alias("uniqueid"))
         settings = narrowed_to(sources["vehicle_algo_details"], devices, ["uniqueid"])
         dimensions = Dimensions.of({**sources, "vehicle_algo_details": settings}, config)
-        replace_vehicles(target, touched, dimensions, config, now)
+        target.upsert(profile_rows(touched.where(~is_delete()), dimensions, config, now), ["entity_id"], touched)
     _log_checkpoint(apply_changes(sources["entities"], changes), checkpoints, config, now)
-
-
-def replace_vehicles(
-    target: PublishedTable, newest: DataFrame, dimensions: Dimensions, config: ProfileConfig, now: datetime | None
-) -> None:
-    """In one step, give each vehicle in ``newest`` the rows that this change calls for, which may be none."""
-    rebuilt = profile_rows(newest.where(~is_delete()), dimensions, config, now)
-    target.upsert(rebuilt, ["entity_id"], touched=newest)
+    if compact:
+        target.compact()
 
 
 def _checked_profile(sources: Tables, config: ProfileConfig, now: datetime, allow_empty: bool = False) -> DataFrame:

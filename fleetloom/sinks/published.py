@@ -18,7 +18,8 @@ from fleetloom.errors import SinkError
 from fleetloom.functions.codes import flag_membership
 from fleetloom.functions.logic import all_of
 from fleetloom.operators.columns import select_contract, union_all
-from fleetloom.storage import Folder
+from fleetloom.operators.ranges import clustered
+from fleetloom.storage import Folder, OwnFolder
 
 # This many appends or upserts are merged into one, and so on upwards, so that reading stays cheap while a
 # row is rewritten only a few times.
@@ -49,10 +50,15 @@ class _Version:
 
 
 class PublishedTable:
-    """The table in the folder ``path``. Its first load creates it and fixes its columns until it is replaced."""
+    """The table in the folder ``path``. Its first load creates it and fixes its columns until it is replaced.
+
+    A writer that sets ``order_by`` stores rows in the order of that column, so that reads can skip by its ranges.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path)
+        self.order_by: str | None = None
+        self._written: dict[str, OwnFolder] = {}
         self._versions = Folder(spark, f"{path}/versions")
         self._loads = Folder(spark, f"{path}/loads")
 
@@ -113,9 +119,11 @@ class PublishedTable:
         return self.exists() and self._current().batch == batch
 
     def compact(self) -> None:
-        """Rewrite the table as a single load."""
+        """Rewrite the table as a single load, so that reading it is a plain scan."""
         version = self._current()
-        self._publish(version, [self._write(version, self._visible_rows(version, version.loads))])
+        if len(version.loads) > 1:
+            rows = self._visible_rows(version, version.loads)
+            self._publish(version, [self._write(version, clustered(rows, self.order_by) if self.order_by else rows)])
 
     def unused_folders(self) -> list[str]:
         """Loads that are superseded, abandoned or still being written.
@@ -125,6 +133,11 @@ class PublishedTable:
         used = {load.folder for load in self._current().loads}
         return [f"{self._loads.path}/{name}" for name in self._loads.names() if name not in used]
 
+    def erase_own_unused(self) -> None:
+        """Remove the superseded loads that this very object wrote, even if a reader still holds them."""
+        for path in self._written.keys() & self.unused_folders():
+            self._written.pop(path).remove()
+
     def _has_version(self, number: int) -> bool:
         return self._versions.has(_VERSION_FILE.format(number))
 
@@ -150,6 +163,7 @@ class PublishedTable:
         expected = {field.name: field.dataType.simpleString() for field in StructType.fromJson(version.schema)}
         if differing := {name for name, _ in expected.items() ^ set(rows.dtypes)}:
             raise SinkError(f"Columns do not match those of {self.path}: {', '.join(sorted(differing))}")
+        rows = rows.sortWithinPartitions(self.order_by) if self.order_by else rows
         folder = self._loads.new_folder("load")
         try:
             rows.write.parquet(f"{folder.path}/rows", partitionBy=version.partition_by)
@@ -158,6 +172,7 @@ class PublishedTable:
         except Exception:
             folder.remove()
             raise
+        self._written[folder.path] = folder
         return _Load(folder.name, lists_keys=touched is not None)
 
     def _merged_loads(self, version: _Version) -> list[_Load]:

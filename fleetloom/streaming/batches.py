@@ -1,25 +1,36 @@
 """Start a stream whose batches are applied to stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetloom.sinks.published import PublishedTable
+
+COMPACT_EVERY_BATCHES = 256
+
 
 def apply_batches(
-    stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, str], None], every: timedelta | None = None
+    stream: DataFrame,
+    checkpoint: str,
+    apply: Callable[[DataFrame, str], None],
+    every: timedelta | None = None,
+    tables: Sequence[PublishedTable] = (),
 ) -> StreamingQuery:
     """Call ``apply`` with each batch's new or updated rows and a name for the batch.
 
     After a stop, the last batch is given again under the same name. ``apply`` must either come to the same
     result the second time, or store the name with its load and skip a batch that it has already loaded.
+    The ``tables`` that it writes are compacted at intervals, so that reading them does not slow down for ever.
     """
+
+    def run(rows: DataFrame, number: int) -> None:
+        apply(rows, f"{checkpoint}#{number}")
+        if (number + 1) % COMPACT_EVERY_BATCHES == 0:
+            for table in tables:
+                table.compact()
+
     trigger = {"processingTime": f"{every.total_seconds():.0f} seconds"} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .foreachBatch(lambda rows, number: apply(rows, f"{checkpoint}#{number}"))
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger).foreachBatch(run).start()

@@ -37,6 +37,7 @@ def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     target, sources = scratch_table(spark, "profile"), profile_sources(spark, data_dir)
     stream = vehicles.maintain_profile(_changes(spark, data_dir), sources, target, PROFILE, _checkpoint(spark))
     stream.awaitTermination()
+    vehicles.require_no_quarantine(target)
     return with_null_count(target.read()).select(
         "entity_id",
         "updated_at_entity",

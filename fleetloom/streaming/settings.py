@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetloom.config import DEFAULT_THRESHOLD
 from fleetloom.functions.times import MICROS_PER_SECOND, set_epoch, slot_number
 from fleetloom.operators.joins import with_keys_in
+from fleetloom.operators.ranges import KeyRanges
 from fleetloom.operators.temporal import events_within
 from fleetloom.plans.changes.merge import is_delete
 from fleetloom.plans.profiles.links import DEVICE
@@ -39,7 +40,7 @@ def maintain_thresholds(
         )
         target.upsert(current, ["uniqueid"])
 
-    return apply_batches(winners, checkpoint, apply, every)
+    return apply_batches(winners, checkpoint, apply, every, [target])
 
 
 def monitor_writes(
@@ -63,7 +64,7 @@ def monitor_writes(
     )
     bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
     flat = windows.select(*bounds, *windows.columns[1:])
-    return apply_batches(flat, checkpoint, lambda batch, _name: target.upsert(batch, ["window_start"]), every)
+    return apply_batches(flat, checkpoint, lambda batch, _: target.upsert(batch, ["window_start"]), every, [target])
 
 
 def maintain_sessions(
@@ -76,9 +77,11 @@ def maintain_sessions(
     """Keep each device's tuning sessions: runs of edits with no pause longer than ``gap``.
 
     Edits in one slot of that length always share a session, so a batch is reduced to slots before it meets
-    the stored sessions. That bounds the work for one device by the calendar, however often it is edited.
+    the stored sessions. That bounds the work for one device by the time that the batch covers, however often it
+    is edited. Only the sessions of that time are read, and only those that a new edit joins are replaced.
     """
-    seconds = int(gap.total_seconds())
+    seconds, key = int(gap.total_seconds()), ["uniqueid", "first_edit_at"]
+    target.order_by = "first_edit_at"
 
     def apply(batch: DataFrame, name: str) -> None:
         if target.has_batch(name):
@@ -88,28 +91,32 @@ def maintain_sessions(
             F.max("updated_at").alias("last_edit_at"),
             F.count("*").alias("edits"),
         )
-        with materialized(target.spark, slots.drop("slot"), "slots") as spans:
+        with materialized(target.spark, slots, "slots") as spans:
             if target.exists():
-                spans = spans.unionByName(with_keys_in(target.read(), spans, ["uniqueid"], hot_keys=()))
-            target.upsert(_join_spans(spans, seconds), ["uniqueid"], batch=name)
-
-    return apply_batches(settings.select("uniqueid", "updated_at").dropna(), checkpoint, apply, every)
-
-
-def _join_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
+                times = KeyRanges(spans, "first_edit_at", before=gap, after=2 * gap)
+                nearby = times.narrow(target.read(), "first_edit_at", "last_edit_at")
+                spans = spans.unionByName(with_keys_in(nearby, spans, ["uniqueid"], ()), allowMissingColumns=True)
+            with materialized(target.spark, _in_growing_sessions(spans, seconds), "spans") as parts:
+                sessions = parts.groupBy("uniqueid", "session").agg(
+                    F.min("first_edit_at").alias("first_edit_at"),
+                    F.max("last_edit_at").alias("last_edit_at"),
+                    F.sum("edits").alias("edits"),
+                )
+                target.upsert(sessions.drop("session"), key, touched=parts, batch=name)
+
+    return apply_batches(settings.select("uniqueid", "updated_at").dropna(), checkpoint, apply, every, [target])
+
+
+def _in_growing_sessions(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """Number each device's spans by ``session``, and keep the sessions with a new span, which has a ``slot``."""
     in_order = Window.partitionBy("uniqueid").orderBy("first_edit_at")
     quiet_since = F.max("last_edit_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("first_edit_at") - F.unix_micros(quiet_since)
     return (
         spans.withColumn("starts", pause > gap_seconds * MICROS_PER_SECOND)
         .withColumn("session", F.count_if("starts").over(in_order))
-        .groupBy("uniqueid", "session")
-        .agg(
-            F.min("first_edit_at").alias("first_edit_at"),
-            F.max("last_edit_at").alias("last_edit_at"),
-            F.sum("edits").alias("edits"),
-        )
-        .drop("session")
+        .withColumn("new_spans", F.count("slot").over(Window.partitionBy("uniqueid", "session")))
+        .where(F.col("new_spans") > 0)
     )
 
 
@@ -126,7 +133,9 @@ def match_edits_to_settings(
 
     ``writes`` remembers when each device's settings were written. A stream-to-stream join would need a
     watermark to report unmatched edits, and would pair every edit of a busy device with each of its writes.
+    Of both tables, a batch reads only the times within reach of its own.
     """
+    matches.order_by = writes.order_by = "changed_at"
     edits = changes.where(~is_delete() & is_activated()).select(
         "change_id", "entity_id", DEVICE, F.timestamp_seconds(set_epoch("updated_at")).alias("changed_at")
     )
@@ -142,13 +151,15 @@ def match_edits_to_settings(
                 writes.append(new_writes, batch=name)
             due = arrived.where(F.isnotnull("change_id")).drop("events")
             if matches.exists():
-                due = due.unionByName(_in_slots(matches.read().select(*due.columns), new_writes, slot, -1)).distinct()
+                earlier = KeyRanges(new_writes, "changed_at", before=within).narrow(matches.read().select(*due.columns))
+                due = due.unionByName(_in_slots(earlier, new_writes, slot, -1)).distinct()
             with materialized(matches.spark, due, "edits") as due:
-                found = events_within(due, _in_slots(writes.read(), due, slot, 1), [DEVICE], "changed_at", within)
+                later = KeyRanges(due, "changed_at", after=within).narrow(writes.read())
+                found = events_within(due, _in_slots(later, due, slot, 1), [DEVICE], "changed_at", within)
                 named = found.withColumnsRenamed({"events": "matches", "first_event_at": "first_settings_at"})
                 matches.upsert(named, ["change_id"])
 
-    return apply_batches(both, checkpoint, apply, every)
+    return apply_batches(both, checkpoint, apply, every, [matches, writes])
 
 
 def _in_slots(rows: DataFrame, others: DataFrame, slot: Column, neighbour: int) -> DataFrame:

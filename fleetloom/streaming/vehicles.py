@@ -1,5 +1,6 @@
 """Tables kept current from the feed of vehicle changes."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,22 +9,25 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
 from fleetloom.config import ProfileConfig
+from fleetloom.errors import SourceError
 from fleetloom.functions.times import utc_day
-from fleetloom.operators.joins import with_keys_in
+from fleetloom.operators.joins import with_keys_in, without_keys_in
 from fleetloom.operators.ordered import OrderedGroups, previous
+from fleetloom.operators.ranges import KeyRanges, clustered
 from fleetloom.operators.ranking import latest_per_key
 from fleetloom.plans.changes.merge import is_delete, newest_changes
-from fleetloom.plans.profiles.build import Dimensions, profile_rows
+from fleetloom.plans.profiles.build import Dimensions, hot_links, profile_rows, vehicle_faults
 from fleetloom.plans.profiles.layout import needed_columns
-from fleetloom.plans.profiles.refresh import replace_vehicles
 from fleetloom.plans.vehicles import is_activated
 from fleetloom.sinks.archive import Archive
 from fleetloom.sinks.published import PublishedTable
 from fleetloom.sources.catalog import Tables
 from fleetloom.sources.schemas import ENTITY_CHANGES
-from fleetloom.storage import materialized
+from fleetloom.storage import materialize, materialized
 from fleetloom.streaming.batches import apply_batches
 
+log = logging.getLogger(__name__)
+
 
 def change_archive(spark: SparkSession, path: str) -> Archive:
     """Landed changes, with one folder per UTC day of ``extracted_at``."""
@@ -58,19 +62,43 @@ def maintain_profile(
     """Keep a profile current by rebuilding the vehicles that each batch touches; build it first if it is absent.
 
     The stream's state is the deciding change of each vehicle, so a late, older change only rebuilds the
-    same rows. The other sources are read as they are when the stream starts.
+    same rows. The other sources are prepared once, as they are when the stream starts.
+
+    A vehicle with a value that would stop a refresh has no rows, and is listed in :func:`profile_quarantine`,
+    until a higher change mends or deletes it.
     """
-    dimensions = Dimensions.of(sources, config).with_stored_thresholds()
+    dimensions, quarantine = Dimensions.of(sources, config).stored(), profile_quarantine(target)
+
+    def rebuild(vehicles: DataFrame, touched: DataFrame, dimensions: Dimensions) -> None:
+        hot = hot_links(vehicles)
+        with materialized(target.spark, vehicle_faults(vehicles, dimensions, config, hot), "faults") as faulty:
+            if count := faulty.count():
+                log.warning("%d vehicles with faulty values were put into %s", count, quarantine.path)
+                vehicles = without_keys_in(vehicles, faulty, ["entity_id"])
+            quarantine.upsert(faulty, ["entity_id"], touched)
+            target.upsert(profile_rows(vehicles, dimensions, config, hot=hot), ["entity_id"], touched)
+
+    def apply(batch: DataFrame, _name: str) -> None:
+        with materialized(target.spark, batch.select("change.*"), "touched") as touched:
+            rebuild(touched.where(~is_delete()), touched, dimensions.near(touched))
+
     if not target.exists():
-        target.replace(profile_rows(sources["entities"], dimensions, config))
+        rebuild(sources["entities"], sources["entities"], dimensions)
     change = F.struct("op", *needed_columns("entities"))
     deciding = changes.groupBy("entity_id").agg(F.max_by(change, "change_id").alias("change"))
+    return apply_batches(deciding, checkpoint, apply, every, [target, quarantine])
 
-    def apply(batch: DataFrame, _name: str) -> None:
-        with materialized(target.spark, batch.select("change.*"), "touched") as touched:
-            replace_vehicles(target, touched, dimensions, config, now=None)
 
-    return apply_batches(deciding, checkpoint, apply, every)
+def profile_quarantine(target: PublishedTable) -> PublishedTable:
+    """``entity_id`` and ``faults`` of the vehicles that :func:`maintain_profile` is holding out of ``target``."""
+    return PublishedTable(target.spark, f"{target.path}/quarantine")
+
+
+def require_no_quarantine(target: PublishedTable) -> None:
+    """Raise if the profile lacks a vehicle because its deciding change is still faulty."""
+    quarantine = profile_quarantine(target)
+    if quarantine.exists() and (example := quarantine.read().first()):
+        raise SourceError(f"Vehicle {example.entity_id} has a faulty {example.faults}; see {quarantine.path} for all")
 
 
 def track_status(
@@ -79,25 +107,33 @@ def track_status(
     """Store each change with the status that its vehicle had before it, and whether it ``is_transition``.
 
     Changes that leave the status alone are stored too, because a late arrival can make them a transition.
-    A batch writes its own changes and the stored ones whose verdict it alters. Deletes are ignored.
+    A batch reads only the ranges of its own vehicle ids, and writes its own changes and the stored ones whose
+    verdict it alters. Deletes are ignored.
     """
     facts = ["change_id", "entity_id", "client_login_id", "to_status"]
     edits = changes.where(~is_delete()).withColumnRenamed("status", "to_status").select(*facts)
-    extracted = vehicles.select("entity_id", F.col("status").alias("to_status"))
+    fleet = _stored_by_id(vehicles.select("entity_id", F.col("status").alias("to_status")))
     verdict = F.struct("from_status", "is_transition")
+    steps.order_by = "entity_id"
 
     def apply(batch: DataFrame, _name: str) -> None:
         with materialized(steps.spark, batch.distinct(), "edits") as arrived:
+            ids = KeyRanges(arrived, "entity_id")
+            extracted = ids.narrow(fleet)
             if not steps.exists():
                 steps.replace(_with_status_before(arrived, extracted))
                 return
-            stored = with_keys_in(steps.read(), arrived, ["entity_id"]).select(*facts, verdict.alias("stored"))
-            both = stored.unionByName(arrived, allowMissingColumns=True)
+            stored = with_keys_in(ids.narrow(steps.read()), arrived, ["entity_id"])
+            both = stored.select(*facts, verdict.alias("stored")).unionByName(arrived, allowMissingColumns=True)
             with materialized(steps.spark, latest_per_key(both, ["change_id"], [F.desc("stored")]), "edits") as known:
                 altered = _with_status_before(known, extracted).where(~verdict.eqNullSafe(F.col("stored")))
                 steps.upsert(altered.drop("stored"), ["change_id"])
 
-    return apply_batches(edits, checkpoint, apply, every)
+    return apply_batches(edits, checkpoint, apply, every, [steps])
+
+
+def _stored_by_id(vehicles: DataFrame) -> DataFrame:
+    return materialize(clustered(vehicles, "entity_id"), "vehicles")
 
 
 def _with_status_before(edits: DataFrame, extracted: DataFrame) -> DataFrame:
@@ -132,9 +168,10 @@ def maintain_client_counts(
     """Keep each client's ``vehicles`` and ``activated`` current, starting from the extracted vehicles.
 
     ``applied`` remembers the deciding change of each vehicle, so that a batch can count a vehicle out of its
-    old state and into its new one instead of recounting the fleet.
+    old state and into its new one instead of recounting the fleet. It reads only the ranges of its own ids.
     """
-    extracted = vehicles.select("entity_id", "client_login_id", "status")
+    extracted = _stored_by_id(vehicles.select("entity_id", "client_login_id", "status"))
+    counts.order_by, applied.order_by = "client_login_id", "entity_id"
     if not counts.exists():
         counts.replace(_client_totals(extracted.withColumn("step", F.lit(1))))
 
@@ -149,14 +186,15 @@ def maintain_client_counts(
                 _shift_counts(counts, moves, name)
             applied.upsert(moves.select("entity_id", "after.*"), ["entity_id"])
 
-    return apply_batches(changes.select("change_id", "op", *extracted.columns), checkpoint, apply, every)
+    feed = changes.select("change_id", "op", *extracted.columns)
+    return apply_batches(feed, checkpoint, apply, every, [counts, applied])
 
 
 def _moves(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """The state ``before`` and ``after`` of each vehicle for which a higher change has arrived."""
     state = F.struct("change_id", "op", "client_login_id", "status")
     return (
-        with_keys_in(known, arrived, ["entity_id"], hot_keys=())
+        with_keys_in(KeyRanges(arrived, "entity_id").narrow(known), arrived, ["entity_id"], hot_keys=())
         .unionByName(arrived.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
         .groupBy("entity_id")
         .agg(F.max(F.when(F.isnull("is_new"), state)).alias("before"), F.max(state).alias("after"))
@@ -168,8 +206,9 @@ def _shift_counts(counts: PublishedTable, moves: DataFrame, batch: str) -> None:
     leaving = moves.where(F.isnotnull("before")).select("before.*", F.lit(-1).alias("step"))
     entering = moves.select("after.*", F.lit(1).alias("step"))
     shifts = _client_totals(leaving.unionByName(entering).where(~is_delete()))
+    nearby = KeyRanges(shifts, "client_login_id").narrow(counts.read())
     updated = (
-        with_keys_in(counts.read(), shifts, ["client_login_id"], hot_keys=())
+        with_keys_in(nearby, shifts, ["client_login_id"], hot_keys=())
         .unionByName(shifts)
         .groupBy("client_login_id")
         .agg(F.sum("vehicles").alias("vehicles"), F.sum("activated").alias("activated"))
