@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetloom.functions.logic import ColumnOrName, all_of, as_column
 from fleetloom.operators.ranking import sortable_keys
 from fleetloom.operators.skew import has_label, hot_labels, split_ways
+from fleetloom.storage import materialize
 
 # Up to this many slice summaries are broadcast. More are joined by a shuffle.
 MAX_BROADCAST_SLICES = 100_000
@@ -117,6 +118,10 @@ class OrderedGroups:
         cuts = positions.approxQuantile("position", [i / ways for i in range(1, ways)], 0.25 / ways)
         return replace(groups, cuts=tuple(sorted({cut for cut in cuts if abs(cut) < _INFINITY})))
 
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """Store costly ``rows``, such as the result of another scan, if a scan would compute them twice."""
+        return materialize(rows, "scanned") if self.cuts else rows
+
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
         keys = sortable_keys(rows, self.keys)

@@ -30,8 +30,9 @@ def version_history(vehicles: DataFrame, changes: DataFrame, tracked: Sequence[s
         ~F.col("state").eqNullSafe(F.col("before.state"))
     )
     opens = F.isnotnull("state")
+    earlier = sum_before(opens.cast("int"))
     return (
-        timelines.scan(turns, to_change_id=following("change_id"), earlier=sum_before(opens.cast("int")))
+        timelines.scan(timelines.settled(turns), to_change_id=following("change_id"), earlier=earlier)
         .where(opens)
         .select(
             "entity_id",

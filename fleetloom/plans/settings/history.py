@@ -1,13 +1,13 @@
 """Questions that need the whole settings history, not just each device's current version."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.config import DEFAULT_THRESHOLD
 from fleetloom.functions.json_values import marked_members, marked_type, unmarked
 from fleetloom.functions.times import epoch_to_timestamp
 from fleetloom.operators.cleaning import fill_default
-from fleetloom.operators.joins import lookup
+from fleetloom.operators.joins import lookup, with_keys_in
 from fleetloom.operators.ordered import OrderedGroups, following, previous, sum_after
 from fleetloom.operators.ranking import sortable_keys
 from fleetloom.operators.temporal import last_event_before
@@ -18,21 +18,36 @@ _MOMENT = ["uniqueid", "updated_at"]
 
 
 def threshold_timeline(settings: DataFrame, default: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """The threshold that took effect on each device at each ``updated_at``; the default where it is unusable."""
-    moments = settings.dropna(subset=_MOMENT).groupBy(*sortable_keys(settings, _MOMENT))
-    versions = moments.agg(winning_version()["algo_params"].alias("algo_params"))
-    timeline = with_threshold(versions).select(*_MOMENT, "overall_threshold")
-    return fill_default(timeline, {"overall_threshold": default})
+    """The threshold that took effect on each device at each ``updated_at``; the default where it is unusable.
+
+    Versions are parsed where they lie, so only numbers are shuffled. Their text is the last tie-break, and is
+    fetched just for the moments at which tied versions disagree. The result is stored.
+    """
+
+    def parsed(versions: DataFrame) -> DataFrame:
+        return fill_default(with_threshold(versions), {"overall_threshold": default})
+
+    def least_among_first_created(value: Column) -> Column:
+        return F.min(F.struct(F.isnull("created_at"), "created_at", value.alias("value")))["value"]
+
+    dated, threshold = settings.dropna(subset=_MOMENT), F.col("overall_threshold")
+    lowest, highest = least_among_first_created(threshold), -least_among_first_created(-threshold)
+    moments = parsed(dated).groupBy(*sortable_keys(settings, _MOMENT))
+    moments = moments.agg(F.when(lowest == highest, lowest).alias("overall_threshold"))
+    moments = materialize(moments.select(*_MOMENT, threshold), "thresholds")
+    tied = with_keys_in(dated, moments.where(threshold.isNull()), _MOMENT).groupBy(*_MOMENT)
+    decided = parsed(tied.agg(winning_version()["algo_params"].alias("algo_params"))).select(*_MOMENT, threshold)
+    return moments.where(threshold.isNotNull()).unionByName(materialize(decided, "ties"))
 
 
 def validity_periods(settings: DataFrame, default: float = DEFAULT_THRESHOLD) -> DataFrame:
     """One row per device and stretch of time during which its threshold stayed the same."""
-    timeline = materialize(threshold_timeline(settings, default), "thresholds")
+    timeline = threshold_timeline(settings, default)
     devices = OrderedGroups.of(timeline, ["uniqueid"], ["updated_at"])
     starts = devices.scan(timeline, before=previous("overall_threshold"), later=sum_after(F.lit(1))).where(
         ~F.col("overall_threshold").eqNullSafe(F.col("before"))
     )
-    return devices.scan(starts, next_start=following(F.struct("updated_at", "later"))).select(
+    return devices.scan(devices.settled(starts), next_start=following(F.struct("updated_at", "later"))).select(
         "uniqueid",
         F.col("updated_at").alias("valid_from"),
         F.col("next_start.updated_at").alias("valid_to"),
@@ -53,7 +68,7 @@ def thresholds_at_edits(changes: DataFrame, settings: DataFrame, default: float
     edits = last_event_before(edits, saves, ["uniqueid"], "changed_at").withColumnRenamed("last_event_at", "updated_at")
     edits = materialize(edits.distinct(), "edits")
     # The search reads only times. Documents are fetched and parsed just for the versions that it found.
-    in_force = lookup(settings, edits.select(*_MOMENT).distinct(), _MOMENT, "inner")
+    in_force = materialize(lookup(settings, edits.select(*_MOMENT).distinct(), _MOMENT, "inner"), "versions")
     return lookup(edits, threshold_timeline(in_force, default), _MOMENT).select(
         "change_id",
         "entity_id",

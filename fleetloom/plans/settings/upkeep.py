@@ -40,13 +40,13 @@ def compact_history(settings: DataFrame, history: PublishedTable, archive: Archi
     loses nothing and ``settings`` may be the history table itself. Returns per device the ``kept_rows``
     and ``archived_rows`` now stored, and the ``dropped_repeats``.
     """
-    counted = materialize(settings.groupBy(*_COLUMNS).agg((F.count("*") - 1).alias("repeats")), "settings")
-    versions = counted.drop("repeats")
+    counted = settings.groupBy(*_COLUMNS).agg((F.count("*") - 1).alias("repeats"))
+    counted = materialize(counted.withColumn("version_no", F.monotonically_increasing_id()), "settings")
     recent = F.coalesce(F.col("updated_at") >= instant(cutoff), F.lit(False))
-    old_winners = materialize(current_settings(versions).where(~recent), "winners")
-    superseded = without_keys_in(versions.where(~recent), old_winners, _COLUMNS)
+    old_winners = materialize(current_settings(counted).where(~recent), "winners")
+    superseded = without_keys_in(counted.where(~recent), old_winners, ["version_no"]).select(*_COLUMNS)
     archive.add_missing(superseded.withColumn(archive.partition_by, month_start("updated_at")))
-    history.replace(versions.where(recent).unionByName(old_winners))
+    history.replace(counted.where(recent).unionByName(old_winners).select(*_COLUMNS))
 
     tallies = {
         "kept_rows": history.read().select("uniqueid", F.lit(1).alias("rows")),

@@ -3,11 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fleetloom.plans.calibrations.queries import calibration_tanks_flatten
+from fleetloom.plans.changes.queries import entity_change_merge
 from fleetloom.plans.makers.queries import maker_canonical_names, maker_token_frequencies
 from fleetloom.plans.profiles.queries import partner_profile
-from fleetloom.plans.settings.queries import approx_threshold_quantiles, latest_device_threshold, settings_key_census
+from fleetloom.plans.settings.queries import (
+    approx_threshold_quantiles,
+    latest_device_threshold,
+    settings_history_compaction,
+    settings_key_census,
+    threshold_validity_periods,
+)
 from fleetloom.plans.steps.queries import device_thresholds
 from tests.support import LARGE_INPUT_SETTINGS, physical_plan, session_settings
 
@@ -28,6 +36,35 @@ def profile_plan(plan_of):
     return plan_of(partner_profile)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of everything that gets stored."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def recording(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def test_validity_periods_shuffle_numbers_rather_than_json(plan_of, written_plans):
+    result = plan_of(threshold_validity_periods)
+    above_the_parse, _ = written_plans[0].split("from_json(")
+    assert "Exchange" in above_the_parse and "algo_params" not in above_the_parse + result
+
+
+def test_superseded_settings_are_found_without_joining_on_json(plan_of, written_plans):
+    plan_of(settings_history_compaction)
+    joins = re.findall(r"Join [^\n]*", "\n".join(written_plans))
+    assert joins and not any("algo_params" in join for join in joins)
+
+
+def test_a_merged_table_is_read_by_a_plain_scan(plan_of):
+    assert not re.search("Join|Exchange", plan_of(entity_change_merge))
+
+
 def test_the_profile_needs_no_python_nested_loop_or_forced_broadcast(profile_plan):
     assert not re.search("Python|Pandas|NestedLoop|Cartesian|Broadcast|SinglePartition", profile_plan)
 
