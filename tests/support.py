@@ -80,9 +80,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> Non
     """Same column names, order and types, and the same rows with their repeats."""
     actual, expected = _plain(result.toArrow()), _plain(run_sql(data_dir, sql))
     assert actual.schema == expected.schema, f"{actual.schema} != {expected.schema}"
-    actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
+    assert_rows(_sorted_rows(actual), _sorted_rows(expected))
+
+
+def assert_rows(actual_rows: Sequence[tuple], expected_rows: Sequence[tuple]) -> None:
+    """The same rows in the same order, up to rounding."""
     for got, wanted in zip(actual_rows, expected_rows):
-        assert all(map(_same, got, wanted)), f"{got} != {wanted}"
+        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows instead of {len(expected_rows)}"
 
 

@@ -1,4 +1,4 @@
-"""Every query with an exact result must agree with its SQL, on realistic, awkward and empty tables."""
+"""Every query with an exact result must agree with its SQL, on realistic, odd, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,10 +11,11 @@ from tests.awkward import awkward_tables
 from tests.exact_queries import EXACT_QUERIES
 from tests.support import LARGE_INPUT_SETTINGS, assert_matches_sql, session_settings, write_extracts
 
+GIVEN_FOLDERS = {"realistic": "sf0.01", "odd": "odd"}
 BLOCKED_WHEN_EMPTY = {profile_full_refresh, profile_publish_by_partner, refresh_row_counts}
 
 
-@pytest.fixture(scope="module", params=["realistic", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["realistic", "odd", "awkward", "empty"])
 def tables(request):
     return request.param
 
@@ -22,8 +23,10 @@ def tables(request):
 @pytest.fixture(scope="module")
 def comparisons(tables, request, spark, data_root, tmp_path_factory):
     """The pending comparison of each selected query. They run side by side, since each keeps about one core busy."""
-    if tables == "realistic":
-        data_dir = str(data_root / "sf0.01")
+    if tables == "odd" and not (data_root / "odd").is_dir():
+        pytest.skip("The test data has no folder of odd tables")
+    if tables in GIVEN_FOLDERS:
+        data_dir = str(data_root / GIVEN_FOLDERS[tables])
     else:
         data_dir = write_extracts(tmp_path_factory.mktemp(tables), **(awkward_tables(1) if tables == "awkward" else {}))
 
