@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetloom.concurrency import for_each
 from fleetloom.plans.defaults import PARTNER_ID, PROFILE, RUN_TIME, copied_log, scratch_table
 from fleetloom.plans.extraction.extracts import extract_edited, extracted_edits, key_audit
+from fleetloom.plans.extraction.purge import PURGED_TABLES, purge_closed_accounts
 from fleetloom.plans.profiles.layout import LINK_KEYS, profile_catalog
 from fleetloom.sources.catalog import read_extract, scan_query, stage_sources
 from fleetloom.sources.parquet import ParquetFolder
@@ -33,3 +35,10 @@ def entity_incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     target, log = scratch_table(spark, "edited"), copied_log(spark, data_dir)
     extract_edited(read_extract(spark, data_dir, "entities"), "entities", target, log, PROFILE.job_name, RUN_TIME)
     return extracted_edits(target.read(), "entity_id")
+
+
+def closed_account_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase closed accounts and all that only they use from stored copies of the extracts, and tally the result."""
+    copies = {name: scratch_table(spark, name) for name in PURGED_TABLES}
+    for_each(spark, copies, lambda name: copies[name].replace(read_extract(spark, data_dir, name)))
+    return purge_closed_accounts(copies)

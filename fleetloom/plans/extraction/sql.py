@@ -39,3 +39,34 @@ VEHICLES_EDITED_SINCE_CHECKPOINT = f"""
     )
     WHERE coalesce(edited >= date_trunc('second', since), true)
 """
+
+# Per purged table: which rows are erased, and the column of a kept row that may name a closed account.
+_PURGES = {
+    "client_details": ("login_id IN (FROM closed)", "reseller_login_id"),
+    "entities": ("client_login_id IN (FROM closed)", "NULL"),
+    "fuel_calibration_detail": ("vehicle_id IN (SELECT entity_id FROM vehicles WHERE erased)", "client_login_id"),
+    "sim_details": ("id IN (FROM sims)", "owner_login_id"),
+    "device_details": ("unique_device_id IN (FROM devices)", "owner_login_id"),
+    "vehicle_algo_details": ("uniqueid IN (FROM devices)", "NULL"),
+}
+
+PURGE_TALLIES = """
+    WITH closed AS (
+        SELECT login_id FROM client_details WHERE login_id IS NOT NULL
+        EXCEPT SELECT login_id FROM client_details WHERE status IS DISTINCT FROM 0),
+    vehicles AS (SELECT *, (client_login_id IN (FROM closed)) IS TRUE AS erased FROM entities),
+    sims AS (
+        SELECT unnest([sim_id, sim_id2]) FROM vehicles WHERE erased
+        EXCEPT SELECT unnest([sim_id, sim_id2]) FROM vehicles WHERE NOT erased),
+    devices AS (
+        SELECT device_unique_id_fk FROM vehicles WHERE erased
+        EXCEPT SELECT device_unique_id_fk FROM vehicles WHERE NOT erased)
+""" + " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, count(*) FILTER (erased) AS erased_rows, count(*) FILTER (NOT erased) AS kept_rows,
+           count(*) FILTER (NOT erased AND linked) AS unlinked_rows,
+           count(DISTINCT {_LINK_KEYS[table]}) FILTER (NOT erased) AS kept_keys
+    FROM (SELECT *, ({erased}) IS TRUE AS erased, {account} IN (FROM closed) AS linked FROM {table})
+    """
+    for table, (erased, account) in _PURGES.items()
+)

@@ -43,6 +43,7 @@ EXACT_QUERIES = {
     extraction.source_extract_staging: extraction_sql.STAGED_KEY_AUDIT,
     extraction.source_query_extract: extraction_sql.CLIENTS_OF_PARTNER,
     extraction.entity_incremental_extract: extraction_sql.VEHICLES_EDITED_SINCE_CHECKPOINT,
+    extraction.closed_account_purge: extraction_sql.PURGE_TALLIES,
     cleaning.entity_null_scrub: cleaning_sql.SCRUBBED_VEHICLES,
     cleaning.entity_local_times: cleaning_sql.VEHICLE_LOCAL_TIMES,
     cleaning.registration_date_parse: cleaning_sql.REGISTRATION_TIMES,
