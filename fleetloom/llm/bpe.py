@@ -109,7 +109,7 @@ def _sufficient_lookahead(merges: list[tuple[int, int, int]], lengths: list[int]
 def _require_plain_byte_level(file: dict) -> None:
     model, splitter = file["model"], file["pre_tokenizer"] or {}
     options = [file["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
-    options += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
+    options += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
     options += [token[name] for token in file["added_tokens"] for name in ("single_word", "lstrip", "rstrip")]
     if (model["type"], splitter.get("type")) != ("BPE", "ByteLevel") or any(options):
         raise ConfigError("Only byte-level BPE with the standard split pattern and no normaliser is supported.")
@@ -156,7 +156,8 @@ class StreamingEncoder:
         emitted = ends[n_stable]
         breaks[: emitted + 1] = borders[: emitted + 1]
         forgotten = max(0, emitted - self._margin)
-        self._data, self._breaks, self._emitted = data[forgotten:].copy(), breaks[forgotten:].copy(), emitted - forgotten
+        self._data, self._breaks = data[forgotten:].copy(), breaks[forgotten:].copy()
+        self._emitted = emitted - forgotten
         return ids[: len(ids) - n_in_last + n_stable]
 
     def _reset(self) -> None:

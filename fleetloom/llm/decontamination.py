@@ -126,7 +126,8 @@ def walks_needed(window: int, settings: MatchSettings) -> int:
     starts, n_walks = np.arange(_TRIALS) * 2 * length, 1
     while n_walks <= _MOST_WALKS:
         batches = zip(*[_keys(each.ravel(), starts, window, n_walks) for each in (originals, copies)], strict=True)
-        if sum((ours == theirs).any(axis=1).sum() for (_, ours), (_, theirs) in batches) >= settings.target_recall * _TRIALS:
+        found = sum((ours == theirs).any(axis=1).sum() for (_, ours), (_, theirs) in batches)
+        if found >= settings.target_recall * _TRIALS:
             return n_walks
         n_walks = math.ceil(1.5 * n_walks)
     raise ConfigError(f"{_MOST_WALKS} walks do not reach the target recall of {settings}.")

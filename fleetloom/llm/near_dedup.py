@@ -190,10 +190,11 @@ def _shingle_sets(similarity: Similarity, batches: Iterator[pa.RecordBatch]) ->
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     multipliers = odd_numbers(1, similarity.half_keys, similarity.half_key_hashes)
+    factors = multipliers.astype(np.uint32).ravel()
     for text_ids, shingles, offsets in _shingled(batches, similarity.shingle_words):
         # Multiplying by an odd number permutes the odd numbers, and the shingles are random already.
         values = shingles.astype(np.uint32) | np.uint32(1)
-        minhashes = [np.minimum.reduceat(values * factor, offsets[:-1]) for factor in multipliers.astype(np.uint32).flat]
+        minhashes = [np.minimum.reduceat(values * factor, offsets[:-1]) for factor in factors]
         tagged = np.transpose(minhashes).reshape(-1, *multipliers.shape) + multipliers
         half_keys = mix(tagged).sum(axis=2).view(np.int64)
         rows = np.arange(len(text_ids) + 1) * similarity.half_keys

@@ -9,9 +9,8 @@ from fleetloom.llm.arrays import Texts, first_occurrences, gram_hashes, offsets_
 
 # Each punctuation mark is a kind of character by itself. Bytes outside these are the last kind.
 _CHARACTER_KINDS = (*string.punctuation, string.digits, string.ascii_uppercase, string.ascii_lowercase, " ", "\n")
-_KIND_OF_BYTE = np.array(
-    [next((n for n, kind in enumerate(_CHARACTER_KINDS) if chr(byte) in kind), len(_CHARACTER_KINDS)) for byte in range(256)]
-)
+_KIND_OF_CHARACTER = {character: n for n, kind in enumerate(_CHARACTER_KINDS) for character in kind}
+_KIND_OF_BYTE = np.array([_KIND_OF_CHARACTER.get(chr(byte), len(_CHARACTER_KINDS)) for byte in range(256)])
 _N_KINDS, _N_WORD_LENGTHS, _N_WORD_BUCKETS, _N_REPETITIONS = len(_CHARACTER_KINDS) + 1, 16, 32, 3
 
 N_FEATURES = _N_KINDS + _N_WORD_LENGTHS + _N_WORD_BUCKETS + 2 * _N_REPETITIONS + 1

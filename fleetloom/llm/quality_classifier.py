@@ -62,7 +62,8 @@ def train_quality_classifier(
     order = F.xxhash64("doc_id"), "doc_id"
     labels = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.avg("label").alias("label"))
     sample = F.broadcast(labels.orderBy(*order).limit(settings.max_documents))
-    labelled = docs.select(*id_and_text()).join(sample, "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    labelled = docs.select(*id_and_text()).join(sample, "doc_id")
+    labelled = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     schema = "doc_id long, label double, n_passages long, features array<float>"
     with Workspace(docs.sparkSession, "passages") as work:
         bags = work.store(map_batches(labelled, partial(_encode_bags, settings.passage_words), schema))
@@ -106,8 +107,8 @@ class Attention:
         d_energy = d_pooled * ((encoded - self._pooled[self._bag]) @ weights["output"])
         d_gated = np.outer(d_energy, weights["attention"])
         d_content, d_gate = d_gated * gate * (1 - content**2), d_gated * content * gate * (1 - gate)
-        d_encoded = np.outer(d_pooled, weights["output"]) + d_content @ weights["content"].T + d_gate @ weights["gate"].T
-        d_encoded *= 1 - encoded**2
+        through_attention = d_content @ weights["content"].T + d_gate @ weights["gate"].T
+        d_encoded = (np.outer(d_pooled, weights["output"]) + through_attention) * (1 - encoded**2)
         return {
             "encoder": self._features.T @ d_encoded,
             "encoder_bias": d_encoded.sum(axis=0),
@@ -122,16 +123,17 @@ class Attention:
 def fit_weights(features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, settings: AttentionSettings) -> Weights:
     """Adam over random batches of bags, with a rate that falls to zero."""
     rng, hidden, units = np.random.default_rng(0), settings.hidden_units, settings.attention_units
-    shapes = {"encoder": (N_FEATURES, hidden), "content": (hidden, units), "gate": (hidden, units), "attention": (units,)}
+    shapes = {"encoder": (N_FEATURES, hidden), "content": (hidden, units), "gate": (hidden, units)}
+    shapes["attention"] = (units,)
     weights = {name: rng.normal(0, shape[0] ** -0.5, shape) for name, shape in shapes.items()}
     weights |= {"encoder_bias": np.zeros(hidden), "output": np.zeros(hidden), "output_bias": np.zeros(1)}
     means, squares = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
     for step in range(1, settings.steps + 1 if len(labels) else 0):
         bags = rng.integers(len(labels), size=settings.documents_per_step)
         sizes = offsets[bags + 1] - offsets[bags]
-        gradients = Attention(weights, features[ranges(offsets[bags], sizes)], offsets_of(sizes)).gradients(labels[bags])
+        forward = Attention(weights, features[ranges(offsets[bags], sizes)], offsets_of(sizes))
         rate = settings.learning_rate * (1 - (step - 1) / settings.steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        for name, gradient in gradients.items():
+        for name, gradient in forward.gradients(labels[bags]).items():
             gradient += settings.weight_decay * weights[name]
             means[name] = 0.9 * means[name] + 0.1 * gradient
             squares[name] = 0.999 * squares[name] + 0.001 * gradient**2

@@ -41,7 +41,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, cache_dir: str | None = None
 ) -> DataFrame:
-    """The tokens in each document, and whether they overflow the context. Without ``cache_dir`` the cache starts empty."""
+    """The tokens in each document, and whether they overflow the context. By default the cache starts empty."""
     counter = TokenCounter.from_file(tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir))
     counted = count_tokens(_documents(spark, data_dir), counter, cache_dir or scratch_folder(spark, "token-cache"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))

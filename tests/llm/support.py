@@ -44,7 +44,8 @@ def odd_corpus(seed: int = 0) -> Rows:
     rng.shuffle(texts)
     rows = list(enumerate(texts))
     repeated = (1000, prose(rng, 80))
-    return rows + [repeated, repeated, (1000, f"{repeated[1]} more"), (None, f"{twice} y"), (None, None), (-5, original)]
+    rows += [repeated, repeated, (1000, f"{repeated[1]} more")]
+    return rows + [(None, f"{twice} y"), (None, None), (-5, original)]
 
 
 def documents(spark: SparkSession, rows: Rows, partitions: int = 3) -> DataFrame:

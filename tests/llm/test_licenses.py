@@ -22,14 +22,17 @@ from tests.llm.support import (
 def base_figures(doc_id, text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
     phrases = [(phrase.split(), label) for phrase, label in BASE_PHRASES.items()]
-    places = [(at, label) for phrase, label in phrases for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
+    places = [
+        (at, label) for phrase, label in phrases for at in range(len(words)) if words[at : at + len(phrase)] == phrase
+    ]
     starts, labels = [at for at, _ in places], sorted({label for _, label in places})
     return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
 
 def test_odd_rows_and_clashing_columns(spark, large_inputs):
     rng = random.Random(0)
-    pieces = ["CC", "cc-", "by", "BY ", "General Public\n", "license", "all_rights ", "RESERVED", "é", "😀", " ", ".", "\xa0"]
+    pieces = ["CC", "cc-", "by", "BY ", "General Public\n", "license", "all_rights ", "RESERVED"]
+    pieces += ["é", "😀", " ", ".", "\xa0"]
     rows = odd_corpus() + [(2000 + n, "".join(rng.choices(pieces, k=rng.randrange(60)))) for n in range(500)]
     found = scan_licenses(with_clashing_columns(documents(spark, rows)))
     figures = records(found, "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")

@@ -54,7 +54,8 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = odd_corpus()
     docs = with_clashing_columns(documents(spark, rows))
     odd_labels = [(n, n % 2) for n in range(80)] + [(1, 0), (1000, 1), (None, 1), (-5, None), (99999, 0)]
-    classifier = train_quality_classifier(docs, labels(spark, odd_labels), AttentionSettings(max_passages=100, steps=50))
+    settings = AttentionSettings(max_passages=100, steps=50)
+    classifier = train_quality_classifier(docs, labels(spark, odd_labels), settings)
     scored = records(score_quality(docs, classifier), "doc_id", "score", "attention")
     assert in_order((row[0],) for row in scored) == in_order((row[0],) for row in rows)
     assert all(0 <= score <= 1 and sum(shares) == pytest.approx(1, abs=1e-4) for _, score, shares in scored)

@@ -65,7 +65,8 @@ def sha256(text):
 
 
 def library_ids(name, texts):
-    return [encoding.ids for encoding in Tokenizer.from_file(str(queries.tokenizer_path(name))).encode_batch(list(texts))]
+    tokenizer = Tokenizer.from_file(str(queries.tokenizer_path(name)))
+    return [encoding.ids for encoding in tokenizer.encode_batch(list(texts))]
 
 
 @pytest.mark.parametrize("query", COLUMNS, ids=lambda query: query.__name__)

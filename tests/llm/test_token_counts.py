@@ -16,7 +16,7 @@ FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</s>"]
 
 def library_encoder(name):
     path = str(tokenizer_path(name))
-    return SentencePieceProcessor(model_file=path).encode if name.endswith(".model") else Tokenizer.from_file(path).encode
+    return (SentencePieceProcessor(model_file=path) if name.endswith(".model") else Tokenizer.from_file(path)).encode
 
 
 def counted(spark, rows, cache, name=COUNTING_TOKENIZER):
