@@ -79,8 +79,8 @@ def _without_words(labelled: DataFrame, noise: DataFrame) -> DataFrame:
     """Add ``phrase``: each description without the noise words. Descriptions of nothing but noise are left out."""
     words = labelled.select("*", F.posexplode(F.split("description", " ")).alias("place", "word"))
     marked = lookup(words, noise.select(F.col("phrase").alias("word"), F.lit(True).alias("is_noise")), "word")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    return marked.where(F.isnull("is_noise")).groupBy(*labelled.columns).agg(F.array_join(in_order, " ").alias("phrase"))
+    phrase = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ")
+    return marked.where(F.isnull("is_noise")).groupBy(*labelled.columns).agg(phrase.alias("phrase"))
 
 
 def _labelled_descriptions(vehicles: DataFrame, evidence: Evidence) -> DataFrame:

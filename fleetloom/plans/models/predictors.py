@@ -75,7 +75,7 @@ class SegmentModel(VehicleModel):
     def _in_cells(self, examples: DataFrame) -> DataFrame:
         doublings = F.log2("gross_vehicle_weight")
         banded = examples.withColumns({"weight_class": F.floor(2 * doublings), "weight_band": F.floor(8 * doublings)})
-        cells = [F.to_json(F.struct(F.lit(number).alias("kind"), *names)) for number, names in enumerate(_SEGMENT_CELLS)]
+        cells = [F.to_json(F.struct(F.lit(n).alias("kind"), *names)) for n, names in enumerate(_SEGMENT_CELLS)]
         return banded.withColumn("cell", F.explode(F.array(*cells)))
 
     def evaluate(self, scored: DataFrame) -> dict[str, float]:

@@ -81,7 +81,9 @@ def join_fuel_calibration(
     key = "entity_id"
     calibrations = rename_columns(calibrations, {"id": "fuel_calibration_id", "vehicle_id": key})
     known = _known({key: (), **hot}, key, "vehicle_id")
-    joined = enrich(vehicles, calibrations, key, key, "left", "_fuel", null_keys_match=False, keys_from=keys_from, **known)
+    joined = enrich(
+        vehicles, calibrations, key, key, suffix="_fuel", null_keys_match=False, keys_from=keys_from, **known
+    )
     return joined.withColumn("calibration_file_encoded", flag_suffix("calibration_filename", SPREADSHEET_SUFFIX))
 
 
@@ -95,7 +97,9 @@ def join_device(
     """One row per vehicle and listing of its device, with the listing's columns and ``device_found``."""
     listings = rename_columns(devices, {"unique_device_id": DEVICE}).select(F.lit(True).alias("device_found"), "*")
     known = _known(hot, DEVICE, "unique_device_id")
-    joined = enrich(vehicles, listings, DEVICE, DEVICE, "left", "_device", null_keys_match, keys_from=keys_from, **known)
+    joined = enrich(
+        vehicles, listings, DEVICE, DEVICE, "left", "_device", null_keys_match, keys_from=keys_from, **known
+    )
     return fill_default(joined, {"device_found": False})
 
 

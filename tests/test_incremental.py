@@ -118,10 +118,10 @@ def test_one_write_meets_only_the_edits_and_writes_of_its_day(tmp_path, changes,
 
 def test_one_change_reads_only_its_own_vehicle(spark, tmp_path, changes, table, rows_read):
     fleet = source_frame(spark, "entities", [{"entity_id": n, "client_login_id": n, "status": 1} for n in range(500)])
-    steps, counts = table("steps"), table("counts")
+    steps, counts, applied = table("steps"), table("counts"), table("applied")
     changes.deliver([{"change_id": 1, "op": "update", "entity_id": 7, "client_login_id": 7, "status": 0}])
     vehicles.track_status(changes.stream, fleet, steps, str(tmp_path / "one")).awaitTermination()
-    vehicles.maintain_client_counts(changes.stream, fleet, counts, table("seen"), str(tmp_path / "two")).awaitTermination()
+    vehicles.maintain_client_counts(changes.stream, fleet, counts, applied, str(tmp_path / "two")).awaitTermination()
     assert rows_read == [1, 1, 1]
     assert rows_of(vehicles.status_transitions(steps)) == [(1, 7, 7, 1, 0)]
     assert rows_of(counts.read().where("activated = 0")) == [(7, 1, 0)]
@@ -154,7 +154,7 @@ def follow(spark, tmp_path, changes, table):
     def run(*deliveries):
         for rows in deliveries:
             changes.deliver(rows)
-        vehicles.maintain_profile(changes.stream, sources, target, PROFILE, str(tmp_path / "progress")).awaitTermination()
+        vehicles.maintain_profile(changes.stream, sources, target, PROFILE, f"{tmp_path}/progress").awaitTermination()
         return target
 
     return run

@@ -17,7 +17,10 @@ FLEET = {
     ),
     "entities": vehicles(
         "client_login_id sim_id sim_id2 device_unique_id_fk",
-        *[(CLOSED, 1, 2, "own"), (CLOSED, 3, None, "shared"), (CLOSED, None, None, None), (REOPENED, None, 3, "shared")],
+        (CLOSED, 1, 2, "own"),
+        (CLOSED, 3, None, "shared"),
+        (CLOSED, None, None, None),
+        (REOPENED, None, 3, "shared"),
     ),
     "fuel_calibration_detail": with_ids("vehicle_id client_login_id", (1, REOPENED), (4, CLOSED), (None, None)),
     "sim_details": with_ids("owner_login_id", (CLOSED,), (None,), (CLOSED,), (REOPENED,)),

@@ -48,7 +48,8 @@ def test_a_warehouse_without_transactions_is_loaded_by_one_swap(spark, sent):
 def test_other_warehouses_are_loaded_in_one_transaction(spark, sent, kind, column):
     DatabaseTable(spark, Database(f"jdbc:{kind}://warehouse.example"), "profile").replace(spark.range(1))
     move = f"INSERT INTO profile ({column}) SELECT {column} FROM profile_load"
-    assert sent == ["upload to profile_load", "DELETE FROM profile", move, "COMMIT", "DROP TABLE profile_load", "COMMIT"]
+    assert sent[:4] == ["upload to profile_load", "DELETE FROM profile", move, "COMMIT"]
+    assert sent[4:] == ["DROP TABLE profile_load", "COMMIT"]
 
 
 @pytest.mark.parametrize(

@@ -17,9 +17,9 @@ def results(request, spark, tmp_path_factory):
         query, tables, _, where = EXAMPLES[name]
         return rows_of(query(spark, write_extracts(folder / name, **tables)).where(where))
 
-    names = [item.callspec.params["name"] for item in request.session.items if item.originalname == "test_worked_example"]
+    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_worked_example"]
     with ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(run, name) for name in names}
+        yield {case["name"]: pool.submit(run, case["name"]) for case in cases}
 
 
 @pytest.mark.parametrize("name", EXAMPLES)

@@ -263,7 +263,9 @@ AUDITS = [
     Example(
         audits.ownership_mismatch_audit,
         {
-            "entities": vehicles("client_login_id sim_id device_unique_id_fk", (10, 1, "d"), (None, 1, "d"), (7, 1, None)),
+            "entities": vehicles(
+                "client_login_id sim_id device_unique_id_fk", (10, 1, "d"), (None, 1, "d"), (7, 1, None)
+            ),
             "sim_details": with_ids("owner_login_id", (7,)),
             "device_details": rows("unique_device_id owner_login_id", ("d", 8), ("d", 8), ("d", None), (None, 8)),
             "fuel_calibration_detail": with_ids("vehicle_id client_login_id", (1, 10), (3, 10)),
@@ -305,7 +307,9 @@ AUDITS = [
         {
             "etl_checkpoints": rows(
                 "job_name updated_at",
-                *[("profile_cdc", utc(f"2026-01-{at}")) for at in ("01 00:00", "01 00:00", "01 11:59:59.9", "02 12:00")],
+                *[("profile_cdc", utc("2026-01-01 00:00"))] * 2,
+                ("profile_cdc", utc("2026-01-01 11:59:59.9")),
+                ("profile_cdc", utc("2026-01-02 12:00")),
                 ("other", utc("2026-01-02 00:00")),
             ),
             "entities": vehicles(
@@ -445,7 +449,9 @@ CHANGES = [
                 (1, "update", "diesel", nan, 1, 6),
                 (2, "update", "Diesel", nan, None, 5),
                 (3, "delete", "diesel", nan, 1, 5),
-                *[(entity_id, op, None, None, None, 5) for entity_id, op in [(4, "update"), (5, "insert"), (5, "delete")]],
+                (4, "update", None, None, None, 5),
+                (5, "insert", None, None, None, 5),
+                (5, "delete", None, None, None, 5),
                 key="change_id",
             ),
         },
