@@ -2,14 +2,15 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from importlib.resources import files
+from threading import Lock
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from fleetloom.llm.arrays import slices_within
 from fleetloom.storage import Folder, scratch_folder
@@ -22,16 +23,14 @@ BATCH_BYTES = 1 << 19
 
 _ROW_OVERHEAD = 64
 _ARCHIVE = "fleetloom-library.zip"
+_SHIPPING = Lock()
 
 
-def map_batches(rows: DataFrame, task: Task, schema: str, passed_on: Sequence[str] = ()) -> DataFrame:
-    """Apply ``task`` to each partition. It yields arrays by name, and a column that it leaves out is null.
-
-    The result has the columns of ``rows`` that are ``passed_on``, then those of ``schema``.
-    """
-    _ship_library(rows.sparkSession)
-    kept_fields = [StructField(name, rows.schema[name].dataType) for name in passed_on]
-    result = StructType(kept_fields + StructType.fromDDL(schema).fields)
+def map_batches(rows: DataFrame, task: Task, schema: str) -> DataFrame:
+    """Apply ``task`` to each partition. It yields the arrays of ``schema`` by name; one that it leaves out is null."""
+    with _SHIPPING:
+        _ship_library(rows.sparkSession)
+    result = StructType.fromDDL(schema)
     large_types = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     layout = to_arrow_schema(result, prefers_large_types=large_types)
 
