@@ -5,6 +5,8 @@ tables. All but the last return the columns of a document and drop any others. N
 or ``n_chars``, so those may be null; a null text counts as empty; an empty table gives an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from fleetloom.llm.quality_rules import apply_quality_rules, fit_likelihood_rati
 from fleetloom.llm.queries import ENCODING_TOKENIZER, tokenizer_path, trusted_ids
 from fleetloom.llm.suffix_dedup import remove_repeated_bytes
 from fleetloom.llm.workspace import Workspace, store_result
+from fleetloom.session import build_session
 from fleetloom.sources.parquet import ParquetFolder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -76,3 +79,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = work.store(stage(spark, docs, sf_dir))
         return store_result(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
