@@ -12,7 +12,7 @@ corpus counts; those stay in a table and are joined. The model's size is thus fi
 import heapq
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from itertools import islice
 
@@ -32,9 +32,11 @@ from fleetloom.operators.joins import lookup
 # Fingerprints of the token that ends a text, and of what precedes its first word.
 _END, _START = np.uint64(0), np.uint64(1)
 _N_FEATURES = 3
+_GREATEST_LOGIT = 60
 _BATCHES_PER_COUNT = 32
-_STEP_TOKENS = 1 << 13
+_STEP_TOKENS = 1 << 11
 _ROWS_PER_SHARD = 1 << 10
+_PARTITIONS_PER_SUM = 1 << 10
 _SCORED = "doc_id long, n_tokens long, common_log_counts double, class_score double, rare array<long>"
 
 
@@ -54,6 +56,9 @@ class MaxEntSettings:
     hash_bits: int = 18
     prior_visits: float = 30.0
 
+    def zero_weights(self) -> np.ndarray:
+        return np.zeros((1 << self.hash_bits, self.branching), np.float32)
+
 
 @dataclass(frozen=True)
 class WordClasses:
@@ -70,13 +75,13 @@ class WordClasses:
         n_leaves = len(masses)
         n_classes = max(1, math.ceil((n_leaves - 1) / (branching - 1)))
         parent, branch = np.zeros((2, n_leaves + n_classes), np.int64)
-        logits = np.full((branching, n_classes), -np.inf, np.float32)
+        logits = np.full((n_classes, branching), -np.inf, np.float32)
         nodes = sorted(zip(masses, range(n_leaves), strict=True))
         for number in range(n_classes):
             n_members = branching if number else n_leaves - (n_classes - 1) * (branching - 1)
             shares, members = map(list, zip(*[heapq.heappop(nodes) for _ in range(n_members)], strict=True))
             parent[members], branch[members] = number, np.arange(n_members)
-            logits[:n_members, number] = np.log(shares) - math.log(sum(shares))
+            logits[number, :n_members] = np.log(shares) - math.log(sum(shares))
             heapq.heappush(nodes, (sum(shares), n_leaves + number))
         return cls(pd.Index(tokens), np.log10([*masses[:-1], 1]), parent, branch, logits)
 
@@ -90,7 +95,7 @@ class WordClasses:
         while len(node):
             chosen_in = self.parent[node]
             levels.append((position, chosen_in, self.branch[node]))
-            below_root = np.flatnonzero(chosen_in < self.unigram_logits.shape[1] - 1)
+            below_root = np.flatnonzero(chosen_in < len(self.unigram_logits) - 1)
             position, node = position[below_root], chosen_in[below_root] + len(self.tokens) + 1
         return [np.concatenate(column) for column in zip(*levels, strict=True)]
 
@@ -104,12 +109,13 @@ class _Softmax:
         """For each choice: the token's position, its weight rows, the member chosen, and all members' chances."""
         position, chosen_in, chosen = self.classes.paths(leaves)
         hashed = features.take(position, axis=1) * (2 * chosen_in + 1).view(np.uint64)
-        rows = (hashed >> np.uint64(65 - self.weights.shape[1].bit_length())).view(np.int64)
-        logits = self.classes.unigram_logits.take(chosen_in, axis=1)
+        rows = (hashed >> np.uint64(65 - len(self.weights).bit_length())).view(np.int64)
+        logits = self.classes.unigram_logits.take(chosen_in, axis=0)
         for feature_rows in rows:
-            logits += self.weights.take(feature_rows, axis=1)
-        chances = np.exp(logits - logits.max(axis=0))
-        return position, rows, chosen, chances / chances.sum(axis=0)
+            logits += self.weights.take(feature_rows, axis=0)
+        chances = np.exp(np.minimum(logits, _GREATEST_LOGIT, out=logits), out=logits)
+        chances /= np.einsum("ij->i", chances)[:, None]
+        return position, rows, chosen, chances
 
 
 @dataclass(frozen=True)
@@ -138,8 +144,8 @@ def train_language_model(docs: DataFrame, settings: MaxEntSettings = MaxEntSetti
     masses = (common["count"].to_numpy() + 1).tolist()
     rare_mass = n_tokens + n_distinct + 1 - sum(masses)
     classes = WordClasses.by_frequency(common["token"].to_numpy(), [*masses, rare_mass], settings.branching)
-    untrained = _Softmax(classes, np.zeros((settings.branching, 1 << settings.hash_bits), np.float32))
-    return LanguageModel(counts, n_tokens, n_distinct, rare_mass, _fit(texts, untrained, settings.prior_visits))
+    softmax = _Softmax(classes, _fit_weights(texts, classes, settings))
+    return LanguageModel(counts, n_tokens, n_distinct, rare_mass, softmax)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -173,12 +179,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _commonest(counts: DataFrame, how_many: int) -> pa.Table:
-    """Up to ``how_many`` tokens. The cut is read from a histogram, so that no task has to rank them all.
-
-    Different counts add up to the number of tokens at most, so the histogram is shorter than its square root.
-    """
+    """Up to ``how_many`` tokens. The cut is read from a histogram of the counts, so no task has to rank them all."""
     taken, least_count = 0, math.inf
-    for count, n_tokens in sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+    for count, n_tokens in counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(how_many):
         taken += n_tokens
         if taken > how_many:
             break
@@ -186,40 +189,46 @@ def _commonest(counts: DataFrame, how_many: int) -> pa.Table:
     return counts.where(F.col("count") >= least_count).toArrow().sort_by("token")
 
 
-def _fit(texts: DataFrame, start: _Softmax, prior_visits: float) -> _Softmax:
-    """Each partition runs stochastic gradient descent; a row's results are then weighted by their evidence."""
+def _fit_weights(texts: DataFrame, classes: WordClasses, settings: MaxEntSettings) -> np.ndarray:
+    """Each partition runs stochastic gradient descent; a row's results are then weighted by their evidence.
+
+    They are added up by shards of rows and in two levels, so that no task reads from every partition.
+    """
     spark, shard = texts.sparkSession, "shard int, sums array<float>"
-    shared = spark.sparkContext.broadcast(start)
-    descended = map_batches(texts, partial(_descend, shared, prior_visits), shard)
+    shared = spark.sparkContext.broadcast(classes)
+    descended = map_batches(texts, partial(_descend, shared, settings), shard)
+    grouped = descended.withColumn("group", F.floor(F.spark_partition_id() / _PARTITIONS_PER_SUM))
+    subtotals = map_batches(grouped.repartition("shard", "group"), _add_shards, shard)
     with Workspace(spark, "weights") as work:
-        totals = work.store(map_batches(descended.repartition("shard"), _add_shards, shard)).toArrow()
+        totals = work.store(map_batches(subtotals.repartition("shard"), _add_shards, shard)).toArrow()
     shared.destroy()
-    weights = start.weights.copy()
+    weights = settings.zero_weights()
     for first_row, sums in zip(totals["shard"].to_numpy(), totals["sums"].to_numpy(), strict=True):
-        visits, *weighted = sums.reshape(len(weights) + 1, -1)
-        weights[:, first_row : first_row + _ROWS_PER_SHARD] = weighted / (prior_visits + visits)
-    return replace(start, weights=weights)
+        visits, weighted = np.hsplit(sums.reshape(-1, 1 + settings.branching), [1])
+        weights[first_row : first_row + _ROWS_PER_SHARD] = weighted / (settings.prior_visits + visits)
+    return weights
 
 
-def _descend(start: Broadcast, prior_visits: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _descend(classes: Broadcast, settings: MaxEntSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """A row's step shrinks with its visits, which stand for the curvature as a class's members are equally likely."""
-    softmax = replace(start.value, weights=start.value.weights.copy())
-    branching, n_rows = softmax.weights.shape
-    visits = np.zeros(n_rows)
+    weights, branching = settings.zero_weights(), settings.branching
+    softmax, evidence = _Softmax(classes.value, weights), np.full(len(weights), float(settings.prior_visits))
     for batch in small_batches(batches):
         tokens, features, _ = _tokens(batch["text"])
         leaves = softmax.classes.leaves(tokens)
         for step in _steps(len(tokens)):
-            _, rows, chosen, gradient = softmax.predict(leaves[step], features[:, step])
+            _, rows, chosen, chances = softmax.predict(leaves[step], features[:, step])
+            gradient = chances.T.copy()
             gradient[chosen, np.arange(len(chosen))] -= 1
-            np.add.at(visits, rows.ravel(), 1.0)
-            rates = (-branching / _N_FEATURES / (prior_visits + visits[rows])).astype(np.float32)
-            for member_weights, member_gradient in zip(softmax.weights, gradient, strict=True):
-                np.add.at(member_weights, rows.ravel(), (rates * member_gradient).ravel())
-    if visits.any():
-        sums = np.vstack([visits, softmax.weights * (prior_visits + visits)], dtype=np.float32)
-        first_rows = np.arange(0, n_rows, _ROWS_PER_SHARD)
-        yield {"shard": first_rows, "sums": [sums[:, row : row + _ROWS_PER_SHARD].ravel() for row in first_rows]}
+            for feature_rows in rows:
+                np.add.at(evidence, feature_rows, 1.0)
+                rates = (-branching / _N_FEATURES / evidence.take(feature_rows)).astype(np.float32)
+                for member_weights, change in zip(weights.T, rates * gradient, strict=True):
+                    np.add.at(member_weights, feature_rows, change)
+    if weights.any():
+        sums = np.column_stack([evidence - settings.prior_visits, weights * evidence[:, None]]).astype(np.float32)
+        first_rows = np.arange(0, len(sums), _ROWS_PER_SHARD)
+        yield {"shard": first_rows, "sums": lists(np.append(first_rows, len(sums)) * sums.shape[1], sums.ravel())}
 
 
 def _add_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -245,7 +254,7 @@ def _score_classes(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
         leaves, text, scores = classes.leaves(tokens), owners(offsets), np.zeros(len(batch))
         for step in _steps(len(tokens)):
             position, _, chosen, chances = softmax.predict(leaves[step], features[:, step])
-            scores += np.bincount(text[step][position], np.log10(chances[chosen, np.arange(len(chosen))]), len(batch))
+            scores += np.bincount(text[step][position], np.log10(chances[np.arange(len(chosen)), chosen]), len(batch))
         rare = np.flatnonzero(leaves == len(classes.tokens))
         yield {
             "doc_id": batch["doc_id"],

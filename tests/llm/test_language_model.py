@@ -50,12 +50,13 @@ def test_word_order_is_learned_and_chances_add_up(spark):
     model = train_language_model(documents(spark, [(n, " ".join(chain(rng, 400))) for n in range(900)]))
     unseen = chain(rng, 400)
     rows = [(1, " ".join(unseen)), (2, " ".join(rng.sample(unseen, 400)))]
-    (_, base, ordered), (_, _, shuffled) = records(score_documents(documents(spark, rows), model), "doc_id", "base_score", "score")
+    scored = score_documents(documents(spark, rows), model)
+    (_, base, ordered), (_, _, shuffled) = records(scored, "doc_id", "base_score", "score")
     assert shuffled < base < 2 * ordered
 
     leaves = np.arange(len(model.softmax.classes.tokens) + 1)
     position, _, chosen, chances = model.softmax.predict(leaves, np.full((3, len(leaves)), 12345, np.uint64))
-    assert np.exp(np.bincount(position, np.log(chances[chosen, np.arange(len(chosen))]))).sum() == pytest.approx(1)
+    assert np.exp(np.bincount(position, np.log(chances[np.arange(len(chosen)), chosen]))).sum() == pytest.approx(1)
 
 
 def test_empty_tables(spark):
