@@ -63,19 +63,26 @@ class VehicleStore:
         unchanged = {"change_id": F.lit(None).cast("long"), "op": F.lit(None).cast("string")}
         self.table.replace(vehicles.withColumns(unchanged))
 
-    def merge(self, changes: DataFrame) -> None:
-        """Apply one batch, all or nothing. Of the stored table, only two columns of edited rows are read."""
+    def merge(self, changes: DataFrame, compact: bool = False) -> None:
+        """Apply one batch, all or nothing. Of the stored table, only two columns of edited rows are read.
+
+        With ``compact`` the whole table is rewritten in the same step, so that reading it is a plain scan again.
+        """
         stored = self.table.read()
         applied = stored.where(F.isnotnull("change_id")).select("entity_id", F.col("change_id").alias("applied"))
         newer = (
             newest_changes(changes)
             .join(applied, "entity_id", "left")
             .where(F.isnull("applied") | (F.col("change_id") > F.col("applied")))
+            .select(*stored.columns)
         )
-        self.table.upsert(newer.select(*stored.columns), ["entity_id"])
+        if compact:
+            self.table.replace(without_keys_in(stored, newer, ["entity_id"]).unionByName(newer))
+        else:
+            self.table.upsert(newer, ["entity_id"])
 
     def merge_backlog(self, changes: DataFrame, batches: int) -> None:
-        """Merge a long feed in up to ``batches`` steps of similar size, earliest deliveries first, then compact."""
+        """Merge a long feed in up to ``batches`` steps of similar size, earliest deliveries first; the last compacts."""
         delivered = F.unix_seconds("extracted_at")
         shares = [n / batches for n in range(1, batches)]
         cuts = sorted(set(changes.select(delivered.alias("at")).approxQuantile("at", shares, 0.01)))
@@ -83,8 +90,7 @@ class VehicleStore:
             due = F.col("extracted_at") <= F.timestamp_seconds(F.lit(cut))
             self.merge(changes.where(due))
             changes = changes.where(~due)
-        self.merge(changes)
-        self.table.compact()
+        self.merge(changes, compact=True)
 
     def read(self) -> DataFrame:
         return self.table.read().where(~is_delete()).drop(*_BOOKKEEPING)
