@@ -50,8 +50,8 @@ def scan_licenses(
     and ids may be null. Other columns are ignored.
 
     Args:
-        rare_words: Under how many of its words a template is indexed. This and the key phrases bound the index,
-            which is broadcast.
+        rare_words: A template is indexed under the rarer half of its words, but no more than this many. With the
+            key phrases, that bounds the index, which is broadcast.
         drift: So many words may always be inserted or left out within a notice, and never twice as many.
         min_score: The share of the indexed words' IDF weight that an alignment must have.
     """
@@ -98,7 +98,8 @@ def _inverse_document_frequencies(docs: DataFrame, words: Column, vocabulary: se
 def _postings(number: int, template: LicenseTemplate, idf: Mapping[str, float], rare_words: int) -> Iterator[dict]:
     """A weighted posting for each rare word, and one without weight for each key phrase."""
     words = _words(template.text)
-    rarest = sorted(range(len(words)), key=lambda offset: -idf[words[offset]])[:rare_words]
+    by_rarity = sorted(range(len(words)), key=lambda offset: -idf[words[offset]])
+    rarest = by_rarity[: min(rare_words, math.ceil(len(words) / 2))]
     entries = {(offset, 1, round(1000 * idf[words[offset]])) for offset in rarest}
     for phrase in map(_words, template.key_phrases):
         starts = [offset for offset in range(len(words)) if words[offset : offset + len(phrase)] == phrase]
