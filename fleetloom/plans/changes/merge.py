@@ -82,7 +82,7 @@ class VehicleStore:
             self.table.upsert(newer, ["entity_id"])
 
     def merge_backlog(self, changes: DataFrame, batches: int) -> None:
-        """Merge a long feed in up to ``batches`` steps of similar size, earliest deliveries first; the last compacts."""
+        """Merge a feed in up to ``batches`` steps of similar size, earliest deliveries first. The last compacts."""
         delivered = F.unix_seconds("extracted_at")
         shares = [n / batches for n in range(1, batches)]
         cuts = sorted(set(changes.select(delivered.alias("at")).approxQuantile("at", shares, 0.01)))
