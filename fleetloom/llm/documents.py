@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.operators.joins import lookup
-from fleetloom.operators.skew import split_ways
+from fleetloom.operators.skew import split_ways, will_be_broadcast
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -51,7 +51,7 @@ def _safe_names(docs: DataFrame) -> list[str]:
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
-    """One row per different ``text``: its ``digest`` and ``copies``, their least ``doc_id`` and ``rank``, a ``text_id``.
+    """Each different ``text`` with a ``text_id``, its ``digest``, its ``copies``, their least ``doc_id`` and ``rank``.
 
     Each task collapses its own copies before the shuffle. Store the result before use: that fixes the text ids.
     """
@@ -76,4 +76,6 @@ def with_summaries(rows: DataFrame, summaries: DataFrame, key: str, size: str, h
     ways = split_ways(rows.sparkSession)
     fair_share = F.greatest(summaries.agg(F.sum(size) / ways).scalar(), F.lit(ways))
     hot = summaries.where(F.col(size) > fair_share).select(key).collect()
+    # Spark sizes exploded rows as if they were still arrays, so it must not be left to broadcast them.
+    summaries = summaries.hint("broadcast" if will_be_broadcast(summaries) else "merge")
     return lookup(rows, summaries, key, how, hot_keys=[row[key] for row in hot])
