@@ -25,6 +25,9 @@ from fleetloom.llm.documents import distinct_texts, restore, set_aside, with_fin
 from fleetloom.llm.workspace import Workspace, store_result
 from fleetloom.operators.graphs import connected_components
 from fleetloom.operators.joins import enrich, lookup
+from fleetloom.operators.skew import hot_labels
+
+_PAIR = ("a", "group_a", "b", "group_b")
 
 
 @dataclass(frozen=True)
@@ -69,11 +72,10 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         texts = work.store(distinct_texts(docs))
         task, schema = partial(_sketch, similarity), "text_id long, n_shingles long, half_keys array<long>"
         sketches = work.store(map_batches(texts.select("text_id", "text"), task, schema))
-        members = connected_components(_links(work, texts, sketches, similarity)).withColumnRenamed("node", "text_id")
         grouped = work.store(
             texts.select("text_id", "digest", "copies", "doc_id")
             .join(sketches.drop("half_keys"), "text_id")
-            .join(members, "text_id", "left")
+            .join(_components(work, texts, sketches, similarity), "text_id", "left")
             .withColumn("component", F.coalesce("component", "text_id"))
         )
         names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("size"))
@@ -86,28 +88,26 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _links(work: Workspace, texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough verified links, ``a`` to ``b``, to connect all that the similar pairs of any bucket would."""
+def _components(work: Workspace, texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """``text_id`` and ``component`` of the texts that share a bucket. A component is named after any member."""
     buckets = work.store(_shared_buckets(work, sketches))
     involved = texts.select("text_id", "text").join(buckets.select("text_id").distinct(), "text_id")
     sets = work.store(map_batches(involved, partial(_shingle_sets, similarity), "text_id long, shingles array<long>"))
 
-    spokes = buckets.select(F.col("text_id").alias("a"), F.col("hub").alias("b"), "hub_reach").where("a != b")
-    links = work.store(_verified(work.store(spokes.distinct()), sets, similarity))
-    # Texts of one group are connected, through the hub that it is named after.
-    groups = work.store(
-        links.select(F.explode(F.array("a", "b")).alias("text_id"), "b", "hub_reach")
-        .groupBy("text_id")
-        .agg(F.max(F.struct("hub_reach", "b"))["b"].alias("group"))
-    )
-    members = _with_groups(buckets.where(F.col("size") > 2).select("key", "text_id"), groups)
+    spokes = work.store(buckets.select("text_id", "hub").toDF("a", "b").where("a != b").distinct())
+    groups = connected_components(_verified(spokes, sets, similarity)).toDF("text_id", "group")
+    groups = sets.select("text_id").join(groups, "text_id", "left")
+    groups = work.store(groups.withColumn("group", F.coalesce("group", "text_id")))
+
+    members = buckets.where(F.col("size") > 2).select("key", "text_id").join(groups, "text_id")
     divided = _in_keys_where(work, members, F.min("group") < F.max("group")).select("text_id", "group").distinct()
-    pairs = work.store(_pairs_across_groups(work, work.store(sets.join(divided, "text_id")), similarity))
-    return links.select("a", "b").unionByName(_verified(pairs, sets, similarity))
+    bridges = _bridges(work, _prefixes(work, sets.join(divided, "text_id"), similarity), sets, similarity)
+    merged = lookup(groups, connected_components(bridges).toDF("group", "component"), "group")
+    return merged.select("text_id", F.coalesce("component", "group").alias("component"))
 
 
 def _shared_buckets(work: Workspace, sketches: DataFrame) -> DataFrame:
-    """``key``, ``text_id``, ``size``, ``hub`` and ``hub_reach`` for the members of every bucket of two or more.
+    """``key``, ``text_id``, ``size`` and ``hub`` for the members of every bucket of two or more.
 
     A half-key that no other text has is in no shared key, so only the others are paired. A text's reach is how many
     texts its half-keys meet; among edited copies, the original has the most.
@@ -127,8 +127,7 @@ def _shared_buckets(work: Workspace, sketches: DataFrame) -> DataFrame:
     # Reach and id as one decimal, whose maximum Spark finds by hashing; a struct would have to be sorted.
     scale = F.lit(10**18).cast("decimal(19)") * 10
     foremost = F.max(F.col("reach").cast("decimal(15)") * scale + F.col("text_id"))
-    hub, hub_reach = (foremost % scale).cast("long").alias("hub"), F.max("reach").alias("hub_reach")
-    return _in_keys_where(work, members, F.count("*") > 1, hub, hub_reach).drop("reach")
+    return _in_keys_where(work, members, F.count("*") > 1, (foremost % scale).cast("long").alias("hub")).drop("reach")
 
 
 def _in_keys_where(work: Workspace, rows: DataFrame, wanted: Column, *figures: Column) -> DataFrame:
@@ -137,16 +136,12 @@ def _in_keys_where(work: Workspace, rows: DataFrame, wanted: Column, *figures: C
     return with_summaries(rows, work.store(keys.where("wanted").drop("wanted")), "key", "size", "inner")
 
 
-def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    return rows.join(groups, "text_id", "left").withColumn("group", F.coalesce("group", "text_id"))
-
-
-def _pairs_across_groups(work: Workspace, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs ``a``, ``b`` of texts in different groups, among them every pair that is similar.
+def _prefixes(work: Workspace, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each text, every shingle, as ``key``, that can be the first it shares with a similar text of another group.
 
     With shingles ordered from rare to common, the overlap of two texts is at most what either has left from their
-    first common shingle on. That limits how large a partner met there may be. The members of a key's leading group
-    never look for partners, so a large group of copies costs no pairs among itself.
+    first common shingle on, which gives the ``largest_partner`` that it can meet there. Rows also name the key's
+    ``leader``, the group with most of its texts, and its ``likeliest`` text, the one with most to spare.
     """
     percent, n_shingles = similarity.percent, F.col("n_shingles")
     shingles = sets.select("text_id", "group", F.size("shingles").cast("long").alias("n_shingles"), "shingles")
@@ -158,20 +153,38 @@ def _pairs_across_groups(work: Workspace, sets: DataFrame, similarity: Similarit
         .where(100 * F.col("largest_partner") >= percent * n_shingles)
         .drop("size")
     )
-    figures = {"leader": F.mode("group", True), "smallest": F.min(n_shingles), "largest": F.max("largest_partner")}
-    has_pairs = (F.min("group") < F.max("group")) & (figures["smallest"] <= figures["largest"])
-    viable = work.store(
-        _in_keys_where(work, prefixes, has_pairs, *[figure.alias(name) for name, figure in figures.items()])
+    smallest, largest = F.min(n_shingles), F.max("largest_partner")
+    likeliest = F.max(F.struct("largest_partner", "text_id", "group")).alias("likeliest")
+    figures = F.mode("group", True).alias("leader"), likeliest, smallest.alias("smallest"), largest.alias("largest")
+    return work.store(
+        _in_keys_where(work, prefixes, (F.min("group") < F.max("group")) & (smallest <= largest), *figures)
         .where((F.col("largest_partner") >= F.col("smallest")) & (n_shingles <= F.col("largest")))
         .drop("size", "smallest", "largest")
     )
-    seekers = viable.where(F.col("group") != F.col("leader"))
-    return (
-        enrich(seekers, viable, "key", "key", "inner", "_other", null_keys_match=False)
+
+
+def _bridges(work: Workspace, prefixes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links from group ``a`` to group ``b``, enough to connect all groups that have similar texts.
+
+    The members of a key's leading group never look for partners, so a large group of copies costs no pairs among
+    itself. Any other text first tries the key's likeliest one, and meets the rest only if that fails.
+    """
+    is_outsider = F.col("group") != F.col("leader")
+    first_tries = prefixes.where(is_outsider & (F.col("likeliest.group") == F.col("leader")))
+    first_tries = first_tries.select("text_id", "group", "likeliest.text_id", "leader").toDF(*_PAIR).distinct()
+    admitted = work.store(_verified(work.store(first_tries), sets, similarity))
+    new_groups = admitted.groupBy(F.col("a").alias("text_id")).agg(F.min("group_b").alias("new_group"))
+    regrouped = prefixes.join(new_groups, "text_id", "left").withColumn("group", F.coalesce("new_group", "group"))
+
+    hot = {"hot_keys": (), "right_hot_keys": hot_labels(prefixes, ["key"])}
+    ends = F.array("text_id", "group"), F.array("text_id_other", "group_other")
+    pairs = (
+        enrich(regrouped.where(is_outsider), regrouped, "key", "key", "inner", "_other", null_keys_match=False, **hot)
         .where("group != group_other AND n_shingles <= largest_partner_other AND n_shingles_other <= largest_partner")
-        .select(F.least("text_id", "text_id_other").alias("a"), F.greatest("text_id", "text_id_other").alias("b"))
-        .distinct()
+        .select(*[end[part] for end in (F.least(*ends), F.greatest(*ends)) for part in range(2)])
     )
+    others = _verified(work.store(pairs.toDF(*_PAIR).distinct()), sets, similarity)
+    return admitted.unionByName(others).select("group_a", "group_b").toDF("a", "b")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
