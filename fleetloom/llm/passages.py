@@ -33,7 +33,7 @@ from fleetloom.llm.batches import BATCH_BYTES, Columns, columns_of, map_batches,
 from fleetloom.llm.documents import with_summaries
 from fleetloom.llm.workspace import Workspace
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = BATCH_BYTES
 
 _PLACES = "anchor long, text_id long, rank long, start int, first_byte int, n_bytes int, recurs boolean"
 _PASSAGES = "anchor long, text_id long, rank long, start int, salts long, content binary"
@@ -157,12 +157,16 @@ def _match_blocks(search: Search, pass_no: int, batches: Iterator[pa.RecordBatch
             repeats["source_start"] = starts[matches.source_passage] + matches.source_offset
         yield repeats
         unsettled = _first_copies(rows.filter(pc.greater(rows["salts"], 1)), search, pass_no)
-        for salted in small_batches([unsettled], BATCH_BYTES // 8, "content"):
-            contents = Texts.of(salted["content"])
-            passage, places = _places(contents, search, pass_no + 1)
-            places["start"] += salted["start"].to_numpy()[passage]
-            owner = {name: salted[name].take(passage) for name in ("text_id", "rank")}
-            yield places | owner | {"content": _contents(contents, passage, places)}
+        for salted in small_batches([unsettled], BATCH_BYTES // 4, "content"):
+            yield columns_of(_first_copies(_anchored_anew(salted, search, pass_no + 1), search, pass_no + 1))
+
+
+def _anchored_anew(rows: pa.RecordBatch, search: Search, pass_no: int) -> pa.RecordBatch:
+    contents = Texts.of(rows["content"])
+    passage, places = _places(contents, search, pass_no)
+    places["start"] += rows["start"].to_numpy()[passage]
+    owner = {name: rows[name].take(passage) for name in ("text_id", "rank")}
+    return pa.record_batch(places | owner | {"content": _contents(contents, passage, places)})
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
