@@ -1,4 +1,4 @@
-"""Find benchmark items inside documents, allowing for edited words.
+"""Find benchmark items, or passages of them, inside documents, allowing for edited words.
 
 The CGK embedding walks along a sequence, writing out the word under its pointer and moving on by a coin that
 depends on that word and the step. Two walks that an edit has put out of step fall back in by themselves, so a small
@@ -6,7 +6,9 @@ edit distance becomes a small Hamming distance (Chakraborty, Goldenberg and Kouc
 embedding then serve as hash keys (Zhang and Zhang, "EmbedJoin"), and every candidate is verified exactly.
 
 Items are grouped by length. Each group's window slides over every word of every document, and is embedded
-wherever enough of its word pairs occur in the benchmark for a match to be possible.
+wherever enough of its word pairs occur in the benchmark for a match to be possible. Overlapping passages of the
+longer items are indexed like items, because a question may leak without its answer, and deduplication may have
+cut a part out of a copy.
 """
 
 import math
@@ -27,7 +29,7 @@ from fleetloom.llm.batches import Columns, map_batches, small_batches
 from fleetloom.llm.documents import id_and_text, restore, set_aside, text_digest, text_or_empty, with_findings
 from fleetloom.llm.workspace import store_result
 
-_MATCHES = "doc_id long, digest string, item_id long, start int, end int, edits int"
+_MATCHES = "doc_id long, digest string, item_id long, start int, end int, edits int, whole boolean"
 _KEYS_PER_WALK, _SAMPLES_PER_KEY = 4, 3
 _MOST_WALKS, _TRIALS = 512, 500
 _WINDOW_GROWTH, _LONGEST_WINDOW = 1.25, 64
@@ -42,12 +44,16 @@ class MatchSettings:
 
     Attributes:
         max_edit_percent: Words inserted, left out or replaced, per hundred words of the item, rounded down.
+        passage_words: A longer item is also searched for in passages of this length. They overlap so that any run
+            of the item's words matches one if it falls short by no more than the edits allowed: 13 words by default.
         target_recall: The share of matches with that many random edits that must be found. Closer ones are found
             more often, and verbatim ones always.
         block_chars: The benchmark is indexed and broadcast in blocks of about this size, with a scan for each.
+            With the other defaults, an index takes about 35 bytes for each character.
     """
 
     max_edit_percent: int = 20
+    passage_words: int = 16
     target_recall: float = 0.99
     block_chars: int = 4 << 20
 
@@ -58,8 +64,9 @@ class MatchSettings:
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
     """For each row of ``docs`` and item found in it, the closest match: words ``start`` to ``end``, and its ``edits``.
 
-    Rows also have ``doc_id``, the ``digest`` of its text, and ``item_id``. Case and punctuation are ignored. A null,
-    empty or wordless text matches nothing, on either side. Repeated items count once.
+    Rows also have ``doc_id``, the ``digest`` of its text, ``item_id`` and ``whole``, which is false if only a passage
+    of the item matches. Case and punctuation are ignored. A null, empty or wordless text matches nothing, on either
+    side. Repeated items count once.
     """
     spark, texts = docs.sparkSession, docs.select(*id_and_text(), text_digest().alias("digest"))
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
@@ -74,7 +81,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, settings: MatchS
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
-    """Add ``contaminated``, the sorted ``item_ids`` found, and the ``min_edits`` of any of them (else null).
+    """Add ``contaminated``, the sorted ``item_ids`` found whole or in part, and their ``min_edits`` (else null).
 
     Rows are judged by their text alone, so repeated rows and null ids are flagged like any other. A null or empty
     text is never contaminated, and nor is any text if the benchmark is empty.
@@ -133,29 +140,47 @@ def walks_needed(window: int, settings: MatchSettings) -> int:
     raise ConfigError(f"{_MOST_WALKS} walks do not reach the target recall of {settings}.")
 
 
+class _Patterns:
+    """What is searched for, as stretches of the items' ``words``: every whole item, and then their passages."""
+
+    def __init__(self, texts: pa.ChunkedArray, settings: MatchSettings):
+        self.words, offsets = _words(texts)
+        lengths, size = np.diff(offsets), settings.passage_words
+        stride = settings.max_edits(size) + 1
+        n_passages = np.where(lengths > size, 1 - (size - lengths) // stride, 0)
+        cut_from = np.repeat(np.arange(len(lengths)), n_passages)
+        skipped = np.minimum(stride * ranges(np.zeros_like(n_passages), n_passages), lengths[cut_from] - size)
+        self.items = np.concatenate([np.arange(len(lengths)), cut_from])
+        self.starts = np.concatenate([offsets[:-1], offsets[cut_from] + skipped])
+        self.lengths = np.concatenate([lengths, np.full(len(cut_from), size)])
+
+    def __getitem__(self, number: int) -> np.ndarray:
+        return self.words[self.starts[number] : self.starts[number] + self.lengths[number]]
+
+
 class _LengthGroup:
-    """The hash tables of the items that are at least ``window`` words long, but too short for the next group."""
+    """The hash tables of the patterns that are at least ``window`` words long, but too short for the next group."""
 
-    def __init__(self, window: int, items: np.ndarray, words: np.ndarray, offsets: np.ndarray, settings: MatchSettings):
-        lengths = np.diff(offsets)[items]
+    def __init__(self, window: int, members: np.ndarray, patterns: _Patterns, settings: MatchSettings):
+        starts, lengths = patterns.starts[members], patterns.lengths[members]
         self.window, self.n_walks = window, walks_needed(window, settings)
-        # An edit spoils two of an item's word pairs at most.
+        # An edit spoils two of a pattern's word pairs at most.
         self.least_pairs = (lengths - 1 - 2 * settings.max_edits(lengths)).min()
         self.longest_match = (lengths + settings.max_edits(lengths)).max()
-        keys = np.concatenate([keys for _, keys in _keys(words, offsets[items], window, self.n_walks)])
+        keys = np.concatenate([keys for _, keys in _keys(patterns.words, starts, window, self.n_walks)])
         order = np.argsort(keys, axis=None)
-        self.keys, self.items = keys.ravel()[order], items[order // keys.shape[1]].astype(np.int32)
+        self.keys, self.members = keys.ravel()[order], members[order // keys.shape[1]].astype(np.int32)
 
     def candidates(self, words: np.ndarray, known_pairs_before: np.ndarray) -> Iterator[np.ndarray]:
-        """Each item and window start that share a key, as one number."""
+        """Each pattern and window start that share a key, as one number."""
         later = np.pad(known_pairs_before, (0, self.longest_match), "edge")[self.longest_match :]
         starts = np.flatnonzero(later - known_pairs_before >= self.least_pairs)
         for some, keys in _keys(words, starts, self.window, self.n_walks):
             first = np.searchsorted(self.keys, keys.ravel())
             hits = np.flatnonzero(self.keys.take(first, mode="clip") == keys.ravel())
-            n_items = np.searchsorted(self.keys, self.keys[first[hits]], "right") - first[hits]
-            items = self.items[ranges(first[hits], n_items)].astype(np.int64)
-            yield np.unique(items * len(words) + np.repeat(some[hits // keys.shape[1]], n_items))
+            n_members = np.searchsorted(self.keys, self.keys[first[hits]], "right") - first[hits]
+            members = self.members[ranges(first[hits], n_members)].astype(np.int64)
+            yield np.unique(members * len(words) + np.repeat(some[hits // keys.shape[1]], n_members))
 
 
 class _Index:
@@ -163,35 +188,46 @@ class _Index:
 
     def __init__(self, items: pa.Table, settings: MatchSettings):
         self.settings, self.item_ids = settings, items["item_id"].to_pylist()
-        self.words, self.offsets = _words(items["text"])
+        self.patterns = _Patterns(items["text"], settings)
         self.known_pairs = np.zeros(1 << _PAIR_BITS, bool)
-        self.known_pairs[_pairs(self.words)] = True
+        self.known_pairs[_pairs(self.patterns.words)] = True
         windows = [1]
         while (longer := math.ceil(windows[-1] * _WINDOW_GROWTH)) <= _LONGEST_WINDOW:
             windows.append(longer)
-        group_of = np.searchsorted(windows, np.diff(self.offsets), "right") - 1
+        group_of = np.searchsorted(windows, self.patterns.lengths, "right") - 1
         self.groups = [
-            _LengthGroup(windows[group], np.flatnonzero(group_of == group), self.words, self.offsets, settings)
+            _LengthGroup(windows[group], np.flatnonzero(group_of == group), self.patterns, settings)
             for group in np.unique(group_of[group_of >= 0])
         ]
 
-    def matches(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-        """Text number, item id, start, end and edits of the verified candidates."""
+    def matches(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int, bool]]:
+        """Text number, item id, start, end, edits and wholeness of the best verified match of each item in a text."""
+        whole, in_part = {}, {}
+        for number, text, first, last in self._candidates(words, offsets):
+            place, pattern = (text, self.patterns.items[number]), self.patterns[number]
+            if place in whole:
+                continue
+            begin = max(first - 2 * len(pattern), offsets[text])
+            stop = min(last + 2 * len(pattern), offsets[text + 1])
+            edits, start, end = closest_substring(pattern, words[begin:stop])
+            if edits <= self.settings.max_edits(len(pattern)):
+                best = whole if number < len(self.item_ids) else in_part
+                match = edits, begin - offsets[text] + start, begin - offsets[text] + end
+                best[place] = min(match, best.get(place, match))
+        for (text, item), (edits, start, end) in (whole | in_part).items():
+            yield text, self.item_ids[item], start, end, edits, (text, item) in whole
+
+    def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """In the order of the patterns, each text that shares a key with one, and its first and last such window."""
         known_pairs_before = offsets_of(self.known_pairs[_pairs(words)])[: len(words)]
         found = [each for group in self.groups if len(words) for each in group.candidates(words, known_pairs_before)]
         if not found:
             return
-        items, starts = np.divmod(np.sort(np.concatenate(found)), len(words))
+        numbers, starts = np.divmod(np.sort(np.concatenate(found)), len(words))
         texts = np.searchsorted(offsets, starts, "right") - 1
-        bounds = np.flatnonzero(np.append(differs_from_previous(items, texts), True))
-        for first, last in zip(bounds[:-1], bounds[1:] - 1, strict=True):
-            item, text = items[first], texts[first]
-            pattern = self.words[self.offsets[item] : self.offsets[item + 1]]
-            begin = max(starts[first] - 2 * len(pattern), offsets[text])
-            stop = min(starts[last] + 2 * len(pattern), offsets[text + 1])
-            edits, start, end = closest_substring(pattern, words[begin:stop])
-            if edits <= self.settings.max_edits(len(pattern)):
-                yield text, self.item_ids[item], begin - offsets[text] + start, begin - offsets[text] + end, edits
+        bounds = np.flatnonzero(np.append(differs_from_previous(numbers, texts), True))
+        firsts, lasts = bounds[:-1], bounds[1:] - 1
+        yield from zip(numbers[firsts], texts[firsts], starts[firsts], starts[lasts], strict=True)
 
 
 def closest_substring(pattern: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
@@ -213,7 +249,7 @@ def _search(index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
         if found := list(index.value.matches(*_words(batch["text"]))):
             texts, *columns = map(list, zip(*found, strict=True))
             owner = {name: batch[name].take(texts) for name in ("doc_id", "digest")}
-            yield owner | dict(zip(("item_id", "start", "end", "edits"), columns, strict=True))
+            yield owner | dict(zip(("item_id", "start", "end", "edits", "whole"), columns, strict=True))
 
 
 def _words(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

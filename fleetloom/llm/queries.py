@@ -60,7 +60,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark item, with up to a fifth of its words edited, and which ones."""
+    """Whether each document holds a benchmark item or a passage of one, up to a fifth of it edited, and which."""
     flagged = flag_contaminated(_documents(spark, data_dir), ParquetFolder(data_dir).table(spark, "benchmark"))
     n_items, items = F.size("item_ids").cast("long"), F.array_join("item_ids", ",")
     return flagged.select("doc_id", "contaminated", n_items.alias("n_items"), items.alias("items"), "min_edits")

@@ -42,11 +42,36 @@ def test_recall_at_the_edit_limit_reaches_its_target(spark):
         if (edits := distance(words, text.split(), anywhere=True)) <= len(words) // 5:
             expected.add((doc_id, item_id, edits))
     matches = find_benchmark_items(documents(spark, rows), benchmark(spark, list(enumerate(items))))
-    found = set(records(matches, "doc_id", "item_id", "edits"))
+    found = set(records(matches.where("whole"), "doc_id", "item_id", "edits"))
     assert found <= expected
     assert len(found) >= MatchSettings().target_recall * len(expected) > 700
 
 
+def test_passages_of_an_item_are_found_as_an_exact_search_finds_them(spark):
+    rng = random.Random(2)
+    items = [prose(rng, length).split() for length in [*range(17, 70), 250]]
+    rows, expected, long_runs = [], {}, set()
+    for doc_id in range(800):
+        item_id, n_words = doc_id % len(items), rng.choice([8, 12, 13, 13, 16, 19, 30])
+        item = items[item_id]
+        start = rng.randrange(max(len(item) - n_words, 0) + 1)
+        text = " ".join([prose(rng, rng.randrange(9)), *item[start : start + n_words], prose(rng, rng.randrange(9))])
+        rows.append((doc_id, text))
+        passages = [item[first : first + 16] for first in [*range(0, len(item) - 16, 4), len(item) - 16]]
+        whole = distance(item, text.split(), anywhere=True) <= len(item) // 5
+        if whole or any(distance(passage, text.split(), anywhere=True) <= 3 for passage in passages):
+            expected[doc_id] = doc_id, item_id, whole
+        assert doc_id in expected or n_words < 13
+        if n_words >= 19:
+            long_runs.add(doc_id)
+    matches = find_benchmark_items(documents(spark, rows), benchmark(spark, list(enumerate(map(" ".join, items)))))
+    found = records(matches, "doc_id", "item_id", "whole")
+    assert len(found) == len({match[0] for match in found})
+    assert {match[:2] for match in found} <= {match[:2] for match in expected.values()}
+    assert long_runs <= {match[0] for match in found}
+    assert len(set(found) & set(expected.values())) >= MatchSettings().target_recall * len(expected) > 500
+
+
 @pytest.mark.parametrize("block_chars", [150, 1 << 20])
 def test_odd_rows_and_clashing_columns(spark, large_inputs, block_chars):
     # Questions made up for the test.

@@ -47,6 +47,17 @@ def test_only_clean_text_is_encoded(spark, data_dir):
     assert_same_rows([(doc_id, tokenizer.decode(ids)) for doc_id, ids in encoded], expected)
 
 
+def test_what_deduplication_leaves_of_a_benchmark_item_is_still_caught(spark, tmp_path):
+    rng = random.Random(1)
+    # A benchmark item made up for the test. Its instructions also stand in another document, so they are cut out.
+    instructions, question = prose(rng, 60), prose(rng, 20)
+    item = f"{instructions} {question}"
+    documents(spark, [(1, item)]).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = with_metadata(documents(spark, [(1, f"{CLEAN[0]} {item}"), (2, f"{CLEAN[1]} {instructions}")]))
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path))
+    assert records(corpus_pipeline.drop_contaminated(spark, cut, str(tmp_path)), "doc_id") == [(2,)]
+
+
 NULL, EMPTY, VERY_LONG, REPEATED, NO_ID = (50, None), (51, ""), (52, LONG), (53, CLEAN[0]), (None, CLEAN[1])
 ODD_ROWS = [NULL, EMPTY, VERY_LONG, REPEATED, REPEATED, NO_ID]
 SURVIVORS = {
