@@ -34,7 +34,7 @@ _KEYS_PER_WALK, _SAMPLES_PER_KEY = 4, 3
 _MOST_WALKS, _TRIALS = 512, 500
 _WINDOW_GROWTH, _LONGEST_WINDOW = 1.25, 64
 _EMBEDDED_AT_ONCE = 1 << 20
-_PAIR_BITS = 23
+_SLOTS_PER_HASH, _MOST_SLOT_BITS = 256, 23
 _IN_WORD = np.array([code > 127 or chr(code).isalnum() for code in range(256)])
 
 
@@ -98,13 +98,14 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSett
 
 
 def cgk_embedding(words: np.ndarray, starts: np.ndarray, window: int, n_walks: int) -> np.ndarray:
-    """The word under the pointer, by walk, step and window. A walk is expected to take two steps for each word."""
+    """The word under the pointer, by step, walk and window. A walk is expected to take two steps for each word."""
     coins = odd_numbers(3, n_walks, 2 * window, 1)
     pointers, last = np.tile(starts, (n_walks, 1)), np.minimum(starts + window, len(words)) - 1
-    embedding = np.empty((n_walks, 2 * window, len(starts)), np.uint64)
-    for step in range(2 * window):
-        embedding[:, step] = current = words[pointers]
-        pointers = np.minimum(pointers + ((current * coins[:, step]).view(np.int64) < 0), last)
+    embedding = np.empty((2 * window, n_walks, len(starts)), np.uint64)
+    for step, current in enumerate(embedding):
+        words.take(pointers, out=current, mode="clip")
+        pointers += (current * coins[:, step] >> np.uint64(63)).view(np.int64)
+        np.minimum(pointers, last, out=pointers)
     return embedding
 
 
@@ -115,7 +116,7 @@ def _keys(words: np.ndarray, starts: np.ndarray, window: int, n_walks: int) -> I
     walks, at_once = np.arange(n_walks)[:, None, None], max(1, _EMBEDDED_AT_ONCE // (n_walks * 2 * window))
     for first in range(0, len(starts), at_once):
         some = starts[first : first + at_once]
-        samples = cgk_embedding(words, some, window, n_walks)[walks, steps]
+        samples = cgk_embedding(words, some, window, n_walks)[steps, walks]
         yield some, (samples * factors[..., None]).sum(axis=2).reshape(-1, len(some)).T
 
 
@@ -140,6 +141,18 @@ def walks_needed(window: int, settings: MatchSettings) -> int:
     raise ConfigError(f"{_MOST_WALKS} walks do not reach the target recall of {settings}.")
 
 
+class _HashFilter:
+    """Rules out most hashes that are not among some given ones, with one lookup each."""
+
+    def __init__(self, hashes: np.ndarray):
+        bits = min((_SLOTS_PER_HASH * (len(hashes) + 1)).bit_length(), _MOST_SLOT_BITS)
+        self._shift, self._taken = np.uint64(64 - bits), np.zeros(1 << bits, bool)
+        self._taken[hashes >> self._shift] = True
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        return self._taken.take((hashes >> self._shift).view(np.int64))
+
+
 class _Patterns:
     """What is searched for, as stretches of the items' ``words``: every whole item, and then their passages."""
 
@@ -170,17 +183,17 @@ class _LengthGroup:
         keys = np.concatenate([keys for _, keys in _keys(patterns.words, starts, window, self.n_walks)])
         order = np.argsort(keys, axis=None)
         self.keys, self.members = keys.ravel()[order], members[order // keys.shape[1]].astype(np.int32)
+        self.known_keys = _HashFilter(self.keys)
 
     def candidates(self, words: np.ndarray, known_pairs_before: np.ndarray) -> Iterator[np.ndarray]:
         """Each pattern and window start that share a key, as one number."""
         later = np.pad(known_pairs_before, (0, self.longest_match), "edge")[self.longest_match :]
         starts = np.flatnonzero(later - known_pairs_before >= self.least_pairs)
         for some, keys in _keys(words, starts, self.window, self.n_walks):
-            first = np.searchsorted(self.keys, keys.ravel())
-            hits = np.flatnonzero(self.keys.take(first, mode="clip") == keys.ravel())
-            n_members = np.searchsorted(self.keys, self.keys[first[hits]], "right") - first[hits]
-            members = self.members[ranges(first[hits], n_members)].astype(np.int64)
-            yield np.unique(members * len(words) + np.repeat(some[hits // keys.shape[1]], n_members))
+            rows, columns = np.nonzero(self.known_keys.may_hold(keys))
+            first, stop = (np.searchsorted(self.keys, keys[rows, columns], side) for side in ("left", "right"))
+            members = self.members[ranges(first, stop - first)].astype(np.int64)
+            yield np.unique(members * len(words) + np.repeat(some[rows], stop - first))
 
 
 class _Index:
@@ -189,8 +202,7 @@ class _Index:
     def __init__(self, items: pa.Table, settings: MatchSettings):
         self.settings, self.item_ids = settings, items["item_id"].to_pylist()
         self.patterns = _Patterns(items["text"], settings)
-        self.known_pairs = np.zeros(1 << _PAIR_BITS, bool)
-        self.known_pairs[_pairs(self.patterns.words)] = True
+        self.known_pairs = _HashFilter(gram_hashes(self.patterns.words, 2))
         windows = [1]
         while (longer := math.ceil(windows[-1] * _WINDOW_GROWTH)) <= _LONGEST_WINDOW:
             windows.append(longer)
@@ -209,8 +221,11 @@ class _Index:
                 continue
             begin = max(first - 2 * len(pattern), offsets[text])
             stop = min(last + 2 * len(pattern), offsets[text + 1])
-            edits, start, end = closest_substring(pattern, words[begin:stop])
-            if edits <= self.settings.max_edits(len(pattern)):
+            nearby, max_edits = words[begin:stop], self.settings.max_edits(len(pattern))
+            if len(set(pattern.tolist()).difference(nearby.tolist())) > max_edits:
+                continue
+            edits, start, end = closest_substring(pattern, nearby)
+            if edits <= max_edits:
                 best = whole if number < len(self.item_ids) else in_part
                 match = edits, begin - offsets[text] + start, begin - offsets[text] + end
                 best[place] = min(match, best.get(place, match))
@@ -219,7 +234,7 @@ class _Index:
 
     def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """In the order of the patterns, each text that shares a key with one, and its first and last such window."""
-        known_pairs_before = offsets_of(self.known_pairs[_pairs(words)])[: len(words)]
+        known_pairs_before = offsets_of(self.known_pairs.may_hold(gram_hashes(words, 2)))[: len(words)]
         found = [each for group in self.groups if len(words) for each in group.candidates(words, known_pairs_before)]
         if not found:
             return
@@ -258,7 +273,3 @@ def _words(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     texts = Texts.of(pc.replace_substring_regex(folded, r"[^\x00-\x7f\pL\pM\pN]", " "))
     words = texts.words(_IN_WORD.take(texts.data))
     return words.hashes(), words.offsets
-
-
-def _pairs(words: np.ndarray) -> np.ndarray:
-    return (gram_hashes(words, 2) >> np.uint64(64 - _PAIR_BITS)).view(np.int64)
