@@ -4,7 +4,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetloom.concurrency import for_each, together
@@ -21,17 +21,16 @@ from fleetloom.operators.cleaning import (
     timestamps_to_zone,
 )
 from fleetloom.operators.columns import rename_columns, select_contract, stamp_audit
-from fleetloom.operators.joins import lookup, numbered, with_keys_in
+from fleetloom.operators.joins import lookup, numbered, with_keys_in, with_shared_salt
 from fleetloom.operators.ranges import KeyRanges, clustered
 from fleetloom.operators.ranking import latest_per_key
-from fleetloom.operators.skew import has_label, hot_labels_by_column, split_ways
+from fleetloom.operators.skew import has_label, hot_labels_by_column, split_ways, will_be_broadcast
 from fleetloom.plans.profiles import layout, links
 from fleetloom.plans.settings.thresholds import UNREADABLE, current_thresholds
 from fleetloom.sources.catalog import Tables
 from fleetloom.storage import materialize
 
 _LINKS = ("client_login_id", "sim_id", links.DEVICE)
-_LINKING_COLUMNS = (*_LINKS, "status", "maker_description")
 
 # The key of each dimension, and the column of a vehicle that refers to it.
 _DIMENSION_KEYS = {
@@ -47,6 +46,7 @@ _DIMENSION_KEYS = {
 class Dimensions:
     """Everything that vehicles are joined to, prepared once so that it can serve many sets of vehicles."""
 
+    logins: DataFrame
     clients: DataFrame
     sims: DataFrame
     devices: DataFrame
@@ -73,6 +73,7 @@ class Dimensions:
         named = rename_columns(links.resolve_managers(clients, needed("staff_users"), hot), layout.CLIENT_RENAMES)
         providers, models = (scrub(needed(name), config.null_tokens) for name in ("service_providers", "device_models"))
         return cls(
+            logins=clients.select("login_id"),
             clients=scrub(named, config.null_tokens),
             sims=links.join_service_provider(needed("sim_details"), providers),
             devices=links.join_device_model(devices, models, hot),
@@ -87,7 +88,7 @@ class Dimensions:
         def store(name: str) -> DataFrame:
             return materialize(clustered(getattr(self, name), _DIMENSION_KEYS[name][0]), name)
 
-        return replace(self, **for_each(self.clients.sparkSession, _DIMENSION_KEYS, store))
+        return self._with_tables(for_each(self.clients.sparkSession, _DIMENSION_KEYS, store))
 
     def near(self, vehicles: DataFrame) -> "Dimensions":
         """The key ranges of stored dimensions that some vehicles refer to."""
@@ -97,12 +98,15 @@ class Dimensions:
             key, column = _DIMENSION_KEYS[name]
             return ranges[column].narrow(getattr(self, name), key)
 
-        return replace(self, **for_each(vehicles.sparkSession, _DIMENSION_KEYS, narrow))
+        return self._with_tables(for_each(vehicles.sparkSession, _DIMENSION_KEYS, narrow))
 
     def with_stored_thresholds(self) -> "Dimensions":
         """Rank the settings history, the largest source, now, so that later steps share the result."""
         return replace(self, thresholds=materialize(self.thresholds, "thresholds"))
 
+    def _with_tables(self, tables: Tables) -> "Dimensions":
+        return replace(self, logins=tables["clients"].select("login_id"), **tables)
+
 
 def build_profile(
     sources: Tables, config: ProfileConfig, now: datetime | None = None, local_times: bool = False
@@ -170,18 +174,25 @@ def profile_rows(
 ) -> DataFrame:
     """The profile of the given vehicles, whose ids must be unique. ``hot`` is their :func:`hot_links`, if known.
 
-    Each link has its own key and so its own shuffle. Only a few columns go through those; the bulk of a
-    vehicle is shuffled once, by its id, to meet the result and its calibrations.
+    Each link has its own key and so its own shuffle. Only keys and a few short values go through those; the bulk
+    of a vehicle and the columns of its client are shuffled once, by its id, to meet each other and its calibrations.
     """
     vehicles = select_contract(vehicles, layout.needed_columns("entities"))
-    hot_ids = _heavily_multiplied(vehicles, dimensions)
+    heavy = _heavily_multiplied(vehicles, dimensions)
+    hot_ids = [vehicle.entity_id for vehicle in heavy]
     hot = {**dimensions.hot, **(hot or hot_links(vehicles)), "entity_id": hot_ids}
-    linked = _linked(vehicles.select("entity_id", *_LINKING_COLUMNS), dimensions, config, hot)
-    details = rename_columns(vehicles.drop(*_LINKING_COLUMNS), layout.VEHICLE_RENAMES)
+    hot["client_login_id"] = [*hot["client_login_id"], *(vehicle.client_login_id for vehicle in heavy)]
+    linked = _linked(vehicles.select("entity_id", *_LINKS), dimensions, config, hot)
+    # Other partners' details are left behind at once, unless that would itself take a shuffle of them.
+    bulk = _of_partner(vehicles, dimensions, config, hot) if will_be_broadcast(dimensions.logins) else vehicles
+    details = rename_columns(bulk.drop("client_login_id", "sim_id"), layout.VEHICLE_RENAMES)
     linked = numbered(linked) if hot_ids else linked
     rows = lookup(linked, details, "entity_id", "inner", keys_from=vehicles, hot_keys=hot_ids)
     # Details are cleaned after the join, so that other partners' vehicles cost nothing and cannot stop the run.
-    rows = scrub(rows, config.null_tokens, only=details.columns)
+    rows = canonicalize_names(rows, "maker_description", config.noise_words, config.maker_rules)
+    rows = label_vehicles(rows, config.bowser_devices, config.status_labels)
+    # A maker such as "None Ltd" is only null-like once it has been canonicalized.
+    rows = scrub(rows, config.null_tokens, only=set(details.columns) - {"status"})
     rows = cast_int64_strict(epochs_to_timestamps(rows, layout.EPOCH_COLUMNS), layout.WHOLE_NUMBER_COLUMNS)
     rows = links.join_fuel_calibration(rows, dimensions.calibrations, vehicles, hot)
     return select_contract(stamp_audit(rows, now), layout.PROFILE_COLUMNS)
@@ -199,7 +210,7 @@ def label_vehicles(
     )
 
 
-def _heavily_multiplied(vehicles: DataFrame, dimensions: Dimensions) -> list[int]:
+def _heavily_multiplied(vehicles: DataFrame, dimensions: Dimensions) -> list[Row]:
     """The vehicles whose login or device is listed so often that their own id becomes a hot key."""
     if not (dimensions.hot["login_id"] or dimensions.hot["unique_device_id"]):
         return []
@@ -212,16 +223,19 @@ def _heavily_multiplied(vehicles: DataFrame, dimensions: Dimensions) -> list[int
         sized = sized.withColumn("rows", F.col("rows") * F.coalesce("count", F.lit(1))).drop("count")
     ways = split_ways(vehicles.sparkSession)
     fair_share = F.greatest(sized.agg(F.sum("rows") / ways).scalar(), F.lit(ways))
-    return [row.entity_id for row in sized.where(F.col("rows") > fair_share).select("entity_id").collect()]
+    return sized.where(F.col("rows") > fair_share).select("entity_id", "client_login_id").collect()
+
+
+def _of_partner(vehicles: DataFrame, dimensions: Dimensions, config: ProfileConfig, hot: links.HotKeys) -> DataFrame:
+    logins = dimensions.logins if config.null_keys_match else dimensions.logins.dropna()
+    return with_keys_in(vehicles, logins.toDF("client_login_id"), ["client_login_id"], hot["client_login_id"])
 
 
 def _linked(vehicles: DataFrame, dimensions: Dimensions, config: ProfileConfig, hot: links.HotKeys) -> DataFrame:
+    """What the links of each vehicle lead to. Clients add the most columns, so they are joined last."""
     match_nulls, default = config.null_keys_match, config.default_threshold
-    rows = links.join_client(vehicles, dimensions.clients, match_nulls, hot)
-    rows = links.join_sim(rows, dimensions.sims, vehicles, hot)
+    rows = links.join_sim(_of_partner(vehicles, dimensions, config, hot), dimensions.sims, vehicles, hot)
+    rows = with_shared_salt(rows, [links.DEVICE], hot[links.DEVICE])
     rows = links.join_latest_threshold(rows, dimensions.thresholds, default, match_nulls, vehicles, hot)
     rows = links.join_device(rows, dimensions.devices, match_nulls, vehicles, hot)
-    rows = canonicalize_names(rows, "maker_description", config.noise_words, config.maker_rules)
-    rows = label_vehicles(rows, config.bowser_devices, config.status_labels)
-    # A maker such as "None Ltd" is only null-like once it has been canonicalized.
-    return scrub(rows, config.null_tokens, only=[links.DEVICE, "maker_description"])
+    return links.join_client(rows.drop("sim_id", links.DEVICE), dimensions.clients, match_nulls, hot, vehicles)
