Share partner-independent work in profile_publish_by_partner

Symptom: Publishing all partners and then refreshing one shuffled about four times the bytes of the source tables.
Evidence: On 0.08 GB, 323 MB were shuffled; the second load ranked the settings, measured hot keys, resolved SIMs and devices and shuffled vehicles and calibrations all over again.
Fix: Both loads share a Fleet that does this work once and stores vehicles and calibrations in buckets of the vehicle id; each load still runs its checks, joins its clients and builds its rows, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1312 -> 1090 s, shuffle 5.07 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.57 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 352 -> 350 MB; at 6 GB of input CPU 5295 -> 4130 s, shuffle 30.68 -> 25.26 GB, spill 0.00 -> 0.00 GB, read 10.24 -> 9.13 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -3,6 +3,7 @@
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from fleetloom.operators.skew import has_label, hot_labels_by_column, split_ways
 from fleetloom.plans.profiles import layout, links
 from fleetloom.plans.settings.thresholds import UNREADABLE, current_thresholds
 from fleetloom.sources.catalog import Tables
-from fleetloom.storage import materialize
+from fleetloom.storage import bucketed_copy, materialize, scratch_folder
 
 _LINKS = ("client_login_id", "sim_id", links.DEVICE)
 
@@ -108,6 +109,47 @@ class Dimensions:
         return replace(self, logins=tables["clients"].select("login_id"), **tables)
 
 
+@dataclass(frozen=True)
+class Fleet:
+    """The work that is the same for every partner, done once for several loads from one set of sources.
+
+    The two wide tables, vehicles and calibrations, are stored in buckets of the vehicle id, so no load shuffles them.
+    """
+
+    keys: DataFrame
+    vehicles: DataFrame
+    dimensions: Dimensions
+    hot: links.HotKeys
+    config: ProfileConfig
+
+    @classmethod
+    def of(cls, sources: Tables, config: ProfileConfig) -> "Fleet":
+        vehicles = select_contract(sources["entities"], layout.needed_columns("entities"))
+        spark, of_all = vehicles.sparkSession, replace(config, partner_id=None)
+        dimensions, hot = together(
+            spark, lambda: Dimensions.of(sources, of_all).with_stored_thresholds(), lambda: hot_links(vehicles)
+        )
+        dimensions = replace(dimensions, clients=materialize(dimensions.clients, "clients"))
+        # A join that must salt hot vehicle ids has no use for buckets.
+        if not _heavily_multiplied(vehicles, dimensions):
+            vehicles = bucketed_copy(vehicles, "entity_id", scratch_folder(spark, "vehicles"))
+            if not dimensions.hot["vehicle_id"]:
+                calibrations = bucketed_copy(dimensions.calibrations, "vehicle_id", scratch_folder(spark, "fuel"))
+                dimensions = replace(dimensions, calibrations=calibrations)
+        return cls(sources["entities"].select("entity_id", *_LINKS), vehicles, dimensions, hot, config)
+
+    @cached_property
+    def equipment(self) -> DataFrame:
+        """Each vehicle's SIM, threshold and device. Stored on first use, so that preflight checks can come first."""
+        rows = _equipment(self.keys, self.keys, self.dimensions, self.config, {**self.dimensions.hot, **self.hot})
+        return materialize(rows.select(*[name for name in layout.PROFILE_COLUMNS if name in rows.columns]), "equipment")
+
+    def dimensions_of(self, partner_id: int | None) -> Dimensions:
+        """The dimensions with the clients of one partner, or all of them for None."""
+        clients = links.filter_partner(self.dimensions.clients, partner_id)
+        return replace(self.dimensions, logins=clients.select("login_id"), clients=clients)
+
+
 def build_profile(
     sources: Tables, config: ProfileConfig, now: datetime | None = None, local_times: bool = False
 ) -> DataFrame:
@@ -171,9 +213,11 @@ def profile_rows(
     config: ProfileConfig,
     now: datetime | None = None,
     hot: links.HotKeys | None = None,
+    equipment: DataFrame | None = None,
 ) -> DataFrame:
-    """The profile of the given vehicles, whose ids must be unique. ``hot`` is their :func:`hot_links`, if known.
+    """The profile of the given vehicles, whose ids must be unique.
 
+    ``hot`` is their :func:`hot_links` and ``equipment`` their :attr:`Fleet.equipment`, if those are known.
     Each link has its own key and so its own shuffle. Only keys and a few short values go through those; the bulk
     of a vehicle and the columns of its client are shuffled once, by its id, to meet each other and its calibrations.
     """
@@ -182,9 +226,9 @@ def profile_rows(
     hot_ids = [vehicle.entity_id for vehicle in heavy]
     hot = {**dimensions.hot, **(hot or hot_links(vehicles)), "entity_id": hot_ids}
     hot["client_login_id"] = [*hot["client_login_id"], *(vehicle.client_login_id for vehicle in heavy)]
-    linked = _linked(vehicles.select("entity_id", *_LINKS), dimensions, config, hot)
-    # Other partners' details are left behind at once, unless that would itself take a shuffle of them.
-    bulk = _of_partner(vehicles, dimensions, config, hot) if will_be_broadcast(dimensions.logins) else vehicles
+    linked = _linked(vehicles.select("entity_id", *_LINKS), dimensions, config, hot, equipment)
+    stays_in_buckets = equipment is not None and not hot_ids
+    bulk = vehicles if stays_in_buckets else _before_shuffle(vehicles, dimensions, config, hot)
     details = rename_columns(bulk.drop("client_login_id", "sim_id"), layout.VEHICLE_RENAMES)
     linked = numbered(linked) if hot_ids else linked
     rows = lookup(linked, details, "entity_id", "inner", keys_from=vehicles, hot_keys=hot_ids)
@@ -231,11 +275,27 @@ def _of_partner(vehicles: DataFrame, dimensions: Dimensions, config: ProfileConf
     return with_keys_in(vehicles, logins.toDF("client_login_id"), ["client_login_id"], hot["client_login_id"])
 
 
-def _linked(vehicles: DataFrame, dimensions: Dimensions, config: ProfileConfig, hot: links.HotKeys) -> DataFrame:
+def _before_shuffle(rows: DataFrame, dimensions: Dimensions, config: ProfileConfig, hot: links.HotKeys) -> DataFrame:
+    """Leave other partners' vehicles behind, unless that would itself take a shuffle of them."""
+    return _of_partner(rows, dimensions, config, hot) if will_be_broadcast(dimensions.logins) else rows
+
+
+def _linked(
+    vehicles: DataFrame, dimensions: Dimensions, config: ProfileConfig, hot: links.HotKeys, equipment: DataFrame | None
+) -> DataFrame:
     """What the links of each vehicle lead to. Clients add the most columns, so they are joined last."""
+    if equipment is None:
+        equipment = _equipment(_of_partner(vehicles, dimensions, config, hot), vehicles, dimensions, config, hot)
+    else:
+        equipment = _before_shuffle(equipment, dimensions, config, hot)
+    return links.join_client(equipment, dimensions.clients, config.null_keys_match, hot, vehicles)
+
+
+def _equipment(
+    vehicles: DataFrame, keys_from: DataFrame, dimensions: Dimensions, config: ProfileConfig, hot: links.HotKeys
+) -> DataFrame:
     match_nulls, default = config.null_keys_match, config.default_threshold
-    rows = links.join_sim(_of_partner(vehicles, dimensions, config, hot), dimensions.sims, vehicles, hot)
+    rows = links.join_sim(vehicles, dimensions.sims, keys_from, hot)
     rows = with_shared_salt(rows, [links.DEVICE], hot[links.DEVICE])
-    rows = links.join_latest_threshold(rows, dimensions.thresholds, default, match_nulls, vehicles, hot)
-    rows = links.join_device(rows, dimensions.devices, match_nulls, vehicles, hot)
-    return links.join_client(rows.drop("sim_id", links.DEVICE), dimensions.clients, match_nulls, hot, vehicles)
+    rows = links.join_latest_threshold(rows, dimensions.thresholds, default, match_nulls, keys_from, hot)
+    return links.join_device(rows, dimensions.devices, match_nulls, keys_from, hot).drop("sim_id", links.DEVICE)

@@ -10,7 +10,7 @@ from fleetloom.operators.totals import high_water_mark
 from fleetloom.plans import defaults
 from fleetloom.plans.defaults import PARTNER_ID, PROFILE, RUN_TIME
 from fleetloom.plans.profiles import links, refresh
-from fleetloom.plans.profiles.build import build_profile, build_unique_profile, label_vehicles
+from fleetloom.plans.profiles.build import Fleet, build_profile, build_unique_profile, label_vehicles
 from fleetloom.plans.profiles.layout import BACK_OFFICE_TABLES, SOURCE_NAMES, profile_catalog, profile_sources
 from fleetloom.plans.profiles.preflight import all_checks
 from fleetloom.plans.settings.thresholds import current_thresholds
@@ -89,8 +89,9 @@ def profile_one_row_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame
 def profile_publish_by_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every partner, refresh one of them at the next run, and sum up what is stored for each."""
     sources, target = profile_sources(spark, data_dir), defaults.scratch_table(spark, "profile")
-    refresh.publish_all_partners(sources, target, PROFILE, RUN_TIME)
-    refresh.refresh_partner(sources, target, PROFILE, RUN_TIME + defaults.RUN_INTERVAL)
+    fleet = Fleet.of(sources, PROFILE)
+    refresh.publish_all_partners(sources, target, PROFILE, RUN_TIME, fleet)
+    refresh.refresh_partner(sources, target, PROFILE, RUN_TIME + defaults.RUN_INTERVAL, fleet)
     return (
         target.read()
         .groupBy("partner_login_id")

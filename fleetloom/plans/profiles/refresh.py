@@ -15,7 +15,7 @@ from fleetloom.functions.times import instant
 from fleetloom.operators.joins import narrowed_to, with_keys_in
 from fleetloom.operators.totals import high_water_mark, row_counts
 from fleetloom.plans.changes.merge import apply_changes, is_delete, newest_changes
-from fleetloom.plans.profiles.build import Dimensions, profile_rows
+from fleetloom.plans.profiles.build import Dimensions, Fleet, profile_rows
 from fleetloom.plans.profiles.layout import needed_columns
 from fleetloom.plans.profiles.links import DEVICE
 from fleetloom.plans.profiles.preflight import source_checks, threshold_check
@@ -71,16 +71,24 @@ def refresh_profile(
     return RefreshReport(now, rows_read, rows_written)
 
 
-def publish_all_partners(sources: Tables, target: PublishedTable, config: ProfileConfig, now: datetime) -> None:
-    """Store the profile of every partner, so that each can be read and refreshed alone."""
-    target.replace(_checked_profile(sources, replace(config, partner_id=None), now), partition_by="partner_login_id")
+def publish_all_partners(
+    sources: Tables, target: PublishedTable, config: ProfileConfig, now: datetime, fleet: Fleet | None = None
+) -> None:
+    """Store the profile of every partner, so that each can be read and refreshed alone.
+
+    Loads from the same ``sources`` whose ``config`` differs only in the partner can share a ``fleet``.
+    """
+    profile = _checked_profile(sources, replace(config, partner_id=None), now, fleet=fleet)
+    target.replace(profile, partition_by="partner_login_id")
 
 
-def refresh_partner(sources: Tables, target: PublishedTable, config: ProfileConfig, now: datetime) -> None:
-    """Replace the configured partner's rows in a table made by :func:`publish_all_partners`."""
+def refresh_partner(
+    sources: Tables, target: PublishedTable, config: ProfileConfig, now: datetime, fleet: Fleet | None = None
+) -> None:
+    """Replace the configured partner's rows in a table made by :func:`publish_all_partners`; ``fleet`` is as there."""
     if config.partner_id is None:
         raise ValueError("Name the partner to refresh")
-    target.replace_partition(_checked_profile(sources, config, now), config.partner_id)
+    target.replace_partition(_checked_profile(sources, config, now, fleet=fleet), config.partner_id)
 
 
 def upsert_profile(
@@ -114,12 +122,16 @@ def upsert_profile(
         target.compact()
 
 
-def _checked_profile(sources: Tables, config: ProfileConfig, now: datetime, allow_empty: bool = False) -> DataFrame:
-    dimensions, findings = together(
-        sources["entities"].sparkSession,
-        lambda: Dimensions.of(sources, config).with_stored_thresholds(),
-        lambda: source_checks(sources, config).collect(),
-    )
+def _checked_profile(
+    sources: Tables, config: ProfileConfig, now: datetime, allow_empty: bool = False, fleet: Fleet | None = None
+) -> DataFrame:
+    def prepare() -> Dimensions:
+        if fleet:
+            return fleet.dimensions_of(config.partner_id)
+        return Dimensions.of(sources, config).with_stored_thresholds()
+
+    spark = sources["entities"].sparkSession
+    dimensions, findings = together(spark, prepare, lambda: source_checks(sources, config).collect())
     findings += threshold_check(dimensions.thresholds).collect()
     complaints = [
         f"{row.check_name} of {row.subject} ({row.bad_rows} bad of {row.checked_rows} rows)"
@@ -128,6 +140,8 @@ def _checked_profile(sources: Tables, config: ProfileConfig, now: datetime, allo
     ]
     if complaints:
         raise RefreshBlockedError(f"Refresh blocked by: {'; '.join(complaints)}")
+    if fleet:
+        return profile_rows(fleet.vehicles, dimensions, config, now, fleet.hot, fleet.equipment)
     return profile_rows(sources["entities"], dimensions, config, now)
 
 

@@ -121,6 +121,21 @@ def materialized(spark: SparkSession, rows: DataFrame, label: str = "rows") -> I
         folder.remove()
 
 
+def bucketed_copy(rows: DataFrame, key: str, folder: str, **options: str) -> DataFrame:
+    """Store ``rows`` in a new ``folder``, one bucket per shuffle partition, so joins on ``key`` need not move them.
+
+    Spark learns of buckets only through its catalog. The entry is dropped at once, which leaves the files alone.
+    """
+    spark, name = rows.sparkSession, f"fleetloom_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, "parquet", path=f"{Folder(spark, folder).uri}/rows", **options)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def append_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Add rows to a plain Parquet folder."""
     # Writers that share an attempt number share a work folder, and would publish what a killed one left there.

@@ -9,11 +9,15 @@ from py4j.java_gateway import JavaObject
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fleetloom.errors import RefreshBlockedError
 from fleetloom.operators.joins import lookup, with_shared_salt
 from fleetloom.plans.defaults import PROFILE, RUN_TIME
-from fleetloom.plans.profiles.build import build_profile
+from fleetloom.plans.profiles.build import Fleet, build_profile, profile_rows
 from fleetloom.plans.profiles.layout import profile_sources
-from fleetloom.plans.profiles.sql import PARTNER_PROFILE
+from fleetloom.plans.profiles.queries import profile_publish_by_partner
+from fleetloom.plans.profiles.refresh import publish_all_partners
+from fleetloom.plans.profiles.sql import PARTNER_PROFILE, PROFILE_TOTALS_BY_PARTNER
+from fleetloom.sinks.published import PublishedTable
 from tests.small_fleet import small_fleet
 from tests.support import FIXED_PARTITIONS, assert_matches_sql, rows_of, session_settings, write_extracts
 
@@ -33,8 +37,8 @@ def shuffles_in(plan: JavaObject) -> Iterator[Shuffle]:
 
 
 @pytest.fixture(scope="module")
-def shuffles(spark, tmp_path_factory):
-    """Those of a fleet of 2,000 in which the partner has a quarter, a third have no device, and logins are few."""
+def data_dir(tmp_path_factory):
+    """A fleet of 2,000 in which the partner has a quarter, a third have no device, and logins are few."""
     ids = range(2000)
     tables = small_fleet() | {
         "entities": [
@@ -52,7 +56,11 @@ def shuffles(spark, tmp_path_factory):
             {"uniqueid": f"d{n}" if n else None, "algo_params": f'{{"overallThreshold": {n}}}'} for n in ids
         ],
     }
-    data_dir = write_extracts(tmp_path_factory.mktemp("fleet"), **tables)
+    return write_extracts(tmp_path_factory.mktemp("fleet"), **tables)
+
+
+@pytest.fixture(scope="module")
+def shuffles(spark, data_dir):
     with session_settings(spark, FIXED_PARTITIONS | {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
         profile = build_profile(profile_sources(spark, data_dir), PROFILE, RUN_TIME)
         assert_matches_sql(profile, data_dir, PARTNER_PROFILE)
@@ -73,6 +81,45 @@ def test_threshold_and_device_share_one_salted_shuffle(shuffles):
     assert "salt" in keys
 
 
+def test_a_second_load_shuffles_only_to_join_its_clients(spark, large_inputs, data_dir, monkeypatch):
+    replace_partition, plans = PublishedTable.replace_partition, []
+
+    def recording(table, rows, value):
+        plans.append(rows._jdf.queryExecution().executedPlan())
+        replace_partition(table, rows, value)
+
+    monkeypatch.setattr(PublishedTable, "replace_partition", recording)
+    with session_settings(spark, FIXED_PARTITIONS | {"spark.sql.shuffle.partitions": "2"}):
+        assert_matches_sql(profile_publish_by_partner(spark, data_dir), data_dir, PROFILE_TOTALS_BY_PARTNER)
+    [plan] = plans
+    shuffled = {name for shuffle in shuffles_in(plan) for name in shuffle.columns}
+    assert "client_name_client" in shuffled
+    assert not shuffled & {"engine_specification", "calibration_filename", "sim_id", "device_unique_id_fk"}
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_a_shared_fleet_keeps_null_repeated_and_hot_keys(spark, large_inputs, tmp_path):
+    tables = small_fleet()
+    tables["device_details"] *= 2
+    tables["fuel_calibration_detail"] += [{"id": n, "vehicle_id": 1 if n % 9 else None} for n in range(3, 90)]
+    sources = profile_sources(spark, write_extracts(tmp_path, **tables))
+    fleet = Fleet.of(sources, PROFILE)
+    assert fleet.dimensions.calibrations.inputFiles() == sources["fuel_calibration_detail"].inputFiles()
+    dimensions = fleet.dimensions_of(PROFILE.partner_id)
+    profile = profile_rows(fleet.vehicles, dimensions, PROFILE, RUN_TIME, fleet.hot, fleet.equipment)
+    assert_matches_sql(profile, tmp_path, PARTNER_PROFILE)
+
+
+def test_preflight_checks_still_block_a_load_from_a_shared_fleet(spark, tmp_path):
+    # The cut-off document is made up for the test.
+    faults = {"vehicle_algo_details": [{"uniqueid": "null", "algo_params": "{"}], "fuel_calibration_detail": []}
+    sources = profile_sources(spark, write_extracts(tmp_path, **small_fleet() | faults))
+    target = PublishedTable(spark, tmp_path / "profile")
+    with pytest.raises(RefreshBlockedError, match="not_empty of fuel_calibration_detail.*readable_threshold"):
+        publish_all_partners(sources, target, PROFILE, RUN_TIME, Fleet.of(sources, PROFILE))
+    assert not target.exists()
+
+
 def test_a_join_with_other_hot_keys_does_not_use_a_shared_salt(spark, large_inputs):
     rows = with_shared_salt(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], [0])
     assert lookup(rows, spark.range(2).toDF("key"), "key", "inner", hot_keys=[1]).count() == 100
