@@ -68,14 +68,34 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return with_summaries(docs.withColumn("digest", text_digest()), findings, "digest", "copies")
 
 
+def with_findings_and_text(docs: DataFrame, findings: DataFrame, texts: DataFrame) -> DataFrame:
+    """:func:`with_findings` for those who need the text afterwards, yet without shuffling it.
+
+    Documents travel without it and get it back from ``texts``, their :func:`distinct_texts` in buckets of ``digest``.
+    Copies of a very common text keep their own, since they would all meet in one bucket.
+    """
+    judged = with_findings(docs.withColumn("has_text", F.isnotnull("text")), findings)
+    if will_be_broadcast(findings):
+        return judged.drop("has_text")
+    is_common = F.col("digest").isin(_hot_keys(findings, "digest", "copies"))
+    stored = texts.select("digest", "text").hint("merge")
+    text = F.when(F.col("has_text"), F.coalesce("text", F.raise_error("The documents changed between two reads")))
+    others = judged.where(~is_common).drop("text").join(stored, "digest", "left").withColumn("text", text)
+    return others.unionByName(judged.where(is_common)).drop("has_text")
+
+
 def with_summaries(rows: DataFrame, summaries: DataFrame, key: str, size: str, how: str = "left") -> DataFrame:
     """Join rows to a stored table with one row per ``key``, salting the keys whose ``size`` there is large.
 
     Fewer keys than twice the shuffle partitions can be that large, and only they are collected.
     """
-    ways = split_ways(rows.sparkSession)
-    fair_share = F.greatest(summaries.agg(F.sum(size) / ways).scalar(), F.lit(ways))
-    hot = summaries.where(F.col(size) > fair_share).select(key).collect()
+    hot = _hot_keys(summaries, key, size)
     # Spark sizes exploded rows as if they were still arrays, so it must not be left to broadcast them.
     summaries = summaries.hint("broadcast" if will_be_broadcast(summaries) else "merge")
-    return lookup(rows, summaries, key, how, hot_keys=[row[key] for row in hot])
+    return lookup(rows, summaries, key, how, hot_keys=hot)
+
+
+def _hot_keys(summaries: DataFrame, key: str, size: str) -> list:
+    ways = split_ways(summaries.sparkSession)
+    fair_share = F.greatest(summaries.agg(F.sum(size) / ways).scalar(), F.lit(ways))
+    return [row[key] for row in summaries.where(F.col(size) > fair_share).select(key).collect()]

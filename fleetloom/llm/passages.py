@@ -17,7 +17,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetloom.llm.arrays import (
@@ -32,6 +32,7 @@ from fleetloom.llm.arrays import (
 from fleetloom.llm.batches import BATCH_BYTES, Columns, columns_of, map_batches, small_batches
 from fleetloom.llm.documents import with_summaries
 from fleetloom.llm.workspace import Workspace
+from fleetloom.operators.skew import hot_labels, split_ways
 
 BLOCK_BYTES = BATCH_BYTES
 
@@ -43,6 +44,7 @@ _OUTCOMES = (
 )
 _WINDOWS_AT_ONCE = 1 << 15
 _LONGEST_PASSAGE_IN_WINDOWS = 40
+_MEASURED_TEXTS_PER_WAY = 50
 _POSITION_BITS = np.uint64(2**32 - 1)
 
 
@@ -89,7 +91,8 @@ class Search:
 def find_repeats(work: Workspace, texts: DataFrame, search: Search) -> DataFrame:
     """``text_id``, ``start``, ``end``, ``source_rank`` and ``source_start`` of the repeats in some distinct texts.
 
-    Rows may overlap. Together they cover exactly the windows that repeat.
+    Rows may overlap. Together they cover exactly the windows that repeat. ``texts`` that are stored in buckets of
+    their ``digest`` are not shuffled.
     """
     passages, found = _shared_passages(work, texts, search), []
     for pass_no in count():
@@ -105,13 +108,45 @@ def find_repeats(work: Workspace, texts: DataFrame, search: Search) -> DataFrame
 
 
 def _shared_passages(work: Workspace, texts: DataFrame, search: Search) -> DataFrame:
-    texts = texts.select("text_id", "rank", "text")
     with Workspace(texts.sparkSession, "anchors") as anchoring:
-        places = anchoring.store(map_batches(texts, partial(_anchor_texts, search), _PLACES))
+        places = _anchored(texts, search)
+        if hot := _hot_anchors(anchoring, texts, search):
+            places, is_hot = anchoring.store(places), F.col("anchor").isin(hot)
+            shared = _with_shared_light_anchor(places.where(~is_hot), search).unionByName(
+                _with_shared_anchor(anchoring, places.where(is_hot), search).drop("size")
+            )
+        else:
+            shared = _with_shared_light_anchor(places, search)
         place = F.struct("anchor", "start", "first_byte", "n_bytes", "salts")
-        shared = _with_shared_anchor(anchoring, places, search)
-        wanted = work.store(shared.groupBy("text_id").agg(F.collect_list(place).alias("places")))
-    return map_batches(texts.join(wanted, "text_id"), _cut_passages, _PASSAGES)
+        wanted = shared.groupBy("text_id").agg(F.collect_list(place).alias("places"))
+        wanted = work.store(wanted.join(texts.select("text_id", "digest"), "text_id").drop("text_id"))
+    to_cut = texts.join(wanted, "digest").select("text_id", "rank", "text", "places")
+    return map_batches(to_cut, _cut_passages, _PASSAGES)
+
+
+def _anchored(texts: DataFrame, search: Search) -> DataFrame:
+    return map_batches(texts.select("text_id", "rank", "text"), partial(_anchor_texts, search), _PLACES)
+
+
+def _hot_anchors(work: Workspace, texts: DataFrame, search: Search) -> list[int]:
+    """The anchors too common for one task, judged by some of the texts. They only steer how the work is divided."""
+    fraction = min(1.0, _MEASURED_TEXTS_PER_WAY * split_ways(texts.sparkSession) / max(texts.count(), 1))
+    return hot_labels(work.store(_anchored(texts.sample(fraction, seed=0), search).select("anchor")), ["anchor"])
+
+
+def _with_shared_light_anchor(places: DataFrame, search: Search) -> DataFrame:
+    """:func:`_with_shared_anchor` in one shuffle instead of two, by giving all places of an anchor to one task.
+
+    Ranks stay out of that shuffle. Texts of equal rank thus count as sharing, until the matcher compares them.
+    """
+    same = Window.partitionBy("anchor")
+    size = F.count("*").over(same)
+    if search.earlier_only:
+        is_shared = F.min("text_id").over(same) < F.max("text_id").over(same)
+    else:
+        is_shared = (size > 1) | F.bool_or("recurs").over(same)
+    salts = _salts(F.sum("n_bytes").over(same), size, search)
+    return places.withColumns({"salts": salts, "shared": is_shared}).where("shared").drop("shared")
 
 
 def _with_shared_anchor(work: Workspace, places: DataFrame, search: Search) -> DataFrame:
@@ -120,12 +155,16 @@ def _with_shared_anchor(work: Workspace, places: DataFrame, search: Search) -> D
         is_shared = F.min("rank") < F.max("rank")
     else:
         is_shared = (F.count("*") > 1) | F.bool_or("recurs")
-    # With at least four passages to a salt, equal ones thin out however small the blocks are.
-    salts = F.ceil(F.least(F.sum("n_bytes") / search.block_bytes, F.count("*") / 4))
+    salts = _salts(F.sum("n_bytes"), F.count("*"), search)
     anchors = places.groupBy("anchor").agg(F.count("*").alias("size"), salts.alias("salts"), is_shared.alias("shared"))
     return with_summaries(places, work.store(anchors.where("shared").drop("shared")), "anchor", "size", "inner")
 
 
+def _salts(n_bytes: Column, n_passages: Column, search: Search) -> Column:
+    # With at least four passages to a salt, equal ones thin out however small the blocks are.
+    return F.ceil(F.least(n_bytes / search.block_bytes, n_passages / 4))
+
+
 def _anchor_texts(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in small_batches(batches):
         text, places = _places(Texts.of(batch["text"]), search, pass_no=0)

@@ -11,10 +11,18 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.logic import evaluated_once
 from fleetloom.llm.arrays import first_occurrences, gram_hashes, owners, ranges
-from fleetloom.llm.documents import WORD, distinct_texts, rank_by_id, restore, set_aside, text_or_empty, with_findings
+from fleetloom.llm.documents import (
+    WORD,
+    distinct_texts,
+    rank_by_id,
+    restore,
+    set_aside,
+    text_or_empty,
+    with_findings_and_text,
+)
 from fleetloom.llm.passages import BLOCK_BYTES, Block, Matches, Search, find_repeats
 from fleetloom.llm.spans import between_spans, merged_spans, total_length, whole_span
-from fleetloom.llm.workspace import Workspace, store_result
+from fleetloom.llm.workspace import Workspace, store_result, store_result_in_buckets
 
 
 def remove_repeated_words(docs: DataFrame, min_words: int = 13, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -28,10 +36,10 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 13, block_bytes: int
 
     A null or empty text has no words and loses none. Rows with one id, repeated rows among them, take nothing
     from each other. A null id counts as larger than any other. ``block_bytes`` bounds a task's memory and never
-    changes the result.
+    changes the result. The result reads a stored copy of the distinct texts, which lasts until the application ends.
     """
+    texts = store_result_in_buckets(distinct_texts(docs), "digest", "texts")
     with Workspace(docs.sparkSession, "factors") as work:
-        texts = work.store(distinct_texts(docs))
         found = merged_spans(find_repeats(work, texts, _search(min_words, block_bytes)))
         findings = texts.select("text_id", "digest", "copies", "rank").join(found, "text_id", "left").drop("text_id")
         findings = store_result(findings.where(F.isnotnull("spans") | (F.col("copies") > 1)), "repeated-words")
@@ -49,7 +57,7 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 13, block_bytes: int
         )
 
     words = F.regexp_extract_all(text_or_empty(), F.lit(WORD), 0)
-    judged = with_findings(set_aside(docs), findings.withColumnRenamed("spans", "found"))
+    judged = with_findings_and_text(set_aside(docs), findings.withColumnRenamed("spans", "found"), texts)
     cut = judged.select("*", F.inline(F.array(evaluated_once(words, results))))
     return restore(cut, docs, ["n_words", "n_removed", "spans", "kept_text"])
 
@@ -61,7 +69,7 @@ def trace_repeated_words(docs: DataFrame, min_words: int = 13, block_bytes: int
     the first is parsed. Null texts and ids count as in :func:`remove_repeated_words`.
     """
     with Workspace(docs.sparkSession, "factors") as work:
-        texts = work.store(distinct_texts(docs))
+        texts = work.store_in_buckets(distinct_texts(docs), "digest")
         factors = find_repeats(work, texts, _search(min_words, block_bytes)).join(texts, "text_id")
         source_id = F.col("source_rank").alias("source_id")
         return store_result(factors.select("doc_id", "start", "end", source_id, "source_start"), "factors")

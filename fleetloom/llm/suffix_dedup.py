@@ -34,7 +34,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, block_bytes: in
     """
     search = Search(min_bytes, by_words=False, earlier_only=False, matcher=_repeats_in_block, block_bytes=block_bytes)
     with Workspace(docs.sparkSession, "suffixes") as work:
-        texts = work.store(distinct_texts(docs))
+        texts = work.store_in_buckets(distinct_texts(docs), "digest")
         found = merged_spans(find_repeats(work, texts, search))
         findings = texts.select("text_id", "digest", "copies").join(found, "text_id", "left").drop("text_id")
         findings = store_result(findings.where(F.isnotnull("spans") | (F.col("copies") > 1)), "repeated-bytes")

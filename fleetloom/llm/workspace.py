@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetloom.storage import OwnFolder, shared_folder
+from fleetloom.storage import OwnFolder, bucketed_copy, scratch_folder, shared_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -26,6 +26,10 @@ class Workspace:
         """Compute ``rows`` once and return the stored copy."""
         return _write(rows, self._folder.new_folder("table"))
 
+    def store_in_buckets(self, rows: DataFrame, key: str) -> DataFrame:
+        """Like :meth:`store`, but joins on ``key`` do not shuffle the copy."""
+        return _write_buckets(rows, key, self._folder.new_folder("table").path)
+
 
 def store_result(rows: DataFrame, label: str) -> DataFrame:
     """Store a table that must outlive its workspace. It lasts until the application ends."""
@@ -34,6 +38,16 @@ def store_result(rows: DataFrame, label: str) -> DataFrame:
     return _write(rows, folder)
 
 
+def store_result_in_buckets(rows: DataFrame, key: str, label: str) -> DataFrame:
+    """Like :func:`store_result`, but joins on ``key`` do not shuffle the copy."""
+    return _write_buckets(rows, key, scratch_folder(rows.sparkSession, label))
+
+
+def _write_buckets(rows: DataFrame, key: str, folder: str) -> DataFrame:
+    with _releasing_shuffles(rows.sparkSession):
+        return bucketed_copy(rows, key, folder, compression="zstd")
+
+
 def _write(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder.path}/rows"
     with _releasing_shuffles(spark):

@@ -9,12 +9,16 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
+from fleetloom.llm import passages
 from fleetloom.llm.arrays import Texts
 from fleetloom.llm.passages import BLOCK_BYTES
 from fleetloom.llm.substring_dedup import remove_repeated_words, trace_repeated_words
 from fleetloom.llm.suffix_dedup import bucket_pointers, remove_repeated_bytes
 from tests.llm.support import assert_same_rows, documents, odd_corpus, prose, records, with_clashing_columns, words_of
+from tests.support import FIXED_PARTITIONS, largest_task_share, session_settings
+from tests.test_profile_shuffles import shuffles_in
 
 
 def windows(items, size):
@@ -89,6 +93,51 @@ def test_chance_repeats_over_a_tiny_alphabet(spark, check, size):
     check(documents(spark, rows), rows, size)
 
 
+def test_stored_texts_are_not_shuffled_again_and_anchors_only_once(spark, large_inputs, tmp_path, monkeypatch):
+    rng = random.Random(3)
+    passage = prose(rng, 20)
+    rows = [(doc_id, f"{prose(rng, 60)} {passage * (doc_id < 5)}") for doc_id in range(40)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/docs")
+    write, shuffles = DataFrameWriter.parquet, []
+
+    def recording(writer, *arguments, **options):
+        shuffles.extend(shuffles_in(writer._df._jdf.queryExecution().executedPlan()))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with session_settings(spark, FIXED_PARTITIONS):
+        remove_repeated_words(spark.read.parquet(f"{tmp_path}/docs")).write.parquet(f"{tmp_path}/cut")
+    assert not any("text" in shuffle.columns for shuffle in shuffles)
+    assert sum("anchor" in shuffle.keys and "content" not in shuffle.columns for shuffle in shuffles) == 1
+    found = records(spark.read.parquet(f"{tmp_path}/cut"), "doc_id", "n_words", "n_removed", "spans", "kept_text")
+    assert_same_rows(found, without_repeated_words(rows, 13))
+
+
+def test_every_row_gets_its_own_text_back_and_many_copies_stay_spread(spark, large_inputs):
+    rng = random.Random(4)
+    common, rare = prose(rng, 30), prose(rng, 30)
+    rows = [(doc_id, common) for doc_id in range(300)]
+    rows += [(300, None), (301, ""), (None, None), (302, rare), (302, rare), (302, f"{rare} x"), (None, f"y {rare}")]
+    with session_settings(spark, FIXED_PARTITIONS):
+        cut = remove_repeated_words(documents(spark, rows)).localCheckpoint()
+    assert largest_task_share(cut) < 0.3
+    assert_same_rows(records(cut, "doc_id", "text"), rows)
+    found = records(cut, "doc_id", "n_words", "n_removed", "spans", "kept_text")
+    assert_same_rows(found, without_repeated_words(rows, 13))
+
+
+@pytest.mark.parametrize(("check", "size"), [(check_bytes, 200), (check_words, 13)])
+def test_results_do_not_depend_on_which_anchors_count_as_hot(spark, monkeypatch, check, size):
+    def every_other_anchor(_work, texts, search):
+        return sorted({row.anchor for row in passages._anchored(texts, search).collect()})[::2]
+
+    monkeypatch.setattr(passages, "_hot_anchors", every_other_anchor)
+    rng = random.Random(5)
+    passage = prose(rng, 80)
+    rows = [(doc_id, f"{prose(rng, 20)} {passage}") for doc_id in (1, 2, 2, 3, None)]
+    check(documents(spark, rows), rows, size)
+
+
 def test_a_match_that_straddles_a_factor_boundary_is_found(spark):
     rows = [(1, "a b c d e"), (2, "d e f g"), (3, "a b c d e f g h")]
     assert records(remove_repeated_words(documents(spark, rows), 4), "doc_id", "kept_text")[2] == (3, "h")
