@@ -5,9 +5,11 @@ from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetloom.errors import SourceError
+from fleetloom.functions.times import slot_number
 from fleetloom.operators import skew
 from fleetloom.operators.ranges import KeyRanges, clustered
 from fleetloom.plans.defaults import PROFILE
@@ -116,6 +118,50 @@ def test_one_write_meets_only_the_edits_and_writes_of_its_day(tmp_path, changes,
     assert rows_of(matches.read().where("matches > 1").select("change_id")) == [(5,)]
 
 
+def test_a_batch_reads_the_stored_writes_in_one_job(
+    spark, large_inputs, tmp_path, changes, versions, table, monkeypatch
+):
+    matches, writes, readers = table("matches"), table("writes"), []
+
+    def record(owner, method, frame_of):
+        action = getattr(owner, method)
+
+        def recording(target, *arguments, **options):
+            if any(writes.path in path for path in frame_of(target).inputFiles()):
+                readers.append(method)
+            return action(target, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    for method in ("count", "collect", "approxQuantile"):
+        record(type(spark.range(0)), method, lambda frame: frame)
+    edit = {"op": "update", "entity_id": 1, "status": 1, "updated_at": int(NOON.timestamp())}
+    devices = ["busy", "quiet", None]
+    changes.deliver([{"change_id": n, "device_unique_id_fk": device, **edit} for n, device in enumerate(devices)] * 2)
+    times = [None, NOON, *(NOON + timedelta(hours=n) for n in range(-30, 60))]
+    versions.deliver([{"uniqueid": device, "updated_at": at} for device in ("busy", None) for at in times])
+    feeds = changes.stream, versions.stream
+    settings.match_edits_to_settings(*feeds, matches, writes, str(tmp_path / "progress")).awaitTermination()
+    assert rows_of(matches.read()) == [(0, 1, "busy", NOON, 26, NOON), (1, 1, "quiet", NOON, 0, None)]
+    assert readers == ["parquet"]
+
+
+def test_a_device_with_most_writes_of_a_day_is_split_over_tasks(spark, large_inputs, tmp_path):
+    device = F.when(F.col("id") % 2 == 0, "busy").otherwise(F.col("id").cast("string")).alias("device_unique_id_fk")
+    written = spark.range(0, 40_000, 1, 16).select(device, F.timestamp_seconds("id").alias("changed_at"))
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with session_settings(spark, small_tasks):
+        nearby = settings._in_slots(written, written, slot_number("changed_at", 24 * 60 * 60), 1)
+        nearby.write.parquet(str(tmp_path / "nearby"))
+    rows_per_task = [pq.read_metadata(path).num_rows for path in data_files(tmp_path / "nearby")]
+    assert sum(rows_per_task) == 40_000 and max(rows_per_task) < 0.2 * 40_000
+
+
 def test_one_change_reads_only_its_own_vehicle(spark, tmp_path, changes, table, rows_read):
     fleet = source_frame(spark, "entities", [{"entity_id": n, "client_login_id": n, "status": 1} for n in range(500)])
     steps, counts, applied = table("steps"), table("counts"), table("applied")
